@@ -6,8 +6,9 @@ exactly one JSON value, so :func:`strict_parse_json` adds a check on the text's
 
 1. every escape pair (``\\x``) is replaced by ``_`` so no quote inside a string is escaped;
 2. every string literal becomes a single ``"``;
-3. innermost ``{...}`` and ``[...]`` groups collapse to ``0``, repeated once per opening bracket
-   (enough for any depth), which needs no recursion in the regular expression engine;
+3. innermost ``{...}`` and ``[...]`` groups collapse to ``0``: six levels by plain expressions,
+   then, only for deeper documents, once more per remaining opening bracket (enough for any
+   depth); no step needs recursion in the regular expression engine;
 4. what is left must be one scalar token between optional JSON white space.
 
 Because the first value already parsed, a leftover token can only come from trailing text. Every
@@ -27,19 +28,26 @@ _ONE_TOKEN = r'^[ \t\n\r]*(0|"|-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|tr
 _OBJECT_START = r"^[ \t\n\r]*\{"
 
 
+# Nesting levels collapsed by plain (code-generated) expressions before falling back to a loop.
+_UNROLLED_LEVELS = 6
+
+
 def is_single_json_value(text: Column) -> Column:
     """True when ``text`` holds nothing after its first JSON value but white space.
 
     Meaningful only together with a successful ``try_parse_json`` of the same text.
     """
     skeleton = F.regexp_replace(F.regexp_replace(text, _ESCAPE, "_"), _STRING, '"')
-    openers = F.length(skeleton) - F.length(F.regexp_replace(skeleton, _OPENERS, ""))
-    collapsed = F.aggregate(
-        F.sequence(F.lit(0), openers),
-        skeleton,
+    collapsed = skeleton
+    for _ in range(_UNROLLED_LEVELS):
+        collapsed = F.regexp_replace(collapsed, _INNER_GROUP, "0")
+    openers = F.length(collapsed) - F.length(F.regexp_replace(collapsed, _OPENERS, ""))
+    deeper = F.aggregate(
+        F.sequence(F.lit(1), openers),
+        collapsed,
         lambda acc, _: F.regexp_replace(acc, _INNER_GROUP, "0"),
     )
-    return collapsed.rlike(_ONE_TOKEN)
+    return F.when(openers == 0, collapsed.rlike(_ONE_TOKEN)).otherwise(deeper.rlike(_ONE_TOKEN))
 
 
 def strict_parse_json(text: Column) -> Column:

@@ -45,7 +45,23 @@ def _text(doc: Column, path: str) -> Column:
 
 
 def _object_or_missing(value: Column) -> Column:
-    return value.isNull() | F.schema_of_variant(value).startswith("OBJECT")
+    """True when a Variant path is missing or holds an object.
+
+    Casting to a one-field struct succeeds for any object and fails for every other kind, and it
+    only looks up that one field, so it is cheaper than computing the value's schema.
+    """
+    return value.isNull() | F.try_variant_get(value, "$", "struct<__probe__:variant>").isNotNull()
+
+
+def parse_once(landing: DataFrame, text_col: str = "payload") -> DataFrame:
+    """Add ``_doc``, the strict Variant of ``text_col``, computed exactly once per row.
+
+    The parse sits in a generator (``inline`` of a one-element array). The optimizer neither
+    collapses projections nor pushes filters through a generator's output, so later field
+    extractions and filters read the ``_doc`` column instead of repeating the parse.
+    """
+    doc = strict_parse_json(F.col(text_col))
+    return landing.select("*", F.inline(F.array(F.struct(doc.alias("_doc")))))
 
 
 def decode_payloads(landing: DataFrame, numeric_fields: tuple[str, ...] = ()) -> DataFrame:
@@ -55,7 +71,7 @@ def decode_payloads(landing: DataFrame, numeric_fields: tuple[str, ...] = ()) ->
     ``usage_mode``, ``update_time`` (UTC timestamp; null when absent or invalid) and any
     requested ``numeric_fields`` as ``decimal(38,18)`` (null unless a JSON number).
     """
-    parsed = landing.withColumn("_doc", strict_parse_json(F.col("payload")))
+    parsed = parse_once(landing)
     doc = F.col("_doc")
     content = _get(doc, CONTENT)
     body = _get(doc, BODY)
@@ -72,9 +88,7 @@ def decode_payloads(landing: DataFrame, numeric_fields: tuple[str, ...] = ()) ->
         .when(~_object_or_missing(body), F.lit(BAD_BODY))
         .when(time_given & update_time.isNull(), F.lit(BAD_TIME))
     )
-    columns = [
-        F.col(c) for c in landing.columns
-    ] + [
+    columns = [F.col(c) for c in landing.columns] + [
         error.alias("error_code"),
         _text(doc, "$.id").alias("raw_id"),
         _text(doc, f"{BODY}.vin").alias("vin"),
@@ -84,11 +98,8 @@ def decode_payloads(landing: DataFrame, numeric_fields: tuple[str, ...] = ()) ->
     ]
     for name in numeric_fields:
         value = _get(doc, NUMERIC_FIELDS[name])
-        columns.append(
-            F.when(is_variant_number(value), F.try_variant_get(doc, NUMERIC_FIELDS[name], "decimal(38,18)")).alias(
-                name
-            )
-        )
+        number = F.try_variant_get(doc, NUMERIC_FIELDS[name], "decimal(38,18)")
+        columns.append(F.when(is_variant_number(value), number).alias(name))
     return parsed.select(*columns)
 
 

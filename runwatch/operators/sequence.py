@@ -59,17 +59,20 @@ def sequence_scan(
     t = F.col(time_col)
     no_time = t.isNull()
     *tie_prefix, tie_last = tiebreak
+    # Chunk columns are built non-nullable and null keys are filtered here, so the optimizer
+    # infers no extra null filters for the join below; both consumers of the local scan then
+    # share one plan and the readings shuffle is reused instead of recomputed.
     chunk_exprs = {
         "_c0": no_time,
-        "_c1": F.when(no_time, F.lit(0)).otherwise(F.expr(f"unix_micros({time_col}) div {int(chunk_us)}")),
+        "_c1": F.coalesce(F.expr(f"unix_micros({time_col}) div {int(chunk_us)}"), F.lit(0).cast("long")),
     }
     for i, name in enumerate(tie_prefix):
-        chunk_exprs[f"_cp{i}"] = F.when(no_time, F.col(name))
-    chunk_exprs["_cid"] = F.when(no_time, F.expr(f"{tie_last} div {int(id_chunk)}")).otherwise(F.lit(0))
+        chunk_exprs[f"_cp{i}"] = F.coalesce(F.when(no_time, F.col(name)), F.lit(0).cast(df.schema[name].dataType))
+    chunk_exprs["_cid"] = F.coalesce(
+        F.when(no_time, F.expr(f"{tie_last} div {int(id_chunk)}")), F.lit(0).cast("long")
+    )
     chunk_cols = list(chunk_exprs)
-    # Null-safe constants for the tie prefix so grouping and joining see one value per chunk.
-    for i, name in enumerate(tie_prefix):
-        chunk_exprs[f"_cp{i}"] = F.coalesce(chunk_exprs[f"_cp{i}"], F.lit(0).cast(df.schema[name].dataType))
+    df = df.where(F.expr(" AND ".join(f"{k} IS NOT NULL" for k in [*keys, *tiebreak])))
 
     order = [t.asc_nulls_last()] + [F.col(c).asc() for c in tiebreak]
     local = Window.partitionBy(*keys, *chunk_cols).orderBy(*order)

@@ -33,13 +33,27 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def read_landing(spark: SparkSession, root: str, spec: Landing = API_LANDING) -> DataFrame:
+def spread_small_input(df: DataFrame, key: str = "id") -> DataFrame:
+    """Hash-spread an input that arrived in fewer splits than the cluster has cores.
+
+    Payload decoding is CPU-bound; a small table stored as one row group is otherwise decoded by
+    a single task. Large inputs already have many splits and are left untouched (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key)
+
+
+def read_landing(spark: SparkSession, root: str, spec: Landing = API_LANDING, spread: bool = True) -> DataFrame:
     """A landing table with its payload column named ``payload``.
 
     Output: ``id, payload, processed, ingested_at, source_table``. ``ingested_at`` is cast to a
     zoned ``TIMESTAMP`` so time arithmetic works whatever the file stored.
     """
     df = read_table(spark, root, spec.table)
+    if spread:
+        df = spread_small_input(df)
     return df.select(
         F.col("id").cast("bigint").alias("id"),
         F.col(spec.payload_col).alias("payload"),

@@ -64,7 +64,9 @@ def parse_once(landing: DataFrame, text_col: str = "payload") -> DataFrame:
     return landing.select("*", F.inline(F.array(F.struct(doc.alias("_doc")))))
 
 
-def decode_payloads(landing: DataFrame, numeric_fields: tuple[str, ...] = ()) -> DataFrame:
+def decode_payloads(
+    landing: DataFrame, numeric_fields: tuple[str, ...] = (), keep_doc: bool = False
+) -> DataFrame:
     """Decode the ``payload`` column of a landing DataFrame.
 
     Adds ``error_code`` (null for usable records), ``raw_id``, ``vin``, ``update_time_text``,
@@ -100,6 +102,8 @@ def decode_payloads(landing: DataFrame, numeric_fields: tuple[str, ...] = ()) ->
         value = _get(doc, NUMERIC_FIELDS[name])
         number = F.try_variant_get(doc, NUMERIC_FIELDS[name], "decimal(38,18)")
         columns.append(F.when(is_variant_number(value), number).alias(name))
+    if keep_doc:
+        columns.append(doc)
     return parsed.select(*columns)
 
 

@@ -12,8 +12,14 @@ from pyspark.sql import functions as F
 
 from .functions import payloads as P
 from .operators import patterns
+from .operators import rules as rules_ops
 from .operators.runs import runs_from_scan, scan_readings, state_runs as _state_runs
-from .sources.tables import API_LANDING, Landing, read_landing
+from .plans import alerts as alert_plans
+from .plans import dashboards as dashboard_plans
+from .plans import landing as landing_plans
+from .plans import reports as report_plans
+from .plans import summary as summary_plans
+from .sources.tables import API_LANDING, TOPIC_LANDING, Landing, read_landing, read_table, unprocessed
 
 # ---------------------------------------------------------------------------------------------
 # Decoding and readings
@@ -118,3 +124,310 @@ def voltage_drop(spark: SparkSession, root: str, limit_volts: float = 0.5) -> Da
     scanned = scan_readings(readings, extra_carry=("voltage",))
     return patterns.voltage_drop(scanned, limit_volts)
 
+
+
+# ---------------------------------------------------------------------------------------------
+# Batches of the landing table
+
+DEFAULT_AS_OF = "2026-03-31T00:00:00Z"
+
+
+def hourly(ingested_at: str = "ingested_at"):
+    return F.date_trunc("hour", F.col(ingested_at))
+
+
+def five_minute(ingested_at: str = "ingested_at"):
+    return F.window(F.col(ingested_at), "5 minutes").start
+
+
+def batched_counts(readings: DataFrame, batch_start) -> DataFrame:
+    """Driving pattern counts per ingest batch; runs never span batches.
+
+    ``batch_start`` is a column expression over ``ingested_at``; rows without one join no batch.
+    The batch is part of the scan key, so each (batch, vehicle) sequence is scanned on its own.
+    """
+    keyed = readings.withColumn("batch_start", batch_start).where(F.col("batch_start").isNotNull())
+    runs = _state_runs(keyed, keys=("batch_start", "vin"))
+    return patterns.driving_pattern_counts(runs, by=("batch_start",))
+
+
+def unprocessed_readings(spark: SparkSession, root: str, spec: Landing = API_LANDING) -> DataFrame:
+    decoded = P.decode_payloads(unprocessed(read_landing(spark, root, spec)))
+    return P.readings(decoded).select("id", "vin", "update_time", "usage_mode", "ingested_at")
+
+
+def scan_unprocessed(spark: SparkSession, root: str) -> DataFrame:
+    """Key and payload of every landing row not yet processed."""
+    return unprocessed(read_landing(spark, root)).select("id", F.col("payload").alias("raw_payload"))
+
+
+def batch_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct keys of the current batch of unprocessed rows."""
+    return landing_plans.batch_ids(read_landing(spark, root))
+
+
+def mark_processed(spark: SparkSession, root: str) -> DataFrame:
+    """The whole landing table after flagging every row of the current batch processed."""
+    new = landing_plans.mark_processed(read_landing(spark, root))
+    return new.select("id", F.col("payload").alias("raw_payload"), "processed", "ingested_at")
+
+
+def high_water_scan(spark: SparkSession, root: str, mark: str = "2026-03-20T00:00:00Z") -> DataFrame:
+    """Landing rows ingested strictly after the mark."""
+    batch, _ = landing_plans.high_water_scan(read_landing(spark, root), mark)
+    return batch.select("id", F.col("payload").alias("raw_payload"), "ingested_at")
+
+
+def retention_split(spark: SparkSession, root: str, as_of: str = "2026-04-15T00:00:00Z") -> DataFrame:
+    """Which landing rows are past the 30-day retention (never unprocessed ones)."""
+    return landing_plans.retention_flags(read_landing(spark, root), as_of).select("id", "expired")
+
+
+def unprocessed_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Rows waiting for detection per ingest day, and rows whose flag is unknown."""
+    return landing_plans.unprocessed_backlog(read_landing(spark, root))
+
+
+def duplicate_landings(spark: SparkSession, root: str) -> DataFrame:
+    """Payload texts landed more than once."""
+    return landing_plans.duplicate_landings(read_landing(spark, root))
+
+
+def summary_upsert(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The running summary after adding the current batch's driving pattern counts."""
+    counts = patterns.driving_pattern_counts(_state_runs(unprocessed_readings(spark, root)))
+    return summary_plans.upsert(read_table(spark, root, "pattern_summary"), counts, as_of)
+
+
+def windowed_batch_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Driving counts when the landing table is processed in separate 5-minute ingest batches."""
+    counts = batched_counts(landing_readings(spark, root), five_minute())
+    return rules_ops.sum_counts(counts)
+
+
+def run_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Per hourly ingest batch: records, rejects, readings and counted pattern runs."""
+    decoded = P.decode_payloads(read_landing(spark, root)).withColumn("batch_start", hourly())
+    return summary_plans.run_metrics(decoded)
+
+
+# ---------------------------------------------------------------------------------------------
+# Alerts
+
+
+def last_alert(spark: SparkSession, root: str) -> DataFrame:
+    """The latest alert send time over all alert types."""
+    return alert_plans.last_alert(read_table(spark, root, "alert_history"))
+
+
+def alert_throttle(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Whether the current batch's critical alert may go out under the five-minute throttle."""
+    counts = patterns.driving_pattern_counts(_state_runs(unprocessed_readings(spark, root)))
+    return alert_plans.throttle_decision(counts, read_table(spark, root, "alert_history"), as_of)
+
+
+def alert_history_append(
+    spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, delivered: bool = True
+) -> DataFrame:
+    """The alert history after logging a delivered critical alert, if one was sent."""
+    history = read_table(spark, root, "alert_history")
+    decision = alert_throttle(spark, root, as_of)
+    return alert_plans.append_alert(history, decision, delivered)
+
+
+def alert_throttle_replay(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts the throttle would have sent, taking each critical run's end as a candidate."""
+    ends = patterns.critical_runs(landing_runs(spark, root)).select(F.col("end_time").alias("sent_at"))
+    return alert_plans.throttle_replay(ends)
+
+
+def alert_digest(
+    spark: SparkSession, root: str, sender: str = alert_plans.DEFAULT_SENDER, recipient: str | None = None
+) -> DataFrame:
+    """One outbox message per hourly batch with critical counts."""
+    counts = batched_counts(landing_readings(spark, root), hourly())
+    counts = counts.withColumn("as_of", F.col("batch_start") + F.expr("INTERVAL 1 HOUR"))
+    return alert_plans.digest(counts, sender, recipient)
+
+
+def alert_outbox(spark: SparkSession, root: str) -> DataFrame:
+    """Critical runs not yet covered by a delivered critical alert."""
+    runs = patterns.critical_runs(landing_runs(spark, root))
+    return alert_plans.outbox(runs, read_table(spark, root, "alert_history"))
+
+
+def all_clear_status(spark: SparkSession, root: str) -> DataFrame:
+    """An all-clear notice for each hourly batch without a critical driving count."""
+    landing = read_landing(spark, root)
+    batches = landing.select(hourly().alias("batch_start")).where(F.col("batch_start").isNotNull())
+    counts = batched_counts(landing_readings(spark, root), hourly())
+    return alert_plans.all_clear(batches, counts)
+
+
+# ---------------------------------------------------------------------------------------------
+# Dashboards and reports
+
+
+def dashboard_critical_total(spark: SparkSession, root: str) -> DataFrame:
+    return dashboard_plans.critical_total(read_table(spark, root, "pattern_summary"))
+
+
+def dashboard_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return dashboard_plans.distribution(read_table(spark, root, "pattern_summary"))
+
+
+def dashboard_timeline(spark: SparkSession, root: str) -> DataFrame:
+    return dashboard_plans.timeline(read_table(spark, root, "pattern_summary"))
+
+
+def dashboard_recent_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    return dashboard_plans.recent_quarantine(read_table(spark, root, "quarantine_logs"))
+
+
+def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantined records per source table and day."""
+    return report_plans.quarantine_summary(read_table(spark, root, "quarantine_logs"))
+
+
+def late_reading_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Readings per day and how many landed more than an hour late."""
+    return report_plans.late_reading_counts(landing_readings(spark, root))
+
+
+def approx_distinct_vehicles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct reporting vehicles per day."""
+    return report_plans.approx_distinct_vehicles(landing_readings(spark, root))
+
+
+def run_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate run-duration quantiles per usage mode."""
+    return report_plans.run_duration_quantiles(landing_runs(spark, root))
+
+
+def vehicle_run_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per-vehicle driving profile."""
+    return report_plans.vehicle_run_stats(landing_runs(spark, root))
+
+
+def daily_pattern_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Critical and warning driving runs per day of their end."""
+    return report_plans.daily_pattern_timeline(landing_runs(spark, root))
+
+
+def rows_to_json(spark: SparkSession, root: str) -> DataFrame:
+    """Each alert history row packed into one JSON document."""
+    return report_plans.rows_to_json(read_table(spark, root, "alert_history").select("id", "alert_type", "sent_at"))
+
+
+def payload_key_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Which payload keys appear, how often they are null and which JSON types they hold."""
+    decoded = P.decode_payloads(read_landing(spark, root), keep_doc=True)
+    return report_plans.payload_key_profile(P.shape_ok(decoded))
+
+
+# ---------------------------------------------------------------------------------------------
+# Rules
+
+
+def _rules(spark: SparkSession, root: str, enabled_only: bool = True):
+    return (
+        rules_ops.load_duration_rules(read_table(spark, root, "rule_catalog"), enabled_only),
+        rules_ops.load_text_rules(read_table(spark, root, "text_rules"), enabled_only),
+    )
+
+
+def rule_catalog_check(spark: SparkSession, root: str) -> DataFrame:
+    """Every duration or text rule that cannot be evaluated, with the reason."""
+    return rules_ops.catalog_check(read_table(spark, root, "rule_catalog"), read_table(spark, root, "text_rules"))
+
+
+def _readings_runs(readings: DataFrame):
+    """Run factory over one readings DataFrame, one scan per distinct gap setting."""
+    return lambda gap: _state_runs(readings, max_gap_us=gap)
+
+
+def run_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Every enabled duration rule over the same telemetry, counts summed per pattern type."""
+    duration_rules, _ = _rules(spark, root)
+    counts, _errors = rules_ops.duration_rule_counts(duration_rules, _readings_runs(landing_readings(spark, root)))
+    if counts is None:
+        return spark.createDataFrame([], rules_ops.COUNTS_SCHEMA)
+    return rules_ops.sum_counts(counts).where(F.col("occurrence_count") > 0)
+
+
+def union_outputs(spark: SparkSession, root: str, spec: Landing = API_LANDING) -> DataFrame:
+    """Count rows of every enabled duration and text rule over one landing table."""
+    duration_rules, text_rules = _rules(spark, root)
+    decoded = decoded_landing(spark, root, spec)
+    readings = P.readings(decoded).select("id", "vin", "update_time", "usage_mode")
+    parts = []
+    counts, _errors = rules_ops.duration_rule_counts(duration_rules, _readings_runs(readings))
+    if counts is not None:
+        parts.append(counts.select(F.lit("duration").alias("rule_source"), "rule_id", "pattern_type", "occurrence_count"))
+    flagged = rules_ops.flag_text(read_landing(spark, root, spec), text_rules)
+    parts.append(
+        rules_ops.text_rule_counts(flagged).select(
+            F.lit("text").alias("rule_source"), "rule_id", "pattern_type", "occurrence_count"
+        )
+    )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.where(F.col("occurrence_count") > 0)
+
+
+def union_rule_outputs(spark: SparkSession, root: str) -> DataFrame:
+    """Count rows of every enabled rule over the API landing table, duplicates kept."""
+    return union_outputs(spark, root, API_LANDING)
+
+
+def merge_rule_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rule counts summed per type over both landing tables, each detected on its own."""
+    both = union_outputs(spark, root, API_LANDING).unionByName(union_outputs(spark, root, TOPIC_LANDING))
+    return rules_ops.sum_counts(both)
+
+
+def critical_patterns(spark: SparkSession, root: str) -> DataFrame:
+    """Summed rule counts whose type contains CRITICAL."""
+    summed = rules_ops.sum_counts(union_rule_outputs(spark, root))
+    return summed.where(F.col("pattern_type").contains("CRITICAL"))
+
+
+def flag_text_patterns(spark: SparkSession, root: str) -> DataFrame:
+    """Each landing record flagged with the first text rule whose ordered steps all match."""
+    _, text_rules = _rules(spark, root)
+    flagged = rules_ops.flag_text(read_landing(spark, root), text_rules)
+    return flagged.select("id", "pattern_detected", "pattern_type")
+
+
+def text_pattern_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Flagged landing records per text pattern type."""
+    flagged = flag_text_patterns(spark, root)
+    return (
+        flagged.where(F.col("pattern_detected"))
+        .groupBy("pattern_type")
+        .agg(F.count(F.lit(1)).alias("occurrence_count"))
+    )
+
+
+def rule_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Every catalog rule, enabled or not, over all history: matches per rule and day."""
+    duration_rules, _ = _rules(spark, root, enabled_only=False)
+    readings = landing_readings(spark, root)
+    by_gap: dict = {}
+    for r in duration_rules:
+        by_gap.setdefault(r.max_gap_us, []).append(r)
+    parts = [
+        rules_ops.backtest_matches(_state_runs(readings, max_gap_us=gap), group) for gap, group in by_gap.items()
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def rule_golden_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Differences between the shipped rule's counts and the stored summary's rows."""
+    actual = driving_pattern_counts(spark, root)
+    expected = read_table(spark, root, "pattern_summary")
+    return rules_ops.golden_diff(actual, expected)

@@ -18,7 +18,13 @@ from .plans import alerts as alert_plans
 from .plans import dashboards as dashboard_plans
 from .plans import landing as landing_plans
 from .plans import reports as report_plans
+from .plans import detection
 from .plans import summary as summary_plans
+from .session import scratch_path
+from .sources import api
+from .streaming import detection as stream_detection
+from .streaming import landing as stream_landing_ops
+from .streaming import runs as stream_runs
 from .sources.tables import API_LANDING, TOPIC_LANDING, Landing, read_landing, read_table, unprocessed
 
 # ---------------------------------------------------------------------------------------------
@@ -431,3 +437,155 @@ def rule_golden_diff(spark: SparkSession, root: str) -> DataFrame:
     actual = driving_pattern_counts(spark, root)
     expected = read_table(spark, root, "pattern_summary")
     return rules_ops.golden_diff(actual, expected)
+
+
+# ---------------------------------------------------------------------------------------------
+# API ingest
+
+
+def _responses(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "api_responses")
+
+
+def rest_fetch(spark: SparkSession, root: str) -> DataFrame:
+    """Each recorded poll replayed with the retry rule: attempts used, success and body."""
+    return api.replay_polls(_responses(spark, root))
+
+
+def response_records(spark: SparkSession, root: str) -> DataFrame:
+    """Records of every successful poll: an object is one record, an array one per element."""
+    return api.response_records(api.replay_polls(_responses(spark, root)))
+
+
+def records_to_table(spark: SparkSession, root: str) -> DataFrame:
+    """Fetched object records with one column per top-level key seen in any record."""
+    return api.records_to_table(response_records(spark, root))
+
+
+def raw_append(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Landing rows for every fetched record, keyed above the existing landing keys."""
+    existing = read_table(spark, root, "raw_api_data").select("id")
+    return api.landing_rows(response_records(spark, root), existing, as_of)
+
+
+def api_ingest_run(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, landing_out: str | None = None) -> DataFrame:
+    """Replay every poll, apply the retry rule and land the returned records.
+
+    Returns one row per poll with the records landed. With ``landing_out`` the new landing rows
+    are also written there (overwrite: their keys depend only on the poll and position, so a
+    rerun writes the same rows).
+    """
+    polls = api.replay_polls(_responses(spark, root))
+    records = api.response_records(polls)
+    if landing_out is not None:
+        existing = read_table(spark, root, "raw_api_data").select("id")
+        api.landing_rows(records, existing, as_of).write.mode("overwrite").parquet(landing_out)
+    landed = records.groupBy("request_id").agg(F.count(F.lit(1)).alias("records_landed"))
+    return polls.join(landed, on="request_id", how="left").select(
+        "request_id",
+        "attempts",
+        "succeeded",
+        F.coalesce(F.col("records_landed"), F.lit(0)).cast("bigint").alias("records_landed"),
+    )
+
+
+def endpoint_fetch_health(spark: SparkSession, root: str) -> DataFrame:
+    """Daily polls, failures, attempts, timeouts and mean response time per endpoint."""
+    return api.endpoint_health(_responses(spark, root))
+
+
+# ---------------------------------------------------------------------------------------------
+# Detection runs
+
+
+def _detect(spark: SparkSession, root: str, spec: Landing, as_of: str, state_root: str | None) -> DataFrame:
+    state_root = state_root or scratch_path(spark, f"detection-{spec.table}")
+    return detection.run_detection(
+        spark,
+        read_landing(spark, root, spec),
+        read_table(spark, root, "pattern_summary"),
+        read_table(spark, root, "alert_history"),
+        state_root,
+        as_of,
+    )
+
+
+def incremental_detection(
+    spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, state_root: str | None = None
+) -> DataFrame:
+    """One scheduled detection run over the API landing table; returns the batch's counts.
+
+    Its summary, alert, quarantine and progress writes go to ``state_root`` (by default a new
+    folder under ``spark.checkpoint.dir``); see :mod:`runwatch.plans.detection`.
+    """
+    return _detect(spark, root, API_LANDING, as_of, state_root)
+
+
+def kafka_incremental_detection(
+    spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, state_root: str | None = None
+) -> DataFrame:
+    """The same scheduled detection run over the topic landing table."""
+    return _detect(spark, root, TOPIC_LANDING, as_of, state_root)
+
+
+def multi_source_detection(spark: SparkSession, root: str) -> DataFrame:
+    """Driving counts over the unprocessed rows of both landing tables merged per vehicle."""
+    decoded = [P.decode_payloads(unprocessed(read_landing(spark, root, spec))) for spec in (API_LANDING, TOPIC_LANDING)]
+    return detection.multi_source_counts(decoded, [API_LANDING.table, TOPIC_LANDING.table])
+
+
+# ---------------------------------------------------------------------------------------------
+# Streams
+
+
+def _landing_stream(spark: SparkSession, root: str, spec: Landing = API_LANDING) -> DataFrame:
+    schema = f"id bigint, {spec.payload_col} string, processed boolean, ingested_at timestamp"
+    stream = spark.readStream.schema(schema).option("pathGlobFilter", f"{spec.table}.parquet").parquet(root)
+    return stream.select(
+        "id", F.col(spec.payload_col).alias("payload"), "processed", "ingested_at", F.lit(spec.table).alias("source_table")
+    )
+
+
+def detection_stream(spark: SparkSession, root: str, state_root: str | None = None) -> DataFrame:
+    """Hourly detection over the API landing table read as a stream; returns the final summary."""
+    state_root = state_root or scratch_path(spark, "detection-stream")
+    query = stream_detection.start_detection_stream(
+        _landing_stream(spark, root), state_root, f"{state_root}/checkpoint"
+    )
+    query.awaitTermination()
+    return stream_detection.stream_summary(spark, read_table(spark, root, "pattern_summary"), state_root)
+
+
+def _topic_stream(spark: SparkSession, root: str) -> DataFrame:
+    return (
+        spark.readStream.schema(stream_landing_ops.TOPIC_SCHEMA)
+        .option("pathGlobFilter", "topic_messages.parquet")
+        .parquet(root)
+    )
+
+
+def stream_landing(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Topic messages landed once each, or routed to dead letters; returns every outcome."""
+    out_root = out_root or scratch_path(spark, "topic-landing")
+    query = stream_landing_ops.start_topic_landing(spark, _topic_stream(spark, root), out_root, f"{out_root}/checkpoint")
+    query.awaitTermination()
+    outcomes = stream_landing_ops.read_outputs(
+        spark, out_root, "outcomes", "topic string, kafka_partition int, kafka_offset bigint, outcome string"
+    )
+    return outcomes.select("topic", "kafka_partition", "kafka_offset", "outcome")
+
+
+def dead_letter_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Daily distinct messages, redeliveries, dead letters and keyless messages per topic."""
+    return stream_landing_ops.dead_letter_summary(read_table(spark, root, "topic_messages"))
+
+
+def stateful_runs(spark: SparkSession, root: str, delay_s: int = 600, out_root: str | None = None) -> DataFrame:
+    """Driving counts with runs carried across stream batches, plus late readings dropped."""
+    out_root = out_root or scratch_path(spark, "stateful-runs")
+    readings = P.readings(P.decode_payloads(_landing_stream(spark, root))).select(
+        "id", "vin", "update_time", "usage_mode", "ingested_at"
+    )
+    query = stream_runs.start_stateful_runs(readings, out_root, f"{out_root}/checkpoint", delay_s * 1_000_000)
+    query.awaitTermination()
+    return stream_runs.current_counts(spark, out_root)

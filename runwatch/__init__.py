@@ -14,6 +14,24 @@ Layout:
 - ``jobs``       one function per named query, taking ``(spark, root)`` where ``root`` holds the tables
 """
 
+import sys
+
 __all__ = ["__version__"]
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    """Pickle this package's functions by value when they travel to Python workers.
+
+    Pandas functions and user rules defined in the package then run on executors even where the
+    package is not installed; only pandas, pyarrow and pyspark are needed there.
+    """
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()

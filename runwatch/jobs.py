@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from .functions import payloads as P
 from .operators import patterns
 from .operators import rules as rules_ops
+from .operators import user_rules
 from .operators.runs import runs_from_scan, scan_readings, state_runs as _state_runs
 from .plans import alerts as alert_plans
 from .plans import dashboards as dashboard_plans
@@ -589,3 +590,17 @@ def stateful_runs(spark: SparkSession, root: str, delay_s: int = 600, out_root:
     query = stream_runs.start_stateful_runs(readings, out_root, f"{out_root}/checkpoint", delay_s * 1_000_000)
     query.awaitTermination()
     return stream_runs.current_counts(spark, out_root)
+
+
+# ---------------------------------------------------------------------------------------------
+# User rules
+
+
+def user_rule_host(spark: SparkSession, root: str, rules: dict | None = None, buckets: int = 64) -> DataFrame:
+    """User-written pandas rules over the API landing table's readings, one vehicle group and
+    day at a time; a failing rule is reported and contributes nothing. By default hosts the
+    driving rule written in pandas."""
+    decoded = decoded_landing(spark, root)
+    readings = P.readings(decoded).select("id", "vin", "update_time", "usage_mode", "raw_id")
+    rules = rules or {"driving_duration": user_rules.driving_duration_rule}
+    return user_rules.host_rules(readings, rules, buckets)

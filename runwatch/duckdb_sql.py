@@ -155,3 +155,245 @@ volts AS (SELECT voltage, lag(voltage) OVER (PARTITION BY vin ORDER BY update_ti
           FROM readings)
 SELECT 'VOLTAGE_DROP' AS pattern_type, count(*) AS occurrence_count FROM volts
 WHERE prev_voltage - voltage > 0.5 HAVING count(*) > 0"""
+
+# --- landing upkeep -----------------------------------------------------------------------------
+
+SCAN_UNPROCESSED = "SELECT id, raw_payload FROM raw_api_data WHERE processed = false"
+
+BATCH_IDS = "SELECT DISTINCT id FROM raw_api_data WHERE processed = false AND id IS NOT NULL"
+
+MARK_PROCESSED = """SELECT id, raw_payload, CASE WHEN processed = false THEN true ELSE processed END AS processed,
+       ingested_at FROM raw_api_data"""
+
+HIGH_WATER_SCAN = """SELECT id, raw_payload, ingested_at FROM raw_api_data
+WHERE ingested_at > TIMESTAMPTZ '2026-03-20 00:00:00+00'"""
+
+RETENTION_SPLIT = """SELECT id, coalesce(processed = true AND ingested_at < TIMESTAMPTZ '2026-04-15 00:00:00+00'
+       - INTERVAL 30 DAYS, false) AS expired FROM raw_api_data"""
+
+UNPROCESSED_BACKLOG = """SELECT CAST(ingested_at AS DATE) AS day,
+       count(*) FILTER (WHERE processed = false) AS pending,
+       count(*) FILTER (WHERE processed IS NULL) AS unknown,
+       min(ingested_at) AS oldest
+FROM raw_api_data WHERE processed = false OR processed IS NULL GROUP BY 1"""
+
+DUPLICATE_LANDINGS = """SELECT min(id) AS first_id, count(*) AS copies, min(ingested_at) AS first_ingested_at,
+       max(ingested_at) AS last_ingested_at
+FROM raw_api_data GROUP BY raw_payload HAVING count(*) >= 2"""
+
+# --- state tables -------------------------------------------------------------------------------
+
+LAST_ALERT = "SELECT max(sent_at) AS sent_at FROM alert_history HAVING max(sent_at) IS NOT NULL"
+
+DASHBOARD_CRITICAL_TOTAL = """SELECT occurrence_count FROM pattern_summary
+WHERE pattern_type = 'DRIVING_CRITICAL_10MIN'"""
+
+DASHBOARD_DISTRIBUTION = "SELECT pattern_type AS metric, occurrence_count AS value FROM pattern_summary"
+
+DASHBOARD_RECENT_QUARANTINE = """SELECT occurred_at AS time, error_message, record_id FROM quarantine_logs
+ORDER BY occurred_at DESC NULLS FIRST, record_id DESC NULLS LAST, id DESC LIMIT 10"""
+
+QUARANTINE_SUMMARY = """SELECT source_table, CAST(occurred_at AS DATE) AS day, count(*) AS records,
+       count(DISTINCT record_id) AS distinct_records,
+       count(*) FILTER (WHERE regexp_matches(error_message, '[\\r\\n]')) AS multi_line
+FROM quarantine_logs GROUP BY 1, 2"""
+
+ROWS_TO_JSON_IDS = "SELECT id FROM alert_history"
+
+# --- reports over readings and runs -----------------------------------------------------------------
+
+LATE_READING_COUNTS = f"""{_READINGS}
+SELECT CAST(update_time AS DATE) AS day, count(*) AS readings,
+       count(*) FILTER (WHERE epoch_us(ingested_at) - epoch_us(update_time) > 3600000000) AS late,
+       max(epoch_us(ingested_at) - epoch_us(update_time)) AS max_lag_us
+FROM readings WHERE update_time IS NOT NULL AND ingested_at IS NOT NULL GROUP BY 1"""
+
+VEHICLE_RUN_STATS = f"""{_READINGS}
+SELECT vin, count(*) AS runs, count(*) FILTER (WHERE usage_mode = 'DRIVING') AS driving_runs,
+       CAST(coalesce(sum(duration_us) FILTER (WHERE usage_mode = 'DRIVING'), 0) AS BIGINT) AS driving_us,
+       max(duration_us) FILTER (WHERE usage_mode = 'DRIVING') AS longest_driving_us,
+       count(*) FILTER (WHERE usage_mode = 'DRIVING' AND duration_us > 600000000) AS critical,
+       count(*) FILTER (WHERE usage_mode = 'DRIVING' AND duration_us > 180000000 AND duration_us <= 600000000) AS warning
+FROM runs GROUP BY 1"""
+
+DAILY_PATTERN_TIMELINE = f"""{_READINGS}, {_LABELS}
+SELECT CAST(end_time AS DATE) AS day, pattern_type, count(*) AS occurrence_count
+FROM labelled WHERE pattern_type IS NOT NULL GROUP BY 1, 2"""
+
+WINDOWED_BATCH_COUNTS = f"""WITH {_decoded_cte()},
+readings AS (SELECT *, time_bucket(INTERVAL 5 MINUTES, ingested_at) AS batch_start FROM decoded
+             WHERE error_code IS NULL AND vin IS NOT NULL AND ingested_at IS NOT NULL),
+{_runs_ctes(keys="batch_start, vin")}, {_LABELS}
+SELECT pattern_type, count(*) AS occurrence_count FROM labelled WHERE pattern_type IS NOT NULL GROUP BY 1"""
+
+MULTI_SOURCE_DETECTION = f"""WITH {_decoded_cte()}, {_decoded_cte("raw_kafka_events", "event_payload", "kdecoded")},
+readings AS (
+  SELECT id, vin, update_time, usage_mode, source_table FROM decoded
+  WHERE processed = false AND error_code IS NULL AND vin IS NOT NULL
+  UNION ALL
+  SELECT id, vin, update_time, usage_mode, source_table FROM kdecoded
+  WHERE processed = false AND error_code IS NULL AND vin IS NOT NULL
+),
+ordered AS (
+  SELECT *, row_number() OVER w AS seq, lag(usage_mode) OVER w AS prev_mode
+  FROM readings WINDOW w AS (PARTITION BY vin ORDER BY update_time ASC NULLS LAST, source_table, id)
+),
+numbered AS (
+  SELECT *, sum(CASE WHEN seq = 1 OR usage_mode IS NULL OR prev_mode IS NULL OR usage_mode <> prev_mode
+                     THEN 1 ELSE 0 END)
+            OVER (PARTITION BY vin ORDER BY update_time ASC NULLS LAST, source_table, id ROWS UNBOUNDED PRECEDING) AS run_no
+  FROM ordered
+),
+runs AS (
+  SELECT vin, run_no, usage_mode, epoch_us(max(update_time)) - epoch_us(min(update_time)) AS duration_us
+  FROM numbered WHERE usage_mode IS NOT NULL GROUP BY ALL
+), {_LABELS}
+SELECT pattern_type, count(*) AS occurrence_count FROM labelled WHERE pattern_type IS NOT NULL GROUP BY 1"""
+
+_BATCH_COUNTS = f"""{_decoded_cte()},
+breadings AS (SELECT * FROM decoded WHERE processed = false AND error_code IS NULL AND vin IS NOT NULL),
+{_runs_ctes(readings="breadings")}, {_LABELS},
+batch_counts AS (SELECT pattern_type, count(*) AS occurrence_count FROM labelled
+                 WHERE pattern_type IS NOT NULL GROUP BY 1)"""
+
+SUMMARY_UPSERT = f"""WITH {_BATCH_COUNTS}
+SELECT coalesce(s.pattern_type, b.pattern_type) AS pattern_type,
+       CASE WHEN b.pattern_type IS NULL THEN s.occurrence_count
+            WHEN s.pattern_type IS NULL THEN b.occurrence_count
+            ELSE s.occurrence_count + b.occurrence_count END AS occurrence_count,
+       CASE WHEN b.pattern_type IS NULL THEN s.last_detected_at ELSE TIMESTAMPTZ '2026-03-31 00:00:00+00' END
+         AS last_detected_at,
+       CASE WHEN b.pattern_type IS NULL THEN s.updated_at ELSE TIMESTAMPTZ '2026-03-31 00:00:00+00' END AS updated_at
+FROM pattern_summary s FULL OUTER JOIN batch_counts b ON s.pattern_type = b.pattern_type"""
+
+INCREMENTAL_DETECTION = f"""WITH {_BATCH_COUNTS}
+SELECT pattern_type, occurrence_count FROM batch_counts"""
+
+ALERT_OUTBOX = f"""{_READINGS},
+last AS (SELECT max(sent_at) AS t FROM alert_history WHERE alert_type = 'CRITICAL_SUMMARY' AND sent_at IS NOT NULL)
+SELECT vin, CAST(run_no AS BIGINT) AS run_no, end_time, duration_us FROM runs, last
+WHERE usage_mode = 'DRIVING' AND duration_us > 600000000 AND (last.t IS NULL OR end_time > last.t)"""
+
+ALL_CLEAR_STATUS = f"""WITH {_decoded_cte()},
+readings AS (SELECT *, date_trunc('hour', ingested_at) AS batch_start FROM decoded
+             WHERE error_code IS NULL AND vin IS NOT NULL AND ingested_at IS NOT NULL),
+{_runs_ctes(keys="batch_start, vin")}, {_LABELS},
+batches AS (SELECT DISTINCT date_trunc('hour', ingested_at) AS batch_start FROM raw_api_data
+            WHERE ingested_at IS NOT NULL),
+critical AS (SELECT DISTINCT batch_start FROM labelled WHERE pattern_type = 'DRIVING_CRITICAL_10MIN')
+SELECT batch_start, 'ALL_CLEAR' AS alert_type FROM batches
+WHERE batch_start NOT IN (SELECT batch_start FROM critical)"""
+
+RULE_GOLDEN_DIFF = f"""{_READINGS}, {_LABELS},
+actual AS (SELECT pattern_type, count(*) AS occurrence_count FROM labelled WHERE pattern_type IS NOT NULL GROUP BY 1),
+expected AS (SELECT pattern_type, occurrence_count FROM pattern_summary)
+SELECT 'missing' AS side, * FROM (SELECT * FROM expected EXCEPT ALL SELECT * FROM actual)
+UNION ALL
+SELECT 'unexpected' AS side, * FROM (SELECT * FROM actual EXCEPT ALL SELECT * FROM expected)"""
+
+RUN_RULES = f"""{_READINGS},
+rules AS (SELECT * FROM rule_catalog WHERE enabled AND usage_mode IS NOT NULL AND max_gap_us IS NULL),
+matched AS (
+  SELECT r.pattern_type FROM runs JOIN rules r ON runs.usage_mode = r.usage_mode
+  WHERE runs.duration_us > r.min_duration_us AND (r.max_duration_us IS NULL OR runs.duration_us <= r.max_duration_us)
+)
+SELECT pattern_type, count(*) AS occurrence_count FROM matched GROUP BY 1"""
+
+FLAG_TEXT_PATTERNS = """WITH rules AS (
+  SELECT rule_id, priority, pattern_type,
+         array_to_string(list_transform(steps, lambda s: '(?:' || s || ')'), '[\\s\\S]*?') AS rx
+  FROM text_rules WHERE enabled AND len(steps) > 0
+),
+hits AS (
+  SELECT d.id, r.pattern_type, row_number() OVER (PARTITION BY d.id ORDER BY r.priority, r.rule_id) AS k
+  FROM raw_api_data d JOIN rules r ON regexp_matches(d.raw_payload, r.rx)
+)
+SELECT d.id, h.pattern_type IS NOT NULL AS pattern_detected, h.pattern_type
+FROM raw_api_data d LEFT JOIN hits h ON h.id = d.id AND h.k = 1"""
+
+TEXT_PATTERN_COUNTS = f"""WITH flagged AS ({FLAG_TEXT_PATTERNS})
+SELECT pattern_type, count(*) AS occurrence_count FROM flagged WHERE pattern_detected GROUP BY 1"""
+
+# --- API polls and topic messages ---------------------------------------------------------------
+
+_POLLS = """ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY attempt) AS k,
+         status_code = 200 AND json_valid(body) AS ok
+  FROM api_responses
+),
+polls AS (
+  SELECT request_id,
+         CAST(coalesce(min(k) FILTER (WHERE ok), count(*)) AS INTEGER) AS attempts,
+         min(k) FILTER (WHERE ok) IS NOT NULL AS succeeded,
+         arg_min(body, k) FILTER (WHERE ok) AS body
+  FROM ranked WHERE k <= 3 GROUP BY 1
+)"""
+
+REST_FETCH = f"""WITH {_POLLS} SELECT request_id, attempts, coalesce(succeeded, false) AS succeeded, body FROM polls"""
+
+API_INGEST_RUN = f"""WITH {_POLLS},
+counted AS (
+  SELECT request_id, attempts, coalesce(succeeded, false) AS succeeded,
+         CASE WHEN NOT coalesce(succeeded, false) THEN 0
+              WHEN json_type(body::JSON) = 'OBJECT' THEN 1
+              WHEN json_type(body::JSON) = 'ARRAY' THEN json_array_length(body::JSON)
+              ELSE 0 END AS records_landed
+  FROM polls
+)
+SELECT request_id, attempts, succeeded, CAST(records_landed AS BIGINT) AS records_landed FROM counted"""
+
+ENDPOINT_FETCH_HEALTH = f"""WITH {_POLLS},
+per_poll AS (
+  SELECT request_id, arg_min(endpoint, attempt) AS endpoint, arg_min(requested_at, attempt) AS first_at,
+         count(*) AS attempts, count(*) FILTER (WHERE status_code IS NULL) AS timeouts,
+         sum(elapsed_ms) AS elapsed, count(elapsed_ms) AS timed
+  FROM api_responses GROUP BY 1
+)
+SELECT split_part(p.endpoint, '?', 1) AS endpoint_path, CAST(p.first_at AS DATE) AS day, count(*) AS polls,
+       count(*) FILTER (WHERE NOT coalesce(o.succeeded, false)) AS failed_polls,
+       CAST(sum(p.attempts) AS BIGINT) AS attempts, CAST(sum(p.timeouts) AS BIGINT) AS timeouts,
+       sum(p.elapsed) / sum(p.timed) AS avg_elapsed_ms
+FROM per_poll p LEFT JOIN polls o USING (request_id) GROUP BY 1, 2"""
+
+DEAD_LETTER_SUMMARY = """WITH messages AS (
+  SELECT topic, kafka_partition, kafka_offset, count(*) AS copies, any_value(kafka_ts) AS kafka_ts,
+         any_value(msg_key) AS msg_key, any_value(msg_value) AS msg_value, bool_or(msg_key IS NULL) AS keyless
+  FROM topic_messages GROUP BY 1, 2, 3
+)
+SELECT topic, CAST(kafka_ts AS DATE) AS day, count(*) AS messages,
+       CAST(sum(copies) - count(*) AS BIGINT) AS redeliveries,
+       count(*) FILTER (WHERE msg_value IS NULL OR NOT json_valid(msg_value)) AS dead_letters,
+       count(*) FILTER (WHERE keyless) AS null_keys
+FROM messages GROUP BY 1, 2"""
+
+MORE_QUERIES = [
+    "scan_unprocessed",
+    "batch_ids",
+    "mark_processed",
+    "high_water_scan",
+    "retention_split",
+    "unprocessed_backlog",
+    "duplicate_landings",
+    "last_alert",
+    "dashboard_critical_total",
+    "dashboard_distribution",
+    "dashboard_recent_quarantine",
+    "quarantine_summary",
+    "late_reading_counts",
+    "vehicle_run_stats",
+    "daily_pattern_timeline",
+    "windowed_batch_counts",
+    "multi_source_detection",
+    "summary_upsert",
+    "incremental_detection",
+    "alert_outbox",
+    "all_clear_status",
+    "rule_golden_diff",
+    "run_rules",
+    "flag_text_patterns",
+    "text_pattern_counts",
+    "rest_fetch",
+    "api_ingest_run",
+    "endpoint_fetch_health",
+    "dead_letter_summary",
+]

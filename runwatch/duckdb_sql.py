@@ -397,3 +397,169 @@ MORE_QUERIES = [
     "endpoint_fetch_health",
     "dead_letter_summary",
 ]
+
+# --- more rules, alerts and streams ---------------------------------------------------------------
+
+ALERT_THROTTLE_REPLAY = "WITH RECURSIVE" + f"""{_READINGS[len("WITH"):]},
+cands AS (SELECT DISTINCT end_time AS t FROM runs WHERE usage_mode = 'DRIVING' AND duration_us > 600000000),
+cand_order AS (SELECT t, row_number() OVER (ORDER BY t) AS k FROM cands),
+nexts AS (
+  SELECT o1.k, o1.t, (SELECT min(o2.k) FROM cand_order o2 WHERE o2.t >= o1.t + INTERVAL 300 SECOND) AS nk
+  FROM cand_order o1
+),
+sent AS (
+  SELECT k, t, nk FROM nexts WHERE k = 1
+  UNION ALL
+  SELECT n.k, n.t, n.nk FROM sent s JOIN nexts n ON n.k = s.nk
+)
+SELECT t AS sent_at FROM sent"""
+
+ALERT_THROTTLE = f"""WITH {_BATCH_COUNTS},
+flag AS (SELECT coalesce(bool_or(contains(pattern_type, 'CRITICAL')), false) AS has_critical FROM batch_counts),
+last AS (SELECT max(sent_at) AS last_sent_at FROM alert_history)
+SELECT TIMESTAMPTZ '2026-03-31 00:00:00+00' AS as_of, has_critical, last_sent_at,
+       has_critical AND (last_sent_at IS NULL
+         OR epoch_us(TIMESTAMPTZ '2026-03-31 00:00:00+00') - epoch_us(last_sent_at) >= 300000000) AS send
+FROM flag, last"""
+
+KAFKA_INCREMENTAL_DETECTION = f"""WITH {_decoded_cte("raw_kafka_events", "event_payload")},
+breadings AS (SELECT * FROM decoded WHERE processed = false AND error_code IS NULL AND vin IS NOT NULL),
+{_runs_ctes(readings="breadings")}, {_LABELS}
+SELECT pattern_type, count(*) AS occurrence_count FROM labelled WHERE pattern_type IS NOT NULL GROUP BY 1"""
+
+
+def _rule_counts_cte(table: str, payload: str, enabled_only: bool, name: str) -> str:
+    """Per duration rule match counts over one landing table, runs found once per gap setting."""
+    enabled = "WHERE enabled" if enabled_only else ""
+    return f"""{_decoded_cte(table, payload, f"{name}_dec")},
+{name}_rules AS (SELECT * FROM rule_catalog {enabled}),
+{name}_gaps AS (SELECT DISTINCT coalesce(max_gap_us, -1) AS g FROM {name}_rules),
+{name}_readings AS (
+  SELECT d.*, g.g FROM {name}_dec d, {name}_gaps g WHERE d.error_code IS NULL AND d.vin IS NOT NULL
+),
+{name}_ordered AS (
+  SELECT *, row_number() OVER w AS seq, lag(usage_mode) OVER w AS prev_mode, lag(update_time) OVER w AS prev_time
+  FROM {name}_readings WINDOW w AS (PARTITION BY g, vin ORDER BY update_time ASC NULLS LAST, id)
+),
+{name}_numbered AS (
+  SELECT *, sum(CASE WHEN seq = 1 OR usage_mode IS NULL OR prev_mode IS NULL OR usage_mode <> prev_mode
+                     OR (g >= 0 AND epoch_us(update_time) - epoch_us(prev_time) > g) THEN 1 ELSE 0 END)
+            OVER (PARTITION BY g, vin ORDER BY update_time ASC NULLS LAST, id ROWS UNBOUNDED PRECEDING) AS run_no
+  FROM {name}_ordered
+),
+{name}_runs AS (
+  SELECT g, vin, run_no, usage_mode, max(update_time) AS end_time,
+         epoch_us(max(update_time)) - epoch_us(min(update_time)) AS duration_us
+  FROM {name}_numbered WHERE usage_mode IS NOT NULL GROUP BY ALL
+),
+{name}_matches AS (
+  SELECT r.rule_id, r.pattern_type, x.end_time FROM {name}_runs x JOIN {name}_rules r
+    ON x.g = coalesce(r.max_gap_us, -1) AND x.usage_mode = r.usage_mode
+   AND x.duration_us > r.min_duration_us AND (r.max_duration_us IS NULL OR x.duration_us <= r.max_duration_us)
+)"""
+
+
+def _text_counts_cte(table: str, payload: str, name: str) -> str:
+    return f"""{name}_trules AS (
+  SELECT rule_id, priority, pattern_type,
+         array_to_string(list_transform(steps, lambda s: '(?:' || s || ')'), '[\\s\\S]*?') AS rx
+  FROM text_rules WHERE enabled AND len(steps) > 0
+),
+{name}_hits AS (
+  SELECT d.id, r.rule_id, r.pattern_type,
+         row_number() OVER (PARTITION BY d.id ORDER BY r.priority, r.rule_id) AS k
+  FROM {table} d JOIN {name}_trules r ON regexp_matches(d.{payload}, r.rx)
+),
+{name}_text AS (
+  SELECT 'text' AS rule_source, rule_id, pattern_type, count(*) AS occurrence_count
+  FROM {name}_hits WHERE k = 1 GROUP BY ALL
+),
+{name}_union AS (
+  SELECT 'duration' AS rule_source, rule_id, pattern_type, count(*) AS occurrence_count
+  FROM {name}_matches GROUP BY ALL
+  UNION ALL SELECT * FROM {name}_text
+)"""
+
+
+UNION_RULE_OUTPUTS = f"""WITH {_rule_counts_cte("raw_api_data", "raw_payload", True, "a")},
+{_text_counts_cte("raw_api_data", "raw_payload", "a")}
+SELECT rule_source, rule_id, pattern_type, occurrence_count FROM a_union WHERE occurrence_count > 0"""
+
+CRITICAL_PATTERNS = f"""WITH {_rule_counts_cte("raw_api_data", "raw_payload", True, "a")},
+{_text_counts_cte("raw_api_data", "raw_payload", "a")}
+SELECT pattern_type, CAST(sum(occurrence_count) AS BIGINT) AS occurrence_count FROM a_union
+WHERE contains(pattern_type, 'CRITICAL') GROUP BY 1"""
+
+MERGE_RULE_COUNTS = f"""WITH {_rule_counts_cte("raw_api_data", "raw_payload", True, "a")},
+{_text_counts_cte("raw_api_data", "raw_payload", "a")},
+{_rule_counts_cte("raw_kafka_events", "event_payload", True, "k")},
+{_text_counts_cte("raw_kafka_events", "event_payload", "k")}
+SELECT pattern_type, CAST(sum(occurrence_count) AS BIGINT) AS occurrence_count
+FROM (SELECT * FROM a_union UNION ALL SELECT * FROM k_union) WHERE pattern_type IS NOT NULL GROUP BY 1"""
+
+RULE_BACKTEST = f"""WITH {_rule_counts_cte("raw_api_data", "raw_payload", False, "a")}
+SELECT rule_id, pattern_type, CAST(end_time AS DATE) AS day, count(*) AS occurrence_count
+FROM a_matches GROUP BY ALL"""
+
+STATEFUL_RUNS = f"""WITH {_decoded_cte()},
+arrived AS (
+  SELECT *, max(update_time) OVER (PARTITION BY vin ORDER BY ingested_at ASC NULLS LAST, id
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+  FROM decoded WHERE error_code IS NULL AND vin IS NOT NULL AND update_time IS NOT NULL
+),
+kept AS (SELECT * FROM arrived WHERE prior_max IS NULL OR update_time >= prior_max - INTERVAL 10 MINUTES),
+late AS (SELECT count(*) AS n FROM arrived WHERE update_time < prior_max - INTERVAL 10 MINUTES),
+{_runs_ctes(readings="kept")}, {_LABELS}
+SELECT pattern_type, count(*) AS occurrence_count FROM labelled WHERE pattern_type IS NOT NULL GROUP BY 1
+UNION ALL SELECT 'LATE_READINGS', n FROM late WHERE n > 0"""
+
+DETECTION_STREAM = f"""WITH {_decoded_cte()},
+readings AS (SELECT *, date_trunc('hour', ingested_at) AS batch_start FROM decoded
+             WHERE error_code IS NULL AND vin IS NOT NULL AND ingested_at IS NOT NULL),
+{_runs_ctes(keys="batch_start, vin")}, {_LABELS},
+added AS (SELECT pattern_type, count(*) AS n, max(batch_start) + INTERVAL 1 HOUR AS at
+          FROM labelled WHERE pattern_type IS NOT NULL GROUP BY 1)
+SELECT coalesce(s.pattern_type, a.pattern_type) AS pattern_type,
+       CASE WHEN a.pattern_type IS NULL THEN s.occurrence_count
+            WHEN s.pattern_type IS NULL THEN a.n ELSE s.occurrence_count + a.n END AS occurrence_count,
+       CASE WHEN a.pattern_type IS NULL THEN s.last_detected_at ELSE a.at END AS last_detected_at,
+       CASE WHEN a.pattern_type IS NULL THEN s.updated_at ELSE a.at END AS updated_at
+FROM pattern_summary s FULL OUTER JOIN added a ON s.pattern_type = a.pattern_type"""
+
+STREAM_LANDING = """SELECT DISTINCT topic, kafka_partition, kafka_offset,
+       CASE WHEN msg_value IS NOT NULL AND json_valid(msg_value) THEN 'landed' ELSE 'dead_letter' END AS outcome
+FROM topic_messages"""
+
+PAYLOAD_KEY_PROFILE = f"""WITH {_decoded_cte()},
+kept AS (SELECT payload::JSON AS doc FROM decoded WHERE error_code IS NULL OR error_code = 'bad_time'),
+top AS (SELECT unnest(json_keys(doc)) AS k, doc FROM kept),
+body AS (SELECT unnest(json_keys(doc, '$.contentJson.requestBody')) AS k, doc FROM kept
+         WHERE json_type(doc, '$.contentJson.requestBody') = 'OBJECT'),
+typed AS (
+  SELECT k AS key_path, json_type(doc, '$."' || k || '"') AS t FROM top
+  UNION ALL
+  SELECT 'contentJson.requestBody.' || k, json_type(doc, '$.contentJson.requestBody."' || k || '"') FROM body
+),
+kinds AS (
+  SELECT key_path, CASE WHEN t = 'VARCHAR' THEN 'string' WHEN t IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+                        WHEN t = 'BOOLEAN' THEN 'boolean' WHEN t = 'OBJECT' THEN 'object'
+                        WHEN t = 'ARRAY' THEN 'array' ELSE 'null' END AS kind
+  FROM typed
+)
+SELECT key_path, count(*) AS documents, count(*) FILTER (WHERE kind = 'null') AS nulls,
+       list_sort(list_distinct(list(kind))) AS value_types
+FROM kinds GROUP BY 1"""
+
+MORE_QUERIES += [
+    "alert_throttle_replay",
+    "alert_throttle",
+    "kafka_incremental_detection",
+    "union_rule_outputs",
+    "critical_patterns",
+    "merge_rule_counts",
+    "rule_backtest",
+    "stateful_runs",
+    "detection_stream",
+    "stream_landing",
+    "payload_key_profile",
+]

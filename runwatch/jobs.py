@@ -242,10 +242,12 @@ def alert_history_append(
     return alert_plans.append_alert(history, decision, delivered)
 
 
-def alert_throttle_replay(spark: SparkSession, root: str) -> DataFrame:
+def alert_throttle_replay(
+    spark: SparkSession, root: str, fold_limit: int = alert_plans.FOLD_LIMIT
+) -> DataFrame:
     """Alerts the throttle would have sent, taking each critical run's end as a candidate."""
     ends = patterns.critical_runs(landing_runs(spark, root)).select(F.col("end_time").alias("sent_at"))
-    return alert_plans.throttle_replay(ends)
+    return alert_plans.throttle_replay(ends, fold_limit=fold_limit)
 
 
 def alert_digest(

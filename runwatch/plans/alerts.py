@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.patterns import CRITICAL_TYPE
@@ -58,14 +58,71 @@ def append_alert(history: DataFrame, decision: DataFrame, delivered: bool = True
     return history.select("id", "alert_type", "sent_at").unionByName(new_row)
 
 
-def throttle_replay(candidates: DataFrame, time_col: str = "sent_at") -> DataFrame:
+# Segments with at most this many candidates are folded in one pandas task (a few MB at most);
+# larger ones are resolved by pointer doubling across the cluster.
+FOLD_LIMIT = 200_000
+
+
+def _next_candidate(nodes: DataFrame, interval: int) -> DataFrame:
+    """``segment, t, j``: for each candidate, the first candidate at least ``interval`` later in
+    the same segment (null if none).
+
+    Inside a segment consecutive candidates are less than ``interval`` apart, so that successor
+    lies in the interval-wide bucket of ``t + interval`` or the next one. A window per bucket
+    over candidates and targets finds it; the next bucket's first candidate covers the rest.
+    No pairs of candidates are formed.
+    """
+    cands = nodes.select("segment", F.col("t").alias("time"), F.lit(1).alias("kind"), F.lit(None).cast("long").alias("src"))
+    targets = nodes.select(
+        "segment", (F.col("t") + F.lit(interval)).alias("time"), F.lit(0).alias("kind"), F.col("t").alias("src")
+    )
+    both = cands.unionByName(targets).withColumn("bucket", F.expr(f"time div {interval}"))
+    w = Window.partitionBy("segment", "bucket").orderBy("time", "kind").rowsBetween(0, Window.unboundedFollowing)
+    found = both.withColumn("_in_bucket", F.min(F.when(F.col("kind") == 1, F.col("time"))).over(w)).where(
+        F.col("kind") == 0
+    )
+    firsts = nodes.groupBy("segment", F.expr(f"t div {interval}").alias("bucket")).agg(F.min("t").alias("_first"))
+    later = firsts.select("segment", (F.col("bucket") - 1).alias("bucket"), F.col("_first").alias("_next_bucket"))
+    joined = found.join(later, on=["segment", "bucket"], how="left")
+    return joined.select(
+        "segment", F.col("src").alias("t"), F.coalesce(F.col("_in_bucket"), F.col("_next_bucket")).alias("j")
+    )
+
+
+def _doubling_sends(nodes: DataFrame, interval: int) -> DataFrame:
+    """Sent times of large segments: the chain first -> next -> next ... found in O(log n) rounds.
+
+    ``jump`` holds each candidate's successor 2^k steps ahead and ``sent`` the chain's first 2^k
+    nodes; each round adds ``jump(sent)`` and squares ``jump``. Both are checkpointed each round
+    to keep lineage short.
+    """
+    from ..session import cut_lineage
+
+    jump = cut_lineage(_next_candidate(nodes, interval))
+    sent = cut_lineage(nodes.groupBy("segment").agg(F.min("t").alias("t")))
+    while True:
+        step = (
+            sent.join(jump, on=["segment", "t"], how="inner")
+            .where(F.col("j").isNotNull())
+            .select("segment", F.col("j").alias("t"))
+        )
+        grown = sent.unionByName(step).distinct()
+        grown = cut_lineage(grown)
+        if grown.count() == sent.count():
+            return sent
+        sent = grown
+        j2 = jump.select("segment", F.col("t").alias("j"), F.col("j").alias("j2"))
+        jump = cut_lineage(jump.join(j2, on=["segment", "j"], how="left").select("segment", "t", F.col("j2").alias("j")))
+
+
+def throttle_replay(candidates: DataFrame, time_col: str = "sent_at", fold_limit: int = FOLD_LIMIT) -> DataFrame:
     """Replay the throttle over candidate alert times; returns the sent times.
 
     A candidate at least 300 s after the previous candidate is always sent, whatever came
     before, so the history splits exactly into independent *segments* at such gaps. Segments are
-    found with the skew-safe sequence scan (no single-partition window), then each segment is
-    folded greedily in its own task. A segment spans only a stretch without a five-minute pause
-    between candidate alerts.
+    found with the skew-safe sequence scan (no single-partition window). Segments of up to
+    ``fold_limit`` candidates are folded greedily in one pandas task each; larger segments, such
+    as a long stretch without a five-minute pause, are resolved exactly by pointer doubling.
     """
     times = (
         candidates.select(F.unix_micros(F.col(time_col)).alias("t"))
@@ -82,7 +139,7 @@ def throttle_replay(candidates: DataFrame, time_col: str = "sent_at") -> DataFra
 
     def fold_segment(pdf: pd.DataFrame) -> pd.DataFrame:
         # Greedy throttle inside one segment: the first candidate is sent, then each candidate
-        # at least the interval after the last sent one. Defined here so workers need only pandas.
+        # at least the interval after the last sent one.
         sent, last = [], None
         for t in pdf["t"].sort_values().to_numpy():
             if last is None or t - last >= interval:
@@ -91,9 +148,16 @@ def throttle_replay(candidates: DataFrame, time_col: str = "sent_at") -> DataFra
         return pd.DataFrame({"t": pd.Series(sent, dtype="int64")})
 
     segmented = sequence_scan(times, keys=["_all"], time_col="_ts", tiebreak=["t"], carry=["t"], change=gap_starts)
-    sent = segmented.select(F.col("run_no").alias("segment"), "t").groupBy("segment").applyInPandas(
-        fold_segment, schema="t long"
-    )
+    nodes = segmented.select(F.col("run_no").alias("segment"), "t")
+    sizes = nodes.groupBy("segment").agg(F.count(F.lit(1)).alias("_n"))
+    sized = nodes.join(sizes, on="segment")
+    small = sized.where(F.col("_n") <= fold_limit).select("segment", "t")
+    folded = small.groupBy("segment").applyInPandas(fold_segment, schema="t long")
+    if sizes.where(F.col("_n") > fold_limit).isEmpty():
+        sent = folded
+    else:
+        large = sized.where(F.col("_n") > fold_limit).select("segment", "t")
+        sent = folded.unionByName(_doubling_sends(large, interval).select("t"))
     return sent.select(F.timestamp_micros("t").alias(time_col))
 
 

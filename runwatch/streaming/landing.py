@@ -102,17 +102,26 @@ def read_outputs(spark: SparkSession, out_root: str, name: str, schema: str) ->
 
 def dead_letter_summary(messages: DataFrame) -> DataFrame:
     """Per topic and UTC day of broker time: distinct messages, redeliveries, dead letters and
-    messages without a key. Copies are identical rows, so one row per message is kept first."""
-    per_message = messages.groupBy(*MESSAGE_KEY).agg(
+    messages without a key.
+
+    Each delivery is judged where it is read, so only the identity, broker time and two flags
+    are shuffled (never the message text); copies are identical, so their flags agree.
+    """
+    judged = message_outcomes(messages).select(
+        *MESSAGE_KEY,
+        "kafka_ts",
+        (F.col("outcome") == F.lit("dead_letter")).alias("_dead"),
+        F.col("msg_key").isNull().alias("_keyless"),
+    )
+    per_message = judged.groupBy(*MESSAGE_KEY).agg(
         F.count(F.lit(1)).alias("_copies"),
-        F.first("kafka_ts").alias("kafka_ts"),
-        F.first("msg_key", ignorenulls=False).alias("msg_key"),
-        F.first("msg_value", ignorenulls=False).alias("msg_value"),
+        F.min("kafka_ts").alias("kafka_ts"),
+        F.max("_dead").alias("_dead"),
+        F.max("_keyless").alias("_keyless"),
     )
-    judged = message_outcomes(per_message)
-    return judged.groupBy("topic", F.to_date("kafka_ts").alias("day")).agg(
+    return per_message.groupBy("topic", F.to_date("kafka_ts").alias("day")).agg(
         F.count(F.lit(1)).alias("messages"),
         (F.sum("_copies") - F.count(F.lit(1))).cast("bigint").alias("redeliveries"),
-        F.count(F.when(F.col("outcome") == F.lit("dead_letter"), 1)).alias("dead_letters"),
-        F.count(F.when(F.col("msg_key").isNull(), 1)).alias("null_keys"),
+        F.count(F.when(F.col("_dead"), 1)).alias("dead_letters"),
+        F.count(F.when(F.col("_keyless"), 1)).alias("null_keys"),
     )

@@ -65,3 +65,18 @@ def test_upsert_adds_and_keeps(spark):
     assert rows["Y"]["occurrence_count"] == 1 and rows["Y"]["last_detected_at"] == old
     assert rows["Z"]["occurrence_count"] == 4 and rows["Z"]["last_detected_at"] == BASE
     assert rows["N"]["occurrence_count"] is None and rows["N"]["updated_at"] == BASE
+
+
+def test_replay_doubling_matches_fold(spark):
+    import random
+
+    rnd = random.Random(3)
+    secs, t = [], 0
+    for _ in range(300):
+        t += rnd.choice([1, 5, 40, 120, 250, 299, 301, 900])
+        secs.append(t)
+    df = spark.createDataFrame([(BASE + dt.timedelta(seconds=s),) for s in secs], "sent_at timestamp")
+    folded = sorted(r[0] for r in alerts.throttle_replay(df).collect())
+    doubled = sorted(r[0] for r in alerts.throttle_replay(df, fold_limit=0).collect())
+    assert folded == doubled
+    assert all((b - a).total_seconds() >= 300 for a, b in zip(doubled, doubled[1:]))

@@ -28,15 +28,21 @@ DEFAULT_DEDUP_DELAY = "7 days"
 
 
 def message_outcomes(messages: DataFrame) -> DataFrame:
-    """Adds ``outcome`` (landed or dead_letter) and ``reason`` to topic messages."""
+    """Adds ``outcome`` (landed or dead_letter) and ``reason`` to topic messages.
+
+    The JSON check runs once per message, inside a generator the optimizer does not inline.
+    """
     valid = strict_parse_json(F.col("msg_value")).isNotNull()
+    checked = messages.select("*", F.inline(F.array(F.struct(valid.alias("_valid")))))
     reason = (
         F.when(F.col("msg_value").isNull(), F.lit("null_value"))
         .when(F.col("msg_value") == F.lit(""), F.lit("empty_value"))
-        .when(~valid, F.lit("not_json"))
+        .when(~F.col("_valid"), F.lit("not_json"))
     )
-    return messages.withColumn("reason", reason).withColumn(
-        "outcome", F.when(F.col("reason").isNull(), F.lit("landed")).otherwise(F.lit("dead_letter"))
+    return (
+        checked.withColumn("reason", reason)
+        .withColumn("outcome", F.when(F.col("reason").isNull(), F.lit("landed")).otherwise(F.lit("dead_letter")))
+        .drop("_valid")
     )
 
 

@@ -17,12 +17,24 @@ def single_partition_parents(plan: str) -> list[str]:
     """Operators fed by a single-partition exchange. A global aggregate's final step is the only
     acceptable one: it receives one partial row per task."""
     lines = plan.split("\n")
+    wrappers = {"ShuffleQueryStage", "AQEShuffleRead", "ReusedExchange"}
+
+    def depth(line: str) -> int:
+        return len(line) - len(line.lstrip(" :+-"))
+
+    def name(line: str) -> str:
+        return line.strip(" :+-").split(" ")[0].split("(")[0]
+
     parents = []
     for i, line in enumerate(lines):
         if "Exchange SinglePartition" in line:
-            depth = len(line) - len(line.lstrip(" :+-"))
-            parent = next(l for l in reversed(lines[:i]) if len(l) - len(l.lstrip(" :+-")) < depth)
-            parents.append(parent.strip(" :+-").split(" ")[0].split("(")[0])
+            j, d = i, depth(line)
+            while True:
+                j = next(k for k in range(j - 1, -1, -1) if depth(lines[k]) < d)
+                d = depth(lines[j])
+                if name(lines[j]) not in wrappers:
+                    break
+            parents.append(name(lines[j]))
     return [p for p in parents if p != "HashAggregate"]
 
 

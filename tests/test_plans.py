@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from runwatch import jobs
@@ -23,7 +25,7 @@ def single_partition_parents(plan: str) -> list[str]:
         return len(line) - len(line.lstrip(" :+-"))
 
     def name(line: str) -> str:
-        return line.strip(" :+-").split(" ")[0].split("(")[0]
+        return re.sub(r"^\*\(\d+\) ", "", line.strip(" :+-")).split(" ")[0].split("(")[0]
 
     parents = []
     for i, line in enumerate(lines):

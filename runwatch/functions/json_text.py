@@ -76,11 +76,6 @@ def variant_kind(value: Column) -> Column:
     )
 
 
-def is_variant_object(value: Column) -> Column:
-    """True when a Variant holds a JSON object (false for JSON null or any other kind)."""
-    return F.schema_of_variant(value).startswith("OBJECT")
-
-
 def is_variant_number(value: Column) -> Column:
     schema = F.schema_of_variant(value)
     return schema.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | schema.startswith(

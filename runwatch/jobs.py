@@ -23,6 +23,7 @@ from .plans import detection
 from .plans import summary as summary_plans
 from .session import scratch_path
 from .sources import api
+from .sources import topic as topic_source
 from .streaming import detection as stream_detection
 from .streaming import landing as stream_landing_ops
 from .streaming import runs as stream_runs
@@ -560,11 +561,7 @@ def detection_stream(spark: SparkSession, root: str, state_root: str | None = No
 
 
 def _topic_stream(spark: SparkSession, root: str) -> DataFrame:
-    return (
-        spark.readStream.schema(stream_landing_ops.TOPIC_SCHEMA)
-        .option("pathGlobFilter", "topic_messages.parquet")
-        .parquet(root)
-    )
+    return topic_source.recorded_messages(spark, root, "topic_messages.parquet")
 
 
 def stream_landing(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
@@ -598,7 +595,9 @@ def stateful_runs(spark: SparkSession, root: str, delay_s: int = 600, out_root:
 # User rules
 
 
-def user_rule_host(spark: SparkSession, root: str, rules: dict | None = None, buckets: int = 64) -> DataFrame:
+def user_rule_host(
+    spark: SparkSession, root: str, rules: dict | None = None, buckets: int = user_rules.DEFAULT_BUCKETS
+) -> DataFrame:
     """User-written pandas rules over the API landing table's readings, one vehicle group and
     day at a time; a failing rule is reported and contributes nothing. By default hosts the
     driving rule written in pandas."""

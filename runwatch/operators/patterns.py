@@ -27,8 +27,6 @@ INACTIVE_OVER_US = 172_800_000_000
 SPEED_TYPE = "SPEED_VIOLATION"
 VOLTAGE_TYPE = "VOLTAGE_DROP"
 
-COUNT_SCHEMA = "pattern_type string, occurrence_count bigint"
-
 
 def is_critical(mode: str = "usage_mode", duration: str = "duration_us") -> Column:
     runs_mode, duration = F.col(mode), F.col(duration)

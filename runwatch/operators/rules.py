@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 COUNTS_SCHEMA = "pattern_type string, occurrence_count bigint"
-UNION_SCHEMA = "rule_source string, rule_id bigint, pattern_type string, occurrence_count bigint"
 # A rule catalog is configuration; refuse to load one so large that it is really data.
 MAX_RULES = 10_000
 

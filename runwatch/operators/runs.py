@@ -24,8 +24,6 @@ VEHICLE = ("vin",)
 LANDING_ORDER = ("id",)
 MULTI_SOURCE_ORDER = ("source_rank", "id")
 
-RUN_COLUMNS = ("run_no", "usage_mode", "start_time", "end_time", "reading_count")
-
 
 def state_change(max_gap_us: int | None = None):
     """The change test between a reading and its predecessor, as a scan ``change`` function."""

@@ -147,8 +147,12 @@ def throttle_replay(candidates: DataFrame, time_col: str = "sent_at", fold_limit
                 last = t
         return pd.DataFrame({"t": pd.Series(sent, dtype="int64")})
 
+    from ..session import cut_lineage
+
     segmented = sequence_scan(times, keys=["_all"], time_col="_ts", tiebreak=["t"], carry=["t"], change=gap_starts)
-    nodes = segmented.select(F.col("run_no").alias("segment"), "t")
+    # Candidates are few next to readings; materialising them once lets the size check below
+    # and the replay itself read them without recomputing the runs.
+    nodes = cut_lineage(segmented.select(F.col("run_no").alias("segment"), "t"))
     sizes = nodes.groupBy("segment").agg(F.count(F.lit(1)).alias("_n"))
     sized = nodes.join(sizes, on="segment")
     small = sized.where(F.col("_n") <= fold_limit).select("segment", "t")

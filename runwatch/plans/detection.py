@@ -33,7 +33,7 @@ from ..operators.patterns import driving_pattern_counts
 from ..operators.runs import MULTI_SOURCE_ORDER, state_runs
 from . import alerts
 from .landing import ts_literal
-from .summary import SUMMARY_COLUMNS
+from .summary import add_to_summary
 
 
 @dataclass(frozen=True)
@@ -98,22 +98,9 @@ def summary_view(spark: SparkSession, base_summary: DataFrame, state: DetectionS
         "pattern_type string, occurrence_count bigint, as_of timestamp",
     )
     added = counts.groupBy("pattern_type").agg(
-        F.sum("occurrence_count").alias("_add"), F.max("as_of").alias("_at")
-    )
-    stored = base_summary.select(*SUMMARY_COLUMNS).withColumn("_stored", F.lit(True))
-    joined = stored.join(added, on="pattern_type", how="full")
-    in_batch = F.col("_add").isNotNull()
-    count = (
-        F.when(in_batch & F.col("_stored").isNull(), F.col("_add"))
-        .when(in_batch, F.col("occurrence_count") + F.col("_add"))
-        .otherwise(F.col("occurrence_count"))
-    )
-    return joined.select(
-        "pattern_type",
-        count.cast("bigint").alias("occurrence_count"),
-        F.when(in_batch, F.col("_at")).otherwise(F.col("last_detected_at")).alias("last_detected_at"),
-        F.when(in_batch, F.col("_at")).otherwise(F.col("updated_at")).alias("updated_at"),
+        F.sum("occurrence_count").alias("added_count"), F.max("as_of").alias("detected_at")
     )
+    return add_to_summary(base_summary, added)
 
 
 def history_view(spark: SparkSession, base_history: DataFrame, state: DetectionState) -> DataFrame:

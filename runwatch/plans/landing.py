@@ -105,3 +105,26 @@ def duplicate_landings(landing: DataFrame) -> DataFrame:
         .where(F.col("copies") >= 2)
         .select("first_id", "copies", "first_ingested_at", "last_ingested_at")
     )
+
+
+def write_table_version(df: DataFrame, base_path: str, version: str) -> str:
+    """Write ``df`` as a new version folder of a table and return its path.
+
+    A new landing table (after marking or retention) is never written over the files it is read
+    from; readers switch to the new version once the write has succeeded.
+    """
+    path = f"{base_path.rstrip('/')}/version={version}"
+    df.write.mode("overwrite").parquet(path)
+    return path
+
+
+def apply_retention(
+    landing: DataFrame, as_of: str | dt.datetime, table_path: str, archive_path: str, version: str,
+    days: int = RETENTION_DAYS,
+) -> str:
+    """Archive expired rows (appended under ``archive_path``) and write the kept rows as a new
+    version of the table; returns the new version's path. The archive is written first, so a
+    failure never drops rows."""
+    kept, expired = retention_split(landing, as_of, days)
+    expired.write.mode("overwrite").parquet(f"{archive_path.rstrip('/')}/version={version}")
+    return write_table_version(kept, table_path, version)

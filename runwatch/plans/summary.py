@@ -21,30 +21,35 @@ from .landing import ts_literal
 SUMMARY_COLUMNS = ("pattern_type", "occurrence_count", "last_detected_at", "updated_at")
 
 
-def upsert(summary: DataFrame, counts: DataFrame, as_of: str | dt.datetime) -> DataFrame:
-    """The new summary after adding ``counts`` (``pattern_type, occurrence_count``) at ``as_of``.
+def add_to_summary(summary: DataFrame, added: DataFrame) -> DataFrame:
+    """The summary after adding ``added`` (``pattern_type, added_count, detected_at``).
 
-    Both sides hold one row per pattern type, so the join is bounded by the number of types.
+    Types only in ``added`` are inserted with both timestamps at ``detected_at``; types in both
+    add the count (a stored null stays null) and take ``detected_at``; other stored rows keep
+    every value. Both sides hold one row per pattern type, so the join is bounded by the types.
     """
-    at = ts_literal(as_of)
     stored = summary.select(*SUMMARY_COLUMNS).withColumn("_stored", F.lit(True))
-    batch = counts.groupBy("pattern_type").agg(F.sum("occurrence_count").alias("_add"))
-    joined = stored.join(batch, on="pattern_type", how="full")
-    in_batch = F.col("_add").isNotNull()
-    in_store = F.col("_stored").isNotNull()
+    joined = stored.join(added, on="pattern_type", how="full")
+    produced = F.col("added_count").isNotNull()
     count = (
-        F.when(in_batch & ~in_store, F.col("_add"))
-        .when(in_batch, F.col("occurrence_count") + F.col("_add"))
+        F.when(produced & F.col("_stored").isNull(), F.col("added_count"))
+        .when(produced, F.col("occurrence_count") + F.col("added_count"))
         .otherwise(F.col("occurrence_count"))
     )
     return joined.select(
         "pattern_type",
         count.cast("bigint").alias("occurrence_count"),
-        F.when(in_batch, at).otherwise(F.col("last_detected_at")).alias("last_detected_at"),
-        F.when(in_batch, at).otherwise(F.col("updated_at")).alias("updated_at"),
+        F.when(produced, F.col("detected_at")).otherwise(F.col("last_detected_at")).alias("last_detected_at"),
+        F.when(produced, F.col("detected_at")).otherwise(F.col("updated_at")).alias("updated_at"),
     )
 
 
+def upsert(summary: DataFrame, counts: DataFrame, as_of: str | dt.datetime) -> DataFrame:
+    """The new summary after adding one batch's ``counts`` (``pattern_type, occurrence_count``)."""
+    added = counts.groupBy("pattern_type").agg(F.sum("occurrence_count").alias("added_count"))
+    return add_to_summary(summary, added.withColumn("detected_at", ts_literal(as_of)))
+
+
 def run_metrics(decoded: DataFrame) -> DataFrame:
     """Per batch (``batch_start`` column): records, quarantined, readings and counted pattern runs.
 

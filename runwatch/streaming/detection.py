@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ..functions import payloads as P
 from ..operators.patterns import driving_pattern_counts
 from ..operators.runs import state_runs
-from ..plans.summary import SUMMARY_COLUMNS
+from ..plans.summary import add_to_summary
 
 READINGS_SCHEMA = "id bigint, vin string, update_time timestamp, usage_mode string, batch_start timestamp"
 COUNTS_SCHEMA = "pattern_type string, occurrence_count bigint, batch_start timestamp"
@@ -50,8 +50,12 @@ def start_detection_stream(stream: DataFrame, state_root: str, checkpoint: str,
             F.col("batch_start").isin(touched)
         )
         counts = driving_pattern_counts(state_runs(readings, keys=("batch_start", "vin")), by=("batch_start",))
+        # One marker row per touched hour, so an hour whose recount is now empty is replaced too.
+        markers = spark.createDataFrame([(None, 0, h) for h in touched], COUNTS_SCHEMA)
         (
-            counts.withColumn("hour", F.date_format("batch_start", "yyyyMMddHH"))
+            counts.select("pattern_type", "occurrence_count", "batch_start")
+            .unionByName(markers)
+            .withColumn("hour", F.date_format("batch_start", "yyyyMMddHH"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("hour")
@@ -72,21 +76,8 @@ def stream_summary(spark: SparkSession, base_summary: DataFrame, state_root: str
         if "PATH_NOT_FOUND" not in str(err):
             raise
         counts = spark.createDataFrame([], COUNTS_SCHEMA)
-    added = counts.groupBy("pattern_type").agg(
-        F.sum("occurrence_count").alias("_add"),
-        (F.max("batch_start") + F.expr("INTERVAL 1 HOUR")).alias("_at"),
-    )
-    stored = base_summary.select(*SUMMARY_COLUMNS).withColumn("_stored", F.lit(True))
-    joined = stored.join(added, on="pattern_type", how="full")
-    produced = F.col("_add").isNotNull()
-    count = (
-        F.when(produced & F.col("_stored").isNull(), F.col("_add"))
-        .when(produced, F.col("occurrence_count") + F.col("_add"))
-        .otherwise(F.col("occurrence_count"))
-    )
-    return joined.select(
-        "pattern_type",
-        count.cast("bigint").alias("occurrence_count"),
-        F.when(produced, F.col("_at")).otherwise(F.col("last_detected_at")).alias("last_detected_at"),
-        F.when(produced, F.col("_at")).otherwise(F.col("updated_at")).alias("updated_at"),
+    added = counts.where(F.col("pattern_type").isNotNull()).groupBy("pattern_type").agg(
+        F.sum("occurrence_count").alias("added_count"),
+        (F.max("batch_start") + F.expr("INTERVAL 1 HOUR")).alias("detected_at"),
     )
+    return add_to_summary(base_summary, added)

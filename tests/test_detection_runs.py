@@ -54,3 +54,15 @@ def test_failure_before_commit_then_rerun(spark, scratch):
         "DRIVING_CRITICAL_10MIN": 11,
         "DRIVING_WARNING_3MIN": 1,
     }
+
+
+def test_retention_archives_before_replacing(spark, scratch):
+    from runwatch.plans.landing import apply_retention
+
+    old = dt.datetime(2026, 1, 1)
+    rows = [(1, "a", True, old), (2, "b", False, old), (3, "c", None, old), (4, "d", True, dt.datetime(2026, 4, 10))]
+    land = spark.createDataFrame(rows, "id bigint, payload string, processed boolean, ingested_at timestamp")
+    path = apply_retention(land, "2026-04-15T00:00:00Z", f"{scratch}/table", f"{scratch}/archive", "1")
+    kept = sorted(r["id"] for r in spark.read.parquet(path).collect())
+    archived = sorted(r["id"] for r in spark.read.parquet(f"{scratch}/archive/version=1").collect())
+    assert kept == [2, 3, 4] and archived == [1]

@@ -8,10 +8,12 @@ Parquet files cannot be updated in place, so the run keeps its own state as fold
 files under ``state_root`` (a shared folder, such as one below ``spark.checkpoint.dir``)::
 
     manifests/batch_id=N   keys of the batch's rows, written first
+    decoded/batch_id=N     the batch decoded once (fields, reason; payload of rejected rows)
     quarantine/batch_id=N  rejected records with reason and payload
     counts/batch_id=N      the batch's pattern counts, with its as_of
     alerts/batch_id=N      the alert row, when one was sent
     commits/batch_id=N     keys marked processed; written last, it commits the batch
+    metrics/batch_id=N     one row per run of the batch (counts, times, error of a failed run)
 
 Every output of batch N is written with overwrite into its own folder, so a rerun after a
 failure rewrites the same folders from the same manifest, and only committed batches are read
@@ -25,7 +27,7 @@ import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import payloads as P
@@ -144,31 +146,80 @@ def run_detection(
         batch_id = (max(manifests) + 1) if manifests else 0
         batch_keys.write.mode("overwrite").parquet(state.part("manifests", batch_id))
 
-    keys = spark.read.parquet(state.part("manifests", batch_id))
-    batch = landing.join(keys, on="id", how="left_semi")
-    decoded = P.decode_payloads(batch)
-
-    P.quarantine_rows(decoded).withColumn("occurred_at", ts_literal(as_of)).write.mode("overwrite").parquet(
-        state.part("quarantine", batch_id)
-    )
-    counts = driving_pattern_counts(state_runs(batch_readings(decoded)))
-    counts.withColumn("as_of", ts_literal(as_of)).write.mode("overwrite").parquet(state.part("counts", batch_id))
-    counts = spark.read.parquet(state.part("counts", batch_id)).select("pattern_type", "occurrence_count")
-
-    history = history_view(spark, base_history, state)
-    decision = alerts.throttle_decision(counts, history, as_of)
-    outbox = decision.where(F.col("send"))
-    delivered = True
-    if deliver is not None and not outbox.isEmpty():
-        delivered = bool(deliver(outbox.collect()))
-    alerts.append_alert(history, decision, delivered).join(history, on="id", how="left_anti").write.mode(
-        "overwrite"
-    ).parquet(state.part("alerts", batch_id))
-
-    keys.write.mode("overwrite").parquet(state.part("commits", batch_id))
+    started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    seen = Observation(f"detection_batch_{batch_id}")
+    try:
+        keys = spark.read.parquet(state.part("manifests", batch_id))
+        batch = landing.join(keys, on="id", how="left_semi")
+        # Decode once: the slim result (payload kept only for rejected rows) is written to the
+        # batch's state folder, counted on the way by the observation, and read back by the
+        # quarantine and count steps, so the documents are parsed a single time.
+        decoded = P.decode_payloads(batch)
+        slim = decoded.select(
+            "id",
+            "source_table",
+            "error_code",
+            F.when(F.col("error_code").isNotNull(), F.col("payload")).alias("payload"),
+            "vin",
+            "update_time",
+            "usage_mode",
+        ).observe(
+            seen,
+            F.count(F.lit(1)).alias("records"),
+            F.count(F.when(F.col("error_code").isNotNull(), 1)).alias("quarantined"),
+        )
+        slim.write.mode("overwrite").parquet(state.part("decoded", batch_id))
+        decoded = spark.read.parquet(state.part("decoded", batch_id))
+        P.quarantine_rows(decoded).withColumn("occurred_at", ts_literal(as_of)).write.mode("overwrite").parquet(
+            state.part("quarantine", batch_id)
+        )
+        counts = driving_pattern_counts(state_runs(batch_readings(decoded)))
+        counts.withColumn("as_of", ts_literal(as_of)).write.mode("overwrite").parquet(state.part("counts", batch_id))
+        counts = spark.read.parquet(state.part("counts", batch_id)).select("pattern_type", "occurrence_count")
+
+        history = history_view(spark, base_history, state)
+        decision = alerts.throttle_decision(counts, history, as_of)
+        outbox = decision.where(F.col("send"))
+        delivered = True
+        if deliver is not None and not outbox.isEmpty():
+            delivered = bool(deliver(outbox.collect()))
+        alerts.append_alert(history, decision, delivered).join(history, on="id", how="left_anti").write.mode(
+            "overwrite"
+        ).parquet(state.part("alerts", batch_id))
+
+        keys.write.mode("overwrite").parquet(state.part("commits", batch_id))
+    except Exception as err:
+        _write_metrics(spark, state, batch_id, started, seen, None, f"{type(err).__name__}: {err}")
+        raise
+    pattern_runs = counts.agg(F.sum("occurrence_count")).first()[0] or 0
+    _write_metrics(spark, state, batch_id, started, seen, int(pattern_runs), None)
     return counts
 
 
+METRICS_SCHEMA = (
+    "batch_id long, records long, quarantined long, readings long, pattern_runs long, "
+    "started_at timestamp, ended_at timestamp, error string"
+)
+
+
+def _write_metrics(spark, state, batch_id, started, seen, pattern_runs, error) -> None:
+    """One metrics row per run of a batch, also for a failed run (with its error)."""
+    values = seen.get if error is None else {}
+    records, quarantined = values.get("records"), values.get("quarantined")
+    readings = None if records is None else records - quarantined
+    ended = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    row = [(batch_id, records, quarantined, readings, pattern_runs, started, ended, error)]
+    spark.createDataFrame(row, METRICS_SCHEMA).write.mode("append").parquet(state.part("metrics", batch_id))
+
+
+def run_metrics_view(spark: SparkSession, state: DetectionState) -> DataFrame:
+    """Every recorded run of every batch, failed runs included."""
+    path = state.part("metrics")
+    if not _exists(spark, path):
+        return spark.createDataFrame([], METRICS_SCHEMA)
+    return spark.read.schema(METRICS_SCHEMA).parquet(path)
+
+
 def multi_source_counts(decoded_sources: list[DataFrame], source_names: list[str]) -> DataFrame:
     """Driving counts over the merged readings of several landing tables.
 

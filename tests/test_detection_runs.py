@@ -66,3 +66,13 @@ def test_retention_archives_before_replacing(spark, scratch):
     kept = sorted(r["id"] for r in spark.read.parquet(path).collect())
     archived = sorted(r["id"] for r in spark.read.parquet(f"{scratch}/archive/version=1").collect())
     assert kept == [2, 3, 4] and archived == [1]
+
+
+def test_run_metrics_recorded(spark, scratch):
+    land, summary, history = _inputs(spark)
+    detection.run_detection(spark, land, summary, history, scratch, dt.datetime(2026, 5, 12))
+    rows = detection.run_metrics_view(spark, detection.DetectionState(scratch)).collect()
+    assert len(rows) == 1
+    row = rows[0]
+    assert (row["records"], row["quarantined"], row["readings"], row["pattern_runs"]) == (6, 1, 5, 2)
+    assert row["error"] is None and row["started_at"] <= row["ended_at"]

@@ -21,6 +21,7 @@ from .plans import landing as landing_plans
 from .plans import reports as report_plans
 from .plans import detection
 from .plans import summary as summary_plans
+from . import storage
 from .session import scratch_path
 from .sources import api
 from .sources import topic as topic_source
@@ -476,14 +477,14 @@ def api_ingest_run(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, l
     """Replay every poll, apply the retry rule and land the returned records.
 
     Returns one row per poll with the records landed. With ``landing_out`` the new landing rows
-    are also written there (overwrite: their keys depend only on the poll and position, so a
-    rerun writes the same rows).
+    are also written below it, in a new folder per run (their keys depend only on the poll and
+    position, so every run writes the same rows and a reader needs only one copy).
     """
     polls = api.replay_polls(_responses(spark, root))
     records = api.response_records(polls)
     if landing_out is not None:
         existing = read_table(spark, root, "raw_api_data").select("id")
-        api.landing_rows(records, existing, as_of).write.mode("overwrite").parquet(landing_out)
+        storage.write_part(api.landing_rows(records, existing, as_of), landing_out, f"as_of={as_of}", storage.new_run_id())
     landed = records.groupBy("request_id").agg(F.count(F.lit(1)).alias("records_landed"))
     return polls.join(landed, on="request_id", how="left").select(
         "request_id",

@@ -4,21 +4,22 @@ One run reads the unprocessed rows of a landing table, quarantines unusable reco
 driving patterns over the batch, adds the counts to the running summary, decides on a throttled
 critical alert, and finally marks the batch processed.
 
-Parquet files cannot be updated in place, so the run keeps its own state as folders of small
-files under ``state_root`` (a shared folder, such as one below ``spark.checkpoint.dir``)::
-
-    manifests/batch_id=N   keys of the batch's rows, written first
-    decoded/batch_id=N     the batch decoded once (fields, reason; payload of rejected rows)
-    quarantine/batch_id=N  rejected records with reason and payload
-    counts/batch_id=N      the batch's pattern counts, with its as_of
-    alerts/batch_id=N      the alert row, when one was sent
-    commits/batch_id=N     keys marked processed; written last, it commits the batch
-    metrics/batch_id=N     one row per run of the batch (counts, times, error of a failed run)
-
-Every output of batch N is written with overwrite into its own folder, so a rerun after a
-failure rewrites the same folders from the same manifest, and only committed batches are read
-back. The stored tables are views: the summary is the base summary with every committed batch's
-counts added, and a landing row is processed when its flag says so or a commit lists its key.
+Parquet files cannot be updated in place, so the run keeps its own state under ``state_root`` (a
+shared folder, such as one below ``spark.checkpoint.dir``), in write-once folders
+``{kind}/batch_id=N/run=R`` (see :mod:`runwatch.storage`)::
+
+    manifests   keys of the batch's rows, written first
+    decoded     the batch decoded once (fields, reason; payload of rejected rows)
+    quarantine  rejected records with reason and payload
+    counts      the batch's pattern counts, with its as_of
+    alerts      the alert row, when one was sent
+    metrics     one row per run (counts, times, the error of a failed run)
+    commits     keys marked processed; written last, it commits run R of batch N
+
+A rerun after a failure finishes the same batch from its manifest and writes its own run folder;
+only the committed run's outputs are ever read back, and nothing is deleted. The stored tables
+are views: the summary is the base summary with every committed batch's counts added, and a
+landing row is processed when its flag says so or a commit lists its key.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from .. import storage
 from ..functions import payloads as P
 from ..operators.patterns import driving_pattern_counts
 from ..operators.runs import MULTI_SOURCE_ORDER, state_runs
@@ -37,54 +39,45 @@ from . import alerts
 from .landing import ts_literal
 from .summary import add_to_summary
 
+COUNTS_SCHEMA = "pattern_type string, occurrence_count bigint, as_of timestamp"
+ALERTS_SCHEMA = "id bigint, alert_type string, sent_at timestamp"
+METRICS_SCHEMA = (
+    "batch_id long, records long, quarantined long, readings long, pattern_runs long, "
+    "started_at timestamp, ended_at timestamp, error string"
+)
+
 
 @dataclass(frozen=True)
 class DetectionState:
     root: str
 
-    def part(self, kind: str, batch_id: int | None = None) -> str:
-        base = f"{self.root.rstrip('/')}/{kind}"
-        return base if batch_id is None else f"{base}/batch_id={batch_id}"
+    def base(self, kind: str) -> str:
+        return f"{self.root.rstrip('/')}/{kind}"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jpath)
+def _key(batch_id: int) -> str:
+    return f"batch_id={batch_id}"
 
 
-def _batch_numbers(spark: SparkSession, state: DetectionState, kind: str) -> list[int]:
-    """Batch numbers present under one state folder (a directory listing, not a data read)."""
-    path = state.part(kind)
-    if not _exists(spark, path):
-        return []
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = []
-    for status in fs.listStatus(jpath):
-        name = status.getPath().getName()
-        if name.startswith("batch_id=") and _exists(spark, f"{status.getPath().toString()}/_SUCCESS"):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
+def _batch_runs(spark: SparkSession, state: DetectionState, kind: str) -> dict[int, list[str]]:
+    runs = storage.complete_runs(spark, state.base(kind))
+    return {int(k.split("=", 1)[1]): v for k, v in runs.items() if k.startswith("batch_id=")}
 
 
-def _read_parts(spark: SparkSession, state: DetectionState, kind: str, batches: list[int], schema: str) -> DataFrame:
-    if not batches:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[state.part(kind, b) for b in batches])
+def committed_batches(spark: SparkSession, state: DetectionState) -> dict[int, str]:
+    """``batch_id -> run id`` of the run that committed each batch."""
+    return {b: runs[0] for b, runs in _batch_runs(spark, state, "commits").items()}
 
 
-def committed_batches(spark: SparkSession, state: DetectionState) -> list[int]:
-    return _batch_numbers(spark, state, "commits")
+def _committed_parts(spark: SparkSession, state: DetectionState, kind: str, schema: str) -> DataFrame:
+    chosen = {_key(b): r for b, r in committed_batches(spark, state).items()}
+    return storage.read_parts(spark, state.base(kind), schema, chosen)
 
 
 def processed_view(spark: SparkSession, landing: DataFrame, state: DetectionState) -> DataFrame:
     """The landing table as the run sees it: flagged processed, or listed by a commit."""
-    done = _read_parts(spark, state, "commits", committed_batches(spark, state), "id bigint")
-    marked = done.withColumn("_done", F.lit(True))
-    joined = landing.join(marked, on="id", how="left")
+    done = _committed_parts(spark, state, "commits", "id bigint").withColumn("_done", F.lit(True))
+    joined = landing.join(done, on="id", how="left")
     flag = F.when(F.col("_done"), F.lit(True)).otherwise(F.col("processed"))
     return joined.withColumn("processed", flag).drop("_done")
 
@@ -95,10 +88,7 @@ def summary_view(spark: SparkSession, base_summary: DataFrame, state: DetectionS
     Equal to applying the batches' upserts in order: counts add, and a type's timestamps are the
     ``as_of`` of the last batch that produced it.
     """
-    counts = _read_parts(
-        spark, state, "counts", committed_batches(spark, state),
-        "pattern_type string, occurrence_count bigint, as_of timestamp",
-    )
+    counts = _committed_parts(spark, state, "counts", COUNTS_SCHEMA)
     added = counts.groupBy("pattern_type").agg(
         F.sum("occurrence_count").alias("added_count"), F.max("as_of").alias("detected_at")
     )
@@ -106,12 +96,18 @@ def summary_view(spark: SparkSession, base_summary: DataFrame, state: DetectionS
 
 
 def history_view(spark: SparkSession, base_history: DataFrame, state: DetectionState) -> DataFrame:
-    sent = _read_parts(
-        spark, state, "alerts", committed_batches(spark, state), "id bigint, alert_type string, sent_at timestamp"
-    )
+    sent = _committed_parts(spark, state, "alerts", ALERTS_SCHEMA)
     return base_history.select("id", "alert_type", "sent_at").unionByName(sent)
 
 
+def run_metrics_view(spark: SparkSession, state: DetectionState) -> DataFrame:
+    """Every recorded run of every batch, failed runs included."""
+    path = state.base("metrics")
+    if not storage.exists(spark, path):
+        return spark.createDataFrame([], METRICS_SCHEMA)
+    return spark.read.schema(METRICS_SCHEMA).option("recursiveFileLookup", "true").parquet(path)
+
+
 def batch_readings(decoded: DataFrame) -> DataFrame:
     return P.readings(decoded).select("id", "vin", "update_time", "usage_mode")
 
@@ -128,34 +124,39 @@ def run_detection(
     """One detection run over ``landing`` (``id, payload, processed, ingested_at, source_table``).
 
     Returns the batch's pattern counts (``pattern_type, occurrence_count``), read back from the
-    committed state. ``deliver`` receives the outbox rows of a sent alert and reports delivery;
-    without it a sent alert counts as delivered. The run is idempotent: rerun after success it
-    finds an empty batch; rerun after a failure it finishes the same batch from its manifest.
+    run's written state. ``deliver`` receives the outbox rows of a sent alert and reports
+    delivery; without it a sent alert counts as delivered. The run is idempotent: rerun after
+    success it finds an empty batch; rerun after a failure it finishes the same batch.
     """
     state = DetectionState(state_root)
-    manifests = _batch_numbers(spark, state, "manifests")
-    committed = set(committed_batches(spark, state))
-    pending = [b for b in manifests if b not in committed]
+    run = storage.new_run_id()
+    manifests = _batch_runs(spark, state, "manifests")
+    committed = committed_batches(spark, state)
+    pending = sorted(b for b in manifests if b not in committed)
     if pending:
         batch_id = pending[0]
+        keys_path = storage.part_path(state.base("manifests"), _key(batch_id), manifests[batch_id][0])
     else:
         view = processed_view(spark, landing, state)
         batch_keys = view.where(F.col("processed") == F.lit(False)).select("id")
         if batch_keys.isEmpty():
             return spark.createDataFrame([], "pattern_type string, occurrence_count bigint")
-        batch_id = (max(manifests) + 1) if manifests else 0
-        batch_keys.write.mode("overwrite").parquet(state.part("manifests", batch_id))
+        known = set(manifests) | set(_batch_runs(spark, state, "metrics"))
+        batch_id = (max(known) + 1) if known else 0
+        keys_path = storage.write_part(batch_keys, state.base("manifests"), _key(batch_id), run)
+
+    def put(df: DataFrame, kind: str) -> str:
+        return storage.write_part(df, state.base(kind), _key(batch_id), run)
 
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    seen = Observation(f"detection_batch_{batch_id}")
+    seen = Observation(f"detection_{batch_id}_{run}")
     try:
-        keys = spark.read.parquet(state.part("manifests", batch_id))
+        keys = spark.read.parquet(keys_path)
         batch = landing.join(keys, on="id", how="left_semi")
         # Decode once: the slim result (payload kept only for rejected rows) is written to the
-        # batch's state folder, counted on the way by the observation, and read back by the
-        # quarantine and count steps, so the documents are parsed a single time.
-        decoded = P.decode_payloads(batch)
-        slim = decoded.select(
+        # run's folder, counted on the way by the observation, and read back by the quarantine
+        # and count steps, so the documents are parsed a single time.
+        slim = P.decode_payloads(batch).select(
             "id",
             "source_table",
             "error_code",
@@ -168,14 +169,12 @@ def run_detection(
             F.count(F.lit(1)).alias("records"),
             F.count(F.when(F.col("error_code").isNotNull(), 1)).alias("quarantined"),
         )
-        slim.write.mode("overwrite").parquet(state.part("decoded", batch_id))
-        decoded = spark.read.parquet(state.part("decoded", batch_id))
-        P.quarantine_rows(decoded).withColumn("occurred_at", ts_literal(as_of)).write.mode("overwrite").parquet(
-            state.part("quarantine", batch_id)
-        )
+        decoded = spark.read.parquet(put(slim, "decoded"))
+        put(P.quarantine_rows(decoded).withColumn("occurred_at", ts_literal(as_of)), "quarantine")
         counts = driving_pattern_counts(state_runs(batch_readings(decoded)))
-        counts.withColumn("as_of", ts_literal(as_of)).write.mode("overwrite").parquet(state.part("counts", batch_id))
-        counts = spark.read.parquet(state.part("counts", batch_id)).select("pattern_type", "occurrence_count")
+        counts = spark.read.parquet(put(counts.withColumn("as_of", ts_literal(as_of)), "counts")).select(
+            "pattern_type", "occurrence_count"
+        )
 
         history = history_view(spark, base_history, state)
         decision = alerts.throttle_decision(counts, history, as_of)
@@ -183,41 +182,24 @@ def run_detection(
         delivered = True
         if deliver is not None and not outbox.isEmpty():
             delivered = bool(deliver(outbox.collect()))
-        alerts.append_alert(history, decision, delivered).join(history, on="id", how="left_anti").write.mode(
-            "overwrite"
-        ).parquet(state.part("alerts", batch_id))
-
-        keys.write.mode("overwrite").parquet(state.part("commits", batch_id))
+        put(alerts.append_alert(history, decision, delivered).join(history, on="id", how="left_anti"), "alerts")
+        put(keys, "commits")
     except Exception as err:
-        _write_metrics(spark, state, batch_id, started, seen, None, f"{type(err).__name__}: {err}")
+        _write_metrics(spark, state, batch_id, run, started, seen, None, f"{type(err).__name__}: {err}")
         raise
     pattern_runs = counts.agg(F.sum("occurrence_count")).first()[0] or 0
-    _write_metrics(spark, state, batch_id, started, seen, int(pattern_runs), None)
+    _write_metrics(spark, state, batch_id, run, started, seen, int(pattern_runs), None)
     return counts
 
 
-METRICS_SCHEMA = (
-    "batch_id long, records long, quarantined long, readings long, pattern_runs long, "
-    "started_at timestamp, ended_at timestamp, error string"
-)
-
-
-def _write_metrics(spark, state, batch_id, started, seen, pattern_runs, error) -> None:
+def _write_metrics(spark, state, batch_id, run, started, seen, pattern_runs, error) -> None:
     """One metrics row per run of a batch, also for a failed run (with its error)."""
     values = seen.get if error is None else {}
     records, quarantined = values.get("records"), values.get("quarantined")
     readings = None if records is None else records - quarantined
     ended = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     row = [(batch_id, records, quarantined, readings, pattern_runs, started, ended, error)]
-    spark.createDataFrame(row, METRICS_SCHEMA).write.mode("append").parquet(state.part("metrics", batch_id))
-
-
-def run_metrics_view(spark: SparkSession, state: DetectionState) -> DataFrame:
-    """Every recorded run of every batch, failed runs included."""
-    path = state.part("metrics")
-    if not _exists(spark, path):
-        return spark.createDataFrame([], METRICS_SCHEMA)
-    return spark.read.schema(METRICS_SCHEMA).parquet(path)
+    storage.write_part(spark.createDataFrame(row, METRICS_SCHEMA), state.base("metrics"), _key(batch_id), run)
 
 
 def multi_source_counts(decoded_sources: list[DataFrame], source_names: list[str]) -> DataFrame:

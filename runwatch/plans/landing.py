@@ -114,7 +114,7 @@ def write_table_version(df: DataFrame, base_path: str, version: str) -> str:
     from; readers switch to the new version once the write has succeeded.
     """
     path = f"{base_path.rstrip('/')}/version={version}"
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return path
 
 
@@ -122,9 +122,9 @@ def apply_retention(
     landing: DataFrame, as_of: str | dt.datetime, table_path: str, archive_path: str, version: str,
     days: int = RETENTION_DAYS,
 ) -> str:
-    """Archive expired rows (appended under ``archive_path``) and write the kept rows as a new
-    version of the table; returns the new version's path. The archive is written first, so a
-    failure never drops rows."""
+    """Archive expired rows (a new version folder under ``archive_path``) and write the kept rows
+    as a new version of the table; returns the new version's path. The archive is written first,
+    so a failure never drops rows; existing folders are never replaced."""
     kept, expired = retention_split(landing, as_of, days)
-    expired.write.mode("overwrite").parquet(f"{archive_path.rstrip('/')}/version={version}")
+    expired.write.mode("errorifexists").parquet(f"{archive_path.rstrip('/')}/version={version}")
     return write_table_version(kept, table_path, version)

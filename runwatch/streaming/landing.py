@@ -7,9 +7,10 @@ JSON value of any kind is landed; anything else, including an empty or null valu
 letter that keeps the raw message, its coordinates and a reason. Ingestion never stops on a
 poison message.
 
-Each micro-batch is written by ``foreachBatch`` into folders named by the batch id with
-overwrite, so a replayed batch rewrites its own files; the checkpoint commits after the writes.
-Together this lands each message exactly once across stops and restarts.
+Each micro-batch is written by ``foreachBatch`` into write-once folders named by the batch id and
+the run (:mod:`runwatch.storage`); the checkpoint commits after the writes. A replayed batch
+writes an identical copy beside the first, and readers take one copy per batch, so each message
+lands exactly once across stops and restarts and nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .. import storage
 from ..functions.json_text import strict_parse_json
 
 TOPIC_SCHEMA = (
@@ -79,6 +81,7 @@ def start_topic_landing(
     partitioned by micro-batch id. Returns the running ``StreamingQuery``.
     """
     unique = messages.withWatermark("kafka_ts", dedup_delay).dropDuplicatesWithinWatermark(MESSAGE_KEY)
+    run = storage.new_run_id()
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         outcomes = message_outcomes(batch).persist()
@@ -88,7 +91,7 @@ def start_topic_landing(
                 ("dead_letters", dead_letters(outcomes)),
                 ("outcomes", outcomes.select(*MESSAGE_KEY, "outcome")),
             ):
-                frame.write.mode("overwrite").parquet(f"{out_root}/{name}/batch={batch_id}")
+                storage.write_part(frame, f"{out_root}/{name}", f"batch={batch_id}", run)
         finally:
             outcomes.unpersist()
 
@@ -98,12 +101,8 @@ def start_topic_landing(
 
 
 def read_outputs(spark: SparkSession, out_root: str, name: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(f"{out_root}/{name}")
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
+    """One written copy per micro-batch of an output table (landed, dead_letters, outcomes)."""
+    return storage.read_parts(spark, f"{out_root}/{name}", schema)
 
 
 def dead_letter_summary(messages: DataFrame) -> DataFrame:

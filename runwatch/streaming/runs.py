@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from .. import storage
 from ..operators.patterns import CRITICAL_TYPE, WARNING_TYPE, is_critical, is_warning
 
 LATE_TYPE = "LATE_READINGS"
@@ -121,12 +122,13 @@ def stateful_run_updates(readings: DataFrame, delay_us: int = DEFAULT_DELAY_US)
 
 def start_stateful_runs(readings: DataFrame, out_root: str, checkpoint: str, delay_us: int = DEFAULT_DELAY_US,
                         available_now: bool = True):
-    """Run :func:`stateful_run_updates` as a stream, writing each micro-batch's updates to
-    ``{out_root}/updates/batch=N`` (overwrite, so a replayed batch rewrites its own folder)."""
+    """Run :func:`stateful_run_updates` as a stream, writing each micro-batch's updates to a
+    write-once folder ``{out_root}/updates/batch=N/run=R``; readers take one copy per batch."""
     updates = stateful_run_updates(readings, delay_us)
+    run = storage.new_run_id()
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_root}/updates/batch={batch_id}")
+        storage.write_part(batch, f"{out_root}/updates", f"batch={batch_id}", run)
 
     writer = updates.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -135,12 +137,7 @@ def start_stateful_runs(readings: DataFrame, out_root: str, checkpoint: str, del
 
 def current_counts(spark: SparkSession, out_root: str) -> DataFrame:
     """Pattern counts over the final runs, each vehicle's latest tentative runs, and late readings."""
-    try:
-        updates = spark.read.schema(UPDATE_SCHEMA).parquet(f"{out_root}/updates")
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        return spark.createDataFrame([], "pattern_type string, occurrence_count bigint")
+    updates = storage.read_parts(spark, f"{out_root}/updates", UPDATE_SCHEMA)
     latest = updates.where(F.col("kind") != F.lit("late")).groupBy("vin").agg(F.max("version").alias("_latest"))
     runs = updates.where(F.col("kind") == F.lit("run")).join(latest, on="vin", how="left")
     current = runs.where(F.col("final") | (F.col("version") == F.col("_latest")))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from runwatch import storage
 from runwatch.plans import detection
 
 from .helpers import counts_dict, landing, payload
@@ -36,7 +37,8 @@ def test_rerun_changes_nothing(spark, scratch):
     assert totals == {"DRIVING_CRITICAL_10MIN": 11, "DRIVING_WARNING_3MIN": 1}
     assert detection.history_view(spark, history, state).count() == 1
     assert detection.processed_view(spark, land, state).where("processed").count() == land.count()
-    assert spark.read.parquet(f"{scratch}/quarantine/batch_id=0").count() == 1
+    quarantined = detection._committed_parts(spark, state, "quarantine", "record_id bigint")
+    assert quarantined.count() == 1
 
 
 def test_failure_before_commit_then_rerun(spark, scratch):
@@ -44,10 +46,11 @@ def test_failure_before_commit_then_rerun(spark, scratch):
     as_of = dt.datetime(2026, 5, 12)
     state = detection.DetectionState(scratch)
     # A run that stopped after writing its manifest and counts but before committing.
-    land.select("id").write.parquet(state.part("manifests", 0))
-    spark.createDataFrame([("DRIVING_CRITICAL_10MIN", 99, as_of)], "pattern_type string, occurrence_count bigint, as_of timestamp").write.parquet(
-        state.part("counts", 0)
+    storage.write_part(land.select("id"), state.base("manifests"), "batch_id=0", "crashed")
+    crashed_counts = spark.createDataFrame(
+        [("DRIVING_CRITICAL_10MIN", 99, as_of)], "pattern_type string, occurrence_count bigint, as_of timestamp"
     )
+    storage.write_part(crashed_counts, state.base("counts"), "batch_id=0", "crashed")
     assert counts_dict(detection.summary_view(spark, summary, state)) == {"DRIVING_CRITICAL_10MIN": 10}
     detection.run_detection(spark, land, summary, history, scratch, as_of)
     assert counts_dict(detection.summary_view(spark, summary, state)) == {

@@ -76,3 +76,35 @@ def test_topic_landing_once_per_message(spark, scratch):
     outcomes = topic.read_outputs(spark, out, "outcomes", "topic string, kafka_partition int, kafka_offset bigint, outcome string")
     got = sorted((r["kafka_partition"], r["kafka_offset"], r["outcome"]) for r in outcomes.collect())
     assert got == [(0, 1, "landed"), (0, 2, "dead_letter"), (1, 1, "landed")]
+
+
+def test_detection_stream_restart_counts_split_hour_once(spark, scratch):
+    from runwatch.streaming import detection as stream_detection
+
+    summary = spark.createDataFrame(
+        [("DRIVING_CRITICAL_10MIN", 5, None, None)],
+        "pattern_type string, occurrence_count bigint, last_detected_at timestamp, updated_at timestamp",
+    )
+    state, folder = f"{scratch}/state", f"{scratch}/in"
+    hour = dt.datetime(2026, 5, 11, 3, 0)
+
+    def land(part, rows):
+        data = [
+            (rid, payload(vin="V1", update_time=ts, mode="DRIVING"), False, hour + dt.timedelta(minutes=m))
+            for rid, ts, m in rows
+        ]
+        spark.createDataFrame(data, SCHEMA).coalesce(1).write.parquet(f"{folder}/part={part}")
+
+    def run_stream():
+        stream = spark.readStream.schema(SCHEMA).option("recursiveFileLookup", "true").parquet(folder)
+        stream = stream.withColumn("source_table", F.lit("raw_api_data"))
+        stream_detection.start_detection_stream(stream, state, f"{state}/checkpoint").awaitTermination()
+
+    land(0, [(1, "2026-05-11T03:00:00Z", 1)])
+    run_stream()
+    land(1, [(2, "2026-05-11T03:15:00Z", 20)])
+    run_stream()
+    run_stream()
+    rows = {r["pattern_type"]: r for r in stream_detection.stream_summary(spark, summary, state).collect()}
+    assert rows["DRIVING_CRITICAL_10MIN"]["occurrence_count"] == 6
+    assert rows["DRIVING_CRITICAL_10MIN"]["updated_at"] == hour + dt.timedelta(hours=1)

@@ -169,14 +169,28 @@ def duration_rule_counts(
     return reduce(DataFrame.unionByName, parts), errors
 
 
+def compiles(spark, regex: str) -> bool:
+    """Whether the JVM's regular-expression engine (the one ``rlike`` uses) accepts ``regex``."""
+    try:
+        spark.sparkContext._jvm.java.util.regex.Pattern.compile(regex)
+        return True
+    except Exception:
+        return False
+
+
 def flag_text(records: DataFrame, rules: list[TextRule], text_col: str = "payload") -> DataFrame:
     """Adds ``pattern_detected``, ``pattern_type`` and ``text_rule_id`` from the first matching rule.
 
     One ``CASE WHEN`` chain over the rules in priority order; each test is a native ``rlike``.
+    A rule whose pattern does not compile is left out (``catalog_check`` reports it), so one bad
+    rule cannot fail the job.
     """
     chain_type = None
     chain_id = None
+    spark = records.sparkSession
     for rule in rules:
+        if rule.regex() is not None and not compiles(spark, rule.regex()):
+            continue
         regex = rule.regex()
         if regex is None:
             continue

@@ -128,3 +128,30 @@ def apply_retention(
     kept, expired = retention_split(landing, as_of, days)
     expired.write.mode("errorifexists").parquet(f"{archive_path.rstrip('/')}/version={version}")
     return write_table_version(kept, table_path, version)
+
+
+MARK_SCHEMA = "mark timestamp"
+
+
+def stored_mark(spark, mark_root: str, default: str | dt.datetime) -> Column:
+    """The latest stored high-water mark, or ``default`` before the first stored one."""
+    from .. import storage
+
+    marks = storage.read_parts(spark, mark_root, MARK_SCHEMA)
+    latest = marks.agg(F.max("mark")).scalar()
+    return F.coalesce(latest, ts_literal(default))
+
+
+def high_water_run(spark, landing: DataFrame, mark_root: str, handle, default: str | dt.datetime) -> DataFrame:
+    """Read the rows ingested after the stored mark, hand them to ``handle``, then store the new
+    mark (a write-once folder per run). A failure in ``handle`` stores nothing, so the next run
+    reads the same rows again. Returns the one-row new mark."""
+    from .. import storage
+
+    old = stored_mark(spark, mark_root, default)
+    batch = landing.where(F.col("ingested_at") > old)
+    new_mark = batch.agg(F.coalesce(F.max("ingested_at"), old).alias("mark"))
+    handle(batch)
+    run = storage.new_run_id()
+    storage.write_part(new_mark, mark_root, "marks", run)
+    return storage.read_parts(spark, mark_root, MARK_SCHEMA, {"marks": run})

@@ -79,3 +79,25 @@ def test_run_metrics_recorded(spark, scratch):
     row = rows[0]
     assert (row["records"], row["quarantined"], row["readings"], row["pattern_runs"]) == (6, 1, 5, 2)
     assert row["error"] is None and row["started_at"] <= row["ended_at"]
+
+
+def test_high_water_mark_stored_after_handling(spark, scratch):
+    import pytest
+
+    from runwatch.plans.landing import high_water_run
+
+    t = dt.datetime(2026, 3, 20)
+    rows = [(1, "a", False, t + dt.timedelta(hours=1)), (2, "b", True, t + dt.timedelta(hours=2)), (3, "c", False, None)]
+    land = spark.createDataFrame(rows, "id bigint, payload string, processed boolean, ingested_at timestamp")
+    marks = f"{scratch}/marks"
+
+    def fail(batch):
+        raise RuntimeError("made-up failure for the test")
+
+    with pytest.raises(RuntimeError):
+        high_water_run(spark, land, marks, fail, t)
+    seen = []
+    first = high_water_run(spark, land, marks, lambda b: seen.append(sorted(r["id"] for r in b.collect())), t)
+    assert seen == [[1, 2]] and first.first()["mark"] == t + dt.timedelta(hours=2)
+    high_water_run(spark, land, marks, lambda b: seen.append(b.count()), t)
+    assert seen[-1] == 0

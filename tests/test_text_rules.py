@@ -24,3 +24,9 @@ def test_ordered_steps_and_priority(spark):
     ]
     got = {r["id"]: r["pattern_type"] for r in flag_text(landing(spark, texts), rules).collect()}
     assert got == {1: "BATTERY", 2: None, 3: "OTA", 4: None, 5: None, 6: "BATTERY"}
+
+
+def test_invalid_rule_is_skipped(spark):
+    rules = [TextRule(1, 1, "BROKEN", ("(unclosed",)), TextRule(2, 2, "OK", ("fine",))]
+    got = {r["id"]: r["pattern_type"] for r in flag_text(landing(spark, ["fine text", "other"]), rules).collect()}
+    assert got == {1: "OK", 2: None}

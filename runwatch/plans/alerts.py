@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -58,8 +57,8 @@ def append_alert(history: DataFrame, decision: DataFrame, delivered: bool = True
     return history.select("id", "alert_type", "sent_at").unionByName(new_row)
 
 
-# Segments with at most this many candidates are folded in one pandas task (a few MB at most);
-# larger ones are resolved by pointer doubling across the cluster.
+# Segments with at most this many candidates are folded in one task (a few MB at most); larger
+# ones are resolved by pointer doubling across the cluster.
 FOLD_LIMIT = 200_000
 
 
@@ -121,8 +120,9 @@ def throttle_replay(candidates: DataFrame, time_col: str = "sent_at", fold_limit
     A candidate at least 300 s after the previous candidate is always sent, whatever came
     before, so the history splits exactly into independent *segments* at such gaps. Segments are
     found with the skew-safe sequence scan (no single-partition window). Segments of up to
-    ``fold_limit`` candidates are folded greedily in one pandas task each; larger segments, such
-    as a long stretch without a five-minute pause, are resolved exactly by pointer doubling.
+    ``fold_limit`` candidates are folded greedily as one native array aggregate each; larger
+    segments, such as a long stretch without a five-minute pause, are resolved exactly by pointer
+    doubling.
     """
     times = (
         candidates.select(F.unix_micros(F.col(time_col)).alias("t"))
@@ -136,17 +136,6 @@ def throttle_replay(candidates: DataFrame, time_col: str = "sent_at", fold_limit
         return (cur("t") - prev("t")) >= F.lit(THROTTLE_US)
 
     interval = THROTTLE_US
-
-    def fold_segment(pdf: pd.DataFrame) -> pd.DataFrame:
-        # Greedy throttle inside one segment: the first candidate is sent, then each candidate
-        # at least the interval after the last sent one.
-        sent, last = [], None
-        for t in pdf["t"].sort_values().to_numpy():
-            if last is None or t - last >= interval:
-                sent.append(t)
-                last = t
-        return pd.DataFrame({"t": pd.Series(sent, dtype="int64")})
-
     from ..session import cut_lineage
 
     segmented = sequence_scan(times, keys=["_all"], time_col="_ts", tiebreak=["t"], carry=["t"], change=gap_starts)
@@ -155,8 +144,19 @@ def throttle_replay(candidates: DataFrame, time_col: str = "sent_at", fold_limit
     nodes = cut_lineage(segmented.select(F.col("run_no").alias("segment"), "t"))
     sizes = nodes.groupBy("segment").agg(F.count(F.lit(1)).alias("_n"))
     sized = nodes.join(sizes, on="segment")
-    small = sized.where(F.col("_n") <= fold_limit).select("segment", "t")
-    folded = small.groupBy("segment").applyInPandas(fold_segment, schema="t long")
+    small = sized.where(F.col("_n") <= fold_limit)
+    # Greedy fold of one bounded segment: the first candidate is sent, then each candidate at
+    # least the interval after the last sent one. The fold runs as a native array aggregate.
+    ordered = F.array_sort(F.collect_list("t"))
+    start = F.struct(F.lit(None).cast("long").alias("last"), F.array().cast("array<long>").alias("sent"))
+
+    def step(acc, t):
+        send = acc["last"].isNull() | (t - acc["last"] >= F.lit(interval))
+        return F.when(send, F.struct(t.alias("last"), F.array_append(acc["sent"], t).alias("sent"))).otherwise(acc)
+
+    folded = small.groupBy("segment").agg(F.aggregate(ordered, start, step)["sent"].alias("_sent")).select(
+        F.explode("_sent").alias("t")
+    )
     if sizes.where(F.col("_n") > fold_limit).isEmpty():
         sent = folded
     else:

@@ -78,13 +78,15 @@ def sequence_scan(
     local = Window.partitionBy(*keys, *chunk_cols).orderBy(*order)
     running = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    rows = df.withColumns(chunk_exprs).withColumn("_lpos", F.row_number().over(local))
-    rows = rows.withColumns({f"_lprev_{c}": F.lag(c).over(local) for c in carry})
+    position = F.row_number().over(local)
+    local_cols = {"_lpos": position, **{f"_lprev_{c}": F.lag(c).over(local) for c in carry}}
+    if change is not None:
+        # The change test reads the previous row through the window directly, so position, lags
+        # and the flag come from one projection.
+        local_flag = F.when(position > 1, change(F.col, lambda c: F.lag(c).over(local))).otherwise(F.lit(False))
+        local_cols["_lflag"] = F.coalesce(local_flag, F.lit(True))
+    rows = df.withColumns(chunk_exprs).withColumns(local_cols)
     if change is not None:
-        local_flag = F.when(
-            F.col("_lpos") > 1, change(F.col, lambda c: F.col(f"_lprev_{c}"))
-        ).otherwise(F.lit(False))
-        rows = rows.withColumn("_lflag", F.coalesce(local_flag, F.lit(True)))
         rows = rows.withColumn("_lcum", F.sum(F.col("_lflag").cast("long")).over(running))
 
     order_key = F.struct(no_time.alias("n"), t.alias("t"), *[F.col(c) for c in tiebreak])
@@ -100,19 +102,18 @@ def sequence_scan(
 
     by_key = Window.partitionBy(*keys).orderBy(*chunk_cols)
     before = by_key.rowsBetween(Window.unboundedPreceding, -1)
-    chunks = chunks.withColumn("_prev_last", F.lag("_last").over(by_key)).withColumn(
-        "_rows_before", F.coalesce(F.sum("_n").over(before), F.lit(0))
-    )
+    prev_last = F.lag("_last").over(by_key)
+    chunk_cols_out = {"_prev_last": prev_last, "_rows_before": F.coalesce(F.sum("_n").over(before), F.lit(0))}
     carry_cols = ["_prev_last", "_rows_before"]
     if change is not None:
-        first_flag = F.when(F.col("_prev_last").isNull(), F.lit(True)).otherwise(
-            F.coalesce(change(lambda c: F.col("_first")[c], lambda c: F.col("_prev_last")[c]), F.lit(True))
+        chunk_cols_out["_first_flag"] = F.when(prev_last.isNull(), F.lit(True)).otherwise(
+            F.coalesce(change(lambda c: F.col("_first")[c], lambda c: prev_last[c]), F.lit(True))
         )
-        chunks = chunks.withColumn("_first_flag", first_flag).withColumn(
+    chunks = chunks.withColumns(chunk_cols_out)
+    if change is not None:
+        chunks = chunks.withColumn(
             "_flags_before",
-            F.coalesce(
-                F.sum(F.col("_lflags") + F.col("_first_flag").cast("long")).over(before), F.lit(0)
-            ),
+            F.coalesce(F.sum(F.col("_lflags") + F.col("_first_flag").cast("long")).over(before), F.lit(0)),
         )
         carry_cols += ["_first_flag", "_flags_before"]
     chunks = chunks.select(*keys, *chunk_cols, *carry_cols)
@@ -126,5 +127,4 @@ def sequence_scan(
         result["changed"] = F.when(first_in_chunk, F.col("_first_flag")).otherwise(F.col("_lflag"))
         # The chunk's first flag counts for every row of the chunk; _lcum covers rows 2..n.
         result["run_no"] = F.col("_flags_before") + F.col("_first_flag").cast("long") + F.col("_lcum")
-    out = out.withColumns(result)
-    return out.select(*df.columns, *result.keys())
+    return out.select(*df.columns, *[expr.alias(name) for name, expr in result.items()])

@@ -67,7 +67,7 @@ def test_gap_split_is_strict(spark):
 
 
 def brute_force(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Sequential reference: sort each vehicle, compare with the previous reading, count."""
+    """Sequential brute force: sort each vehicle, compare with the previous reading, count."""
     pdf = pdf.copy()
     pdf["_null"] = pdf["update_time"].isna()
     pdf = pdf.sort_values(["vin", "_null", "update_time", "id"], kind="mergesort")

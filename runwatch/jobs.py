@@ -597,12 +597,16 @@ def stateful_runs(spark: SparkSession, root: str, delay_s: int = 600, out_root:
 
 
 def user_rule_host(
-    spark: SparkSession, root: str, rules: dict | None = None, buckets: int = user_rules.DEFAULT_BUCKETS
+    spark: SparkSession,
+    root: str,
+    rules: dict | None = None,
+    buckets: int = user_rules.DEFAULT_BUCKETS,
+    period: str = "day",
 ) -> DataFrame:
     """User-written pandas rules over the API landing table's readings, one vehicle group and
-    day at a time; a failing rule is reported and contributes nothing. By default hosts the
-    driving rule written in pandas."""
+    period (day or hour) at a time; a failing rule is reported and contributes nothing. By
+    default hosts the driving rule written in pandas."""
     decoded = decoded_landing(spark, root)
     readings = P.readings(decoded).select("id", "vin", "update_time", "usage_mode", "raw_id")
     rules = rules or {"driving_duration": user_rules.driving_duration_rule}
-    return user_rules.host_rules(readings, rules, buckets)
+    return user_rules.host_rules(readings, rules, buckets, period)

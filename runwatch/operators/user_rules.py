@@ -5,9 +5,9 @@ with ``pattern_type`` and ``occurrence_count``, written against the columns ``vi
 ``updateTime`` (a pandas timestamp), ``usageModeName`` and ``raw_id``.
 
 Rules run inside ``groupBy(...).applyInPandas``. A group holds every reading of a set of
-vehicles (vehicles hashed into ``buckets``) for one UTC day, so no group grows with a vehicle's
-whole history: rules see whole days of whole vehicles, and their counts must add up across
-groups. Each rule runs in its own ``try`` per group; a rule that fails anywhere is reported as an
+vehicles (vehicles hashed into ``buckets``) for one UTC ``period`` (a day by default, or an
+hour), so no group grows with a vehicle's whole history: rules see whole periods of whole
+vehicles, and their counts must add up across groups. Each rule runs in its own ``try`` per group; a rule that fails anywhere is reported as an
 error row and contributes no counts at all, while the other rules still count. A result without
 the two count columns is a failure too.
 """
@@ -26,7 +26,9 @@ DEFAULT_BUCKETS = 64
 UserRule = Callable[[pd.DataFrame], list]
 
 
-def host_rules(readings: DataFrame, rules: dict[str, UserRule], buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def host_rules(
+    readings: DataFrame, rules: dict[str, UserRule], buckets: int = DEFAULT_BUCKETS, period: str = "day"
+) -> DataFrame:
     """``rule, pattern_type, occurrence_count, error`` for every user rule over ``readings``.
 
     ``readings`` needs ``id, vin, update_time, usage_mode`` (and optionally ``raw_id``).
@@ -61,9 +63,9 @@ def host_rules(readings: DataFrame, rules: dict[str, UserRule], buckets: int = D
     grouped = readings.select(
         *cols,
         (F.abs(F.xxhash64("vin")) % F.lit(int(buckets))).alias("_bucket"),
-        F.to_date("update_time").alias("_day"),
+        F.date_trunc(period, "update_time").alias("_period"),
     )
-    raw = grouped.groupBy("_bucket", "_day").applyInPandas(run_group, HOST_SCHEMA)
+    raw = grouped.groupBy("_bucket", "_period").applyInPandas(run_group, HOST_SCHEMA)
     failed = raw.where(F.col("error").isNotNull()).groupBy("rule").agg(F.min("error").alias("error"))
     counts = (
         raw.where(F.col("error").isNull())

@@ -1,15 +1,15 @@
 """Hosting user-written pandas rules next to the native ones.
 
 A user rule is a plain function ``rule(readings: pandas.DataFrame) -> list[dict]`` returning rows
-with ``pattern_type`` and ``occurrence_count``, written against the columns ``vin``,
-``updateTime`` (a pandas timestamp), ``usageModeName`` and ``raw_id``.
+with ``pattern_type`` and ``occurrence_count``, written against the columns ``id`` (landing
+key), ``vin``, ``updateTime`` (a pandas timestamp), ``usageModeName`` and ``raw_id``.
 
 Rules run inside ``groupBy(...).applyInPandas``. A group holds every reading of a set of
 vehicles (vehicles hashed into ``buckets``) for one UTC ``period`` (a day by default, or an
 hour), so no group grows with a vehicle's whole history: rules see whole periods of whole
-vehicles, and their counts must add up across groups. Each rule runs in its own ``try`` per group; a rule that fails anywhere is reported as an
-error row and contributes no counts at all, while the other rules still count. A result without
-the two count columns is a failure too.
+vehicles, and their counts must add up across groups. Each rule runs in its own ``try`` per
+group; a rule that fails anywhere is reported as an error row and contributes no counts at all,
+while the other rules still count. A result without the two count columns is a failure too.
 """
 
 from __future__ import annotations
@@ -40,6 +40,7 @@ def host_rules(
     def run_group(pdf: pd.DataFrame) -> pd.DataFrame:
         frame = pd.DataFrame(
             {
+                "id": pdf["id"],
                 "vin": pdf["vin"],
                 "updateTime": pd.to_datetime(pdf["update_time"]),
                 "usageModeName": pdf["usage_mode"],
@@ -59,7 +60,7 @@ def host_rules(
                 out.append((name, None, None, f"{type(err).__name__}: {err}"))
         return pd.DataFrame(out, columns=["rule", "pattern_type", "occurrence_count", "error"])
 
-    cols = ["vin", "update_time", "usage_mode"] + (["raw_id"] if "raw_id" in readings.columns else [])
+    cols = ["id", "vin", "update_time", "usage_mode"] + (["raw_id"] if "raw_id" in readings.columns else [])
     grouped = readings.select(
         *cols,
         (F.abs(F.xxhash64("vin")) % F.lit(int(buckets))).alias("_bucket"),
@@ -84,13 +85,13 @@ def host_rules(
 def driving_duration_rule(df: pd.DataFrame) -> list:
     """The shipped driving rule written as a user rule: critical and warning driving runs.
 
-    Readings are ordered per vehicle by time (missing times last), runs are maximal stretches of
-    one mode (a missing mode splits a run and is dropped), and a run's length is its last minus
-    its first reading time.
+    Readings are ordered per vehicle by time (missing times last) and landing key, runs are
+    maximal stretches of one mode (a missing mode splits a run and is dropped), and a run's
+    length is its last minus its first reading time.
     """
     if df.empty:
         return []
-    frame = df.sort_values(["vin", "updateTime"], na_position="last", kind="mergesort").reset_index(drop=True)
+    frame = df.sort_values(["vin", "updateTime", "id"], na_position="last", kind="mergesort").reset_index(drop=True)
     mode = frame["usageModeName"]
     same = (mode == mode.shift(1)) & mode.notna() & mode.shift(1).notna() & (frame["vin"] == frame["vin"].shift(1))
     frame["run"] = (~same).cumsum()

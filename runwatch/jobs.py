@@ -512,6 +512,7 @@ def _detect(spark: SparkSession, root: str, spec: Landing, as_of: str, state_roo
         read_table(spark, root, "alert_history"),
         state_root,
         as_of,
+        source=spec.table,
     )
 
 

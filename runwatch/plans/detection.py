@@ -6,7 +6,7 @@ critical alert, and finally marks the batch processed.
 
 Parquet files cannot be updated in place, so the run keeps its own state under ``state_root`` (a
 shared folder, such as one below ``spark.checkpoint.dir``), in write-once folders
-``{kind}/batch_id=N/run=R`` (see :mod:`runwatch.storage`)::
+``{source_table}/{kind}/batch_id=N/run=R`` (see :mod:`runwatch.storage`)::
 
     manifests   keys of the batch's rows, written first
     decoded     the batch decoded once (fields, reason; payload of rejected rows)
@@ -18,8 +18,10 @@ shared folder, such as one below ``spark.checkpoint.dir``), in write-once folder
 
 A rerun after a failure finishes the same batch from its manifest and writes its own run folder;
 only the committed run's outputs are ever read back, and nothing is deleted. The stored tables
-are views: the summary is the base summary with every committed batch's counts added, and a
-landing row is processed when its flag says so or a commit lists its key.
+are views: the summary is the base summary with every committed batch's counts added, from every
+source table sharing the state root, the alert history likewise (the throttle is global), and a
+landing row is processed when its flag says so or a commit of its own source lists its key
+(keys of different landing tables overlap).
 """
 
 from __future__ import annotations
@@ -50,9 +52,14 @@ METRICS_SCHEMA = (
 @dataclass(frozen=True)
 class DetectionState:
     root: str
+    source: str = "raw_api_data"
 
     def base(self, kind: str) -> str:
-        return f"{self.root.rstrip('/')}/{kind}"
+        return f"{self.root.rstrip('/')}/{self.source}/{kind}"
+
+    def sources(self, spark: SparkSession) -> list["DetectionState"]:
+        """The states of every source table sharing this root."""
+        return [DetectionState(self.root, name) for name in storage.children(spark, self.root)]
 
 
 def _key(batch_id: int) -> str:
@@ -74,6 +81,14 @@ def _committed_parts(spark: SparkSession, state: DetectionState, kind: str, sche
     return storage.read_parts(spark, state.base(kind), schema, chosen)
 
 
+def _committed_everywhere(spark: SparkSession, state: DetectionState, kind: str, schema: str) -> DataFrame:
+    """Committed outputs of every source table sharing the state root."""
+    out = spark.createDataFrame([], schema)
+    for source in state.sources(spark):
+        out = out.unionByName(_committed_parts(spark, source, kind, schema))
+    return out
+
+
 def processed_view(spark: SparkSession, landing: DataFrame, state: DetectionState) -> DataFrame:
     """The landing table as the run sees it: flagged processed, or listed by a commit."""
     done = _committed_parts(spark, state, "commits", "id bigint").withColumn("_done", F.lit(True))
@@ -88,7 +103,7 @@ def summary_view(spark: SparkSession, base_summary: DataFrame, state: DetectionS
     Equal to applying the batches' upserts in order: counts add, and a type's timestamps are the
     ``as_of`` of the last batch that produced it.
     """
-    counts = _committed_parts(spark, state, "counts", COUNTS_SCHEMA)
+    counts = _committed_everywhere(spark, state, "counts", COUNTS_SCHEMA)
     added = counts.groupBy("pattern_type").agg(
         F.sum("occurrence_count").alias("added_count"), F.max("as_of").alias("detected_at")
     )
@@ -96,7 +111,7 @@ def summary_view(spark: SparkSession, base_summary: DataFrame, state: DetectionS
 
 
 def history_view(spark: SparkSession, base_history: DataFrame, state: DetectionState) -> DataFrame:
-    sent = _committed_parts(spark, state, "alerts", ALERTS_SCHEMA)
+    sent = _committed_everywhere(spark, state, "alerts", ALERTS_SCHEMA)
     return base_history.select("id", "alert_type", "sent_at").unionByName(sent)
 
 
@@ -120,15 +135,17 @@ def run_detection(
     state_root: str,
     as_of: str | dt.datetime,
     deliver: Callable[[list], bool] | None = None,
+    source: str = "raw_api_data",
 ) -> DataFrame:
-    """One detection run over ``landing`` (``id, payload, processed, ingested_at, source_table``).
+    """One detection run over ``landing`` (``id, payload, processed, ingested_at, source_table``),
+    whose progress is tracked under ``source`` (the landing table's name).
 
     Returns the batch's pattern counts (``pattern_type, occurrence_count``), read back from the
     run's written state. ``deliver`` receives the outbox rows of a sent alert and reports
     delivery; without it a sent alert counts as delivered. The run is idempotent: rerun after
     success it finds an empty batch; rerun after a failure it finishes the same batch.
     """
-    state = DetectionState(state_root)
+    state = DetectionState(state_root, source)
     run = storage.new_run_id()
     manifests = _batch_runs(spark, state, "manifests")
     committed = committed_batches(spark, state)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from runwatch import storage
 from runwatch.plans import detection
 
@@ -101,3 +103,21 @@ def test_high_water_mark_stored_after_handling(spark, scratch):
     assert seen == [[1, 2]] and first.first()["mark"] == t + dt.timedelta(hours=2)
     high_water_run(spark, land, marks, lambda b: seen.append(b.count()), t)
     assert seen[-1] == 0
+
+
+def test_two_sources_share_one_summary(spark, scratch):
+    land, summary, history = _inputs(spark)
+    topic_land = land.withColumn("source_table", F.lit("raw_kafka_events"))
+    as_of = dt.datetime(2026, 5, 12)
+    detection.run_detection(spark, land, summary, history, scratch, as_of, source="raw_api_data")
+    second = counts_dict(
+        detection.run_detection(spark, topic_land, summary, history, scratch, as_of, source="raw_kafka_events")
+    )
+    assert second == {"DRIVING_CRITICAL_10MIN": 1, "DRIVING_WARNING_3MIN": 1}
+    state = detection.DetectionState(scratch)
+    assert counts_dict(detection.summary_view(spark, summary, state)) == {
+        "DRIVING_CRITICAL_10MIN": 12,
+        "DRIVING_WARNING_3MIN": 2,
+    }
+    # The global throttle saw the first source's alert at the same as_of, so only one was sent.
+    assert detection.history_view(spark, history, state).count() == 1

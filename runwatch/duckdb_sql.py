@@ -198,8 +198,6 @@ QUARANTINE_SUMMARY = """SELECT source_table, CAST(occurred_at AS DATE) AS day, c
        count(*) FILTER (WHERE regexp_matches(error_message, '[\\r\\n]')) AS multi_line
 FROM quarantine_logs GROUP BY 1, 2"""
 
-ROWS_TO_JSON_IDS = "SELECT id FROM alert_history"
-
 # --- reports over readings and runs -----------------------------------------------------------------
 
 LATE_READING_COUNTS = f"""{_READINGS}

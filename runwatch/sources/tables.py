@@ -22,7 +22,6 @@ class Landing:
 
 API_LANDING = Landing("raw_api_data", "raw_payload")
 TOPIC_LANDING = Landing("raw_kafka_events", "event_payload")
-LANDINGS = {spec.table: spec for spec in (API_LANDING, TOPIC_LANDING)}
 
 
 def table_path(root: str, name: str) -> str:

@@ -147,3 +147,13 @@ def test_failing_user_rule_is_isolated(spark, mid_root):
     errors = [r for r in rows if r["error"]]
     assert [r["rule"] for r in errors] == ["broken"]
     assert {r["rule"] for r in rows if not r["error"]} == {"ok"}
+
+
+def test_runs_cover_each_reading_once(spark, mid_root):
+    readings = jobs.landing_readings(spark, mid_root)
+    runs = jobs.state_runs(spark, mid_root)
+    covered = runs.agg(F.sum("reading_count")).first()[0]
+    null_mode = readings.where(F.col("usage_mode").isNull()).count()
+    assert covered + null_mode == readings.count()
+    per_vehicle = runs.groupBy("vin").agg(F.max("run_no").alias("m"), F.count(F.lit(1)).alias("n")).collect()
+    assert all(r["n"] <= r["m"] for r in per_vehicle)

@@ -36,6 +36,7 @@ from .helpers import landing, payload
         ("NaN", False),
         ("invalid-json", False),
         ('"s" "t"', False),
+        ('{"a":1,"a":2}', True),
     ],
 )
 def test_strict_json(spark, text, valid):
@@ -109,3 +110,50 @@ def test_numeric_fields_only_from_numbers(spark):
     rows = decode_payloads(landing(spark, docs), numeric_fields=("speed",)).orderBy("id").collect()
     assert float(rows[0]["speed"]) == 140.5
     assert rows[1]["speed"] is None and rows[2]["speed"] is None
+
+
+def _random_value(rnd, depth=0):
+    kind = rnd.choice(["int", "float", "str", "bool", "null"] + (["obj", "arr"] * 2 if depth < 9 else []))
+    if kind == "int":
+        return rnd.randint(-10**6, 10**6)
+    if kind == "float":
+        return rnd.uniform(-1e3, 1e3)
+    if kind == "str":
+        return "".join(rnd.choice('ab{}[],:"\\\n é中 ') for _ in range(rnd.randint(0, 12)))
+    if kind == "bool":
+        return rnd.random() < 0.5
+    if kind == "null":
+        return None
+    if kind == "obj":
+        return {f"k{i}{rnd.choice('xyz')}": _random_value(rnd, depth + 1) for i in range(rnd.randint(0, 4))}
+    return [_random_value(rnd, depth + 1) for _ in range(rnd.randint(0, 4))]
+
+
+def _python_strict(text):
+    import json
+
+    def reject(value):
+        raise ValueError(value)
+
+    try:
+        json.loads(text, parse_constant=reject)
+        return True
+    except ValueError:
+        return False
+
+
+def test_strict_json_agrees_with_python_parser(spark):
+    import json
+    import random
+
+    rnd = random.Random(11)
+    junk = ["", "", "", " ", "\n\t", " x", "}", "]", ",1", " {}", '"', "null", "]]", "}{", ", 5]", "1"]
+    texts = []
+    for _ in range(400):
+        value = _random_value(rnd)
+        text = json.dumps(value, ensure_ascii=rnd.random() < 0.5, indent=rnd.choice([None, 1]))
+        texts.append(rnd.choice(["", " ", "\n"]) + text + rnd.choice(junk))
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r["i"]: r["ok"] for r in df.select("i", strict_parse_json(F.col("t")).isNotNull().alias("ok")).collect()}
+    mismatches = [(texts[i], got[i]) for i in range(len(texts)) if got[i] != _python_strict(texts[i])]
+    assert mismatches == []

@@ -6,9 +6,10 @@ critical alert, and finally marks the batch processed.
 
 Parquet files cannot be updated in place, so the run keeps its own state under ``state_root`` (a
 shared folder, such as one below ``spark.checkpoint.dir``), in write-once folders
-``{source_table}/{kind}/batch_id=N/run=R`` (see :mod:`runwatch.storage`)::
+``{tables}/{kind}/batch_id=N/run=R`` (see :mod:`runwatch.storage`), where ``tables`` names the
+landing table, or the tables detected together::
 
-    manifests   keys of the batch's rows, written first
+    manifests   keys (and source table) of the batch's rows, written first
     decoded     the batch decoded once (fields, reason; payload of rejected rows)
     quarantine  rejected records with reason and payload
     counts      the batch's pattern counts, with its as_of
@@ -41,6 +42,7 @@ from . import alerts
 from .landing import ts_literal
 from .summary import add_to_summary
 
+KEYS_SCHEMA = "id bigint, source_table string"
 COUNTS_SCHEMA = "pattern_type string, occurrence_count bigint, as_of timestamp"
 ALERTS_SCHEMA = "id bigint, alert_type string, sent_at timestamp"
 METRICS_SCHEMA = (
@@ -90,9 +92,10 @@ def _committed_everywhere(spark: SparkSession, state: DetectionState, kind: str,
 
 
 def processed_view(spark: SparkSession, landing: DataFrame, state: DetectionState) -> DataFrame:
-    """The landing table as the run sees it: flagged processed, or listed by a commit."""
-    done = _committed_parts(spark, state, "commits", "id bigint").withColumn("_done", F.lit(True))
-    joined = landing.join(done, on="id", how="left")
+    """The landing table as the run sees it: flagged processed, or listed by a commit of any
+    detection sharing the state root (commits name each key's source table)."""
+    done = _committed_everywhere(spark, state, "commits", KEYS_SCHEMA).withColumn("_done", F.lit(True))
+    joined = landing.join(done, on=["id", "source_table"], how="left")
     flag = F.when(F.col("_done"), F.lit(True)).otherwise(F.col("processed"))
     return joined.withColumn("processed", flag).drop("_done")
 
@@ -123,10 +126,6 @@ def run_metrics_view(spark: SparkSession, state: DetectionState) -> DataFrame:
     return spark.read.schema(METRICS_SCHEMA).option("recursiveFileLookup", "true").parquet(path)
 
 
-def batch_readings(decoded: DataFrame) -> DataFrame:
-    return P.readings(decoded).select("id", "vin", "update_time", "usage_mode")
-
-
 def run_detection(
     spark: SparkSession,
     landing: DataFrame,
@@ -145,7 +144,38 @@ def run_detection(
     delivery; without it a sent alert counts as delivered. The run is idempotent: rerun after
     success it finds an empty batch; rerun after a failure it finishes the same batch.
     """
-    state = DetectionState(state_root, source)
+    return _detect({source: landing}, base_summary, base_history, state_root, as_of, deliver)
+
+
+def run_multi_source_detection(
+    spark: SparkSession,
+    landings: dict[str, DataFrame],
+    base_summary: DataFrame,
+    base_history: DataFrame,
+    state_root: str,
+    as_of: str | dt.datetime,
+    deliver: Callable[[list], bool] | None = None,
+) -> DataFrame:
+    """One detection run over the unprocessed rows of several landing tables together.
+
+    A vehicle's readings from all tables form one sequence (equal times ordered by table name,
+    then key), quarantined rows keep their table's name, and the counts go into the summary and
+    throttle shared with every other detection on ``state_root``.
+    """
+    return _detect(dict(landings), base_summary, base_history, state_root, as_of, deliver)
+
+
+def _detect(
+    landings: dict[str, DataFrame],
+    base_summary: DataFrame,
+    base_history: DataFrame,
+    state_root: str,
+    as_of: str | dt.datetime,
+    deliver: Callable[[list], bool] | None,
+) -> DataFrame:
+    names = sorted(landings)
+    spark = landings[names[0]].sparkSession
+    state = DetectionState(state_root, "__".join(names))
     run = storage.new_run_id()
     manifests = _batch_runs(spark, state, "manifests")
     committed = committed_batches(spark, state)
@@ -154,8 +184,11 @@ def run_detection(
         batch_id = pending[0]
         keys_path = storage.part_path(state.base("manifests"), _key(batch_id), manifests[batch_id][0])
     else:
-        view = processed_view(spark, landing, state)
-        batch_keys = view.where(F.col("processed") == F.lit(False)).select("id")
+        batch_keys = None
+        for name in names:
+            view = processed_view(spark, landings[name], state)
+            part = view.where(F.col("processed") == F.lit(False)).select("id", "source_table")
+            batch_keys = part if batch_keys is None else batch_keys.unionByName(part)
         if batch_keys.isEmpty():
             return spark.createDataFrame([], "pattern_type string, occurrence_count bigint")
         known = set(manifests) | set(_batch_runs(spark, state, "metrics"))
@@ -168,8 +201,11 @@ def run_detection(
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     seen = Observation(f"detection_{batch_id}_{run}")
     try:
-        keys = spark.read.parquet(keys_path)
-        batch = landing.join(keys, on="id", how="left_semi")
+        keys = spark.read.schema(KEYS_SCHEMA).parquet(keys_path)
+        batch = None
+        for name in names:
+            part = landings[name].join(keys, on=["id", "source_table"], how="left_semi")
+            batch = part if batch is None else batch.unionByName(part)
         # Decode once: the slim result (payload kept only for rejected rows) is written to the
         # run's folder, counted on the way by the observation, and read back by the quarantine
         # and count steps, so the documents are parsed a single time.
@@ -188,7 +224,13 @@ def run_detection(
         )
         decoded = spark.read.parquet(put(slim, "decoded"))
         put(P.quarantine_rows(decoded).withColumn("occurred_at", ts_literal(as_of)), "quarantine")
-        counts = driving_pattern_counts(state_runs(batch_readings(decoded)))
+        readings = P.readings(decoded).select("id", "vin", "update_time", "usage_mode", "source_table")
+        if len(names) > 1:
+            rank = F.array_position(F.array(*[F.lit(n) for n in names]), F.col("source_table"))
+            runs = state_runs(readings.withColumn("source_rank", rank.cast("int")), tiebreak=MULTI_SOURCE_ORDER)
+        else:
+            runs = state_runs(readings)
+        counts = driving_pattern_counts(runs)
         counts = spark.read.parquet(put(counts.withColumn("as_of", ts_literal(as_of)), "counts")).select(
             "pattern_type", "occurrence_count"
         )

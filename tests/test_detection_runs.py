@@ -48,7 +48,7 @@ def test_failure_before_commit_then_rerun(spark, scratch):
     as_of = dt.datetime(2026, 5, 12)
     state = detection.DetectionState(scratch)
     # A run that stopped after writing its manifest and counts but before committing.
-    storage.write_part(land.select("id"), state.base("manifests"), "batch_id=0", "crashed")
+    storage.write_part(land.select("id", "source_table"), state.base("manifests"), "batch_id=0", "crashed")
     crashed_counts = spark.createDataFrame(
         [("DRIVING_CRITICAL_10MIN", 99, as_of)], "pattern_type string, occurrence_count bigint, as_of timestamp"
     )
@@ -121,3 +121,23 @@ def test_two_sources_share_one_summary(spark, scratch):
     }
     # The global throttle saw the first source's alert at the same as_of, so only one was sent.
     assert detection.history_view(spark, history, state).count() == 1
+
+
+def test_multi_source_run_shares_state(spark, scratch):
+    land, summary, history = _inputs(spark)
+    topic_docs = [payload(vin="V1", update_time=BASE_TIME % m, mode="DRIVING") for m in (20,)] + ["{'bad'}"]
+    topic = landing(spark, topic_docs).withColumn("source_table", F.lit("raw_kafka_events"))
+    as_of = dt.datetime(2026, 5, 12)
+    counts = counts_dict(
+        detection.run_multi_source_detection(
+            spark, {"raw_api_data": land, "raw_kafka_events": topic}, summary, history, scratch, as_of
+        )
+    )
+    # V1 drives from minute 0 on the API to minute 20 on the topic: one run of 20 minutes.
+    assert counts == {"DRIVING_CRITICAL_10MIN": 1, "DRIVING_WARNING_3MIN": 1}
+    state = detection.DetectionState(scratch)
+    quarantine = detection._committed_everywhere(spark, state, "quarantine", "record_id bigint, source_table string")
+    assert sorted(r["source_table"] for r in quarantine.collect()) == ["raw_api_data", "raw_kafka_events"]
+    # The API table alone now has nothing left to detect.
+    again = detection.run_detection(spark, land, summary, history, scratch, as_of)
+    assert again.count() == 0

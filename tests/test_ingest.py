@@ -54,9 +54,11 @@ def test_live_fetch_retries_then_succeeds(spark):
     transport = _fake({"u1": [(500, None), (None, None), (200, '[{"id":"1"}]')]})
     requests = spark.createDataFrame([(1, "u1")], "request_id long, endpoint string").coalesce(1)
     waits = []
-    out = api.fetch_polls(requests, token="secret", transport=transport, sleep=waits.append).collect()
+    fetched = api.fetch_polls(requests, token="made-up-token", transport=transport, sleep=waits.append)
+    out = fetched.collect()
     assert (out[0]["attempts"], out[0]["succeeded"]) == (3, True)
-    assert "secret" not in str(out)
+    assert "made-up-token" not in str(out)
+    assert "made-up-token" not in fetched._jdf.queryExecution().toString()
 
 
 def test_live_fetch_fails_after_three(spark):

@@ -184,10 +184,13 @@ def _detect(
         batch_id = pending[0]
         keys_path = storage.part_path(state.base("manifests"), _key(batch_id), manifests[batch_id][0])
     else:
+        # Only rows whose stored flag is false can join the batch; that filter reaches the scan,
+        # and the anti join against committed keys then touches pending rows only.
+        done = _committed_everywhere(spark, state, "commits", KEYS_SCHEMA)
         batch_keys = None
         for name in names:
-            view = processed_view(spark, landings[name], state)
-            part = view.where(F.col("processed") == F.lit(False)).select("id", "source_table")
+            unflagged = landings[name].where(F.col("processed") == F.lit(False)).select("id", "source_table")
+            part = unflagged.join(done, on=["id", "source_table"], how="left_anti")
             batch_keys = part if batch_keys is None else batch_keys.unionByName(part)
         if batch_keys.isEmpty():
             return spark.createDataFrame([], "pattern_type string, occurrence_count bigint")

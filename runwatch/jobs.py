@@ -37,6 +37,7 @@ from .sources.tables import API_LANDING, TOPIC_LANDING, Landing, read_landing, r
 def decoded_landing(
     spark: SparkSession, root: str, spec: Landing = API_LANDING, numeric_fields: tuple[str, ...] = ()
 ) -> DataFrame:
+    """Every row of a landing table with its decoded fields and rejection reason."""
     return P.decode_payloads(read_landing(spark, root, spec), numeric_fields)
 
 
@@ -49,6 +50,7 @@ def landing_readings(
 
 
 def landing_runs(spark: SparkSession, root: str, max_gap_us: int | None = None) -> DataFrame:
+    """State runs, with durations, over all readings of the API landing table."""
     return _state_runs(landing_readings(spark, root), max_gap_us=max_gap_us)
 
 
@@ -142,10 +144,12 @@ DEFAULT_AS_OF = "2026-03-31T00:00:00Z"
 
 
 def hourly(ingested_at: str = "ingested_at"):
+    """The hourly ingest batch of a row: the UTC hour of its landing time."""
     return F.date_trunc("hour", F.col(ingested_at))
 
 
 def five_minute(ingested_at: str = "ingested_at"):
+    """The 5-minute ingest batch of a row, aligned to the UTC hour."""
     return F.window(F.col(ingested_at), "5 minutes").start
 
 
@@ -161,6 +165,7 @@ def batched_counts(readings: DataFrame, batch_start) -> DataFrame:
 
 
 def unprocessed_readings(spark: SparkSession, root: str, spec: Landing = API_LANDING) -> DataFrame:
+    """Readings of the current batch: landing rows whose flag is false."""
     decoded = P.decode_payloads(unprocessed(read_landing(spark, root, spec)))
     return P.readings(decoded).select("id", "vin", "update_time", "usage_mode", "ingested_at")
 
@@ -280,18 +285,25 @@ def all_clear_status(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dashboard_critical_total(spark: SparkSession, root: str) -> DataFrame:
+    """Stat panel: the stored total of critical driving runs, so operators see the headline
+    number at a glance; no row while the type has never occurred."""
     return dashboard_plans.critical_total(read_table(spark, root, "pattern_summary"))
 
 
 def dashboard_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Pie panel: the stored count of every pattern type, to compare how often each occurs."""
     return dashboard_plans.distribution(read_table(spark, root, "pattern_summary"))
 
 
 def dashboard_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Time-series panel: each pattern type at its last detection time, oldest first (a
+    snapshot of the summary; `daily_pattern_timeline` gives the history)."""
     return dashboard_plans.timeline(read_table(spark, root, "pattern_summary"))
 
 
 def dashboard_recent_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Table panel: the ten newest quarantined records with their error, to spot new kinds of
+    bad input quickly."""
     return dashboard_plans.recent_quarantine(read_table(spark, root, "quarantine_logs"))
 
 
@@ -341,6 +353,7 @@ def payload_key_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _rules(spark: SparkSession, root: str, enabled_only: bool = True):
+    """The duration and text rule catalogs, read as configuration."""
     return (
         rules_ops.load_duration_rules(read_table(spark, root, "rule_catalog"), enabled_only),
         rules_ops.load_text_rules(read_table(spark, root, "text_rules"), enabled_only),

@@ -39,6 +39,7 @@ def _norm(value):
 
 
 def normalise_rows(rows) -> Counter:
+    """Rows as a multiset of comparable tuples."""
     return Counter(tuple(_norm(v) for v in row) for row in rows)
 
 
@@ -57,6 +58,7 @@ def duckdb_rows(sql: str, root: str):
 
 
 def spark_rows(df: DataFrame):
+    """Column names and collected rows of a (small) Spark result."""
     return df.columns, [tuple(r) for r in df.collect()]
 
 

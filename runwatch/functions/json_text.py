@@ -77,6 +77,7 @@ def variant_kind(value: Column) -> Column:
 
 
 def is_variant_number(value: Column) -> Column:
+    """True when a Variant holds a JSON number (integer, decimal or floating point)."""
     schema = F.schema_of_variant(value)
     return schema.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | schema.startswith(
         "DECIMAL"

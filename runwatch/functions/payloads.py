@@ -120,6 +120,7 @@ def usable(decoded: DataFrame) -> DataFrame:
 
 
 def rejected(decoded: DataFrame) -> DataFrame:
+    """Records that fail a check, with their reason in ``error_code``."""
     return decoded.where(F.col("error_code").isNotNull())
 
 

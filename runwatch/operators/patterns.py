@@ -29,11 +29,13 @@ VOLTAGE_TYPE = "VOLTAGE_DROP"
 
 
 def is_critical(mode: str = "usage_mode", duration: str = "duration_us") -> Column:
+    """A driving run lasting strictly more than 10 minutes."""
     runs_mode, duration = F.col(mode), F.col(duration)
     return (runs_mode == F.lit(DRIVING)) & (duration > F.lit(CRITICAL_OVER_US))
 
 
 def is_warning(mode: str = "usage_mode", duration: str = "duration_us") -> Column:
+    """A driving run lasting more than 3 and at most 10 minutes."""
     runs_mode, duration = F.col(mode), F.col(duration)
     return (runs_mode == F.lit(DRIVING)) & (duration > F.lit(WARNING_OVER_US)) & (duration <= F.lit(CRITICAL_OVER_US))
 
@@ -44,10 +46,12 @@ def driving_label() -> Column:
 
 
 def critical_runs(runs: DataFrame) -> DataFrame:
+    """Runs the shipped rule counts as critical."""
     return runs.where(is_critical())
 
 
 def warning_runs(runs: DataFrame) -> DataFrame:
+    """Runs the shipped rule counts as warnings."""
     return runs.where(is_warning())
 
 

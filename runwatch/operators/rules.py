@@ -26,6 +26,7 @@ MAX_RULES = 10_000
 
 @dataclass(frozen=True)
 class DurationRule:
+    """One rule_catalog row: a mode, duration bounds and an optional gap split."""
     rule_id: int
     pattern_type: str
     usage_mode: str | None
@@ -47,6 +48,7 @@ class DurationRule:
 
 @dataclass(frozen=True)
 class TextRule:
+    """One text_rules row: regular-expression steps that must match in order."""
     rule_id: int
     priority: int
     pattern_type: str
@@ -71,6 +73,7 @@ def _collect_small(df: DataFrame, what: str) -> list:
 
 
 def load_duration_rules(catalog: DataFrame, enabled_only: bool = True) -> list[DurationRule]:
+    """Duration rules from the catalog (enabled ones by default), in rule order."""
     df = catalog.where(F.col("enabled")) if enabled_only else catalog
     rows = _collect_small(
         df.select("rule_id", "pattern_type", "usage_mode", "min_duration_us", "max_duration_us", "max_gap_us"),
@@ -80,6 +83,7 @@ def load_duration_rules(catalog: DataFrame, enabled_only: bool = True) -> list[D
 
 
 def load_text_rules(rules: DataFrame, enabled_only: bool = True) -> list[TextRule]:
+    """Text rules (enabled ones by default), in the order they are tried."""
     df = rules.where(F.col("enabled")) if enabled_only else rules
     rows = _collect_small(df.select("rule_id", "priority", "pattern_type", "steps"), "text_rules")
     out = [TextRule(r[0], r[1], r[2], tuple(r[3] or ())) for r in rows]

@@ -53,6 +53,7 @@ METRICS_SCHEMA = (
 
 @dataclass(frozen=True)
 class DetectionState:
+    """The state folders of one detection (one landing table, or tables detected together)."""
     root: str
     source: str = "raw_api_data"
 
@@ -114,6 +115,7 @@ def summary_view(spark: SparkSession, base_summary: DataFrame, state: DetectionS
 
 
 def history_view(spark: SparkSession, base_history: DataFrame, state: DetectionState) -> DataFrame:
+    """The alert history: the base rows plus every committed alert of every detection."""
     sent = _committed_everywhere(spark, state, "alerts", ALERTS_SCHEMA)
     return base_history.select("id", "alert_type", "sent_at").unionByName(sent)
 

@@ -25,10 +25,12 @@ TOPIC_LANDING = Landing("raw_kafka_events", "event_payload")
 
 
 def table_path(root: str, name: str) -> str:
+    """Where table ``name`` lives below ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Declare a scan of one table; columns and filters are pruned and pushed by the caller."""
     return spark.read.parquet(table_path(root, name))
 
 

@@ -62,6 +62,7 @@ def landed_rows(outcomes: DataFrame) -> DataFrame:
 
 
 def dead_letters(outcomes: DataFrame) -> DataFrame:
+    """Dead-letter rows: the raw message, its coordinates and the reason."""
     return outcomes.where(F.col("outcome") == F.lit("dead_letter")).select(
         *MESSAGE_KEY, "kafka_ts", "msg_key", "msg_value", "reason"
     )

@@ -79,16 +79,22 @@ def committed_batches(spark: SparkSession, state: DetectionState) -> dict[int, s
     return {b: runs[0] for b, runs in _batch_runs(spark, state, "commits").items()}
 
 
-def _committed_parts(spark: SparkSession, state: DetectionState, kind: str, schema: str) -> DataFrame:
-    chosen = {_key(b): r for b, r in committed_batches(spark, state).items()}
+def _committed_parts(
+    spark: SparkSession, state: DetectionState, kind: str, schema: str, after: int = -1
+) -> DataFrame:
+    chosen = {_key(b): r for b, r in committed_batches(spark, state).items() if b > after}
     return storage.read_parts(spark, state.base(kind), schema, chosen)
 
 
-def _committed_everywhere(spark: SparkSession, state: DetectionState, kind: str, schema: str) -> DataFrame:
-    """Committed outputs of every source table sharing the state root."""
+def _committed_everywhere(
+    spark: SparkSession, state: DetectionState, kind: str, schema: str, compacted: dict[str, int] | None = None
+) -> DataFrame:
+    """Committed outputs of every detection sharing the state root, skipping batches already
+    folded into a compacted landing version (``compacted``: detection -> last batch)."""
     out = spark.createDataFrame([], schema)
     for source in state.sources(spark):
-        out = out.unionByName(_committed_parts(spark, source, kind, schema))
+        after = (compacted or {}).get(source.source, -1)
+        out = out.unionByName(_committed_parts(spark, source, kind, schema, after))
     return out
 
 
@@ -137,6 +143,7 @@ def run_detection(
     as_of: str | dt.datetime,
     deliver: Callable[[list], bool] | None = None,
     source: str = "raw_api_data",
+    compacted: dict[str, int] | None = None,
 ) -> DataFrame:
     """One detection run over ``landing`` (``id, payload, processed, ingested_at, source_table``),
     whose progress is tracked under ``source`` (the landing table's name).
@@ -144,9 +151,10 @@ def run_detection(
     Returns the batch's pattern counts (``pattern_type, occurrence_count``), read back from the
     run's written state. ``deliver`` receives the outbox rows of a sent alert and reports
     delivery; without it a sent alert counts as delivered. The run is idempotent: rerun after
-    success it finds an empty batch; rerun after a failure it finishes the same batch.
+    success it finds an empty batch; rerun after a failure it finishes the same batch. Over a
+    landing version written by :func:`compact_landing`, pass the mapping it returned.
     """
-    return _detect({source: landing}, base_summary, base_history, state_root, as_of, deliver)
+    return _detect({source: landing}, base_summary, base_history, state_root, as_of, deliver, compacted)
 
 
 def run_multi_source_detection(
@@ -174,6 +182,7 @@ def _detect(
     state_root: str,
     as_of: str | dt.datetime,
     deliver: Callable[[list], bool] | None,
+    compacted: dict[str, int] | None = None,
 ) -> DataFrame:
     names = sorted(landings)
     spark = landings[names[0]].sparkSession
@@ -188,7 +197,7 @@ def _detect(
     else:
         # Only rows whose stored flag is false can join the batch; that filter reaches the scan,
         # and the anti join against committed keys then touches pending rows only.
-        done = _committed_everywhere(spark, state, "commits", KEYS_SCHEMA)
+        done = _committed_everywhere(spark, state, "commits", KEYS_SCHEMA, compacted)
         batch_keys = None
         for name in names:
             unflagged = landings[name].where(F.col("processed") == F.lit(False)).select("id", "source_table")
@@ -284,3 +293,20 @@ def multi_source_counts(decoded_sources: list[DataFrame], source_names: list[str
     readings = readings.withColumn("source_rank", rank.cast("int"))
     return driving_pattern_counts(state_runs(readings, tiebreak=MULTI_SOURCE_ORDER))
 
+
+
+def compact_landing(
+    spark: SparkSession, landing: DataFrame, state_root: str, table_path: str, version: str
+) -> tuple[str, dict[str, int]]:
+    """Write a new version of a landing table with every committed batch's flags applied.
+
+    Returns the new version's path and, per detection, the last batch it includes. Runs over the
+    new version pass that mapping as ``compacted`` so they skip those commits, which keeps the
+    key history read per run from growing without bound. Nothing is deleted.
+    """
+    from .landing import write_table_version
+
+    state = DetectionState(state_root)
+    through = {s.source: max(committed_batches(spark, s), default=-1) for s in state.sources(spark)}
+    path = write_table_version(processed_view(spark, landing, state), table_path, version)
+    return path, through

@@ -141,3 +141,20 @@ def test_multi_source_run_shares_state(spark, scratch):
     # The API table alone now has nothing left to detect.
     again = detection.run_detection(spark, land, summary, history, scratch, as_of)
     assert again.count() == 0
+
+
+def test_compacted_landing_skips_old_commits(spark, scratch):
+    land, summary, history = _inputs(spark)
+    as_of = dt.datetime(2026, 5, 12)
+    detection.run_detection(spark, land, summary, history, scratch, as_of)
+    path, through = detection.compact_landing(spark, land, scratch, f"{scratch}/landing", "1")
+    assert through == {"raw_api_data": 0}
+    compacted = spark.read.parquet(path)
+    assert compacted.where("processed").count() == land.count()
+    again = detection.run_detection(spark, compacted, summary, history, scratch, as_of, compacted=through)
+    assert again.count() == 0
+    state = detection.DetectionState(scratch)
+    assert counts_dict(detection.summary_view(spark, summary, state)) == {
+        "DRIVING_CRITICAL_10MIN": 11,
+        "DRIVING_WARNING_3MIN": 1,
+    }

@@ -1,15 +1,14 @@
 """Near-duplicates by SimHash fingerprints.
 
-Two fingerprints that differ in at most d bits agree in at least b - d of any b blocks. Every
-fingerprint is filed under each choice of b - d blocks, and only fingerprints filed together are
-compared. Groups of one key are compared inside tasks, which emit links that connect what belongs
-together rather than all pairs of it.
+Two fingerprints that differ in at most d bits agree in at least two of any d + 2 blocks. Every
+fingerprint is filed under each pair of blocks, and only fingerprints filed together are compared.
+Groups of one key are compared inside tasks, which emit links that connect what belongs together
+rather than all pairs of it.
 """
 
 from __future__ import annotations
 
 from itertools import combinations
-from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +23,6 @@ SEED = 42
 HASHES_AT_ONCE = 100_000
 # Members of a key that one task compares at once; larger groups are compared in tiles.
 TILE_ROWS = 4096
-# Fingerprints that a key should gather by chance, at most.
-CHANCE_ROWS = 16
 
 
 def fingerprint(text: str | None, words: int) -> int:
@@ -62,12 +59,13 @@ def fingerprints(docs: DataFrame, words: int, id_col: str = "doc_id", text_col:
     return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(run, f"id {kind}, fp long")
 
 
-def block_keys(fp: Column, distance: int, blocks: int) -> Column:
-    """One key for each choice of ``blocks - distance`` blocks of the fingerprint."""
+def block_keys(fp: Column, distance: int) -> Column:
+    """One key for each pair of the ``distance + 2`` blocks of a fingerprint."""
+    blocks = distance + 2
     edges = [64 * i // blocks for i in range(blocks + 1)]
     masks = [((1 << (b - a)) - 1) << a for a, b in zip(edges, edges[1:])]
     keys = []
-    for i, chosen in enumerate(combinations(masks, blocks - distance)):
+    for i, chosen in enumerate(combinations(masks, 2)):
         mask = sum(chosen)
         signed = mask - (1 << 64) if mask >> 63 else mask
         keys.append(F.struct(F.lit(i).alias("choice"), fp.bitwiseAND(F.lit(signed)).alias("bits")))
@@ -79,11 +77,7 @@ def fingerprint_links(distinct: DataFrame, distance: int) -> DataFrame:
 
     Every pair within the distance is connected by a path of links between such pairs.
     """
-    n = max(1, distinct.count())
-    blocks = distance + 1
-    while blocks < 2 * distance + 2 and n >> (64 * (blocks - distance) // blocks) > CHANCE_ROWS:
-        blocks += 1
-    filed = distinct.select("fp", F.explode(block_keys(F.col("fp"), distance, blocks)).alias("key"))
+    filed = distinct.select("fp", F.explode(block_keys(F.col("fp"), distance)).alias("key"))
     shared = filed.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
     tiles = F.ceil(F.col("n") / TILE_ROWS).cast("long")
     slot = F.pmod(F.xxhash64("fp"), F.col("tiles"))
@@ -139,9 +133,8 @@ def near_duplicates(
     doc_id, fingerprint (16 hexadecimal digits) and component_id, the smallest doc_id that links
     reach, the document's own included. Null and empty texts have fingerprint 0 and link like any
     other. Repeated rows give repeated results; a null id is in a group but never names one unless
-    the group has no other. ``distance`` counts up to 15. Other columns are ignored.
+    the group has no other. Other columns are ignored.
     """
-    assert comb(2 * distance + 2, distance) < 10**9 and 0 <= distance < 16
     prints = stored(fingerprints(docs, words, id_col, text_col), "fingerprints")
     distinct = stored(prints.groupBy("fp").agg(F.min("id").alias("first_id")), "distinct-fingerprints")
     roots = component_roots(fingerprint_links(distinct, distance))

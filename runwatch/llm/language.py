@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from runwatch.llm.batches import map_lists
+from runwatch.llm.storage import broadcast_if_small, stored
 
 DIMENSIONS = 8192
 UNKNOWN = "und"
@@ -74,6 +75,7 @@ def train(labelled: DataFrame, per_language: int = 400, clusters: int = 4) -> di
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = labelled.select("doc_id", "lang").withColumn("place", F.row_number().over(order))
     chosen = chosen.filter(F.col("place") <= per_language).select("doc_id", "lang").distinct()
+    chosen = broadcast_if_small(stored(chosen, "language-sample"))
 
     def fit(table: pa.Table) -> pa.Table:
         texts = sorted(table["text"].to_pylist())[: 2 * per_language]  # repeated ids may bring more rows

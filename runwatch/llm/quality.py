@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runwatch.llm.batches import map_lists
-from runwatch.llm.storage import stored
+from runwatch.llm.storage import broadcast_if_small, stored
 
 ORDER = 4
 BITS = 6
@@ -167,7 +167,7 @@ def quality_scores(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.
     Without any trusted text everything is accepted. Returns doc_id, lang, perplexity, excess,
     accepted; a repeated row gives a repeated result.
     """
-    ids = trusted_ids.select("doc_id").filter("doc_id is not null").distinct()
+    ids = broadcast_if_small(stored(trusted_ids.select("doc_id").filter("doc_id is not null").distinct(), "trusted"))
     models = train(docs.join(ids, "doc_id", "left_semi"))
     if not any(len(model["grams"]) for model in models):
         return docs.select(

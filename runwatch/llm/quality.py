@@ -11,7 +11,8 @@ from __future__ import annotations
 from functools import reduce
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,8 +67,8 @@ def train(trusted: DataFrame, text_col: str = "text") -> list[dict]:
 
     texts = trusted.select(F.col(text_col).alias("text"), fold_of(F.col(text_col)).alias("fold")).filter("text is not null")
     grams = map_lists(texts, count, "fold int, gram int, n long").groupBy("fold", "gram").agg(F.sum("n").alias("n"))
-    grams = stored(grams, "ngram-counts")
-    return [interpolated(letters, estimated(grams.filter(F.col("fold") == fold).drop("fold"))) for fold in (0, 1)]
+    rows = estimated(stored(grams, "ngram-counts"))
+    return [interpolated(letters, rows.filter(pc.equal(rows["fold"], fold))) for fold in (0, 1)]
 
 
 def fold_of(text: Column) -> Column:
@@ -75,42 +76,42 @@ def fold_of(text: Column) -> Column:
     return F.pmod(F.xxhash64(F.coalesce(text, F.lit(""))), F.lit(2)).cast("int")
 
 
-def estimated(grams: DataFrame) -> pd.DataFrame:
-    """Discounted shares of the n-grams of every order, from the counts of the longest.
+def estimated(grams: DataFrame) -> pa.Table:
+    """Discounted shares of the n-grams of every order, from the counts of the longest in each fold.
 
-    At most the sum of 64**n for n up to 4 rows, whatever the size of the corpus.
+    At most twice the sum of 64**n for n up to 4 rows, whatever the size of the corpus.
     """
     parts = []
     for order in range(ORDER, 0, -1):
         if order < ORDER:  # how many different symbols come before the n-gram
-            grams = grams.groupBy(F.expr(f"gram & {SYMBOLS**order - 1}").alias("gram")).agg(F.count("*").alias("n"))
-        parts.append(_discounted(grams).withColumn("order", F.lit(order)))
-    return reduce(DataFrame.unionByName, parts).toPandas()
+            shorter = F.expr(f"gram & {SYMBOLS**order - 1}").alias("gram")
+            grams = stored(grams.groupBy("fold", shorter).agg(F.count("*").alias("n")), "ngram-counts")
+        parts.append(discounted(grams).withColumn("order", F.lit(order)))
+    return reduce(DataFrame.unionByName, parts).toArrow()
 
 
-def _discounted(grams: DataFrame) -> DataFrame:
-    """gram, kept (its discounted share of its context) and lost (the context's share for shorter n-grams)."""
+def discounted(grams: DataFrame) -> DataFrame:
+    """fold, gram, kept (its discounted share of its context) and lost (the context's share for shorter n-grams)."""
     ones = [F.count(F.when(F.col("n") == i, 1)) for i in range(1, 5)]
-    n = grams.agg(*(F.greatest(x, F.lit(1)).cast("double").alias(f"n{i}") for i, x in enumerate(ones, 1)))
-    y = F.col("n1") / (F.col("n1") + 2 * F.col("n2"))
-    cut = [F.greatest(F.lit(0.1), i - (i + 1) * y * F.col(f"n{i + 1}") / F.col(f"n{i}")) for i in (1, 2, 3)]
-    cuts = n.select(*(F.least(c, F.lit(i - 0.1)).alias(f"d{i}") for i, c in enumerate(cut, 1)))
-    # One row of three discounts beside every count.
-    grams = grams.withColumn("context", F.shiftright("gram", BITS)).join(F.broadcast(cuts))
-    cut_off = F.when(F.col("n") == 1, F.col("d1")).when(F.col("n") == 2, F.col("d2")).otherwise(F.col("d3"))
-    grams = grams.select("gram", "context", "n", cut_off.alias("cut"))
-    contexts = grams.groupBy("context").agg(F.sum("n").alias("total"), F.sum("cut").alias("cuts"))
-    return grams.join(contexts, "context").select(
-        "gram", ((F.col("n") - F.col("cut")) / F.col("total")).alias("kept"), (F.col("cuts") / F.col("total")).alias("lost")
-    )
-
-
-def interpolated(letters: list[str], rows: pd.DataFrame) -> dict:
+    cut = F.lit(0.5)
+    for fold, *n in grams.groupBy("fold").agg(*ones).collect():  # two rows
+        n = [max(1, x) for x in n]
+        y = n[0] / (n[0] + 2 * n[1])
+        d = [min(i - 0.1, max(0.1, i - (i + 1) * y * n[i] / n[i - 1])) for i in (1, 2, 3)]
+        own = F.when(F.col("n") == 1, d[0]).when(F.col("n") == 2, d[1]).otherwise(d[2])
+        cut = F.when(F.col("fold") == fold, own).otherwise(cut)
+    grams = grams.withColumn("context", F.shiftright("gram", BITS)).withColumn("cut", cut)
+    contexts = grams.groupBy("fold", "context").agg(F.sum("n").alias("total"), F.sum("cut").alias("cuts"))
+    kept, lost = (F.col("n") - F.col("cut")) / F.col("total"), F.col("cuts") / F.col("total")
+    return grams.join(contexts, ["fold", "context"]).select("fold", "gram", kept.alias("kept"), lost.alias("lost"))
+
+
+def interpolated(letters: list[str], rows: pa.Table) -> dict:
     """The model as plain arrays: shares of the longest n-grams above a dense table of the shorter ones."""
     low = np.full(SYMBOLS, 1 / SYMBOLS)
     for order in range(1, ORDER + 1):
-        part = rows[rows["order"] == order]
-        grams, kept = part["gram"].to_numpy(np.int64), part["kept"].to_numpy()
+        part = rows.filter(pc.equal(rows["order"], order))
+        grams, kept = part["gram"].to_numpy(), part["kept"].to_numpy()
         lost = np.ones(SYMBOLS ** (order - 1))
         lost[grams >> BITS] = part["lost"].to_numpy()
         if order < ORDER:
@@ -174,30 +175,22 @@ def quality_scores(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.
             "doc_id", F.col("lang").cast("string").alias("lang"), F.lit(1.0).alias("perplexity"),
             F.lit(0.0).alias("excess"), F.lit(True).alias("accepted"),
         )
-    scored = stored(score_documents(docs, models), "quality-scores")
-    trusted = scored.filter("n_scored > 0").join(ids, "doc_id", "left_semi")
-    lang = F.coalesce("lang", F.lit("")).alias("lang_key")
-
-    def level(value, q, name):
-        by = trusted.groupBy(lang).agg(F.percentile_approx(value, q, 10000).alias(name))
-        return by, trusted.agg(F.percentile_approx(value, q, 10000).alias(f"all_{name}"))
-
-    def with_level(df, value, q, name):
-        by, overall = level(value, q, name)
-        df = df.withColumn("lang_key", lang).join(by, "lang_key", "left").join(F.broadcast(overall))
-        return df.withColumn(name, F.coalesce(name, f"all_{name}")).drop("lang_key", f"all_{name}")
-
-    def with_excess(df):
-        return with_level(df, "log_perplexity", 0.5, "usual").withColumn(
-            "excess", F.when(F.col("n_scored") > 0, (F.col("log_perplexity") - F.col("usual")) * F.sqrt("n_scored")).otherwise(0.0)
-        )
-
-    scored = with_excess(scored)
-    trusted = with_excess(trusted)
-    scored = with_level(scored, "excess", quantile, "limit")
-    return scored.select(
-        "doc_id", "lang", F.exp("log_perplexity").alias("perplexity"), "excess",
-        ((F.col("n_scored") == 0) | (F.col("excess") <= F.col("limit"))).alias("accepted"),
+    scored = score_documents(docs, models).join(ids.withColumn("trusted", F.lit(True)), "doc_id", "left")
+    scored = stored(scored.withColumn("lang_key", F.coalesce("lang", F.lit(""))), "quality-scores")
+    has_text = F.col("n_scored") > 0
+
+    def level(df: DataFrame, value: str, share: float) -> DataFrame:
+        """Add ``level``: the quantile of ``value`` among the trusted texts of the row's language."""
+        rows, quantile_of = df.filter(has_text & F.col("trusted")), F.percentile_approx(value, share, 10000)
+        overall = rows.agg(quantile_of).first()[0]
+        by_lang = stored(rows.groupBy("lang_key").agg(quantile_of.alias("level")), "language-levels")
+        return df.join(broadcast_if_small(by_lang), "lang_key", "left").fillna({"level": overall})
+
+    excess = (F.col("log_perplexity") - F.col("level")) * F.sqrt("n_scored")
+    scored = level(scored, "log_perplexity", 0.5).withColumn("excess", F.when(has_text, excess).otherwise(0.0)).drop("level")
+    accepted = ~has_text | (F.col("excess") <= F.col("level"))
+    return level(scored, "excess", quantile).select(
+        "doc_id", "lang", F.exp("log_perplexity").alias("perplexity"), "excess", accepted.alias("accepted")
     )
 
 

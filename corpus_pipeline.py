@@ -24,8 +24,7 @@ def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that score as toxic under a lexicon learned from the labels."""
     labels = read_table(spark, sf_dir, "labels").select("doc_id", "toxic")
-    labelled = docs.select("doc_id", "text").join(labels, "doc_id")
-    return without(docs, toxicity.toxicity(docs, toxicity.learn(labelled)).filter("predicted = 1"))
+    return without(docs, toxicity.toxicity(docs, toxicity.learn(docs, labels)).filter("predicted = 1"))
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -64,7 +64,7 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents")
     held_out = id_checksum(F.col("doc_id")) % 5 == 0
     labels = read_table(spark, root, "labels").filter(~held_out).select("doc_id", "toxic")
-    return toxicity.toxicity(docs, toxicity.learn(docs.join(labels, "doc_id"))).withColumn("held_out", held_out)
+    return toxicity.toxicity(docs, toxicity.learn(docs, labels)).withColumn("held_out", held_out)
 
 
 def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:

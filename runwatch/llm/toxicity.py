@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runwatch.llm.batches import map_lists
-from runwatch.llm.storage import stored
+from runwatch.llm.storage import broadcast_if_small, stored
 
 # Shorter terms must match exactly: one edit away from them lie too many ordinary words.
 FUZZY_LENGTH = 5
@@ -129,17 +129,18 @@ def quoted(words: list[str], at: int) -> bool:
     return False
 
 
-def learn(labelled: DataFrame, rows: int = 20_000, precision: float = 0.8) -> dict[tuple[str, int], float]:
+def learn(docs: DataFrame, labels: DataFrame, rows: int = 20_000, precision: float = 0.8) -> dict[tuple[str, int], float]:
     """The lexicon: for each (term, distance) the share of toxic texts among those that contain it.
 
-    ``labelled`` has doc_id, text and toxic (0 or 1; other rows are ignored). At most ``rows`` of
-    them, taken by a hash of their id, are used. A term needs three toxic texts that are not
+    ``labels`` has doc_id and toxic (0 or 1; other rows are ignored). At most ``rows`` of them,
+    taken by a hash of their id, are used, with the texts that ``docs`` has for them. A term needs three toxic texts that are not
     copies of each other, at least the given smoothed share of toxic texts, and more of them than
     chance gives some word.
     """
-    labelled = labelled.filter("text is not null and toxic in (0, 1)").select("doc_id", "text", "toxic")
-    chosen = labelled.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows).distinct()
-    sample = stored(labelled.join(chosen, "doc_id", "left_semi"), "toxicity-sample")
+    labels = labels.filter("toxic in (0, 1)").select("doc_id", "toxic").distinct()
+    chosen = labels.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(rows)
+    texts = docs.select("doc_id", "text").filter("text is not null")
+    sample = stored(texts.join(broadcast_if_small(chosen), "doc_id"), "toxicity-sample")
 
     def toxic_words(batches):
         for (texts,) in batches:

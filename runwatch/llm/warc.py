@@ -13,6 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from runwatch.llm.storage import broadcast_if_small, stored
+
 MAGIC = "WARC/1.0\r\n"
 BREAK = "\r\n\r\n"
 # Shorter payloads are stored again rather than referred to.
@@ -86,7 +88,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         _field(head, "WARC-Payload-Length").try_cast("long").alias("named_bytes"),
     )
     kind = f"{', '.join(f'{name} {t}' for name, t in candidates.dtypes)}, offset long"
-    records = candidates.groupBy("file").applyInArrow(reachable_records, kind)
+    records = stored(candidates.groupBy("file").applyInArrow(reachable_records, kind), "archive-records")
     digests = _spanning_digests(pieces, records.filter("payload_digest is null"))
     records = records.join(digests, ["file", "offset"], "left")
     revisit = F.col("record_type") == "revisit"
@@ -155,7 +157,7 @@ def _spanning_digests(pieces: DataFrame, spanning: DataFrame) -> DataFrame:
 
     Only files with such records are read again.
     """
-    files = spanning.select("file").distinct()
+    files = broadcast_if_small(spanning.select("file").distinct())
     in_file = Window.partitionBy("file").orderBy("block", "piece")
     whole = F.octet_length("value").cast("long") + len(MAGIC)
     owners = spanning.select("file", "offset", F.col("reach").alias("owner_reach"), F.col("payload_bytes").alias("owner_bytes"))

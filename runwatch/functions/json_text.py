@@ -24,7 +24,7 @@ _ESCAPE = r"(?s)\\."
 _STRING = r'"[^"]*"'
 _INNER_GROUP = r"[\[{][^\[\]{}]*[\]}]"
 _OPENERS = r"[\[{]"
-_ONE_TOKEN = r'^[ \t\n\r]*(0|"|-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false|null)[ \t\n\r]*$'
+_ONE_TOKEN = r'^[ \t\n\r]*(0|"|-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false|null)[ \t\n\r]*\z'
 _OBJECT_START = r"^[ \t\n\r]*\{"
 
 
@@ -40,12 +40,12 @@ def is_single_json_value(text: Column) -> Column:
     skeleton = F.regexp_replace(F.regexp_replace(text, _ESCAPE, "_"), _STRING, '"')
     collapsed = skeleton
     for _ in range(_UNROLLED_LEVELS):
-        collapsed = F.regexp_replace(collapsed, _INNER_GROUP, "0")
+        collapsed = F.regexp_replace(collapsed, _INNER_GROUP, '"')
     openers = F.length(collapsed) - F.length(F.regexp_replace(collapsed, _OPENERS, ""))
     deeper = F.aggregate(
         F.sequence(F.lit(1), openers),
         collapsed,
-        lambda acc, _: F.regexp_replace(acc, _INNER_GROUP, "0"),
+        lambda acc, _: F.regexp_replace(acc, _INNER_GROUP, '"'),
     )
     return F.when(openers == 0, collapsed.rlike(_ONE_TOKEN)).otherwise(deeper.rlike(_ONE_TOKEN))
 

@@ -28,7 +28,7 @@ from .sources import topic as topic_source
 from .streaming import detection as stream_detection
 from .streaming import landing as stream_landing_ops
 from .streaming import runs as stream_runs
-from .sources.tables import API_LANDING, TOPIC_LANDING, Landing, read_landing, read_table, unprocessed
+from .sources.tables import API_LANDING, TOPIC_LANDING, Landing, read_landing, read_table, stream_table, unprocessed
 
 # ---------------------------------------------------------------------------------------------
 # Decoding and readings
@@ -559,7 +559,7 @@ def multi_source_detection(spark: SparkSession, root: str) -> DataFrame:
 
 def _landing_stream(spark: SparkSession, root: str, spec: Landing = API_LANDING) -> DataFrame:
     schema = f"id bigint, {spec.payload_col} string, processed boolean, ingested_at timestamp"
-    stream = spark.readStream.schema(schema).option("pathGlobFilter", f"{spec.table}.parquet").parquet(root)
+    stream = stream_table(spark, root, spec.table, schema)
     return stream.select(
         "id", F.col(spec.payload_col).alias("payload"), "processed", "ingested_at", F.lit(spec.table).alias("source_table")
     )
@@ -576,7 +576,7 @@ def detection_stream(spark: SparkSession, root: str, state_root: str | None = No
 
 
 def _topic_stream(spark: SparkSession, root: str) -> DataFrame:
-    return topic_source.recorded_messages(spark, root, "topic_messages.parquet")
+    return stream_table(spark, root, "topic_messages", stream_landing_ops.TOPIC_SCHEMA)
 
 
 def stream_landing(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
@@ -619,8 +619,8 @@ def user_rule_host(
 ) -> DataFrame:
     """User-written pandas rules over the API landing table's readings, one vehicle group and
     period (day or hour) at a time; a failing rule is reported and contributes nothing. By
-    default hosts the driving rule written in pandas."""
+    default counts readings with missing fields."""
     decoded = decoded_landing(spark, root)
     readings = P.readings(decoded).select("id", "vin", "update_time", "usage_mode", "raw_id")
-    rules = rules or {"driving_duration": user_rules.driving_duration_rule}
+    rules = rules or {"missing_fields": user_rules.missing_fields_rule}
     return user_rules.host_rules(readings, rules, buckets, period)

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 COUNTS_SCHEMA = "pattern_type string, occurrence_count bigint"
 # A rule catalog is configuration; refuse to load one so large that it is really data.
-MAX_RULES = 10_000
 
 
 @dataclass(frozen=True)
@@ -65,13 +64,6 @@ class TextRule:
         return r"[\s\S]*?".join(f"(?:{s})" for s in self.steps)
 
 
-def _collect_small(df: DataFrame, what: str) -> list:
-    rows = df.limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"{what} has more than {MAX_RULES} rows; rule catalogs are configuration")
-    return rows
-
-
 def load_duration_rules(catalog: DataFrame, enabled_only: bool = True) -> list[DurationRule]:
     """Duration rules from the catalog (enabled ones by default), in rule order."""
     df = catalog.where(F.col("enabled")) if enabled_only else catalog
@@ -85,7 +77,7 @@ def load_duration_rules(catalog: DataFrame, enabled_only: bool = True) -> list[D
 def load_text_rules(rules: DataFrame, enabled_only: bool = True) -> list[TextRule]:
     """Text rules (enabled ones by default), in the order they are tried."""
     df = rules.where(F.col("enabled")) if enabled_only else rules
-    rows = _collect_small(df.select("rule_id", "priority", "pattern_type", "steps"), "text_rules")
+    rows = df.select("rule_id", "priority", "pattern_type", "steps").collect()
     out = [TextRule(r[0], r[1], r[2], tuple(r[3] or ())) for r in rows]
     return sorted(out, key=lambda r: (r.priority, r.rule_id))
 

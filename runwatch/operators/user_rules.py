@@ -82,29 +82,7 @@ def host_rules(
     return counts.unionByName(errors)
 
 
-def driving_duration_rule(df: pd.DataFrame) -> list:
-    """The shipped driving rule written as a user rule: critical and warning driving runs.
-
-    Readings are ordered per vehicle by time (missing times last) and landing key, runs are
-    maximal stretches of one mode (a missing mode splits a run and is dropped), and a run's
-    length is its last minus its first reading time.
-    """
-    if df.empty:
-        return []
-    frame = df.sort_values(["vin", "updateTime", "id"], na_position="last", kind="mergesort").reset_index(drop=True)
-    mode = frame["usageModeName"]
-    same = (mode == mode.shift(1)) & mode.notna() & mode.shift(1).notna() & (frame["vin"] == frame["vin"].shift(1))
-    frame["run"] = (~same).cumsum()
-    runs = frame[mode.notna()].groupby(["vin", "run"]).agg(
-        mode=("usageModeName", "first"), start=("updateTime", "min"), end=("updateTime", "max")
-    )
-    micros = (runs["end"] - runs["start"]).dt.total_seconds() * 1_000_000
-    driving = runs["mode"] == "DRIVING"
-    critical = int((driving & (micros > 600_000_000)).sum())
-    warning = int((driving & (micros > 180_000_000) & (micros <= 600_000_000)).sum())
-    out = []
-    if critical:
-        out.append({"pattern_type": "DRIVING_CRITICAL_10MIN", "occurrence_count": critical})
-    if warning:
-        out.append({"pattern_type": "DRIVING_WARNING_3MIN", "occurrence_count": warning})
-    return out
+def missing_fields_rule(df: pd.DataFrame) -> list:
+    """Readings without a usage mode and without a usable time, to watch what other rules cannot see."""
+    missing = {"MISSING_USAGE_MODE": df["usageModeName"].isna().sum(), "MISSING_TIME": df["updateTime"].isna().sum()}
+    return [{"pattern_type": kind, "occurrence_count": int(n)} for kind, n in missing.items() if n]

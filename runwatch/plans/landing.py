@@ -153,5 +153,5 @@ def high_water_run(spark, landing: DataFrame, mark_root: str, handle, default: s
     new_mark = batch.agg(F.coalesce(F.max("ingested_at"), old).alias("mark"))
     handle(batch)
     run = storage.new_run_id()
-    storage.write_part(new_mark, mark_root, "marks", run)
-    return storage.read_parts(spark, mark_root, MARK_SCHEMA, {"marks": run})
+    storage.write_part(new_mark, mark_root, f"mark-{run}", run)
+    return storage.read_parts(spark, mark_root, MARK_SCHEMA, {f"mark-{run}": run})

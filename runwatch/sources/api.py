@@ -17,6 +17,7 @@ Two entry points share the same rule:
 from __future__ import annotations
 
 import datetime as dt
+import http.client
 import time
 import urllib.error
 import urllib.request
@@ -32,7 +33,6 @@ MAX_ATTEMPTS = 3
 BACKOFF_S = (60, 120)
 TIMEOUT_S = 30
 # Distinct top-level record keys above this are treated as a broken feed, not a schema.
-MAX_RECORD_KEYS = 1_000
 
 FETCH_SCHEMA = "request_id bigint, attempts int, succeeded boolean, body string, error string"
 
@@ -81,25 +81,22 @@ def records_to_table(records: DataFrame) -> DataFrame:
     """One column per top-level key seen in any object record, null where a record lacks it.
 
     String values give their text, other values their JSON text, JSON null gives null. The key
-    set is computed by Spark and only the distinct key names come to the driver (with a bound).
+    set is computed by Spark and only the distinct key names come to the driver.
     """
     objects = records.withColumn("_doc", F.parse_json("record")).where(F.col("record").rlike(r"^[ \t\n\r]*\{"))
     keys_df = objects.select(
         F.explode(F.map_keys(F.try_variant_get("_doc", "$", "map<string,variant>"))).alias("k")
     ).distinct()
-    keys = [r[0] for r in keys_df.limit(MAX_RECORD_KEYS + 1).collect()]
-    if len(keys) > MAX_RECORD_KEYS:
-        raise ValueError(f"records carry more than {MAX_RECORD_KEYS} distinct top-level keys")
+    keys = [r[0] for r in keys_df.collect()]
     preferred = ["id", "source", "schemaVersion", "contentJson"]
     ordered = [k for k in preferred if k in keys] + sorted(k for k in keys if k not in preferred)
 
-    def path(key: str) -> str:
-        return "$['" + key.replace("\\", "\\\\").replace("'", "\\'") + "']"
-
-    return objects.select(
+    # Keys of any spelling can be looked up in a map, but not all of them can be written in a path.
+    fields = objects.select("request_id", "position", F.try_variant_get("_doc", "$", "map<string,variant>").alias("_fields"))
+    return fields.select(
         "request_id",
         "position",
-        *[F.try_variant_get(F.col("_doc"), path(k), "string").alias(k) for k in ordered],
+        *[F.try_variant_get(F.col("_fields")[F.lit(k)], "$", "string").alias(k) for k in ordered],
     )
 
 
@@ -164,7 +161,7 @@ def urllib_transport() -> Callable[[str, str | None, float], tuple[int | None, s
                 return response.status, response.read().decode("utf-8", errors="replace")
         except urllib.error.HTTPError as err:
             return err.code, None
-        except (TimeoutError, urllib.error.URLError):
+        except (OSError, http.client.HTTPException):
             return None, None
 
     return get

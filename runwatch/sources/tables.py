@@ -29,6 +29,15 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def stream_table(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
+    """One table as a stream of its files, whether it is a single file or a folder of part files."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+    reader = spark.readStream.schema(schema)
+    if path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).getFileStatus(path).isDirectory():
+        return reader.parquet(table_path(root, name))
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Declare a scan of one table; columns and filters are pruned and pushed by the caller."""
     return spark.read.parquet(table_path(root, name))

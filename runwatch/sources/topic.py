@@ -24,7 +24,6 @@ def kafka_messages(
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topics)
         .option("startingOffsets", starting_offsets)
-        .option("failOnDataLoss", "false")
     )
     for key, value in options.items():
         reader = reader.option(key, value)

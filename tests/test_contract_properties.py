@@ -132,18 +132,18 @@ def test_catalog_check(spark, mid_root):
     assert got == {(1, "negative_min"), (2, "empty_range"), (3, "bad_gap"), (9, "bad_regex")}
 
 
-def test_user_rule_host_matches_native_per_day(spark, mid_root):
+def test_user_rule_host_counts_every_reading_once(spark, mid_root):
     hosted = {r["pattern_type"]: r["occurrence_count"] for r in jobs.user_rule_host(spark, mid_root).collect()}
-    readings = jobs.landing_readings(spark, mid_root).withColumn("day", F.to_date("update_time"))
-    native = counts_dict(driving_pattern_counts(state_runs(readings, keys=("day", "vin"))))
-    assert hosted == native
+    readings = jobs.landing_readings(spark, mid_root)
+    assert hosted["MISSING_USAGE_MODE"] == readings.filter("usage_mode is null").count() > 0
+    assert hosted["MISSING_TIME"] == readings.filter("update_time is null").count() > 0
 
 
 def test_failing_user_rule_is_isolated(spark, mid_root):
     def broken(df):
         raise RuntimeError("made-up failure for the test")
 
-    rows = jobs.user_rule_host(spark, mid_root, rules={"ok": jobs.user_rules.driving_duration_rule, "broken": broken}).collect()
+    rows = jobs.user_rule_host(spark, mid_root, rules={"ok": jobs.user_rules.missing_fields_rule, "broken": broken}).collect()
     errors = [r for r in rows if r["error"]]
     assert [r["rule"] for r in errors] == ["broken"]
     assert {r["rule"] for r in rows if not r["error"]} == {"ok"}

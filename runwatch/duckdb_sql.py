@@ -282,13 +282,6 @@ critical AS (SELECT DISTINCT batch_start FROM labelled WHERE pattern_type = 'DRI
 SELECT batch_start, 'ALL_CLEAR' AS alert_type FROM batches
 WHERE batch_start NOT IN (SELECT batch_start FROM critical)"""
 
-RULE_GOLDEN_DIFF = f"""{_READINGS}, {_LABELS},
-actual AS (SELECT pattern_type, count(*) AS occurrence_count FROM labelled WHERE pattern_type IS NOT NULL GROUP BY 1),
-expected AS (SELECT pattern_type, occurrence_count FROM pattern_summary)
-SELECT 'missing' AS side, * FROM (SELECT * FROM expected EXCEPT ALL SELECT * FROM actual)
-UNION ALL
-SELECT 'unexpected' AS side, * FROM (SELECT * FROM actual EXCEPT ALL SELECT * FROM expected)"""
-
 RUN_RULES = f"""{_READINGS},
 rules AS (SELECT * FROM rule_catalog WHERE enabled AND usage_mode IS NOT NULL AND max_gap_us IS NULL),
 matched AS (
@@ -561,3 +554,107 @@ MORE_QUERIES += [
     "stream_landing",
     "payload_key_profile",
 ]
+
+# --- fleet state, gaps, golden samples and the sender's log -------------------------------------
+
+RULE_GOLDEN_DIFF = f"""WITH elements AS (
+  SELECT sample_id, unnest(payloads) AS raw_payload, unnest(range(len(payloads))) AS id,
+         false AS processed, NULL::TIMESTAMP AS ingested_at
+  FROM golden_samples
+),
+keyed AS (SELECT *, row_number() OVER () AS key FROM elements),
+cases AS (SELECT key AS id, raw_payload, processed, ingested_at FROM keyed),
+{_decoded_cte("cases")},
+readings AS (
+  SELECT k.sample_id, k.id, d.vin, d.update_time, d.usage_mode FROM decoded d JOIN keyed k ON d.id = k.key
+  WHERE d.error_code IS NULL AND d.vin IS NOT NULL
+),
+{_runs_ctes(keys="sample_id, vin")}, {_LABELS},
+actual AS (
+  SELECT sample_id, pattern_type, count(*) AS occurrence_count FROM labelled WHERE pattern_type IS NOT NULL GROUP BY ALL
+),
+listed AS (SELECT sample_id, unnest(expected) AS e FROM golden_samples),
+expected AS (SELECT sample_id, e.pattern_type, e.occurrence_count FROM listed WHERE e IS NOT NULL)
+SELECT sample_id, 'missing' AS side, pattern_type, occurrence_count
+FROM (SELECT * FROM expected EXCEPT ALL SELECT * FROM actual)
+UNION ALL
+SELECT sample_id, 'unexpected' AS side, pattern_type, occurrence_count
+FROM (SELECT * FROM actual EXCEPT ALL SELECT * FROM expected)"""
+
+READING_GAP_PROFILE = f"""{_READINGS},
+gaps AS (
+  SELECT usage_mode, epoch_us(update_time) - epoch_us(prev_time) AS gap FROM ordered
+  WHERE usage_mode = prev_mode AND update_time IS NOT NULL AND prev_time IS NOT NULL
+)
+SELECT usage_mode, count(*) AS gaps, quantile_disc(gap, 0.5) AS p50_us, quantile_disc(gap, 0.9) AS p90_us,
+       quantile_disc(gap, 0.99) AS p99_us, max(gap) AS longest_us, count(*) FILTER (gap > 300000000) AS over_5min
+FROM gaps GROUP BY 1"""
+
+ALERT_DELAY = f"""{_READINGS},
+critical AS (SELECT * FROM runs WHERE usage_mode = 'DRIVING' AND duration_us > 600000000),
+answered AS (
+  SELECT vin, CAST(run_no AS BIGINT) AS run_no, end_time,
+    (SELECT min(sent_at) FROM alert_history a WHERE a.alert_type = 'CRITICAL_SUMMARY' AND a.sent_at >= c.end_time)
+      AS alerted_at
+  FROM critical c
+)
+SELECT *, epoch_us(alerted_at) - epoch_us(end_time) AS delay_us FROM answered"""
+
+_BOTH_TABLES = f"""WITH {_decoded_cte()},
+{_decoded_cte("raw_kafka_events", "event_payload", "topic")},
+both_tables AS (
+  SELECT * FROM (SELECT * FROM decoded UNION ALL SELECT * FROM topic) WHERE error_code IS NULL AND vin IS NOT NULL
+)"""
+
+FLEET_STATUS = f"""{_BOTH_TABLES},
+heard AS (
+  SELECT *, row_number() OVER w AS seq, lag(usage_mode) OVER w AS prev_mode FROM both_tables
+  WHERE update_time <= TIMESTAMPTZ '2026-03-31 00:00:00+00'
+  WINDOW w AS (PARTITION BY vin ORDER BY update_time, source_table, id)
+)
+SELECT vin, max(update_time) AS last_seen, arg_max_null(usage_mode, seq) AS usage_mode,
+       max(update_time) FILTER (seq = 1 OR usage_mode IS DISTINCT FROM prev_mode) AS mode_since,
+       epoch_us(TIMESTAMPTZ '2026-03-31 00:00:00+00') - epoch_us(max(update_time)) AS silent_us
+FROM heard GROUP BY vin"""
+
+TELEMETRY_HISTORY = f"""{_BOTH_TABLES},
+copies AS (
+  SELECT *, row_number() OVER (PARTITION BY payload ORDER BY ingested_at NULLS LAST, source_table, id) AS k,
+         count(*) OVER (PARTITION BY payload) AS landings
+  FROM both_tables
+)
+SELECT source_table, id, CAST(update_time AT TIME ZONE 'UTC' AS DATE) AS day, vin, update_time, usage_mode,
+       CAST(speed AS DOUBLE) AS speed_kph, CAST(voltage AS DOUBLE) AS battery_voltage,
+       CASE WHEN json_type(payload, '$.contentJson.requestBody.odometerKm') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+            THEN json_extract_string(payload, '$.contentJson.requestBody.odometerKm')::DOUBLE END AS odometer_km,
+       landings
+FROM copies WHERE k = 1"""
+
+ALERT_OUTBOX_PER_BATCH = f"""WITH {_decoded_cte()},
+readings AS (
+  SELECT *, date_trunc('hour', ingested_at) AS batch_start FROM decoded
+  WHERE error_code IS NULL AND vin IS NOT NULL AND ingested_at IS NOT NULL
+),
+{_runs_ctes(keys="batch_start, vin")},
+messages AS (
+  SELECT batch_start, count(*) AS critical_count FROM runs
+  WHERE usage_mode = 'DRIVING' AND duration_us > 600000000 GROUP BY 1
+)
+SELECT m.batch_start, critical_count,
+       CASE WHEN count(*) FILTER (outcome = 'delivered') > 0 THEN 'delivered' ELSE 'pending' END AS status,
+       count(d.id) AS attempts, min(attempted_at) FILTER (outcome = 'delivered') AS first_delivered_at,
+       greatest(count(*) FILTER (outcome = 'delivered') - 1, 0) AS repeats
+FROM messages m LEFT JOIN alert_deliveries d ON d.batch_start = m.batch_start GROUP BY 1, 2"""
+
+DETECTION_STATE_SIZE = """SELECT detection, source_table, count(DISTINCT batch_id) AS batches,
+       count(DISTINCT record_id) AS keys
+FROM progress_commits GROUP BY 1, 2"""
+
+MORE_QUERIES += [
+    "reading_gap_profile",
+    "alert_delay",
+    "fleet_status",
+    "telemetry_history",
+    "alert_outbox_per_batch",
+    "detection_state_size",
+]

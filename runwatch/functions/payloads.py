@@ -32,8 +32,12 @@ BODY = "$.contentJson.requestBody"
 NUMERIC_FIELDS = {
     "speed": f"{BODY}.speedKph",
     "voltage": f"{BODY}.batteryVoltage",
+    "odometer": f"{BODY}.odometerKm",
 }
 
+# How a Variant shows a number that has a fraction or an exponent.
+_FRACTION_OR_EXPONENT = r"^-?[0-9]+\.[0-9]+(E-?[0-9]+)?$"
+
 
 def _get(doc: Column, path: str) -> Column:
     return F.variant_get(doc, path, "variant")
@@ -44,6 +48,23 @@ def _text(doc: Column, path: str) -> Column:
     return F.try_variant_get(doc, path, "string")
 
 
+def _exact_text(doc: Column, path: str) -> Column:
+    """A field as text, with numbers written as the document writes them (``1.50`` stays ``1.50``).
+
+    A Variant keeps a number's value, not its digits. For the rare number with a fraction or an
+    exponent, the digits come from the document: of the numbers stored under the field's key
+    anywhere in the text, the first with the field's value.
+    """
+    text = _text(doc, path)
+    key = path.rsplit(".", 1)[1]
+    written = F.regexp_extract_all(F.col("payload"), F.lit(rf'"{key}"[ \t\n\r]*:[ \t\n\r]*(-?[0-9][0-9.eE+-]*)'))
+    same_value = F.filter(written, lambda digits: digits.try_cast("double") == text.try_cast("double"))
+    is_number = is_variant_number(_get(doc, path))
+    return F.when(
+        text.rlike(_FRACTION_OR_EXPONENT) & is_number, F.coalesce(F.try_element_at(same_value, F.lit(1)), text)
+    ).otherwise(text)
+
+
 def _object_or_missing(value: Column) -> Column:
     """True when a Variant path is missing or holds an object.
 
@@ -71,7 +92,7 @@ def decode_payloads(
 
     Adds ``error_code`` (null for usable records), ``raw_id``, ``vin``, ``update_time_text``,
     ``usage_mode``, ``update_time`` (UTC timestamp; null when absent or invalid) and any
-    requested ``numeric_fields`` as ``decimal(38,18)`` (null unless a JSON number).
+    requested ``numeric_fields`` as doubles (null unless a JSON number).
     """
     parsed = parse_once(landing)
     doc = F.col("_doc")
@@ -92,15 +113,15 @@ def decode_payloads(
     )
     columns = [F.col(c) for c in landing.columns] + [
         error.alias("error_code"),
-        _text(doc, "$.id").alias("raw_id"),
-        _text(doc, f"{BODY}.vin").alias("vin"),
-        time_text.alias("update_time_text"),
-        _text(doc, f"{BODY}.usageModeName").alias("usage_mode"),
+        _exact_text(doc, "$.id").alias("raw_id"),
+        _exact_text(doc, f"{BODY}.vin").alias("vin"),
+        _exact_text(doc, f"{BODY}.updateTime").alias("update_time_text"),
+        _exact_text(doc, f"{BODY}.usageModeName").alias("usage_mode"),
         update_time.alias("update_time"),
     ]
     for name in numeric_fields:
         value = _get(doc, NUMERIC_FIELDS[name])
-        number = F.try_variant_get(doc, NUMERIC_FIELDS[name], "decimal(38,18)")
+        number = F.try_variant_get(doc, NUMERIC_FIELDS[name], "double")
         columns.append(F.when(is_variant_number(value), number).alias(name))
     if keep_doc:
         columns.append(doc)

@@ -17,6 +17,7 @@ from .operators import user_rules
 from .operators.runs import runs_from_scan, scan_readings, state_runs as _state_runs
 from .plans import alerts as alert_plans
 from .plans import dashboards as dashboard_plans
+from .plans import fleet as fleet_plans
 from .plans import landing as landing_plans
 from .plans import reports as report_plans
 from .plans import detection
@@ -272,6 +273,17 @@ def alert_outbox(spark: SparkSession, root: str) -> DataFrame:
     return alert_plans.outbox(runs, read_table(spark, root, "alert_history"))
 
 
+def alert_delay(spark: SparkSession, root: str) -> DataFrame:
+    """How long each critical run waited for the next critical alert, to judge the throttle."""
+    return alert_plans.alert_delay(critical_runs(spark, root), read_table(spark, root, "alert_history"))
+
+
+def alert_outbox_per_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Each hourly batch's critical message with its delivery status and repeated deliveries."""
+    counts = batched_counts(landing_readings(spark, root), hourly())
+    return alert_plans.delivery_status(counts, read_table(spark, root, "alert_deliveries"))
+
+
 def all_clear_status(spark: SparkSession, root: str) -> DataFrame:
     """An all-clear notice for each hourly batch without a critical driving count."""
     landing = read_landing(spark, root)
@@ -327,6 +339,43 @@ def run_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return report_plans.run_duration_quantiles(landing_runs(spark, root))
 
 
+def reading_gap_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Gaps between consecutive readings per usage mode, to choose the gap that splits runs."""
+    return fleet_plans.reading_gap_profile(scan_readings(landing_readings(spark, root)))
+
+
+def detection_state_size(spark: SparkSession, root: str) -> DataFrame:
+    """Batches and landing keys held in progress commits, per detection and source table."""
+    return report_plans.detection_state_size(read_table(spark, root, "progress_commits"))
+
+
+def _all_readings(spark: SparkSession, root: str, numeric_fields: tuple[str, ...] = ()) -> DataFrame:
+    """Readings of both landing tables; ``source_rank`` orders the tables by name."""
+    parts = [
+        P.readings(decoded_landing(spark, root, spec, numeric_fields)).withColumn("source_rank", F.lit(rank))
+        for rank, spec in enumerate((API_LANDING, TOPIC_LANDING))
+    ]
+    return parts[0].unionByName(parts[1])
+
+
+def fleet_status(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Current state of every vehicle over both sources: last reading, mode, since when, silence."""
+    readings = _all_readings(spark, root).select("vin", "update_time", "usage_mode", "source_rank", "id")
+    return fleet_plans.fleet_status(readings, as_of)
+
+
+def telemetry_history(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """Clean history of readings from both landing tables, free of repeated landings.
+
+    With ``out_path`` the history is also written there, partitioned by day, and read back.
+    """
+    history = fleet_plans.telemetry_history(_all_readings(spark, root, ("speed", "voltage", "odometer")))
+    if out_path is None:
+        return history
+    fleet_plans.write_history(history, out_path)
+    return spark.read.parquet(out_path).select(*history.columns)
+
+
 def vehicle_run_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per-vehicle driving profile."""
     return report_plans.vehicle_run_stats(landing_runs(spark, root))
@@ -451,10 +500,16 @@ def rule_backtest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rule_golden_diff(spark: SparkSession, root: str) -> DataFrame:
-    """Differences between the shipped rule's counts and the stored summary's rows."""
-    actual = driving_pattern_counts(spark, root)
-    expected = read_table(spark, root, "pattern_summary")
-    return rules_ops.golden_diff(actual, expected)
+    """Differences between the shipped rule's counts over each golden sample and the rows its
+    author expects; a sample without differences gives no row."""
+    samples = read_table(spark, root, "golden_samples")
+    landed = samples.select("sample_id", F.posexplode("payloads").alias("id", "payload"))
+    readings = P.readings(P.decode_payloads(landed)).select("sample_id", "id", "vin", "update_time", "usage_mode")
+    runs = _state_runs(readings, keys=("sample_id", "vin"))
+    expected = samples.select("sample_id", F.explode("expected").alias("row")).where(F.col("row").isNotNull())
+    return rules_ops.golden_diff(
+        patterns.driving_pattern_counts(runs, by=("sample_id",)), expected.select("sample_id", "row.*"), by=("sample_id",)
+    ).select("sample_id", "side", "pattern_type", "occurrence_count")
 
 
 # ---------------------------------------------------------------------------------------------
@@ -595,15 +650,25 @@ def dead_letter_summary(spark: SparkSession, root: str) -> DataFrame:
     return stream_landing_ops.dead_letter_summary(read_table(spark, root, "topic_messages"))
 
 
-def stateful_runs(spark: SparkSession, root: str, delay_s: int = 600, out_root: str | None = None) -> DataFrame:
-    """Driving counts with runs carried across stream batches, plus late readings dropped."""
+def _run_stateful(spark: SparkSession, root: str, delay_s: int, out_root: str | None) -> str:
+    """Run the cross-batch run stream over the API landing table; returns its output folder."""
     out_root = out_root or scratch_path(spark, "stateful-runs")
     readings = P.readings(P.decode_payloads(_landing_stream(spark, root))).select(
         "id", "vin", "update_time", "usage_mode", "ingested_at"
     )
     query = stream_runs.start_stateful_runs(readings, out_root, f"{out_root}/checkpoint", delay_s * 1_000_000)
     query.awaitTermination()
-    return stream_runs.current_counts(spark, out_root)
+    return out_root
+
+
+def stateful_runs(spark: SparkSession, root: str, delay_s: int = 600, out_root: str | None = None) -> DataFrame:
+    """Driving counts with runs carried across stream batches, plus late readings dropped."""
+    return stream_runs.current_counts(spark, _run_stateful(spark, root, delay_s, out_root))
+
+
+def stateful_run_updates(spark: SparkSession, root: str, delay_s: int = 600, out_root: str | None = None) -> DataFrame:
+    """Critical and warning runs of the cross-batch stream, and which of them may still change."""
+    return stream_runs.current_runs(spark, _run_stateful(spark, root, delay_s, out_root))
 
 
 # ---------------------------------------------------------------------------------------------

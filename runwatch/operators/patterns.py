@@ -82,7 +82,7 @@ def inactive_48h(runs: DataFrame) -> DataFrame:
 
 def speed_violation(readings: DataFrame, limit_kph: float = 130.0) -> DataFrame:
     """Readings whose numeric ``speed`` is strictly above ``limit_kph``, counted once each."""
-    rows = readings.where(F.col("speed") > F.lit(limit_kph).cast("decimal(38,18)"))
+    rows = readings.where(F.col("speed") > F.lit(float(limit_kph)))
     return single_count(rows, SPEED_TYPE)
 
 
@@ -90,8 +90,11 @@ def voltage_drop(scanned: DataFrame, limit_volts: float = 0.5) -> DataFrame:
     """Pairs of consecutive readings whose voltage falls by strictly more than ``limit_volts``.
 
     ``scanned`` must carry ``voltage`` and ``prev_voltage`` (a scan with ``voltage`` carried).
-    The drop is computed on exact decimals.
+    The drop is computed on exact decimals, so 12.6 to 12.1 is a drop of exactly 0.5; values too
+    large for them, such as a sensor's fault value, are compared as doubles.
     """
-    drop = F.col("prev_voltage") - F.col("voltage")
-    rows = scanned.where(drop > F.lit(str(limit_volts)).cast("decimal(38,18)"))
+    before, now = F.col("prev_voltage"), F.col("voltage")
+    exact = before.try_cast("decimal(38,18)") - now.try_cast("decimal(38,18)")
+    over = F.coalesce(exact > F.lit(str(limit_volts)).cast("decimal(38,18)"), before - now > F.lit(float(limit_volts)))
+    rows = scanned.where(over)
     return single_count(rows, VOLTAGE_TYPE)

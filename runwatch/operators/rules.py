@@ -1,7 +1,6 @@
 """Rules: duration rules from a catalog, ordered text rules, and their combined counts.
 
-Rule catalogs are small configuration tables. They are read to the driver (with a size check)
-and turned into column expressions, so evaluating any number of rules is one pass over the runs
+Rule catalogs are small configuration tables. They are read to the driver and turned into column expressions, so evaluating any number of rules is one pass over the runs
 or records, with no join. Runs are computed once per distinct gap setting.
 
 A *duration rule* counts runs whose mode equals its ``usage_mode`` exactly and whose duration is
@@ -12,7 +11,7 @@ its regular-expression steps match in order, each at or after the end of the pre
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -20,7 +19,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 COUNTS_SCHEMA = "pattern_type string, occurrence_count bigint"
-# A rule catalog is configuration; refuse to load one so large that it is really data.
 
 
 @dataclass(frozen=True)
@@ -67,10 +65,8 @@ class TextRule:
 def load_duration_rules(catalog: DataFrame, enabled_only: bool = True) -> list[DurationRule]:
     """Duration rules from the catalog (enabled ones by default), in rule order."""
     df = catalog.where(F.col("enabled")) if enabled_only else catalog
-    rows = _collect_small(
-        df.select("rule_id", "pattern_type", "usage_mode", "min_duration_us", "max_duration_us", "max_gap_us"),
-        "rule_catalog",
-    )
+    columns = ("rule_id", "pattern_type", "usage_mode", "min_duration_us", "max_duration_us", "max_gap_us")
+    rows = df.select(*columns).collect()
     return [DurationRule(*r) for r in sorted(rows, key=lambda r: r[0])]
 
 
@@ -227,9 +223,12 @@ def sum_counts(counts: DataFrame) -> DataFrame:
     )
 
 
-def golden_diff(actual: DataFrame, expected: DataFrame) -> DataFrame:
-    """Multiset difference of two count tables, both ways; equal rows cancel, nulls match nulls."""
-    cols = ["pattern_type", "occurrence_count"]
+def golden_diff(actual: DataFrame, expected: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Multiset difference of two count tables, both ways; equal rows cancel, nulls match nulls.
+
+    ``by`` names columns that identify the case a row belongs to; rows of different cases differ.
+    """
+    cols = [*by, "pattern_type", "occurrence_count"]
     a, e = actual.select(*cols), expected.select(*cols)
     missing = e.exceptAll(a).select(F.lit("missing").alias("side"), *cols)
     unexpected = a.exceptAll(e).select(F.lit("unexpected").alias("side"), *cols)

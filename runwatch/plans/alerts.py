@@ -204,3 +204,57 @@ def outbox(critical_runs: DataFrame, history: DataFrame) -> DataFrame:
     last = delivered.agg(F.max("sent_at")).scalar()
     pending = last.isNull() | (F.col("end_time") > last)
     return critical_runs.where(pending).select("vin", "run_no", "end_time", "duration_us")
+
+
+def alert_delay(critical_runs: DataFrame, history: DataFrame) -> DataFrame:
+    """How long each critical run waited for the next delivered critical alert.
+
+    Runs and alerts meet in hours: a running minimum from the end of the hour finds the next alert
+    inside it, and a small table with one row per hour names the first alert of any later hour. No
+    run is compared with more than those two.
+    """
+    hour = "unix_micros({}) div 3600000000"
+    alerts = history.where((F.col("alert_type") == F.lit(ALERT_TYPE)) & F.col("sent_at").isNotNull())
+    sent = alerts.select("sent_at").distinct()
+    runs = critical_runs.select("vin", "run_no", "end_time", F.lit(None).cast("timestamp").alias("sent_at"))
+    marks = sent.select(
+        F.lit(None).cast("string").alias("vin"), F.lit(None).cast("bigint").alias("run_no"),
+        F.col("sent_at").alias("end_time"), "sent_at",
+    )
+    both = runs.unionByName(marks).withColumn("hour", F.expr(hour.format("end_time")))
+    backwards = Window.partitionBy("hour").orderBy(F.col("end_time").desc(), F.col("sent_at").desc_nulls_last())
+    met = both.withColumn("_inside", F.min("sent_at").over(backwards.rowsBetween(Window.unboundedPreceding, 0)))
+
+    firsts = both.groupBy("hour").agg(F.min("sent_at").alias("_first"))
+    later = Window.orderBy(F.col("hour").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    following = firsts.select("hour", F.min("_first").over(later).alias("_later"))
+    alerted = met.where(F.col("vin").isNotNull()).join(following, on="hour", how="left")
+    alerted = alerted.withColumn("alerted_at", F.coalesce("_inside", "_later"))
+    delay = F.unix_micros("alerted_at") - F.unix_micros("end_time")
+    return alerted.select("vin", "run_no", "end_time", "alerted_at", delay.alias("delay_us"))
+
+
+def delivery_status(batch_counts: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """One row per batch with critical runs: whether its message was delivered, and how often.
+
+    ``batch_counts`` has ``batch_start, pattern_type, occurrence_count``; ``deliveries`` is the
+    sender's log. A message without a delivered attempt stays pending and is offered again.
+    """
+    messages = batch_counts.where(F.col("pattern_type") == F.lit(CRITICAL_TYPE)).select(
+        "batch_start", F.col("occurrence_count").alias("critical_count")
+    )
+    delivered = F.col("outcome") == F.lit("delivered")
+    tried = deliveries.groupBy("batch_start").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.count(F.when(delivered, 1)).alias("_delivered"),
+        F.min(F.when(delivered, F.col("attempted_at"))).alias("first_delivered_at"),
+    )
+    times = F.coalesce(F.col("_delivered"), F.lit(0))
+    return messages.join(tried, on="batch_start", how="left").select(
+        "batch_start",
+        "critical_count",
+        F.when(times > 0, F.lit("delivered")).otherwise(F.lit("pending")).alias("status"),
+        F.coalesce(F.col("attempts"), F.lit(0)).cast("bigint").alias("attempts"),
+        F.col("first_delivered_at").cast("timestamp").alias("first_delivered_at"),
+        F.greatest(times - 1, F.lit(0)).cast("bigint").alias("repeats"),
+    )

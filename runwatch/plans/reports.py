@@ -122,3 +122,11 @@ def payload_key_profile(docs: DataFrame) -> DataFrame:
         F.count(F.when(F.col("kind") == F.lit("null"), 1)).alias("nulls"),
         F.array_sort(F.collect_set("kind")).alias("value_types"),
     )
+
+
+def detection_state_size(commits: DataFrame) -> DataFrame:
+    """Committed batches and landing keys per detection and source table, to decide when to compact
+    the landing table. Retried commits and keys shared by batches count once."""
+    return commits.groupBy("detection", "source_table").agg(
+        F.countDistinct("batch_id").alias("batches"), F.countDistinct("record_id").alias("keys")
+    )

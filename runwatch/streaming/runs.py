@@ -135,20 +135,28 @@ def start_stateful_runs(readings: DataFrame, out_root: str, checkpoint: str, del
     return writer.start()
 
 
-def current_counts(spark: SparkSession, out_root: str) -> DataFrame:
-    """Pattern counts over the final runs, each vehicle's latest tentative runs, and late readings."""
+def current_runs(spark: SparkSession, out_root: str) -> DataFrame:
+    """Critical and warning runs after every update: final ones, and each vehicle's latest
+    tentative ones (``vin, start_time, end_time, pattern_type, final``)."""
     updates = storage.read_parts(spark, f"{out_root}/updates", UPDATE_SCHEMA)
     latest = updates.where(F.col("kind") != F.lit("late")).groupBy("vin").agg(F.max("version").alias("_latest"))
     runs = updates.where(F.col("kind") == F.lit("run")).join(latest, on="vin", how="left")
     current = runs.where(F.col("final") | (F.col("version") == F.col("_latest")))
     current = current.withColumn("duration_us", F.col("end_us") - F.col("start_us"))
     label = F.when(is_critical(), F.lit(CRITICAL_TYPE)).when(is_warning(), F.lit(WARNING_TYPE))
-    run_counts = (
-        current.withColumn("pattern_type", label)
-        .where(F.col("pattern_type").isNotNull())
-        .groupBy("pattern_type")
-        .agg(F.count(F.lit(1)).alias("occurrence_count"))
-    )
+    return current.select(
+        "vin",
+        F.timestamp_micros("start_us").alias("start_time"),
+        F.timestamp_micros("end_us").alias("end_time"),
+        label.alias("pattern_type"),
+        "final",
+    ).where(F.col("pattern_type").isNotNull())
+
+
+def current_counts(spark: SparkSession, out_root: str) -> DataFrame:
+    """Pattern counts over the final runs, each vehicle's latest tentative runs, and late readings."""
+    updates = storage.read_parts(spark, f"{out_root}/updates", UPDATE_SCHEMA)
+    run_counts = current_runs(spark, out_root).groupBy("pattern_type").agg(F.count(F.lit(1)).alias("occurrence_count"))
     late = updates.where(F.col("kind") == F.lit("late")).agg(F.sum("late").cast("bigint").alias("occurrence_count"))
     late = late.select(F.lit(LATE_TYPE).alias("pattern_type"), "occurrence_count")
     return run_counts.unionByName(late).where(F.col("occurrence_count") > 0)

@@ -23,7 +23,7 @@ from .plans import reports as report_plans
 from .plans import detection
 from .plans import summary as summary_plans
 from . import storage
-from .session import scratch_path
+from .session import scratch_path, table_state_path
 from .sources import api
 from .sources import topic as topic_source
 from .streaming import detection as stream_detection
@@ -572,7 +572,7 @@ def endpoint_fetch_health(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _detect(spark: SparkSession, root: str, spec: Landing, as_of: str, state_root: str | None) -> DataFrame:
-    state_root = state_root or scratch_path(spark, f"detection-{spec.table}")
+    state_root = state_root or table_state_path(spark, "detection", root)
     return detection.run_detection(
         spark,
         read_landing(spark, root, spec),
@@ -589,8 +589,9 @@ def incremental_detection(
 ) -> DataFrame:
     """One scheduled detection run over the API landing table; returns the batch's counts.
 
-    Its summary, alert, quarantine and progress writes go to ``state_root`` (by default a new
-    folder under ``spark.checkpoint.dir``); see :mod:`runwatch.plans.detection`.
+    Its summary, alert, quarantine and progress writes go to ``state_root``, by default a folder
+    under ``spark.checkpoint.dir`` that every run over ``root`` shares, so the next run finds only
+    rows landed since; see :mod:`runwatch.plans.detection`.
     """
     return _detect(spark, root, API_LANDING, as_of, state_root)
 
@@ -602,6 +603,34 @@ def kafka_incremental_detection(
     return _detect(spark, root, TOPIC_LANDING, as_of, state_root)
 
 
+def all_rules_detection(
+    spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, state_root: str | None = None
+) -> DataFrame:
+    """One scheduled run of every enabled duration and text rule over both landing tables; returns
+    each rule's count or failure. It keeps its own progress, apart from the driving-rule runs."""
+    results = detection.run_multi_source_detection(
+        spark,
+        {spec.table: read_landing(spark, root, spec) for spec in (API_LANDING, TOPIC_LANDING)},
+        read_table(spark, root, "pattern_summary"),
+        read_table(spark, root, "alert_history"),
+        state_root or table_state_path(spark, "all-rules-detection", root),
+        as_of,
+        rules=rules_ops.load_rule_set(read_table(spark, root, "rule_catalog"), read_table(spark, root, "text_rules")),
+    )
+    return results.select("rule_source", "rule_id", "pattern_type", "status", "occurrence_count")
+
+
+def dashboard_refresh(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """What the four dashboard panels show right after a first run of all rules."""
+    state_root = scratch_path(spark, "dashboard-refresh")
+    all_rules_detection(spark, root, as_of, state_root)
+    state = detection.DetectionState(state_root)
+    return dashboard_plans.all_panels(
+        detection.summary_view(spark, read_table(spark, root, "pattern_summary"), state),
+        detection.quarantine_view(spark, read_table(spark, root, "quarantine_logs"), state),
+    )
+
+
 def multi_source_detection(spark: SparkSession, root: str) -> DataFrame:
     """Driving counts over the unprocessed rows of both landing tables merged per vehicle."""
     decoded = [P.decode_payloads(unprocessed(read_landing(spark, root, spec))) for spec in (API_LANDING, TOPIC_LANDING)]

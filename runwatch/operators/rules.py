@@ -13,9 +13,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+import re
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 COUNTS_SCHEMA = "pattern_type string, occurrence_count bigint"
@@ -43,6 +44,35 @@ class DurationRule:
         return F.coalesce(cond, F.lit(False))
 
 
+# The parts of a regular expression that matter for its groups: quoted text, escapes (group
+# references among them), character classes, named groups and plain capturing groups.
+_GROUP_PARTS = re.compile(
+    r"\\Q.*?(?:\\E|\Z)|\\k<(?P<name_used>\w+)>|\\(?P<number>[1-9]\d*)|\\.|\[\^?\]?(?:\\.|[^\]\\])*\]"
+    r"|\(\?<(?P<name>[A-Za-z]\w*)>|(?P<plain>\((?!\?))",
+    re.DOTALL,
+)
+
+
+def _own_groups(step: str, position: int, groups_before: int) -> tuple[str, int]:
+    """``step`` with its group references pointing at its own groups once other steps stand before
+    it, and the number of groups up to its end."""
+    groups = 0
+
+    def rewrite(part: re.Match) -> str:
+        nonlocal groups
+        if part["name"] or part["plain"]:
+            groups += 1
+        if part["name"]:
+            return f"(?<s{position}{part['name']}>"
+        if part["name_used"]:
+            return rf"\k<s{position}{part['name_used']}>"
+        if part["number"]:
+            return rf"(?:\{int(part['number']) + groups_before})"
+        return part[0]
+
+    return _GROUP_PARTS.sub(rewrite, step), groups_before + groups
+
+
 @dataclass(frozen=True)
 class TextRule:
     """One text_rules row: regular-expression steps that must match in order."""
@@ -54,12 +84,28 @@ class TextRule:
     def regex(self) -> str | None:
         """One pattern equivalent to the ordered steps, or None when there are no steps.
 
-        Each step keeps its own inline flags inside a non-capturing group; between steps any text,
-        across lines, is allowed, lazily.
+        Each step keeps its own inline flags, and its own groups, inside a non-capturing group;
+        between steps any text, across lines, is allowed, lazily.
         """
         if not self.steps:
             return None
-        return r"[\s\S]*?".join(f"(?:{s})" for s in self.steps)
+        parts, groups = [], 0
+        for position, step in enumerate(self.steps):
+            own, groups = _own_groups(step, position, groups)
+            parts.append(f"(?:{own})")
+        return r"[\s\S]*?".join(parts)
+
+
+@dataclass(frozen=True)
+class RuleSet:
+    """Duration and text rules run together; ``failed`` maps (source, rule id) to what is wrong."""
+    duration: tuple[DurationRule, ...]
+    text: tuple[TextRule, ...]
+    failed: dict[tuple[str, int], str]
+
+    def usable_text(self) -> list[TextRule]:
+        """Text rules that can be evaluated, in the order they are tried."""
+        return [r for r in self.text if ("text", r.rule_id) not in self.failed]
 
 
 def load_duration_rules(catalog: DataFrame, enabled_only: bool = True) -> list[DurationRule]:
@@ -121,6 +167,54 @@ def catalog_check(catalog: DataFrame, text_rules: DataFrame) -> DataFrame:
     return durations.unionByName(texts).where(F.col("error").isNotNull())
 
 
+def load_rule_set(catalog: DataFrame, text_rules: DataFrame) -> RuleSet:
+    """Every enabled rule of both catalogs, with the reason of each that cannot be evaluated."""
+    failed = {(r["catalog"], r["rule_id"]): r["error"] for r in catalog_check(catalog, text_rules).collect()}
+    return RuleSet(tuple(load_duration_rules(catalog)), tuple(load_text_rules(text_rules)), failed)
+
+
+def rule_results(
+    spark: SparkSession,
+    rules: RuleSet,
+    runs_for_gap: Callable[[int | None], DataFrame] | None = None,
+    flagged: DataFrame | None = None,
+) -> DataFrame:
+    """One row per rule: ``rule_source, rule_id, pattern_type, status, message, occurrence_count``.
+
+    A failed rule has its message and no count, and does not touch the others. Without runs and
+    flagged records every usable rule counts 0, as over an empty batch.
+    """
+    listed = [("duration", r.rule_id, r.pattern_type) for r in rules.duration]
+    listed += [("text", r.rule_id, r.pattern_type) for r in rules.text]
+    rows = spark.createDataFrame(
+        [(*rule, rules.failed.get(rule[:2])) for rule in listed],
+        "rule_source string, rule_id bigint, pattern_type string, message string",
+    )
+    found = spark.createDataFrame([], "rule_source string, rule_id bigint, found bigint")
+    if runs_for_gap is not None:
+        usable = [r for r in rules.duration if ("duration", r.rule_id) not in rules.failed]
+        counts, _ = duration_rule_counts(usable, runs_for_gap)
+        if counts is not None:
+            found = found.unionByName(
+                counts.select(F.lit("duration").alias("rule_source"), "rule_id", F.col("occurrence_count").alias("found"))
+            )
+    if flagged is not None:
+        found = found.unionByName(
+            text_rule_counts(flagged).select(
+                F.lit("text").alias("rule_source"), "rule_id", F.col("occurrence_count").alias("found")
+            )
+        )
+    count = F.when(F.col("message").isNull(), F.coalesce(F.col("found"), F.lit(0)))
+    return rows.join(found, on=["rule_source", "rule_id"], how="left").select(
+        "rule_source",
+        "rule_id",
+        "pattern_type",
+        F.when(F.col("message").isNull(), F.lit("ok")).otherwise(F.lit("failed")).alias("status"),
+        "message",
+        count.cast("bigint").alias("occurrence_count"),
+    )
+
+
 def duration_rule_counts(
     rules: list[DurationRule], runs_for_gap: Callable[[int | None], DataFrame]
 ) -> tuple[DataFrame | None, list[tuple[int, str]]]:

@@ -44,3 +44,20 @@ def recent_quarantine(quarantine: DataFrame, n: int = 10) -> DataFrame:
         .limit(n)
         .select(F.col("occurred_at").alias("time"), "error_message", "record_id")
     )
+
+
+def all_panels(summary: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """Every entry of the four panels as ``panel, time, metric, value, record_id``."""
+    panels = {
+        "critical_total": critical_total(summary).withColumnRenamed("occurrence_count", "value"),
+        "distribution": distribution(summary),
+        "timeline": timeline(summary),
+        "recent_quarantine": recent_quarantine(quarantine),
+    }
+    types = {"time": "timestamp", "metric": "string", "value": "bigint", "record_id": "bigint"}
+    out = None
+    for name, panel in panels.items():
+        shown = [(F.col(c) if c in panel.columns else F.lit(None)).cast(t).alias(c) for c, t in types.items()]
+        entries = panel.select(F.lit(name).alias("panel"), *shown)
+        out = entries if out is None else out.unionByName(entries)
+    return out

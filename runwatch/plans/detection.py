@@ -12,6 +12,7 @@ landing table, or the tables detected together::
     manifests   keys (and source table) of the batch's rows, written first
     decoded     the batch decoded once (fields, reason; payload of rejected rows)
     quarantine  rejected records with reason and payload
+    rules       each rule's count or failure, when a rule set was run
     counts      the batch's pattern counts, with its as_of
     alerts      the alert row, when one was sent
     metrics     one row per run (counts, times, the error of a failed run)
@@ -37,7 +38,8 @@ from pyspark.sql import functions as F
 from .. import storage
 from ..functions import payloads as P
 from ..operators.patterns import driving_pattern_counts
-from ..operators.runs import MULTI_SOURCE_ORDER, state_runs
+from ..operators.rules import RuleSet, flag_text, rule_results, sum_counts
+from ..operators.runs import LANDING_ORDER, MULTI_SOURCE_ORDER, state_runs
 from . import alerts
 from .landing import ts_literal
 from .summary import add_to_summary
@@ -45,6 +47,9 @@ from .summary import add_to_summary
 KEYS_SCHEMA = "id bigint, source_table string"
 COUNTS_SCHEMA = "pattern_type string, occurrence_count bigint, as_of timestamp"
 ALERTS_SCHEMA = "id bigint, alert_type string, sent_at timestamp"
+QUARANTINE_SCHEMA = (
+    "record_id bigint, source_table string, error_code string, failed_payload string, occurred_at timestamp"
+)
 METRICS_SCHEMA = (
     "batch_id long, records long, quarantined long, readings long, pattern_runs long, "
     "started_at timestamp, ended_at timestamp, error string"
@@ -126,6 +131,28 @@ def history_view(spark: SparkSession, base_history: DataFrame, state: DetectionS
     return base_history.select("id", "alert_type", "sent_at").unionByName(sent)
 
 
+def quarantine_view(spark: SparkSession, base_logs: DataFrame, state: DetectionState) -> DataFrame:
+    """The quarantine log: the stored rows plus every committed rejected record, in its columns.
+
+    Text that is not JSON is kept as a JSON string. New rows are numbered above the stored ones.
+    """
+    rejected = _committed_everywhere(spark, state, "quarantine", QUARANTINE_SCHEMA)
+    quoted = F.to_json(F.array("failed_payload"))
+    as_string = F.substring(quoted, F.lit(2), F.length(quoted) - 2)
+    above = base_logs.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
+    columns = ["id", "source_table", "record_id", "error_message", "failed_payload", "occurred_at"]
+    new = rejected.withColumns(
+        {
+            "id": above + 1 + F.monotonically_increasing_id(),
+            "error_message": F.col("error_code"),
+            "failed_payload": F.when(F.col("error_code") == F.lit(P.NOT_JSON), as_string).otherwise(
+                F.col("failed_payload")
+            ),
+        }
+    )
+    return base_logs.select(*columns).unionByName(new.select(*columns))
+
+
 def run_metrics_view(spark: SparkSession, state: DetectionState) -> DataFrame:
     """Every recorded run of every batch, failed runs included."""
     path = state.base("metrics")
@@ -149,8 +176,8 @@ def run_detection(
     whose progress is tracked under ``source`` (the landing table's name).
 
     Returns the batch's pattern counts (``pattern_type, occurrence_count``), read back from the
-    run's written state. ``deliver`` receives the outbox rows of a sent alert and reports
-    delivery; without it a sent alert counts as delivered. The run is idempotent: rerun after
+    run's written state. ``deliver`` receives the outbox row of a sent alert, with the batch's id
+    (by which a sender drops repeats) and its critical counts, and reports delivery; without it a sent alert counts as delivered. The run is idempotent: rerun after
     success it finds an empty batch; rerun after a failure it finishes the same batch. Over a
     landing version written by :func:`compact_landing`, pass the mapping it returned.
     """
@@ -165,14 +192,18 @@ def run_multi_source_detection(
     state_root: str,
     as_of: str | dt.datetime,
     deliver: Callable[[list], bool] | None = None,
+    rules: RuleSet | None = None,
 ) -> DataFrame:
     """One detection run over the unprocessed rows of several landing tables together.
 
     A vehicle's readings from all tables form one sequence (equal times ordered by table name,
     then key), quarantined rows keep their table's name, and the counts go into the summary and
     throttle shared with every other detection on ``state_root``.
+
+    With ``rules`` those rules run instead of the driving rule, and the result is one row per rule
+    (see :func:`runwatch.operators.rules.rule_results`); a failed rule is a row with its message.
     """
-    return _detect(dict(landings), base_summary, base_history, state_root, as_of, deliver)
+    return _detect(dict(landings), base_summary, base_history, state_root, as_of, deliver, rules=rules)
 
 
 def _detect(
@@ -183,6 +214,7 @@ def _detect(
     as_of: str | dt.datetime,
     deliver: Callable[[list], bool] | None,
     compacted: dict[str, int] | None = None,
+    rules: RuleSet | None = None,
 ) -> DataFrame:
     names = sorted(landings)
     spark = landings[names[0]].sparkSession
@@ -204,6 +236,8 @@ def _detect(
             part = unflagged.join(done, on=["id", "source_table"], how="left_anti")
             batch_keys = part if batch_keys is None else batch_keys.unionByName(part)
         if batch_keys.isEmpty():
+            if rules is not None:
+                return rule_results(spark, rules)
             return spark.createDataFrame([], "pattern_type string, occurrence_count bigint")
         known = set(manifests) | set(_batch_runs(spark, state, "metrics"))
         batch_id = (max(known) + 1) if known else 0
@@ -223,7 +257,12 @@ def _detect(
         # Decode once: the slim result (payload kept only for rejected rows) is written to the
         # run's folder, counted on the way by the observation, and read back by the quarantine
         # and count steps, so the documents are parsed a single time.
+        flags = []
+        if rules is not None:
+            batch = flag_text(batch, rules.usable_text())
+            flags = ["text_rule_id", "pattern_type", "pattern_detected"]
         slim = P.decode_payloads(batch).select(
+            *flags,
             "id",
             "source_table",
             "error_code",
@@ -241,10 +280,17 @@ def _detect(
         readings = P.readings(decoded).select("id", "vin", "update_time", "usage_mode", "source_table")
         if len(names) > 1:
             rank = F.array_position(F.array(*[F.lit(n) for n in names]), F.col("source_table"))
-            runs = state_runs(readings.withColumn("source_rank", rank.cast("int")), tiebreak=MULTI_SOURCE_ORDER)
+            readings, order = readings.withColumn("source_rank", rank.cast("int")), MULTI_SOURCE_ORDER
+        else:
+            order = LANDING_ORDER
+        if rules is None:
+            counts = driving_pattern_counts(state_runs(readings, tiebreak=order))
         else:
-            runs = state_runs(readings)
-        counts = driving_pattern_counts(runs)
+            results = rule_results(
+                spark, rules, lambda gap: state_runs(readings, tiebreak=order, max_gap_us=gap), decoded
+            )
+            results = spark.read.parquet(put(results, "rules"))
+            counts = sum_counts(results.where(F.col("occurrence_count") > 0))
         counts = spark.read.parquet(put(counts.withColumn("as_of", ts_literal(as_of)), "counts")).select(
             "pattern_type", "occurrence_count"
         )
@@ -254,7 +300,10 @@ def _detect(
         outbox = decision.where(F.col("send"))
         delivered = True
         if deliver is not None and not outbox.isEmpty():
-            delivered = bool(deliver(outbox.collect()))
+            critical = counts.where(F.col("pattern_type").contains("CRITICAL"))
+            content = critical.agg(F.sort_array(F.collect_list(F.struct("pattern_type", "occurrence_count")))).scalar()
+            message = outbox.select(F.lit(batch_id).alias("batch_id"), "*", content.alias("critical_counts"))
+            delivered = bool(deliver(message.collect()))
         put(alerts.append_alert(history, decision, delivered).join(history, on="id", how="left_anti"), "alerts")
         put(keys, "commits")
     except Exception as err:
@@ -262,7 +311,7 @@ def _detect(
         raise
     pattern_runs = counts.agg(F.sum("occurrence_count")).first()[0] or 0
     _write_metrics(spark, state, batch_id, run, started, seen, int(pattern_runs), None)
-    return counts
+    return counts if rules is None else results
 
 
 def _write_metrics(spark, state, batch_id, run, started, seen, pattern_runs, error) -> None:

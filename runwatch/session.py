@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -60,6 +61,12 @@ def scratch_path(spark: SparkSession, purpose: str, run_id: str | None = None) -
     return f"{checkpoint_root(spark)}/{purpose}/{run_id or uuid.uuid4().hex}"
 
 
+def table_state_path(spark: SparkSession, purpose: str, tables: str) -> str:
+    """The folder under the checkpoint root that every run over the folder ``tables`` shares."""
+    name = hashlib.sha256(tables.rstrip("/").encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/{purpose}/{name}"
+
+
 def cut_lineage(df):
     """Materialise ``df`` to reliable storage and return a DataFrame reading it back.
 

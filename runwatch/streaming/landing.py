@@ -1,8 +1,9 @@
 """Landing topic messages as unprocessed landing rows, with a dead-letter table.
 
-A message is identified by ``(topic, kafka_partition, kafka_offset)``; a redelivery repeats every
-column, including the broker time, so duplicates are dropped by that identity within an
-event-time watermark on ``kafka_ts`` (state stays bounded). A message whose value is exactly one
+A message is identified by ``(topic, kafka_partition, kafka_offset)``. Repeats inside a micro-batch
+are merged, and messages whose identity an earlier micro-batch recorded are left out, however old
+they are. Offsets mostly rise, so the scan of recorded identities skips files outside the offsets
+of the micro-batch. A message whose value is exactly one
 JSON value of any kind is landed; anything else, including an empty or null value, is a dead
 letter that keeps the raw message, its coordinates and a reason. Ingestion never stops on a
 poison message.
@@ -15,7 +16,7 @@ lands exactly once across stops and restarts and nothing is ever deleted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import storage
@@ -25,8 +26,10 @@ TOPIC_SCHEMA = (
     "topic string, kafka_partition int, kafka_offset bigint, kafka_ts timestamp, msg_key string, msg_value string"
 )
 MESSAGE_KEY = ["topic", "kafka_partition", "kafka_offset"]
-# How long after its broker time a redelivered message is still recognised as a repeat.
-DEFAULT_DEDUP_DELAY = "7 days"
+OUTCOMES_SCHEMA = "topic string, kafka_partition int, kafka_offset bigint, outcome string"
+TOPICS_SCHEMA = "topic string, code bigint"
+# A landing key packs the topic's code, the partition and the offset into one positive long.
+OFFSET_BITS, PARTITION_BITS, TOPIC_BITS = 40, 12, 11
 
 
 def message_outcomes(messages: DataFrame) -> DataFrame:
@@ -48,12 +51,32 @@ def message_outcomes(messages: DataFrame) -> DataFrame:
     )
 
 
-def landed_rows(outcomes: DataFrame) -> DataFrame:
-    """Topic-landing rows for landed messages: a key derived from the message identity (64-bit
-    hash of topic, partition and offset), the value as payload, unprocessed, ingested at broker
-    time."""
+def topic_codes(spark: SparkSession, topics: list[str], out_root: str, key: str, run: str) -> dict[str, int]:
+    """The number of each topic ever landed below ``out_root``; new topics get the next numbers."""
+    stored = storage.read_parts(spark, f"{out_root}/topics", TOPICS_SCHEMA).collect()
+    codes = {row["topic"]: row["code"] for row in stored}
+    new = {name: len(codes) + i for i, name in enumerate(sorted(set(topics) - set(codes)))}
+    if len(codes) + len(new) > 2**TOPIC_BITS:
+        raise ValueError(f"landing keys have room for {2**TOPIC_BITS} topics")
+    if new:
+        storage.write_part(spark.createDataFrame(list(new.items()), TOPICS_SCHEMA), f"{out_root}/topics", key, run)
+    return codes | new
+
+
+def landing_key(codes: dict[str, int]) -> Column:
+    """A key no two messages share; a partition or offset too large for its bits is an error."""
+    code = F.create_map(*[F.lit(part) for item in codes.items() for part in item])[F.col("topic")]
+    partition, offset = F.col("kafka_partition").cast("bigint"), F.col("kafka_offset")
+    fits = partition.between(0, 2**PARTITION_BITS - 1) & offset.between(0, 2**OFFSET_BITS - 1)
+    packed = F.shiftleft(F.shiftleft(code.cast("bigint"), PARTITION_BITS) + partition, OFFSET_BITS) + offset
+    return F.when(fits, packed).otherwise(F.raise_error(F.lit("partition or offset too large for a landing key")))
+
+
+def landed_rows(outcomes: DataFrame, codes: dict[str, int]) -> DataFrame:
+    """Topic-landing rows for landed messages: a unique key, the value as payload, unprocessed,
+    ingested at broker time."""
     return outcomes.where(F.col("outcome") == F.lit("landed")).select(
-        F.xxhash64(*MESSAGE_KEY).alias("id"),
+        landing_key(codes).alias("id"),
         F.col("msg_value").alias("event_payload"),
         F.lit(False).alias("processed"),
         F.col("kafka_ts").alias("ingested_at"),
@@ -73,30 +96,40 @@ def start_topic_landing(
     messages: DataFrame,
     out_root: str,
     checkpoint: str,
-    dedup_delay: str = DEFAULT_DEDUP_DELAY,
     available_now: bool = True,
 ):
     """Start the landing stream over a streaming DataFrame of topic messages.
 
     Writes ``{out_root}/landed``, ``{out_root}/dead_letters`` and ``{out_root}/outcomes``, each
-    partitioned by micro-batch id. Returns the running ``StreamingQuery``.
+    partitioned by micro-batch id, and the numbers of topics in ``{out_root}/topics``. Returns the
+    running ``StreamingQuery``.
     """
-    unique = messages.withWatermark("kafka_ts", dedup_delay).dropDuplicatesWithinWatermark(MESSAGE_KEY)
     run = storage.new_run_id()
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        outcomes = message_outcomes(batch).persist()
+        key = f"batch={batch_id}"
+        delivered = message_outcomes(batch.dropDuplicates(MESSAGE_KEY)).persist()
         try:
+            topics = delivered.groupBy("topic").agg(F.min("kafka_offset"), F.max("kafka_offset")).collect()
+            if not topics:
+                return
+            first, last = min(row[1] for row in topics), max(row[2] for row in topics)
+            recorded = storage.complete_runs(spark, f"{out_root}/outcomes")
+            earlier = {name: runs[0] for name, runs in recorded.items() if name != key}
+            seen = storage.read_parts(spark, f"{out_root}/outcomes", OUTCOMES_SCHEMA, earlier)
+            seen = seen.where(F.col("kafka_offset").between(first, last))
+            outcomes = delivered.join(seen, on=MESSAGE_KEY, how="left_anti")
+            codes = topic_codes(spark, [row["topic"] for row in topics], out_root, key, run)
             for name, frame in (
-                ("landed", landed_rows(outcomes)),
+                ("landed", landed_rows(outcomes, codes)),
                 ("dead_letters", dead_letters(outcomes)),
                 ("outcomes", outcomes.select(*MESSAGE_KEY, "outcome")),
             ):
-                storage.write_part(frame, f"{out_root}/{name}", f"batch={batch_id}", run)
+                storage.write_part(frame, f"{out_root}/{name}", key, run)
         finally:
-            outcomes.unpersist()
+            delivered.unpersist()
 
-    writer = unique.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    writer = messages.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

@@ -31,3 +31,22 @@ def parse_reading_time(text: Column) -> Column:
     has_zone = (F.substring(text, -1, 1) == F.lit("Z")) | F.substring(text, -6, 1).isin("+", "-")
     zoned = F.when(has_zone, with_t).otherwise(F.concat(with_t, F.lit("Z")))
     return F.when(text.rlike(READING_TIME_PATTERN), F.try_to_timestamp(zoned, F.lit(_LAYOUT)))
+
+
+def utc_day(time: Column | str) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    moment = F.unix_micros((F.col(time) if isinstance(time, str) else time).cast("timestamp"))
+    return F.date_from_unix_date(F.floor(moment / F.lit(86_400_000_000)).cast("int"))
+
+
+def utc_start(time: Column | str, width_s: int) -> Column:
+    """The start of the ``width_s``-second period, counted from UTC midnight, that holds a timestamp."""
+    moment = F.unix_micros((F.col(time) if isinstance(time, str) else time).cast("timestamp"))
+    return F.timestamp_micros(moment - F.pmod(moment, F.lit(width_s * 1_000_000)))
+
+
+def utc_minute_text(time: str) -> Column:
+    """A timestamp as ``yyyy-MM-dd HH:mm`` in UTC, whatever the session's time zone."""
+    clock = F.pmod(F.unix_micros(time), F.lit(86_400_000_000))
+    hour, minute = F.floor(clock / 3_600_000_000), F.floor(F.pmod(clock, F.lit(3_600_000_000)) / 60_000_000)
+    return F.format_string("%s %02d:%02d", utc_day(time).cast("string"), hour, minute)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions import payloads as P
+from .functions.times import utc_start
 from .operators import patterns
 from .operators import rules as rules_ops
 from .operators import user_rules
@@ -146,12 +147,12 @@ DEFAULT_AS_OF = "2026-03-31T00:00:00Z"
 
 def hourly(ingested_at: str = "ingested_at"):
     """The hourly ingest batch of a row: the UTC hour of its landing time."""
-    return F.date_trunc("hour", F.col(ingested_at))
+    return utc_start(ingested_at, 3600)
 
 
 def five_minute(ingested_at: str = "ingested_at"):
     """The 5-minute ingest batch of a row, aligned to the UTC hour."""
-    return F.window(F.col(ingested_at), "5 minutes").start
+    return utc_start(ingested_at, 300)
 
 
 def batched_counts(readings: DataFrame, batch_start) -> DataFrame:
@@ -489,12 +490,14 @@ def rule_backtest(spark: SparkSession, root: str) -> DataFrame:
     readings = landing_readings(spark, root)
     by_gap: dict = {}
     for r in duration_rules:
+        if rules_ops.duration_rule_problem(r) is not None:
+            continue
         by_gap.setdefault(r.max_gap_us, []).append(r)
     parts = [
         rules_ops.backtest_matches(_state_runs(readings, max_gap_us=gap), group) for gap, group in by_gap.items()
     ]
-    out = parts[0]
-    for p in parts[1:]:
+    out = spark.createDataFrame([], "rule_id bigint, pattern_type string, day date, occurrence_count bigint")
+    for p in parts:
         out = out.unionByName(p)
     return out
 

@@ -11,14 +11,16 @@ its regular-expression steps match in order, each at or after the end of the pre
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-import re
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.times import utc_day
+
 COUNTS_SCHEMA = "pattern_type string, occurrence_count bigint"
 
 
@@ -338,7 +340,7 @@ def backtest_matches(runs: DataFrame, rules: list[DurationRule]) -> DataFrame:
         F.array(*[F.when(r.matches(), F.lit(r.rule_id).cast("bigint")) for r in rules]), lambda x: x.isNotNull()
     )
     types = F.create_map(*[x for r in rules for x in (F.lit(r.rule_id).cast("bigint"), F.lit(r.pattern_type))])
-    exploded = runs.select(F.to_date("end_time").alias("day"), F.explode(matched).alias("rule_id"))
+    exploded = runs.select(utc_day("end_time").alias("day"), F.explode(matched).alias("rule_id"))
     return exploded.groupBy("rule_id", "day").agg(F.count(F.lit(1)).alias("occurrence_count")).select(
         "rule_id", types[F.col("rule_id")].alias("pattern_type"), "day", "occurrence_count"
     )

@@ -20,8 +20,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.times import utc_start
+
 HOST_SCHEMA = "rule string, pattern_type string, occurrence_count long, error string"
 DEFAULT_BUCKETS = 64
+# Lengths, in seconds, of the periods whose readings a rule sees together.
+PERIODS = {"day": 86_400, "hour": 3_600}
 
 UserRule = Callable[[pd.DataFrame], list]
 
@@ -64,7 +68,7 @@ def host_rules(
     grouped = readings.select(
         *cols,
         (F.abs(F.xxhash64("vin")) % F.lit(int(buckets))).alias("_bucket"),
-        F.date_trunc(period, "update_time").alias("_period"),
+        utc_start("update_time", PERIODS[period]).alias("_period"),
     )
     raw = grouped.groupBy("_bucket", "_period").applyInPandas(run_group, HOST_SCHEMA)
     failed = raw.where(F.col("error").isNotNull()).groupBy("rule").agg(F.min("error").alias("error"))

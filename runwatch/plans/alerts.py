@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.times import utc_minute_text
 from ..operators.patterns import CRITICAL_TYPE
 from ..operators.sequence import sequence_scan
 from .landing import ts_literal
@@ -178,7 +179,7 @@ def digest(batch_counts: DataFrame, sender: str = DEFAULT_SENDER, recipient: str
     ).select(
         "batch_start",
         F.lit(recipient or sender).alias("recipient"),
-        F.concat(F.lit(SUBJECT_PREFIX), F.date_format("as_of", "yyyy-MM-dd HH:mm")).alias("subject"),
+        F.concat(F.lit(SUBJECT_PREFIX), utc_minute_text("as_of")).alias("subject"),
         F.concat(F.lit("Critical patterns detected in this batch:\n"), F.col("_lines")).alias("body"),
     )
 

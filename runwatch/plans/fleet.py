@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.times import utc_day
 from ..operators.runs import MULTI_SOURCE_ORDER
 from ..operators.sequence import sequence_scan
 from .landing import ts_literal
@@ -74,7 +75,7 @@ def telemetry_history(readings: DataFrame) -> DataFrame:
     return first.select(
         "first.source_table",
         "first.id",
-        F.to_date("first.update_time").alias("day"),
+        utc_day("first.update_time").alias("day"),
         "first.vin",
         "first.update_time",
         "first.usage_mode",

@@ -11,6 +11,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.times import utc_day
+
 RETENTION_DAYS = 30
 
 
@@ -79,7 +81,7 @@ def retention_split(
 def unprocessed_backlog(landing: DataFrame) -> DataFrame:
     """Per UTC ingest day (null is its own day): rows waiting for detection and unknown flags."""
     waiting = landing.where(F.col("processed").isNull() | (F.col("processed") == F.lit(False)))
-    return waiting.groupBy(F.to_date("ingested_at").alias("day")).agg(
+    return waiting.groupBy(utc_day("ingested_at").alias("day")).agg(
         F.count(F.when(F.col("processed") == F.lit(False), 1)).alias("pending"),
         F.count(F.when(F.col("processed").isNull(), 1)).alias("unknown"),
         F.min("ingested_at").alias("oldest"),

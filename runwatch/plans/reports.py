@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ..functions.json_text import variant_kind
 from ..functions.payloads import BODY
+from ..functions.times import utc_day
 from ..operators.patterns import DRIVING, driving_label, is_critical, is_warning
 
 LATE_AFTER_US = 3_600_000_000
@@ -19,7 +20,7 @@ QUANTILES = (0.5, 0.9, 0.99)
 
 def quarantine_summary(quarantine: DataFrame) -> DataFrame:
     """Quarantined records per source table and UTC day, with distinct keys and multi-line errors."""
-    return quarantine.groupBy("source_table", F.to_date("occurred_at").alias("day")).agg(
+    return quarantine.groupBy("source_table", utc_day("occurred_at").alias("day")).agg(
         F.count(F.lit(1)).alias("records"),
         F.countDistinct("record_id").alias("distinct_records"),
         F.count(F.when(F.col("error_message").rlike("[\\r\\n]"), 1)).alias("multi_line"),
@@ -32,7 +33,7 @@ def late_reading_counts(readings: DataFrame, late_after_us: int = LATE_AFTER_US)
     lag = F.unix_micros("ingested_at") - F.unix_micros("update_time")
     return (
         timed.withColumn("lag_us", lag)
-        .groupBy(F.to_date("update_time").alias("day"))
+        .groupBy(utc_day("update_time").alias("day"))
         .agg(
             F.count(F.lit(1)).alias("readings"),
             F.count(F.when(F.col("lag_us") > F.lit(late_after_us), 1)).alias("late"),
@@ -48,7 +49,7 @@ def approx_distinct_vehicles(readings: DataFrame, rsd: float = 0.01) -> DataFram
     overwhelming probability, while each group carries a sketch of a few kilobytes.
     """
     timed = readings.where(F.col("update_time").isNotNull())
-    return timed.groupBy(F.to_date("update_time").alias("day")).agg(
+    return timed.groupBy(utc_day("update_time").alias("day")).agg(
         F.least(F.approx_count_distinct("vin", rsd), F.count(F.lit(1))).alias("vehicles")
     )
 
@@ -82,7 +83,7 @@ def vehicle_run_stats(runs: DataFrame) -> DataFrame:
 def daily_pattern_timeline(runs: DataFrame) -> DataFrame:
     """Critical and warning runs per UTC day of their end."""
     labelled = runs.withColumn("pattern_type", driving_label()).where(F.col("pattern_type").isNotNull())
-    return labelled.groupBy(F.to_date("end_time").alias("day"), "pattern_type").agg(
+    return labelled.groupBy(utc_day("end_time").alias("day"), "pattern_type").agg(
         F.count(F.lit(1)).alias("occurrence_count")
     )
 

@@ -38,6 +38,13 @@ def build_session(master: str | None = None, app_name: str = "runwatch", **conf:
     return builder.getOrCreate()
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let documents repeat a key, as JSON allows; Spark's default rejects them as malformed."""
+    key = "spark.sql.variant.allowDuplicateKeys"
+    if spark.conf.get(key) != RECOMMENDED_CONF[key]:
+        spark.conf.set(key, RECOMMENDED_CONF[key])
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

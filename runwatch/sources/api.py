@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.json_text import strict_parse_json
+from ..functions.times import utc_day
 
 MAX_ATTEMPTS = 3
 BACKOFF_S = (60, 120)
@@ -138,7 +139,7 @@ def endpoint_health(responses: DataFrame) -> DataFrame:
     joined = per_poll.join(outcome, on="request_id", how="left")
     return joined.groupBy(
         F.split(F.col("_endpoint"), r"\?").getItem(0).alias("endpoint_path"),
-        F.to_date("_first_at").alias("day"),
+        utc_day("_first_at").alias("day"),
     ).agg(
         F.count(F.lit(1)).alias("polls"),
         F.count(F.when(~F.coalesce(F.col("succeeded"), F.lit(False)), 1)).alias("failed_polls"),

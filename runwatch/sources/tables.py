@@ -11,6 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import accept_repeated_keys
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -31,6 +33,7 @@ def table_path(root: str, name: str) -> str:
 
 def stream_table(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
     """One table as a stream of its files, whether it is a single file or a folder of part files."""
+    accept_repeated_keys(spark)
     path = spark._jvm.org.apache.hadoop.fs.Path(table_path(root, name))
     reader = spark.readStream.schema(schema)
     if path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).getFileStatus(path).isDirectory():
@@ -40,6 +43,7 @@ def stream_table(spark: SparkSession, root: str, name: str, schema: str) -> Data
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Declare a scan of one table; columns and filters are pruned and pushed by the caller."""
+    accept_repeated_keys(spark)
     return spark.read.parquet(table_path(root, name))
 
 

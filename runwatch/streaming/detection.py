@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from .. import storage
 from ..functions import payloads as P
+from ..functions.times import utc_start
 from ..operators.patterns import driving_pattern_counts
 from ..operators.runs import state_runs
 from ..plans.summary import add_to_summary
@@ -36,7 +37,7 @@ def start_detection_stream(stream: DataFrame, state_root: str, checkpoint: str,
     def process(batch: DataFrame, batch_id: int) -> None:
         epoch = f"epoch={batch_id}"
         decoded = P.decode_payloads(batch.withColumn("source_table", F.lit("stream"))).withColumn(
-            "batch_start", F.date_trunc("hour", "ingested_at")
+            "batch_start", utc_start("ingested_at", 3600)
         ).where(F.col("batch_start").isNotNull())
         decoded = decoded.persist()
         try:

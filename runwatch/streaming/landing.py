@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from .. import storage
 from ..functions.json_text import strict_parse_json
+from ..functions.times import utc_day
 
 TOPIC_SCHEMA = (
     "topic string, kafka_partition int, kafka_offset bigint, kafka_ts timestamp, msg_key string, msg_value string"
@@ -158,7 +159,7 @@ def dead_letter_summary(messages: DataFrame) -> DataFrame:
         F.max("_dead").alias("_dead"),
         F.max("_keyless").alias("_keyless"),
     )
-    return per_message.groupBy("topic", F.to_date("kafka_ts").alias("day")).agg(
+    return per_message.groupBy("topic", utc_day("kafka_ts").alias("day")).agg(
         F.count(F.lit(1)).alias("messages"),
         (F.sum("_copies") - F.count(F.lit(1))).cast("bigint").alias("redeliveries"),
         F.count(F.when(F.col("_dead"), 1)).alias("dead_letters"),

@@ -108,3 +108,22 @@ def test_detection_stream_restart_counts_split_hour_once(spark, scratch):
     rows = {r["pattern_type"]: r for r in stream_detection.stream_summary(spark, summary, state).collect()}
     assert rows["DRIVING_CRITICAL_10MIN"]["occurrence_count"] == 6
     assert rows["DRIVING_CRITICAL_10MIN"]["updated_at"] == hour + dt.timedelta(hours=1)
+
+
+def test_old_and_repeated_messages_land_exactly_once(spark, scratch):
+    schema = topic.TOPIC_SCHEMA
+    newest, oldest, older = (dt.datetime(2026, 5, day) for day in (20, 1, 2))
+    deliveries = [
+        ("new", 0, 5, newest, None, "{}"),
+        ("new", 0, 3, oldest, None, "{}"),
+        ("old", 0, 3, older, None, "[]"),
+        ("new", 0, 5, newest, None, "{}"),
+    ]
+    for i, row in enumerate(deliveries):
+        spark.createDataFrame([row], schema).coalesce(1).write.parquet(f"{scratch}/in/part={i}")
+    out = f"{scratch}/out"
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true")
+    topic.start_topic_landing(spark, stream.parquet(f"{scratch}/in"), out, f"{out}/checkpoint").awaitTermination()
+    landed = topic.read_outputs(spark, out, "landed", "id bigint, topic string, kafka_offset bigint").collect()
+    assert sorted((r["topic"], r["kafka_offset"]) for r in landed) == [("new", 3), ("new", 5), ("old", 3)]
+    assert len({r["id"] for r in landed}) == 3

@@ -30,3 +30,13 @@ def test_invalid_rule_is_skipped(spark):
     rules = [TextRule(1, 1, "BROKEN", ("(unclosed",)), TextRule(2, 2, "OK", ("fine",))]
     got = {r["id"]: r["pattern_type"] for r in flag_text(landing(spark, ["fine text", "other"]), rules).collect()}
     assert got == {1: "OK", 2: None}
+
+
+def test_steps_keep_their_own_groups(spark):
+    rules = [
+        TextRule(1, 1, "REPEATED", ("(code) [(]x", r"(\w)(\w)\2\1")),
+        TextRule(2, 2, "NAMED", (r"(?<q>['#])a\k<q>", r"(?<q>['#])b\k<q>")),
+    ]
+    texts = ["code (x then abba", "code (x then abab", "#a# 'b'", "#a' 'b'"]
+    got = {r["id"]: r["pattern_type"] for r in flag_text(landing(spark, texts), rules).collect()}
+    assert got == {1: "REPEATED", 2: None, 3: "NAMED", 4: None}

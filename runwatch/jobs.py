@@ -15,7 +15,7 @@ from .functions.times import utc_start
 from .operators import patterns
 from .operators import rules as rules_ops
 from .operators import user_rules
-from .operators.runs import runs_from_scan, scan_readings, state_runs as _state_runs
+from .operators.runs import scan_readings, state_runs as _state_runs
 from .plans import alerts as alert_plans
 from .plans import dashboards as dashboard_plans
 from .plans import fleet as fleet_plans
@@ -89,8 +89,7 @@ def run_numbers(spark: SparkSession, root: str) -> DataFrame:
 
 def state_runs(spark: SparkSession, root: str) -> DataFrame:
     """One row per maximal run of one vehicle's consecutive readings in one mode."""
-    scanned = scan_readings(landing_readings(spark, root))
-    return runs_from_scan(scanned).select("vin", "run_no", "usage_mode", "start_time", "end_time", "reading_count")
+    return landing_runs(spark, root).select("vin", "run_no", "usage_mode", "start_time", "end_time", "reading_count")
 
 
 def run_durations(spark: SparkSession, root: str) -> DataFrame:

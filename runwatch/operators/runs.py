@@ -15,10 +15,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .sequence import DEFAULT_CHUNK_US, sequence_scan
+from .sequence import DEFAULT_CHUNK_US, chunked, sequence_scan
 
 VEHICLE = ("vin",)
 LANDING_ORDER = ("id",)
@@ -65,20 +65,6 @@ def scan_readings(
     )
 
 
-def runs_from_scan(scanned: DataFrame, keys: Sequence[str] = VEHICLE) -> DataFrame:
-    """One row per run with a non-null mode: ``keys..., run_no, usage_mode, start_time,
-    end_time, reading_count``. Partial aggregation merges a run's rows before the shuffle."""
-    return (
-        scanned.where(F.col("usage_mode").isNotNull())
-        .groupBy(*keys, "run_no", "usage_mode")
-        .agg(
-            F.min("update_time").alias("start_time"),
-            F.max("update_time").alias("end_time"),
-            F.count(F.lit(1)).alias("reading_count"),
-        )
-    )
-
-
 def with_durations(runs: DataFrame) -> DataFrame:
     """``duration_us`` (end minus start in microseconds, null without times) and
     ``duration_min`` (fractional minutes)."""
@@ -95,6 +81,44 @@ def state_runs(
     max_gap_us: int | None = None,
     chunk_us: int = DEFAULT_CHUNK_US,
 ) -> DataFrame:
-    """Runs with durations, from readings (``vin, id, update_time, usage_mode`` at least)."""
-    scanned = scan_readings(readings, keys=keys, tiebreak=tiebreak, max_gap_us=max_gap_us, chunk_us=chunk_us)
-    return with_durations(runs_from_scan(scanned, keys))
+    """Runs with durations, from readings (``vin, id, update_time, usage_mode`` at least).
+
+    Gives ``keys..., run_no, usage_mode, start_time, end_time, reading_count`` and durations for
+    each run with a mode. Each chunk of a vehicle's readings is collapsed to runs first, and only
+    those are joined with what came before.
+    """
+    keys, change = list(keys), state_change(max_gap_us)
+    rows, chunk_cols, local = chunked(readings, keys, "update_time", tiebreak, chunk_us)
+    starts = change(F.col, lambda c: F.lag(c).over(local))
+    rows = rows.withColumn("_part", F.sum(starts.cast("long")).over(local.rowsBetween(Window.unboundedPreceding, 0)))
+    # A run of readings without a mode has no reading that counts.
+    parts = rows.groupBy(*keys, *chunk_cols, "_part").agg(
+        F.max("usage_mode").alias("usage_mode"),
+        F.min("update_time").alias("start_time"),
+        F.max("update_time").alias("end_time"),
+        F.count("usage_mode").alias("reading_count"),
+    )
+    # A shuffle of their own lets the summary and the join below read the parts without sorting the
+    # readings twice. In the order of the readings' shuffle it would be dropped as superfluous.
+    parts = parts.repartition(*chunk_cols, *keys)
+
+    part = F.struct("usage_mode", "start_time", "end_time", "reading_count")
+    chunks = parts.groupBy(*keys, *chunk_cols).agg(
+        F.max("_part").alias("_parts"), F.min_by(part, "_part").alias("_first"), F.max_by(part, "_part").alias("_last")
+    )
+    by_key = Window.partitionBy(*keys).orderBy(*chunk_cols)
+    last = F.lag("_last").over(by_key)
+    first_value = {"usage_mode": F.col("_first.usage_mode"), "update_time": F.col("_first.start_time")}
+    last_value = {"usage_mode": last["usage_mode"], "update_time": last["end_time"]}
+    chunks = chunks.withColumn("_continues", (~change(first_value.get, last_value.get)).cast("long"))
+    so_far = F.sum(F.col("_parts") - F.col("_continues")).over(by_key.rowsBetween(Window.unboundedPreceding, 0))
+    chunks = chunks.select(*keys, *chunk_cols, (so_far - F.col("_parts")).alias("_before"))
+
+    runs = parts.join(chunks, on=[*keys, *chunk_cols]).groupBy(*keys, (F.col("_before") + F.col("_part")).alias("run_no"))
+    runs = runs.agg(
+        F.max("usage_mode").alias("usage_mode"),
+        F.min("start_time").alias("start_time"),
+        F.max("end_time").alias("end_time"),
+        F.sum("reading_count").alias("reading_count"),
+    )
+    return with_durations(runs.where(F.col("reading_count") > 0))

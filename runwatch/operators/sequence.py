@@ -24,7 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 # Width of a time chunk. It bounds one task's share of a single key to the readings that key
@@ -36,32 +36,26 @@ DEFAULT_ID_CHUNK = 1_000_000
 ChangeFn = Callable[[Callable[[str], Column], Callable[[str], Column]], Column]
 
 
-def sequence_scan(
+def chunked(
     df: DataFrame,
     keys: Sequence[str],
     time_col: str,
     tiebreak: Sequence[str],
-    carry: Sequence[str],
-    change: ChangeFn | None = None,
     chunk_us: int = DEFAULT_CHUNK_US,
     id_chunk: int = DEFAULT_ID_CHUNK,
-) -> DataFrame:
-    """Scan each key's rows in order ``time_col`` ascending (nulls last), then ``tiebreak``.
+) -> tuple[DataFrame, list[str], WindowSpec]:
+    """Assign every row with keys to a chunk of its key's sequence.
 
-    Adds ``seq`` (1-based position within the key) and ``prev_<c>`` for every ``c`` in
-    ``carry`` (the previous row's value, null on a key's first row). With ``change``, also adds
-    ``changed`` (true on a key's first row, else ``change(cur, prev)``) and ``run_no``, the
-    running count of ``changed``. ``change`` receives two accessors mapping a carried column
-    name to its current and previous value. Keys and tiebreak columns must be non-null; the
-    tiebreak must make the order total.
+    Returns the rows, the columns that name the chunk (in the order of the sequence) and the
+    ordered window over one chunk.
     """
-    keys, tiebreak, carry = list(keys), list(tiebreak), list(carry)
+    keys, tiebreak = list(keys), list(tiebreak)
     t = F.col(time_col)
     no_time = t.isNull()
     *tie_prefix, tie_last = tiebreak
     # Chunk columns are built non-nullable and null keys are filtered here, so the optimizer
-    # infers no extra null filters for the join below; both consumers of the local scan then
-    # share one plan and the readings shuffle is reused instead of recomputed.
+    # infers no extra null filters for the joins on them; both consumers of the local scan then
+    # share one plan and the shuffle is reused instead of recomputed.
     chunk_exprs = {
         "_c0": no_time,
         "_c1": F.coalesce(F.expr(f"unix_micros({time_col}) div {int(chunk_us)}"), F.lit(0).cast("long")),
@@ -71,11 +65,34 @@ def sequence_scan(
     chunk_exprs["_cid"] = F.coalesce(
         F.when(no_time, F.expr(f"{tie_last} div {int(id_chunk)}")), F.lit(0).cast("long")
     )
-    chunk_cols = list(chunk_exprs)
-    df = df.where(F.expr(" AND ".join(f"{k} IS NOT NULL" for k in [*keys, *tiebreak])))
-
+    rows = df.where(F.expr(" AND ".join(f"{k} IS NOT NULL" for k in [*keys, *tiebreak]))).withColumns(chunk_exprs)
     order = [t.asc_nulls_last()] + [F.col(c).asc() for c in tiebreak]
-    local = Window.partitionBy(*keys, *chunk_cols).orderBy(*order)
+    return rows, list(chunk_exprs), Window.partitionBy(*keys, *chunk_exprs).orderBy(*order)
+
+
+def sequence_scan(
+    df: DataFrame,
+    keys: Sequence[str],
+    time_col: str,
+    tiebreak: Sequence[str],
+    carry: Sequence[str],
+    change: ChangeFn | None = None,
+    chunk_us: int = DEFAULT_CHUNK_US,
+    id_chunk: int = DEFAULT_ID_CHUNK,
+) -> DataFrame:
+    """Scan each key's rows in order ``time_col`` ascending (nulls last), then ``tiebreak``.
+
+    Adds ``seq`` (1-based position within the key) and ``prev_<c>`` for every ``c`` in
+    ``carry`` (the previous row's value, null on a key's first row). With ``change``, also adds
+    ``changed`` (true on a key's first row, else ``change(cur, prev)``) and ``run_no``, the
+    running count of ``changed``. ``change`` receives two accessors mapping a carried column
+    name to its current and previous value. Keys and tiebreak columns must be non-null; the
+    tiebreak must make the order total.
+    """
+    keys, tiebreak, carry = list(keys), list(tiebreak), list(carry)
+    t = F.col(time_col)
+    no_time = t.isNull()
+    rows, chunk_cols, local = chunked(df, keys, time_col, tiebreak, chunk_us, id_chunk)
     running = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
     position = F.row_number().over(local)
@@ -85,7 +102,7 @@ def sequence_scan(
         # and the flag come from one projection.
         local_flag = F.when(position > 1, change(F.col, lambda c: F.lag(c).over(local))).otherwise(F.lit(False))
         local_cols["_lflag"] = F.coalesce(local_flag, F.lit(True))
-    rows = df.withColumns(chunk_exprs).withColumns(local_cols)
+    rows = rows.withColumns(local_cols)
     if change is not None:
         rows = rows.withColumn("_lcum", F.sum(F.col("_lflag").cast("long")).over(running))
 

@@ -47,8 +47,10 @@ def test_run_detection_never_uses_one_partition(spark, small_root, name):
     assert "EvalPython" not in plan and "FlatMapGroupsInPandas" not in plan
 
 
-def test_readings_shuffle_is_reused(spark, small_root):
-    assert "ReusedExchange" in executed(jobs.driving_pattern_counts(spark, small_root))
+def test_readings_are_sorted_once(spark, small_root):
+    final = executed(jobs.driving_pattern_counts(spark, small_root)).split("== Initial Plan ==")[0]
+    assert "ReusedExchange" in final
+    assert len(re.findall(r"Sort \[vin#.*update_time#", final)) == 1
 
 
 def test_scan_prunes_columns_and_pushes_filters(spark, small_root):

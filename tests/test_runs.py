@@ -106,6 +106,16 @@ def test_chunked_scan_matches_sequential(spark, chunk_us):
     assert got["changed"].tolist() == want["changed"].tolist()
     assert got["run_no"].tolist() == want["run_no"].tolist()
 
+    numbered = df.toPandas().set_index("id").join(want).dropna(subset=["usage_mode"])
+    grouped = numbered.groupby(["vin", "run_no", "usage_mode"])["update_time"].agg(["min", "max", "size"])
+    runs = state_runs(df, chunk_us=chunk_us).select(
+        "vin", "run_no", "usage_mode", "start_time", "end_time", "reading_count"
+    ).toPandas().set_index(["vin", "run_no", "usage_mode"]).sort_index()
+    assert runs.index.tolist() == grouped.index.tolist()
+    assert runs["reading_count"].tolist() == grouped["size"].tolist()
+    for ours, theirs in (("start_time", "min"), ("end_time", "max")):
+        assert runs[ours].fillna(pd.Timestamp(0)).tolist() == grouped[theirs].fillna(pd.Timestamp(0)).tolist()
+
 
 def test_result_independent_of_partitioning(spark):
     rows = [("V%d" % (i % 5), float(i * 37 % 5000), [D, I][i % 3 == 0]) for i in range(400)]

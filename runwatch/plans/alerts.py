@@ -11,12 +11,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.times import utc_minute_text
 from ..operators.patterns import CRITICAL_TYPE
-from ..operators.sequence import sequence_scan
+from ..session import cut_lineage
 from .landing import ts_literal
 
 ALERT_TYPE = "CRITICAL_SUMMARY"
@@ -58,112 +60,77 @@ def append_alert(history: DataFrame, decision: DataFrame, delivered: bool = True
     return history.select("id", "alert_type", "sent_at").unionByName(new_row)
 
 
-# Segments with at most this many candidates are folded in one task (a few MB at most); larger
-# ones are resolved by pointer doubling across the cluster.
-FOLD_LIMIT = 200_000
+DAY_US = 86_400_000_000
+# The history is cut into days and these into spans of 128 days.
+REPLAY_BLOCKS_US = (DAY_US, 128 * DAY_US)
 
 
-def _next_candidate(nodes: DataFrame, interval: int) -> DataFrame:
-    """``segment, t, j``: for each candidate, the first candidate at least ``interval`` later in
-    the same segment (null if none).
+def _chain(t: np.ndarray, free: np.ndarray) -> np.ndarray:
+    """For each time the place of the next one that may be sent after it; the length if none is left."""
+    return np.searchsorted(t, free)
 
-    Inside a segment consecutive candidates are less than ``interval`` apart, so that successor
-    lies in the interval-wide bucket of ``t + interval`` or the next one. A window per bucket
-    over candidates and targets finds it; the next bucket's first candidate covers the rest.
-    No pairs of candidates are formed.
+
+def _ways_through(width: int):
+    """For each time that may be a block's first send: when, after the block's last, sending is free again.
+
+    The send before the block leaves sending free at most one interval into it. So the first send
+    is one of the times in that interval or the first after it.
     """
-    cands = nodes.select("segment", F.col("t").alias("time"), F.lit(1).alias("kind"), F.lit(None).cast("long").alias("src"))
-    targets = nodes.select(
-        "segment", (F.col("t") + F.lit(interval)).alias("time"), F.lit(0).alias("kind"), F.col("t").alias("src")
-    )
-    both = cands.unionByName(targets).withColumn("bucket", F.expr(f"time div {interval}"))
-    w = Window.partitionBy("segment", "bucket").orderBy("time", "kind").rowsBetween(0, Window.unboundedFollowing)
-    found = both.withColumn("_in_bucket", F.min(F.when(F.col("kind") == 1, F.col("time"))).over(w)).where(
-        F.col("kind") == 0
-    )
-    firsts = nodes.groupBy("segment", F.expr(f"t div {interval}").alias("bucket")).agg(F.min("t").alias("_first"))
-    later = firsts.select("segment", (F.col("bucket") - 1).alias("bucket"), F.col("_first").alias("_next_bucket"))
-    joined = found.join(later, on=["segment", "bucket"], how="left")
-    return joined.select(
-        "segment", F.col("src").alias("t"), F.coalesce(F.col("_in_bucket"), F.col("_next_bucket")).alias("j")
-    )
 
+    def run(block: pd.DataFrame) -> pd.DataFrame:
+        block = block.sort_values("t", ignore_index=True)
+        t, free = block["t"].to_numpy(), block["free"].to_numpy()
+        follower = _chain(t, free)
+        last = np.where(follower == len(t), np.arange(len(t)), follower)
+        while (last != last[last]).any():
+            last = last[last]
+        first_sends = np.searchsorted(t, t[0] - t[0] % width + THROTTLE_US) + 1
+        return pd.DataFrame({"t": t, "free": free[last]})[:first_sends]
 
-def _doubling_sends(nodes: DataFrame, interval: int) -> DataFrame:
-    """Sent times of large segments: the chain first -> next -> next ... found in O(log n) rounds.
+    return run
 
-    ``jump`` holds each candidate's successor 2^k steps ahead and ``sent`` the chain's first 2^k
-    nodes; each round adds ``jump(sent)`` and squares ``jump``. Both are checkpointed each round
-    to keep lineage short.
-    """
-    from ..session import cut_lineage
-
-    jump = cut_lineage(_next_candidate(nodes, interval))
-    sent = cut_lineage(nodes.groupBy("segment").agg(F.min("t").alias("t")))
-    while True:
-        step = (
-            sent.join(jump, on=["segment", "t"], how="inner")
-            .where(F.col("j").isNotNull())
-            .select("segment", F.col("j").alias("t"))
-        )
-        grown = sent.unionByName(step).distinct()
-        grown = cut_lineage(grown)
-        if grown.count() == sent.count():
-            return sent
-        sent = grown
-        j2 = jump.select("segment", F.col("t").alias("j"), F.col("j").alias("j2"))
-        jump = cut_lineage(jump.join(j2, on=["segment", "j"], how="left").select("segment", "t", F.col("j2").alias("j")))
-
-
-def throttle_replay(candidates: DataFrame, time_col: str = "sent_at", fold_limit: int = FOLD_LIMIT) -> DataFrame:
+
+def _walk(nodes: pd.DataFrame, start: int) -> pd.DataFrame:
+    """The times of ``nodes`` that the chain of sends from ``start`` on visits."""
+    nodes = nodes.sort_values("t", ignore_index=True)
+    t, follower = nodes["t"].to_numpy(), _chain(nodes["t"].to_numpy(), nodes["free"].to_numpy())
+    at, sent = int(np.searchsorted(t, start)), []
+    while at < len(t):
+        sent.append(t[at])
+        at = int(follower[at])
+    return pd.DataFrame({"t": np.array(sent, np.int64)})
+
+
+def _sends(nodes: DataFrame, widths: tuple[int, ...]) -> DataFrame:
+    """The sends among ``nodes`` (t, free): from the first on, always the next at or after ``free``."""
+    if not widths:
+        return nodes.groupBy().applyInPandas(lambda rows: _walk(rows, rows["t"].min()), "t long")
+    width, *wider = widths
+
+    def by_block(df: DataFrame):
+        return df.groupBy((F.col("t") - F.pmod("t", F.lit(width))).alias("block"))
+
+    ways = cut_lineage(by_block(nodes).applyInPandas(_ways_through(width), "t long, free long"))
+    entered = _sends(ways, tuple(wider))
+
+    def visit(block: pd.DataFrame, entry: pd.DataFrame) -> pd.DataFrame:
+        return _walk(block, entry["t"].min()) if len(entry) else entry[["t"]]
+
+    return by_block(nodes).cogroup(by_block(entered)).applyInPandas(visit, "t long")
+
+
+def throttle_replay(candidates: DataFrame, time_col: str = "sent_at") -> DataFrame:
     """Replay the throttle over candidate alert times; returns the sent times.
 
-    A candidate at least 300 s after the previous candidate is always sent, whatever came
-    before, so the history splits exactly into independent *segments* at such gaps. Segments are
-    found with the skew-safe sequence scan (no single-partition window). Segments of up to
-    ``fold_limit`` candidates are folded greedily as one native array aggregate each; larger
-    segments, such as a long stretch without a five-minute pause, are resolved exactly by pointer
-    doubling.
+    What a day sends depends only on its first send. So each day is first reduced to a table from
+    every possible first send to the end of the interval after the day's last one. Chaining these
+    tables, in the same way over wider spans, gives the true first send of each day, and from it
+    each day's sends follow. No task holds more than one day's candidates or, of a wider span, the
+    few that can come first in a day.
     """
-    times = (
-        candidates.select(F.unix_micros(F.col(time_col)).alias("t"))
-        .where(F.col("t").isNotNull())
-        .distinct()
-        .withColumn("_all", F.lit(0))
-        .withColumn("_ts", F.timestamp_micros("t"))
-    )
-
-    def gap_starts(cur, prev):
-        return (cur("t") - prev("t")) >= F.lit(THROTTLE_US)
-
-    interval = THROTTLE_US
-    from ..session import cut_lineage
-
-    segmented = sequence_scan(times, keys=["_all"], time_col="_ts", tiebreak=["t"], carry=["t"], change=gap_starts)
-    # Candidates are few next to readings; materialising them once lets the size check below
-    # and the replay itself read them without recomputing the runs.
-    nodes = cut_lineage(segmented.select(F.col("run_no").alias("segment"), "t"))
-    sizes = nodes.groupBy("segment").agg(F.count(F.lit(1)).alias("_n"))
-    sized = nodes.join(sizes, on="segment")
-    small = sized.where(F.col("_n") <= fold_limit)
-    # Greedy fold of one bounded segment: the first candidate is sent, then each candidate at
-    # least the interval after the last sent one. The fold runs as a native array aggregate.
-    ordered = F.array_sort(F.collect_list("t"))
-    start = F.struct(F.lit(None).cast("long").alias("last"), F.array().cast("array<long>").alias("sent"))
-
-    def step(acc, t):
-        send = acc["last"].isNull() | (t - acc["last"] >= F.lit(interval))
-        return F.when(send, F.struct(t.alias("last"), F.array_append(acc["sent"], t).alias("sent"))).otherwise(acc)
-
-    folded = small.groupBy("segment").agg(F.aggregate(ordered, start, step)["sent"].alias("_sent")).select(
-        F.explode("_sent").alias("t")
-    )
-    if sizes.where(F.col("_n") > fold_limit).isEmpty():
-        sent = folded
-    else:
-        large = sized.where(F.col("_n") > fold_limit).select("segment", "t")
-        sent = folded.unionByName(_doubling_sends(large, interval).select("t"))
-    return sent.select(F.timestamp_micros("t").alias(time_col))
+    times = candidates.select(F.unix_micros(F.col(time_col)).alias("t")).where(F.col("t").isNotNull()).distinct()
+    nodes = cut_lineage(times.withColumn("free", F.col("t") + F.lit(THROTTLE_US)))
+    return _sends(nodes, REPLAY_BLOCKS_US).select(F.timestamp_micros("t").alias(time_col))
 
 
 def digest(batch_counts: DataFrame, sender: str = DEFAULT_SENDER, recipient: str | None = None) -> DataFrame:

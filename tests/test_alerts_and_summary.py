@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+
+import pytest
 
 from runwatch.plans import alerts
 from runwatch.plans.summary import upsert
@@ -67,16 +70,21 @@ def test_upsert_adds_and_keeps(spark):
     assert rows["N"]["occurrence_count"] is None and rows["N"]["updated_at"] == BASE
 
 
-def test_replay_doubling_matches_fold(spark):
-    import random
-
+@pytest.mark.parametrize("pauses", [(1, 5, 40, 120), (1, 250, 299, 301, 900), (200, 40_000, 90_000, 9_000_000)])
+def test_replay_equals_going_through_all_candidates(spark, pauses):
+    """Days without a five-minute pause, days with some, and days without any candidate."""
     rnd = random.Random(3)
-    secs, t = [], 0
-    for _ in range(300):
-        t += rnd.choice([1, 5, 40, 120, 250, 299, 301, 900])
-        secs.append(t)
-    df = spark.createDataFrame([(BASE + dt.timedelta(seconds=s),) for s in secs], "sent_at timestamp")
-    folded = sorted(r[0] for r in alerts.throttle_replay(df).collect())
-    doubled = sorted(r[0] for r in alerts.throttle_replay(df, fold_limit=0).collect())
-    assert folded == doubled
-    assert all((b - a).total_seconds() >= 300 for a, b in zip(doubled, doubled[1:]))
+    times = [BASE]
+    while len(times) < 4000:
+        times.append(times[-1] + dt.timedelta(seconds=rnd.choice(pauses), microseconds=rnd.randrange(3)))
+    want = []
+    for time in times:
+        if not want or time - want[-1] >= dt.timedelta(seconds=300):
+            want.append(time)
+    rows = [(time,) for time in [*times, times[5], None]]
+    df = spark.createDataFrame(rows, "sent_at timestamp")
+    assert sorted(r[0] for r in alerts.throttle_replay(df).collect()) == want
+
+
+def test_replay_of_nothing(spark):
+    assert alerts.throttle_replay(spark.createDataFrame([], "sent_at timestamp")).count() == 0

@@ -25,7 +25,7 @@ from ..operators.patterns import driving_pattern_counts
 from ..operators.runs import state_runs
 from ..plans.summary import add_to_summary
 
-READINGS_SCHEMA = "id bigint, vin string, update_time timestamp, usage_mode string, batch_start timestamp"
+READINGS_SCHEMA = "id bigint, vin string, update_time timestamp, usage_mode string, batch_start timestamp, hour long"
 COUNTS_SCHEMA = "pattern_type string, occurrence_count bigint, batch_start timestamp, epoch long"
 
 
@@ -45,20 +45,22 @@ def start_detection_stream(stream: DataFrame, state_root: str, checkpoint: str,
                 F.col("id").alias("record_id"), "error_code", F.col("payload").alias("failed_payload"), "batch_start"
             )
             storage.write_part(rejected, f"{state_root}/quarantine", epoch, run)
-            readings = P.readings(decoded).select("id", "vin", "update_time", "usage_mode", "batch_start")
-            storage.write_part(readings, f"{state_root}/readings", epoch, run)
-            touched = [r[0] for r in decoded.select("batch_start").distinct().collect()]
+            hour = F.expr("unix_seconds(batch_start) div 3600").alias("hour")
+            readings = P.readings(decoded).select("id", "vin", "update_time", "usage_mode", "batch_start", hour)
+            storage.write_part(readings, f"{state_root}/readings", epoch, run, ("hour",))
+            touched = decoded.select("batch_start", hour).distinct().collect()
         finally:
             decoded.unpersist()
         if not touched:
             return
-        readings = storage.read_parts(spark, f"{state_root}/readings", READINGS_SCHEMA).where(
-            F.col("batch_start").isin(touched)
+        # Readings are stored by hour, so only the files of the touched hours are read.
+        readings = storage.read_parts(spark, f"{state_root}/readings", READINGS_SCHEMA, partitioned=True).where(
+            F.col("hour").isin([r["hour"] for r in touched])
         )
         counts = driving_pattern_counts(state_runs(readings, keys=("batch_start", "vin")), by=("batch_start",))
         # One marker row per touched hour, so an hour whose recount is now empty still supersedes
         # the counts an earlier epoch wrote for it.
-        markers = spark.createDataFrame([(None, 0, h, batch_id) for h in touched], COUNTS_SCHEMA)
+        markers = spark.createDataFrame([(None, 0, r["batch_start"], batch_id) for r in touched], COUNTS_SCHEMA)
         recount = counts.select(
             "pattern_type", "occurrence_count", "batch_start", F.lit(batch_id).cast("long").alias("epoch")
         ).unionByName(markers)

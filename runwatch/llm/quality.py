@@ -1,74 +1,91 @@
 """Text quality by perplexity under an interpolated modified Kneser-Ney model of trusted text.
 
-The model predicts each character from the three before it, over an alphabet of 64 symbols, so
-that its tables have at most 64**4 rows whatever the corpus holds. All trusted text is counted;
-tasks emit each of their n-grams once with a count, and joins between the count tables, spread
-over the cluster by context, turn the counts into discounted probabilities.
+The model predicts each character from the three before it. Characters stand for themselves, so
+texts in any script are told apart, and the model grows with the trusted text. It is a stored table
+with a row for each n-gram and never leaves the cluster. Documents are packed into batches; the
+distinct n-grams of a batch are joined with the table, and what they find scores its documents.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from runwatch.llm.batches import map_lists
 from runwatch.llm.storage import broadcast_if_small, stored
 
 ORDER = 4
-BITS = 6
-SYMBOLS = 1 << BITS
-START, OTHER, FIRST = 0, 1, 2
+# Stands before, between and after texts.
+EDGE = "\n" * (ORDER - 1)
 COUNT_CHARS = 2_000_000
-
-
-def alphabet(trusted: DataFrame, text_col: str = "text") -> list[str]:
-    """The most frequent characters of all trusted texts, as many as have a symbol of their own."""
-
-    def count(batches):
-        total = np.zeros(0x110000, np.int64)
-        for (texts,) in batches:
-            for text in texts:
-                codes, n = np.unique(_code_points(text), return_counts=True)
-                total[codes] += n
-        seen = np.flatnonzero(total)
-        yield seen, total[seen]
-
-    counts = trusted.select(F.col(text_col).alias("text")).filter("text is not null")
-    counts = map_lists(counts, count, "code int, n long").groupBy("code").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "code").limit(SYMBOLS - FIRST).collect()
-    return [chr(r["code"]) for r in top]
-
-
-def train(trusted: DataFrame, text_col: str = "text") -> list[dict]:
-    """Two models, each of the trusted texts whose fold (see ``fold_of``) is its place in the list.
+# A batch of documents is closed when it has so many characters or different n-grams.
+BATCH_CHARS, BATCH_GRAMS = 16_000_000, 1_000_000
+FACTOR = np.uint64(0x9E3779B97F4A7C15)
+
+
+def ngram_counts(texts: list[str]) -> Iterator[tuple[list[str], np.ndarray]]:
+    """The n-grams of all texts and how often each occurs, in parts to be added up."""
+    codes = _code_points(EDGE + "".join(text + EDGE for text in texts))
+    for at in range(0, len(codes) - ORDER + 1, COUNT_CHARS):
+        yield from _counted(codes[at : at + COUNT_CHARS + ORDER - 1])
+
+
+def _counted(codes: np.ndarray) -> Iterator[tuple[list[str], np.ndarray]]:
+    starts = len(codes) - ORDER + 1
+    number = np.zeros(0x110000, np.uint64)
+    number[codes] = 1
+    letters = np.flatnonzero(number).astype(np.uint32)
+    if len(letters) > 1 << 16:  # their numbers would not fit into 16 bits each
+        yield from _counted(codes[: starts // 2 + ORDER - 1])
+        yield from _counted(codes[starts // 2 :])
+        return
+    number[letters] = np.arange(len(letters))
+    numbers = number[codes]
+    packed = numbers[:starts]
+    for i in range(1, ORDER):
+        packed = packed << np.uint64(16) | numbers[i : starts + i]
+    packed, n = np.unique(packed, return_counts=True)
+    shifts = np.arange(ORDER - 1, -1, -1, dtype=np.uint64) * np.uint64(16)
+    joined = letters[packed[:, None] >> shifts & np.uint64(0xFFFF)].tobytes().decode("utf-32-le", "surrogatepass")
+    yield [joined[i : i + ORDER] for i in range(0, len(joined), ORDER)], n
+
+
+def train(trusted: DataFrame, text_col: str = "text") -> DataFrame:
+    """Two models, each of the trusted texts of one fold (see ``fold_of``), as one stored table.
 
     A text is scored by the model that has not seen it, so that trusted and other texts compare.
+    Returns fold, gram (up to four characters), kept (the discounted share of its last character
+    after the others) and lost (the share left to shorter n-grams after it).
     """
-    letters = alphabet(trusted, text_col)
-    symbols = symbol_table(letters)
 
     def count(batches):
-        held, size = ([], []), 0
+        held, size = ([], []), [0, 0]
         for texts, folds in batches:
             for text, fold in zip(texts, folds):
-                for at in range(0, len(text), COUNT_CHARS):  # long texts in pieces that overlap
-                    piece = ngrams(text[max(0, at - ORDER + 1) : at + COUNT_CHARS], symbols)
-                    held[fold].append(piece[ORDER - 1 if at else 0 :])
-                size += len(text)
-                if size >= COUNT_CHARS:
-                    yield from _counted(held)
-                    held, size = ([], []), 0
-        yield from _counted(held)
+                held[fold].append(text)
+                size[fold] += len(text)
+                if size[fold] >= COUNT_CHARS:
+                    for grams, n in ngram_counts(held[fold]):
+                        yield [fold] * len(grams), grams, n
+                    held[fold].clear()
+                    size[fold] = 0
+        for fold in (0, 1):
+            if held[fold]:
+                for grams, n in ngram_counts(held[fold]):
+                    yield [fold] * len(grams), grams, n
 
     texts = trusted.select(F.col(text_col).alias("text"), fold_of(F.col(text_col)).alias("fold")).filter("text is not null")
-    grams = map_lists(texts, count, "fold int, gram int, n long").groupBy("fold", "gram").agg(F.sum("n").alias("n"))
-    rows = estimated(stored(grams, "ngram-counts"))
-    return [interpolated(letters, rows.filter(pc.equal(rows["fold"], fold))) for fold in (0, 1)]
+    grams = map_lists(texts, count, "fold int, gram string, n long").groupBy("fold", "gram").agg(F.sum("n").alias("n"))
+    return estimated(stored(grams, "ngram-counts"))
 
 
 def fold_of(text: Column) -> Column:
@@ -76,22 +93,24 @@ def fold_of(text: Column) -> Column:
     return F.pmod(F.xxhash64(F.coalesce(text, F.lit(""))), F.lit(2)).cast("int")
 
 
-def estimated(grams: DataFrame) -> pa.Table:
-    """Discounted shares of the n-grams of every order, from the counts of the longest in each fold.
+def estimated(grams: DataFrame) -> DataFrame:
+    """The model (see ``train``) from the counts of the longest n-grams in each fold.
 
-    At most twice the sum of 64**n for n up to 4 rows, whatever the size of the corpus.
+    The empty n-gram keeps an equal share for each known character and one for all others.
     """
     parts = []
     for order in range(ORDER, 0, -1):
-        if order < ORDER:  # how many different symbols come before the n-gram
-            shorter = F.expr(f"gram & {SYMBOLS**order - 1}").alias("gram")
+        if order < ORDER:  # how many different characters come before the n-gram
+            shorter = F.substring("gram", 2, order).alias("gram")
             grams = stored(grams.groupBy("fold", shorter).agg(F.count("*").alias("n")), "ngram-counts")
-        parts.append(discounted(grams).withColumn("order", F.lit(order)))
-    return reduce(DataFrame.unionByName, parts).toArrow()
+        parts.extend(discounted(grams, order))
+    parts.append(grams.groupBy("fold").agg((1 / (F.count("*") + 1)).alias("kept")).selectExpr("fold", "'' gram", "kept", "null lost"))
+    rows = reduce(DataFrame.unionByName, parts).groupBy("fold", "gram").agg(F.max("kept").alias("kept"), F.max("lost").alias("lost"))
+    return stored(rows.fillna({"kept": 0.0, "lost": 1.0}), "ngram-shares")
 
 
-def discounted(grams: DataFrame) -> DataFrame:
-    """fold, gram, kept (its discounted share of its context) and lost (the context's share for shorter n-grams)."""
+def discounted(grams: DataFrame, order: int) -> tuple[DataFrame, DataFrame]:
+    """What n-grams of one order keep, and what the contexts they stand in lose, as rows of the model."""
     ones = [F.count(F.when(F.col("n") == i, 1)) for i in range(1, 5)]
     cut = F.lit(0.5)
     for fold, *n in grams.groupBy("fold").agg(*ones).collect():  # two rows
@@ -100,61 +119,123 @@ def discounted(grams: DataFrame) -> DataFrame:
         d = [min(i - 0.1, max(0.1, i - (i + 1) * y * n[i] / n[i - 1])) for i in (1, 2, 3)]
         own = F.when(F.col("n") == 1, d[0]).when(F.col("n") == 2, d[1]).otherwise(d[2])
         cut = F.when(F.col("fold") == fold, own).otherwise(cut)
-    grams = grams.withColumn("context", F.shiftright("gram", BITS)).withColumn("cut", cut)
+    grams = grams.withColumn("context", F.substring("gram", 1, order - 1)).withColumn("cut", cut)
     contexts = grams.groupBy("fold", "context").agg(F.sum("n").alias("total"), F.sum("cut").alias("cuts"))
-    kept, lost = (F.col("n") - F.col("cut")) / F.col("total"), F.col("cuts") / F.col("total")
-    return grams.join(contexts, ["fold", "context"]).select("fold", "gram", kept.alias("kept"), lost.alias("lost"))
+    kept = grams.join(contexts, ["fold", "context"]).select("fold", "gram", ((F.col("n") - F.col("cut")) / F.col("total")).alias("kept"))
+    lost = contexts.select("fold", F.col("context").alias("gram"), (F.col("cuts") / F.col("total")).alias("lost"))
+    return kept.withColumn("lost", F.lit(None).cast("double")), lost.withColumn("kept", F.lit(None).cast("double"))
 
 
-def interpolated(letters: list[str], rows: pa.Table) -> dict:
-    """The model as plain arrays: shares of the longest n-grams above a dense table of the shorter ones."""
-    low = np.full(SYMBOLS, 1 / SYMBOLS)
-    for order in range(1, ORDER + 1):
-        part = rows.filter(pc.equal(rows["order"], order))
-        grams, kept = part["gram"].to_numpy(), part["kept"].to_numpy()
-        lost = np.ones(SYMBOLS ** (order - 1))
-        lost[grams >> BITS] = part["lost"].to_numpy()
-        if order < ORDER:
-            low = np.repeat(lost, SYMBOLS) * (np.tile(low, SYMBOLS) if order > 1 else low)
-            low[grams] += kept
-    return {
-        "letters": letters,
-        "grams": grams.astype(np.int32),
-        "kept": kept.astype(np.float32),
-        "lost": lost.astype(np.float32),
-        "low": low.astype(np.float32),
-    }
-
-
-def scorer(model: dict):
-    """A function from a text to its mean negative log-probability a character and its length."""
-    symbols, lost, low = symbol_table(model["letters"]), model["lost"], model["low"]
-    kept = np.zeros(SYMBOLS**ORDER, np.float32)
-    kept[model["grams"]] = model["kept"]
-
-    def score(text: str) -> tuple[float, int]:
-        total = 0.0
-        for at in range(0, len(text), COUNT_CHARS):
-            grams = ngrams(text[max(0, at - ORDER + 1) : at + COUNT_CHARS], symbols)[ORDER - 1 if at else 0 :]
-            p = kept[grams] + lost[grams >> BITS] * low[grams & (SYMBOLS ** (ORDER - 1) - 1)]
-            total -= float(np.log(p).sum(dtype=np.float64))
-        return (total / len(text) if text else 0.0), len(text)
-
-    return score
-
-
-def score_documents(docs: DataFrame, models: list[dict]) -> DataFrame:
-    """doc_id, lang, n_scored (characters) and log_perplexity (natural, a character; 0 for null and empty texts)."""
-    shared = docs.sparkSession.sparkContext.broadcast(models)  # bounded: see ``estimated``
+def packed_documents(docs: DataFrame) -> DataFrame:
+    """Documents (doc_id, lang, text) in stored batches of one fold, each with all n-grams to look up."""
 
     def run(batches):
-        scores = [scorer(model) for model in shared.value]
+        open_ = [Batch(), Batch()]
         for ids, langs, texts, folds in batches:
-            scored = [scores[1 - fold](text or "") for text, fold in zip(texts, folds)]
-            yield ids, langs, [s for s, _ in scored], [n for _, n in scored]
+            for doc_id, lang, text, fold in zip(ids, langs, texts, folds):
+                if open_[fold].add(doc_id, lang, text or ""):
+                    yield open_[fold].row(1 - fold)
+                    open_[fold] = Batch()
+        for fold in (0, 1):
+            if open_[fold].ids:
+                yield open_[fold].row(1 - fold)
 
     rows = docs.select("doc_id", F.col("lang").cast("string").alias("lang"), "text", fold_of(F.col("text")).alias("fold"))
-    return map_lists(rows, run, f"doc_id {dict(docs.dtypes)['doc_id']}, lang string, log_perplexity double, n_scored long")
+    kind = f"batch string, fold int, ids array<{dict(docs.dtypes)['doc_id']}>, langs array<string>, sizes array<long>"
+    return stored(map_lists(rows, run, f"{kind}, n_bytes long, texts binary, grams array<string>"), "packed-documents")
+
+
+class Batch:
+    """Documents to be scored together."""
+
+    def __init__(self):
+        self.ids, self.langs, self.texts, self.grams = [], [], [], set()
+        self.size = self.counted = self.seen = 0
+
+    def add(self, doc_id, lang: str | None, text: str) -> bool:
+        """Whether the batch is full with this document."""
+        self.ids.append(doc_id)
+        self.langs.append(lang)
+        self.texts.append(text)
+        self.size += len(text)
+        if self.size - self.counted >= COUNT_CHARS:
+            self._look()
+        return self.size >= BATCH_CHARS or len(self.grams) >= BATCH_GRAMS
+
+    def _look(self) -> None:
+        for grams, _ in ngram_counts(self.texts[self.seen :]):
+            self.grams.update(grams)
+        self.seen, self.counted = len(self.texts), self.size
+
+    def row(self, fold: int) -> list[list]:
+        """The batch as columns of one row; ``fold`` is that of the model to use."""
+        self._look()
+        grams, longer = list(self.grams), self.grams
+        for _ in range(ORDER):
+            longer = {g[1:] for g in longer} | {g[:-1] for g in longer}
+            grams.extend(longer)
+        data = "".join(self.texts).encode("utf-8", "surrogatepass")
+        packed = pa.Codec("zstd", compression_level=9).compress(data, asbytes=True)
+        sizes = [len(text) for text in self.texts]
+        return [[x] for x in (uuid4().hex, fold, self.ids, self.langs, sizes, len(data), packed, sorted(grams))]
+
+
+def hashed(codes: list[np.ndarray]) -> np.ndarray:
+    """A 64-bit number for each n-gram, given as one array for each place; those of one batch hardly ever share one."""
+    total = np.zeros(len(codes[0]), np.uint64)
+    for code in codes:
+        total = total * FACTOR + code
+    return total
+
+
+def log_shares(grams: pa.ChunkedArray, kept: np.ndarray, lost: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted numbers (see ``hashed``) of the longest n-grams and their interpolated log-probabilities."""
+    lengths = pc.utf8_length(grams).to_numpy()
+    empty = lengths == 0
+    keys, p, left = np.zeros(1, np.uint64), kept[empty], lost[empty]
+    for order in range(1, ORDER + 1):
+        own = lengths == order
+        codes = _code_points("".join(grams.filter(pa.array(own)).to_pylist())).reshape(-1, order).T
+        if order == 1:
+            context = shorter = np.zeros(codes.shape[1], np.int64)
+        else:
+            context, shorter = (np.searchsorted(keys, hashed(list(part))) for part in (codes[:-1], codes[1:]))
+        p = kept[own] + left[context] * p[shorter]
+        keys = hashed(list(codes))
+        order_of = np.argsort(keys)
+        keys, p, left = keys[order_of], p[order_of], lost[own][order_of]
+    return keys, np.log(p)
+
+
+def score_documents(docs: DataFrame, models: DataFrame) -> DataFrame:
+    """doc_id, lang, n_scored (characters) and log_perplexity (natural, a character; 0 for null and empty texts)."""
+    packed = packed_documents(docs)
+    kind = f"doc_id {dict(docs.dtypes)['doc_id']}, lang string, log_perplexity double, n_scored long"
+    schema = to_arrow_schema(StructType.fromDDL(kind))
+
+    def score(batch: pa.Table, found: pa.Table) -> pa.Table:
+        keys, shares = log_shares(found["gram"], found["kept"].to_numpy(), found["lost"].to_numpy())
+        row = batch.to_pylist()[0]
+        texts = pa.decompress(row["texts"], row["n_bytes"], "zstd", asbytes=True).decode("utf-8", "surrogatepass")
+        at, scores = 0, []
+        for size in row["sizes"]:
+            total = 0.0
+            for start in range(at, at + size, COUNT_CHARS):
+                end = min(start + COUNT_CHARS, at + size)
+                before = (EDGE + texts[max(at, start - ORDER + 1) : start])[1 - ORDER :]
+                codes = _code_points(before + texts[start:end])
+                own, n = np.unique(hashed([codes[i : i + end - start] for i in range(ORDER)]), return_counts=True)
+                total -= float(shares[np.searchsorted(keys, own)] @ n)
+            scores.append(total / size if size else 0.0)
+            at += size
+        return pa.table([pa.array(c, f.type) for c, f in zip((row["ids"], row["langs"], scores, row["sizes"]), schema)], schema=schema)
+
+    wanted = packed.select("batch", "fold", F.explode("grams").alias("gram"))
+    found = wanted.join(models, ["fold", "gram"], "left").select(
+        F.col("batch").alias("of_batch"), "gram", F.coalesce("kept", F.when(F.col("gram") == "", 1 / 0x110000).otherwise(0.0)).alias("kept"),
+        F.coalesce("lost", F.lit(1.0)).alias("lost"),
+    )
+    return packed.drop("fold", "grams").groupBy("batch").cogroup(found.groupBy("of_batch")).applyInArrow(score, kind)
 
 
 def quality_scores(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.995) -> DataFrame:
@@ -170,7 +251,7 @@ def quality_scores(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.
     """
     ids = broadcast_if_small(stored(trusted_ids.select("doc_id").filter("doc_id is not null").distinct(), "trusted"))
     models = train(docs.join(ids, "doc_id", "left_semi"))
-    if not any(len(model["grams"]) for model in models):
+    if models.isEmpty():
         return docs.select(
             "doc_id", F.col("lang").cast("string").alias("lang"), F.lit(1.0).alias("perplexity"),
             F.lit(0.0).alias("excess"), F.lit(True).alias("accepted"),
@@ -194,28 +275,5 @@ def quality_scores(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.
     )
 
 
-def symbol_table(letters: list[str]) -> np.ndarray:
-    table = np.full(0x110000, OTHER, np.int32)
-    for i, letter in enumerate(letters):
-        table[ord(letter)] = i + FIRST
-    return table
-
-
-def ngrams(text: str, symbols: np.ndarray) -> np.ndarray:
-    """One packed n-gram for each character, ending there; the text is preceded by start symbols."""
-    codes = np.concatenate([np.full(ORDER - 1, START, np.int32), symbols[_code_points(text)]])
-    grams = codes[ORDER - 1 :].copy()
-    for back in range(1, ORDER):
-        grams |= codes[ORDER - 1 - back : len(codes) - back] << (BITS * back)
-    return grams
-
-
 def _code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
-
-
-def _counted(held: tuple[list[np.ndarray], ...]):
-    for fold, pieces in enumerate(held):
-        if pieces:
-            grams, n = np.unique(np.concatenate(pieces), return_counts=True)
-            yield np.full(len(grams), fold), grams, n

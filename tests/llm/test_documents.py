@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -144,6 +145,27 @@ def test_quality_rejects_unlike_text(spark):
     assert all(by_id(quality.quality_scores(documents(spark, ODD), good.limit(0)), "accepted").values())
 
 
+def test_quality_tells_prose_from_junk_in_a_rare_script(spark):
+    rng = np.random.default_rng(5)
+    latin = ["".join(rng.choice(list("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"), 6)) for _ in range(300)]
+    cyrillic = ["река", "камень", "ходит", "под", "светом", "зелёный", "дом", "семь"]
+    rows = [(i, " ".join(rng.choice(latin, 400)), "en", "a") for i in range(100)]
+    rows += [(i, " ".join(rng.choice(cyrillic, 60)), "ru", "a") for i in range(100, 160)]
+    mixed = ["".join(rng.permutation(list(word))) for word in rng.choice(cyrillic, 60)]
+    rows += [(900, " ".join(mixed), "ru", "a"), (901, " ".join(rng.choice(cyrillic, 60)), "ru", "a")]
+    found = by_id(quality.quality_scores(documents(spark, rows), spark.range(160).toDF("doc_id")), "accepted")
+    assert not found[900] and found[901]
+
+
+def test_ngram_counts_are_complete(monkeypatch):
+    monkeypatch.setattr(quality, "COUNT_CHARS", 7)
+    texts, counts = ["abcabcabc", "", "я𝄞\x00 abc"], Counter()
+    for grams, n in quality.ngram_counts(texts):
+        counts.update(dict(zip(grams, n.tolist())))
+    whole = "\n\n\n" + "".join(t + "\n\n\n" for t in texts)
+    assert counts == Counter(whole[i : i + 4] for i in range(len(whole) - 3))
+
+
 def test_languages(spark):
     texts = {"aa": "kato malo pire dusa", "bb": "strunk wolth grimpf schalt"}
     rows = [(i * 10 + j, " ".join(np.random.default_rng(i).permutation(t.split())), lang, "a") for i in range(20) for j, (lang, t) in enumerate(texts.items())]

@@ -7,7 +7,7 @@ order, keeping each result as Parquet on shared storage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runwatch.llm import decontamination, mixing, quality, queries, simhash, toxicity
@@ -15,47 +15,63 @@ from runwatch.llm.storage import broadcast_if_small, stored
 from runwatch.sources.tables import read_table
 
 
-def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` whose doc_id is not in ``ids``; documents without an id stay."""
-    ids = stored(ids.select("doc_id").distinct(), "rejected")
-    return docs.join(broadcast_if_small(ids), "doc_id", "left_anti").select(docs.columns)
+def row_key(docs: DataFrame) -> Column:
+    """What tells a row from others, also where ids are missing or shared; only equal rows have one key.
+
+    Keys are in order of doc_id, those of rows without one last.
+    """
+    content = [part for c in ("text", "lang", "source") if c in docs.columns for part in (F.isnull(c), F.col(c))]
+    return F.struct(F.isnull("doc_id").alias("no_id"), F.col("doc_id").alias("id"), F.xxhash64(*content).alias("content"))
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with the key of each row as its doc_id."""
+    return docs.withColumn("doc_id", row_key(docs))
+
+
+def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """``docs`` whose key is not among the doc_id of ``keys``."""
+    keys = stored(keys.select(F.col("doc_id").alias("row_key")).distinct(), "rejected")
+    return docs.withColumn("row_key", row_key(docs)).join(broadcast_if_small(keys), "row_key", "left_anti").select(docs.columns)
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that score as toxic under a lexicon learned from the labels."""
     labels = read_table(spark, sf_dir, "labels").select("doc_id", "toxic")
-    return without(docs, toxicity.toxicity(docs, toxicity.learn(docs, labels)).filter("predicted = 1"))
+    return without(docs, toxicity.toxicity(keyed(docs), toxicity.learn(docs, labels)).filter("predicted = 1"))
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that read unlike the texts labelled good in their language."""
-    return without(docs, quality.quality_scores(docs, queries.trusted(spark, sf_dir)).filter("not accepted"))
+    good = docs.join(queries.trusted(spark, sf_dir), "doc_id", "left_semi")
+    return without(docs, quality.quality_scores(keyed(docs), keyed(good)).filter("not accepted"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document of the smallest doc_id of each near-duplicate group, once if its row is repeated."""
-    groups = stored(simhash.near_duplicates(docs, words=4, distance=4), "groups")
-    kept = without(docs, groups.filter("doc_id != component_id"))
-    repeated = broadcast_if_small(stored(groups.groupBy("doc_id").count().filter("count > 1").select("doc_id"), "repeated"))
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(docs.columns)
+    groups = stored(simhash.near_duplicates(keyed(docs), words=4, distance=4), "groups")
+    kept = without(docs, groups.filter("doc_id != component_id")).withColumn("row_key", row_key(docs))
+    repeated = groups.groupBy("doc_id").count().filter("count > 1").select(F.col("doc_id").alias("row_key"))
+    repeated = broadcast_if_small(stored(repeated, "repeated"))
+    once = kept.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"])
+    return kept.join(repeated, "row_key", "left_anti").unionByName(once).select(docs.columns)
 
 
 def remove_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
-    found = decontamination.find_passages(docs, read_table(spark, sf_dir, "benchmark"), queries.PHRASE_WORDS)
+    found = decontamination.find_passages(keyed(docs), read_table(spark, sf_dir, "benchmark"), queries.PHRASE_WORDS)
     return without(docs, found)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document as often as the mix of sources asks, one row a copy, numbered by the added ``copy``.
 
-    Rows that share a doc_id are taken equally often; documents without an id are taken once.
+    Equal rows are taken equally often.
     """
-    taken = mixing.mix(docs, queries.MIX_WEIGHTS, queries.MIX_SHARE, queries.MIX_MOST)
-    taken = stored(taken.groupBy("doc_id").agg(F.max("copies").cast("int").alias("mix_copies")), "copies")
-    copies = F.when(F.col("doc_id").isNull(), 1).otherwise(F.col("mix_copies"))
-    mixed = docs.join(broadcast_if_small(taken), "doc_id", "left").withColumn("mix_copies", copies).filter("mix_copies > 0")
+    taken = mixing.mix(keyed(docs), queries.MIX_WEIGHTS, queries.MIX_SHARE, queries.MIX_MOST)
+    taken = taken.groupBy(F.col("doc_id").alias("row_key")).agg(F.max("copies").cast("int").alias("mix_copies"))
+    taken = broadcast_if_small(stored(taken, "copies"))
+    mixed = docs.withColumn("row_key", row_key(docs)).join(taken, "row_key").filter("mix_copies > 0")
     return mixed.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("mix_copies"))).alias("copy"))
 
 

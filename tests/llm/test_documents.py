@@ -216,6 +216,19 @@ def test_pipeline_stages_take_odd_rows(spark, data_dir):
     assert sorted(r["doc_id"] for r in once.collect()) == [1, 4, 5, 7]
 
 
+def test_pipeline_decides_by_row(spark, data_dir):
+    import corpus_pipeline
+
+    root = os.path.join(data_dir, "sf0.001")
+    passage = spark.read.parquet(f"{root}/benchmark.parquet").first()["text"]
+    rows = [(None, passage, "en", "a"), (9, passage, "en", "a"), (9, "a short clean text", "en", "a"), (None, "some other words here", "en", "a")]
+    docs = documents(spark, rows)
+    texts = lambda df: sorted(r["text"] for r in df.collect())
+    clean = ["a short clean text", "some other words here"]
+    assert texts(corpus_pipeline.remove_benchmark(spark, docs, root)) == clean
+    assert texts(corpus_pipeline.drop_near_duplicates(spark, docs, root)) == sorted([passage, *clean])
+
+
 def test_item_digest(spark, data_dir):
     row = queries.benchmark_contamination(spark, os.path.join(data_dir, "sf0.001")).filter("not contaminated").first()
     assert row["items_sha256"] == hashlib.sha256(b"").hexdigest() and row["n_items"] == row["n_hit"] == 0

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runwatch.llm import decontamination, language, mixing, neighbours, quality, simhash, tokens, toxicity, warc
+from runwatch.llm import (
+    clustering, decontamination, language, license_texts, licenses, mixing, neighbours, quality, simhash, tokens, toxicity, warc,
+    whitening,
+)
 from runwatch.session import scratch_path
 from runwatch.sources.tables import read_table
 
@@ -76,6 +80,47 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding along the 16 directions of largest variance, scaled to unit variance."""
+    return whitening.whiten(read_table(spark, root, "embeddings"), components=16)
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """Which licenses every document names or quotes, to keep or drop it by its terms."""
+    known = license_texts.PHRASES + license_texts.templates()
+    found = licenses.find_licenses(read_table(spark, root, "documents"), [text for _, text in known])
+    label = F.array(*(F.lit(label) for label, _ in known))
+    named = F.filter("found", lambda place: place["template"] < len(license_texts.PHRASES))
+
+    def labels(places: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda p: label[p["template"]]))), ",")
+
+    starts = F.transform(named, lambda place: place["start"])
+    return found.select(
+        "doc_id", "n_words", F.size(named).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"), labels(named).alias("base_labels"), labels(F.col("found")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("found", lambda place: place["similarity"])), F.lit(0.0)).alias("score"),
+    )
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster of every embedding, with how tight each cluster and the whole clustering is."""
+    assigned, centroids = clustering.cluster(read_table(spark, root, "embeddings"), clusters=16, rounds=3, components=64)
+    sums = assigned.groupBy("cluster").agg(F.sum(F.col("distance").cast("decimal(38,0)")).alias("n")).collect()
+    total = fitting(sum(int(row["n"]) for row in sums))
+    digests = [hashlib.sha256(",".join(map(str, centre)).encode()).hexdigest() for centre in centroids]
+    rows = [(row["cluster"], fitting(int(row["n"])), total, digests[row["cluster"]]) for row in sums]
+    kind = "cluster int, cluster_inertia long, inertia long, centroid_sha256 string"
+    return assigned.join(F.broadcast(spark.createDataFrame(rows, kind)), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def fitting(n: int) -> int | None:
+    """``n`` if it fits into 64 bits."""
+    return n if n < 1 << 63 else None
+
+
 def trusted(spark: SparkSession, root: str) -> DataFrame:
     """Ids of the documents labelled good."""
     return read_table(spark, root, "labels").filter("quality = 1").select("doc_id")

@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from runwatch.llm.batches import map_lists
-from runwatch.llm.storage import broadcast_if_small, stored
+from runwatch.llm.storage import broadcast_if_small, stored, stored_by
 
 ORDER = 4
 # Stands before, between and after texts.
@@ -141,8 +141,9 @@ def packed_documents(docs: DataFrame) -> DataFrame:
                 yield open_[fold].row(1 - fold)
 
     rows = docs.select("doc_id", F.col("lang").cast("string").alias("lang"), "text", fold_of(F.col("text")).alias("fold"))
-    kind = f"batch string, fold int, ids array<{dict(docs.dtypes)['doc_id']}>, langs array<string>, sizes array<long>"
-    return stored(map_lists(rows, run, f"{kind}, n_bytes long, texts binary, grams array<string>"), "packed-documents")
+    kind = f"batch long, fold int, ids array<{dict(docs.dtypes)['doc_id']}>, langs array<string>, sizes array<long>"
+    packed = map_lists(rows, run, f"{kind}, n_bytes long, texts binary, grams array<string>")
+    return stored_by(packed, "batch", "packed-documents")
 
 
 class Batch:
@@ -177,7 +178,7 @@ class Batch:
         data = "".join(self.texts).encode("utf-8", "surrogatepass")
         packed = pa.Codec("zstd", compression_level=9).compress(data, asbytes=True)
         sizes = [len(text) for text in self.texts]
-        return [[x] for x in (uuid4().hex, fold, self.ids, self.langs, sizes, len(data), packed, sorted(grams))]
+        return [[x] for x in (uuid4().int >> 65, fold, self.ids, self.langs, sizes, len(data), packed, sorted(grams))]
 
 
 def hashed(codes: list[np.ndarray]) -> np.ndarray:

@@ -55,7 +55,7 @@ def document_token_counts(spark: SparkSession, root: str, tokenizer_dir: str | N
     """
     with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         tokenizer = file.read()
-    return tokens.token_counts(read_table(spark, root, "documents"), tokenizer, limit=2048)
+    return tokens.within_budget(tokens.prefix_counts(read_table(spark, root, "documents"), tokenizer), limit=2048)
 
 
 def source_mixture(spark: SparkSession, root: str) -> DataFrame:

@@ -180,20 +180,32 @@ def tokenizer():
         return file.read()
 
 
-def test_prefix_counts_equal_whole_encodings(spark, tokenizer):
+def test_prefix_counts_equal_whole_encodings(spark, tokenizer, monkeypatch):
     from tokenizers import Tokenizer
 
+    monkeypatch.setattr(tokens, "SLICE_BYTES", 100)
     whole = Tokenizer.from_str(tokenizer)
+    count = lambda text: len(whole.encode(text, add_special_tokens=False))
     texts = [
-        "It's a Test, isn't it?", "a b c\x1cd\x85e", "x<|endoftext|>y <|startoftext|>", "é ́x ΣΑΣ İ", "''s 're 12 3a",
-        "日本語 text 👩‍👩‍👧", "\n\t", "a" * 300, "word " * 3000,
+        "It's a Test, isn't it?", "a b c\x1cd\x85e", "x<|endoftext|>y <|startoftext|>", "é ́x ΣΑΣ İ", "''s 're 12 3a",
+        "日本語 text 👩‍👩‍👧", "\n\t", "a" * 300, "word " * 3000, "end", "start over", "日本語のテキストには空白がありません。" * 9 + " b 👩‍👩‍👧" * 4,
     ]
     rows = [(i + 10, t, None, None) for i, t in enumerate(texts)] + ODD
-    found = by_id(tokens.token_counts(documents(spark, rows), tokenizer, 4), "n_tokens", "cut_chars", "n_bytes")
+    stored = tokens.prefix_counts(documents(spark, rows), tokenizer)
+    points = by_id(stored, "ends", "counts")
     for i, text, *_ in rows:
-        encoding = whole.encode(text or "", add_special_tokens=False)
-        cut = encoding.offsets[3][1] if len(encoding) > 4 else None
-        assert found[i] == (len(encoding), cut, len((text or "").encode())), text
+        text = text or ""
+        ends, counts = points[i]
+        assert not text.split() or (counts[-1], ends[-1]) == (count(text), len(text.rstrip(" \n\t"))), text
+        ends_of_tokens = [end for _, end in whole.encode(text, add_special_tokens=False).offsets]
+        for end, n in list(zip(ends, counts))[:60]:
+            assert sum(e <= end for e in ends_of_tokens) == n, (text, end)
+    for limit in (0, 4, 50):
+        found = by_id(tokens.within_budget(stored, limit), "n_tokens", "over_limit", "cut_chars", "n_bytes")
+        for i, text, *_ in rows:
+            total, cut = count(text or ""), max([0, *(e for e, n in zip(*points[i]) if n <= limit)])
+            assert found[i] == (total, total > limit, cut if total > limit else None, len((text or "").encode())), text
+    assert tokens.prefix_counts(documents(spark, []), tokenizer).count() == 0
 
 
 def test_held_out_labels(spark, data_dir):

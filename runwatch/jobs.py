@@ -26,10 +26,12 @@ from .plans import summary as summary_plans
 from . import storage
 from .session import scratch_path, table_state_path
 from .sources import api
+from .sources import polling
 from .sources import topic as topic_source
 from .streaming import detection as stream_detection
 from .streaming import landing as stream_landing_ops
 from .streaming import runs as stream_runs
+from .streaming import service
 from .sources.tables import API_LANDING, TOPIC_LANDING, Landing, read_landing, read_table, stream_table, unprocessed
 
 # ---------------------------------------------------------------------------------------------
@@ -659,6 +661,15 @@ def detection_stream(spark: SparkSession, root: str, state_root: str | None = No
     return stream_detection.stream_summary(spark, read_table(spark, root, "pattern_summary"), state_root)
 
 
+def monitoring_service(spark: SparkSession, root: str, state_root: str | None = None) -> DataFrame:
+    """The whole service over the recorded polls read as a stream: land their records, run the
+    shipped rule and three user-written ones by the hour, and keep running totals per pattern type."""
+    state_root = state_root or scratch_path(spark, "monitoring-service")
+    attempts = stream_table(spark, root, "api_responses", polling.ATTEMPT_SCHEMA)
+    service.start_service(attempts, state_root, read_table(spark, root, "raw_api_data").select("id")).awaitTermination()
+    return service.running_totals(spark, state_root, read_table(spark, root, "pattern_summary"))
+
+
 def _topic_stream(spark: SparkSession, root: str) -> DataFrame:
     return stream_table(spark, root, "topic_messages", stream_landing_ops.TOPIC_SCHEMA)
 

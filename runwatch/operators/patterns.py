@@ -65,28 +65,28 @@ def driving_pattern_counts(runs: DataFrame, by: Sequence[str] = ()) -> DataFrame
     )
 
 
-def single_count(rows: DataFrame, pattern_type: str) -> DataFrame:
-    """One ``pattern_type, occurrence_count`` row counting ``rows``, or none if there are none."""
+def single_count(rows: DataFrame, pattern_type: str, by: Sequence[str] = ()) -> DataFrame:
+    """One ``by..., pattern_type, occurrence_count`` row counting ``rows``, or none if there are none."""
     return (
-        rows.agg(F.count(F.lit(1)).alias("occurrence_count"))
+        rows.groupBy(*by).agg(F.count(F.lit(1)).alias("occurrence_count"))
         .where(F.col("occurrence_count") > 0)
-        .select(F.lit(pattern_type).alias("pattern_type"), "occurrence_count")
+        .select(*by, F.lit(pattern_type).alias("pattern_type"), "occurrence_count")
     )
 
 
-def inactive_48h(runs: DataFrame) -> DataFrame:
+def inactive_48h(runs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Inactive runs longer than 48 hours, counted as ``INACTIVE_WARNING_48H``."""
     rows = runs.where((F.col("usage_mode") == F.lit(INACTIVE)) & (F.col("duration_us") > F.lit(INACTIVE_OVER_US)))
-    return single_count(rows, INACTIVE_TYPE)
+    return single_count(rows, INACTIVE_TYPE, by)
 
 
-def speed_violation(readings: DataFrame, limit_kph: float = 130.0) -> DataFrame:
+def speed_violation(readings: DataFrame, limit_kph: float = 130.0, by: Sequence[str] = ()) -> DataFrame:
     """Readings whose numeric ``speed`` is strictly above ``limit_kph``, counted once each."""
     rows = readings.where(F.col("speed") > F.lit(float(limit_kph)))
-    return single_count(rows, SPEED_TYPE)
+    return single_count(rows, SPEED_TYPE, by)
 
 
-def voltage_drop(scanned: DataFrame, limit_volts: float = 0.5) -> DataFrame:
+def voltage_drop(scanned: DataFrame, limit_volts: float = 0.5, by: Sequence[str] = ()) -> DataFrame:
     """Pairs of consecutive readings whose voltage falls by strictly more than ``limit_volts``.
 
     ``scanned`` must carry ``voltage`` and ``prev_voltage`` (a scan with ``voltage`` carried).
@@ -97,4 +97,4 @@ def voltage_drop(scanned: DataFrame, limit_volts: float = 0.5) -> DataFrame:
     exact = before.try_cast("decimal(38,18)") - now.try_cast("decimal(38,18)")
     over = F.coalesce(exact > F.lit(str(limit_volts)).cast("decimal(38,18)"), before - now > F.lit(float(limit_volts)))
     rows = scanned.where(over)
-    return single_count(rows, VOLTAGE_TYPE)
+    return single_count(rows, VOLTAGE_TYPE, by)

@@ -18,10 +18,11 @@ from __future__ import annotations
 
 import datetime as dt
 import http.client
+import json
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -33,7 +34,8 @@ from ..functions.times import utc_day
 MAX_ATTEMPTS = 3
 BACKOFF_S = (60, 120)
 TIMEOUT_S = 30
-# Distinct top-level record keys above this are treated as a broken feed, not a schema.
+# Takes a URL, a token and a timeout in seconds; gives status and body, (None, None) if the request timed out.
+Transport = Callable[[str, str | None, float], tuple[int | None, str | None]]
 
 FETCH_SCHEMA = "request_id bigint, attempts int, succeeded boolean, body string, error string"
 
@@ -48,20 +50,28 @@ def replay_polls(responses: DataFrame) -> DataFrame:
     Attempts are ranked per poll (a poll has at most a handful of rows), the first three are
     kept, and the first successful one wins; later attempts are ignored.
     """
-    ranked = responses.withColumn(
+    return judged_polls(responses).drop("answered_at")
+
+
+def judged_polls(responses: DataFrame) -> DataFrame:
+    """``replay_polls`` with ``answered_at``, when the successful attempt was made (null if none was)."""
+    # Attempts are judged first, so that the bodies of failed ones are not shuffled.
+    tried = responses.select("request_id", "attempt", "requested_at", F.coalesce(_attempt_ok(), F.lit(False)).alias("_ok"), "body")
+    tried = tried.withColumn("body", F.when(F.col("_ok"), F.col("body")))
+    ranked = tried.withColumn(
         "_rank", F.row_number().over(Window.partitionBy("request_id").orderBy("attempt"))
     ).where(F.col("_rank") <= MAX_ATTEMPTS)
-    ranked = ranked.withColumn("_ok", _attempt_ok())
     per_poll = ranked.groupBy("request_id").agg(
         F.min(F.when(F.col("_ok"), F.col("_rank"))).alias("_success"),
         F.count(F.lit(1)).alias("_logged"),
-        F.min_by(F.col("body"), F.when(F.col("_ok"), F.col("_rank"))).alias("_body"),
+        F.min_by(F.struct("body", "requested_at"), F.when(F.col("_ok"), F.col("_rank"))).alias("_answer"),
     )
     return per_poll.select(
         "request_id",
         F.coalesce(F.col("_success"), F.col("_logged")).cast("int").alias("attempts"),
         F.col("_success").isNotNull().alias("succeeded"),
-        F.when(F.col("_success").isNotNull(), F.col("_body")).alias("body"),
+        F.when(F.col("_success").isNotNull(), F.col("_answer.body")).alias("body"),
+        F.when(F.col("_success").isNotNull(), F.col("_answer.requested_at")).cast("timestamp").alias("answered_at"),
     )
 
 
@@ -149,7 +159,7 @@ def endpoint_health(responses: DataFrame) -> DataFrame:
     )
 
 
-def urllib_transport() -> Callable[[str, str | None, float], tuple[int | None, str | None]]:
+def urllib_transport() -> Transport:
     """A transport doing a GET with a bearer token: ``(status, body)``, ``(None, None)`` on timeout.
 
     Built by a factory so the function travels to executors by value.
@@ -168,10 +178,40 @@ def urllib_transport() -> Callable[[str, str | None, float], tuple[int | None, s
     return get
 
 
+def is_json(text: str | None) -> bool:
+    """Whether a body is one JSON value; ``NaN`` and ``Infinity`` are not JSON."""
+
+    def reject(value):
+        raise ValueError(value)
+
+    try:
+        json.loads(text or "", parse_constant=reject)
+        return True
+    except ValueError:
+        return False
+
+
+def attempts(url: str, token: str | None, transport: Transport, sleep: Callable[[float], None] = time.sleep) -> Iterator[dict]:
+    """The attempts of one live poll, up to the first that succeeds."""
+    for attempt in range(1, MAX_ATTEMPTS + 1):
+        started = dt.datetime.now(dt.timezone.utc)
+        status, body = transport(url, token, TIMEOUT_S)
+        ok = status == 200 and is_json(body)
+        yield {
+            "attempt": attempt, "requested_at": started, "status": status, "body": body, "ok": ok,
+            "elapsed_ms": int((dt.datetime.now(dt.timezone.utc) - started).total_seconds() * 1000),
+            "error": None if ok else "timeout" if status is None else f"status {status}",
+        }
+        if ok:
+            return
+        if attempt < MAX_ATTEMPTS:
+            sleep(BACKOFF_S[attempt - 1])
+
+
 def fetch_polls(
     requests: DataFrame,
     token: str | None = None,
-    transport: Callable[[str, str | None, float], tuple[int | None, str | None]] | None = None,
+    transport: Transport | None = None,
     sleep: Callable[[float], None] = time.sleep,
     fail_on_exhausted: bool = True,
 ) -> DataFrame:
@@ -182,41 +222,16 @@ def fetch_polls(
     it is reported with ``succeeded`` false. Write the result before using it: a retried task
     fetches again.
     """
-    max_attempts, backoff, timeout_s = MAX_ATTEMPTS, BACKOFF_S, TIMEOUT_S
     transport = transport or urllib_transport()
 
-    def valid_json(text: str | None) -> bool:
-        import json
-
-        if text is None:
-            return False
-
-        def reject(value):
-            raise ValueError(value)
-
-        try:
-            json.loads(text, parse_constant=reject)
-            return True
-        except ValueError:
-            return False
-
     def fetch(batches):
         for pdf in batches:
             out = []
             for request_id, url in zip(pdf["request_id"], pdf["endpoint"]):
-                body, ok, attempts, error = None, False, 0, None
-                for attempt in range(1, max_attempts + 1):
-                    attempts = attempt
-                    status, text = transport(url, token, timeout_s)
-                    if status == 200 and valid_json(text):
-                        body, ok = text, True
-                        break
-                    error = "timeout" if status is None else f"status {status}"
-                    if attempt < max_attempts:
-                        sleep(backoff[attempt - 1])
-                if not ok and fail_on_exhausted:
-                    raise ConnectionError(f"poll {request_id} failed after {attempts} attempts: {error}")
-                out.append((int(request_id), attempts, ok, body, None if ok else error))
+                *_, last = attempts(url, token, transport, sleep)
+                if not last["ok"] and fail_on_exhausted:
+                    raise ConnectionError(f"poll {request_id} failed after {last['attempt']} attempts: {last['error']}")
+                out.append((int(request_id), last["attempt"], last["ok"], last["body"] if last["ok"] else None, last["error"]))
             yield pd.DataFrame(out, columns=["request_id", "attempts", "succeeded", "body", "error"])
 
     return requests.select("request_id", "endpoint").mapInPandas(fetch, FETCH_SCHEMA)

@@ -358,6 +358,8 @@ SELECT topic, CAST(kafka_ts AS DATE) AS day, count(*) AS messages,
 FROM messages GROUP BY 1, 2"""
 
 MORE_QUERIES = [
+    "driving_gap_causes",
+    "fleet_usage_report",
     "scan_unprocessed",
     "batch_ids",
     "mark_processed",
@@ -658,3 +660,26 @@ MORE_QUERIES += [
     "alert_outbox_per_batch",
     "detection_state_size",
 ]
+
+FLEET_USAGE_REPORT = f"""WITH {_decoded_cte()}, {_decoded_cte("raw_kafka_events", "event_payload", "kdecoded")},
+readings AS (SELECT * FROM decoded WHERE error_code IS NULL AND vin IS NOT NULL
+             UNION ALL SELECT * FROM kdecoded WHERE error_code IS NULL AND vin IS NOT NULL),
+{_runs_ctes(keys="source_table, vin")},
+dated AS (SELECT *, CAST(end_time AS DATE) AS day FROM runs)
+SELECT day, usage_mode, source_table, grouping(day) = 1 AS all_days, grouping(usage_mode) = 1 AS all_modes,
+       grouping(source_table) = 1 AS all_sources, count(*) AS runs, count(DISTINCT vin) AS vehicles,
+       CAST(coalesce(sum(duration_us), 0) AS BIGINT) AS duration_us,
+       count(*) FILTER (WHERE usage_mode = 'DRIVING' AND duration_us > 600000000) AS critical,
+       count(*) FILTER (WHERE usage_mode = 'DRIVING' AND duration_us > 180000000 AND duration_us <= 600000000) AS warning
+FROM dated GROUP BY CUBE (day, usage_mode, source_table) HAVING count(*) > 0"""
+
+DRIVING_GAP_CAUSES = f"""{_READINGS}, {_decoded_cte("raw_kafka_events", "event_payload", "kdecoded")}, {_POLLS},
+gaps AS (SELECT vin, prev_time AS gap_start, update_time AS gap_end FROM ordered
+         WHERE usage_mode = 'DRIVING' AND prev_mode = 'DRIVING' AND update_time - prev_time > INTERVAL 300 SECONDS),
+spans AS (SELECT request_id, min(requested_at) AS a, max(requested_at) AS b FROM api_responses GROUP BY 1),
+failed AS (SELECT a, b FROM spans JOIN polls USING (request_id) WHERE NOT coalesce(succeeded, false))
+SELECT vin, gap_start, gap_end,
+       (SELECT count(*) FROM failed WHERE a <= gap_end AND b >= gap_start) AS failed_polls,
+       (SELECT count(*) FROM kdecoded k WHERE k.error_code IS NULL AND k.vin = gaps.vin
+          AND k.update_time > gap_start AND k.update_time < gap_end) AS topic_readings
+FROM gaps"""

@@ -7,6 +7,8 @@ defaults and can be overridden by keyword.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,11 +16,12 @@ from .functions import payloads as P
 from .functions.times import utc_start
 from .operators import patterns
 from .operators import rules as rules_ops
-from .operators import user_rules
-from .operators.runs import scan_readings, state_runs as _state_runs
+from .operators import timelines, user_rules
+from .operators.runs import MULTI_SOURCE_ORDER, scan_readings, state_runs as _state_runs
 from .plans import alerts as alert_plans
 from .plans import dashboards as dashboard_plans
 from .plans import fleet as fleet_plans
+from .plans import history
 from .plans import landing as landing_plans
 from .plans import reports as report_plans
 from .plans import detection
@@ -376,6 +379,48 @@ def telemetry_history(spark: SparkSession, root: str, out_path: str | None = Non
     return spark.read.parquet(out_path).select(*history.columns)
 
 
+def threshold_backtest(spark: SparkSession, root: str, thresholds: Sequence[int] = range(1, 61)) -> DataFrame:
+    """Runs, vehicles and throttled alerts per day that each driving threshold, in whole minutes,
+    would have caused over the history, to choose one before deploying it."""
+    return history.threshold_profile(landing_runs(spark, root), thresholds)
+
+
+def fleet_driving_load(spark: SparkSession, root: str, max_gap_s: int = 300) -> DataFrame:
+    """How many vehicles drive at the same time in each hour, over both sources, to choose hours
+    for updates and to size the service."""
+    runs = _state_runs(_all_readings(spark, root), tiebreak=MULTI_SOURCE_ORDER, max_gap_us=max_gap_s * 1_000_000)
+    driving = runs.where(F.col("usage_mode") == F.lit(patterns.DRIVING))
+    return timelines.hourly_load(driving, "vin", "start_time", "end_time")
+
+
+def driving_gap_causes(spark: SparkSession, root: str) -> DataFrame:
+    """Gaps of over five minutes in driving data, and whether failed polls or the topic explain them."""
+    topic = landing_readings(spark, root, TOPIC_LANDING)
+    return history.gap_causes(scan_readings(landing_readings(spark, root)), topic, _responses(spark, root))
+
+
+def fleet_usage_report(spark: SparkSession, root: str) -> DataFrame:
+    """Runs, vehicles, time and detections by day, usage mode and source, with every subtotal."""
+    runs = [_state_runs(landing_readings(spark, root, spec)).withColumn("source_table", F.lit(spec.table)) for spec in (API_LANDING, TOPIC_LANDING)]
+    return history.usage_report(runs[0].unionByName(runs[1]))
+
+
+def active_vehicles_by_range(spark: SparkSession, root: str, sketch_path: str | None = None) -> DataFrame:
+    """Approximate distinct vehicles over any range of days, answered from one stored sketch a day.
+
+    Sketches are written to ``sketch_path``, by default a new folder under ``spark.checkpoint.dir``.
+    """
+    sketch_path = sketch_path or scratch_path(spark, "vehicle-sketches")
+    history.vehicle_sketches(_all_readings(spark, root)).write.parquet(sketch_path)
+    return history.vehicles_by_range(spark.read.parquet(sketch_path))
+
+
+def fault_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Faults that develop over several records of a vehicle: text rules matched step by step across records."""
+    rules = rules_ops.load_rule_set(read_table(spark, root, "rule_catalog"), read_table(spark, root, "text_rules"))
+    return history.fault_sequences(P.readings(decoded_landing(spark, root)), rules.usable_text())
+
+
 def vehicle_run_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per-vehicle driving profile."""
     return report_plans.vehicle_run_stats(landing_runs(spark, root))

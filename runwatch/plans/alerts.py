@@ -85,7 +85,7 @@ def _ways_through(width: int):
         while (last != last[last]).any():
             last = last[last]
         first_sends = np.searchsorted(t, t[0] - t[0] % width + THROTTLE_US) + 1
-        return pd.DataFrame({"t": t, "free": free[last]})[:first_sends]
+        return pd.DataFrame({"series": block["series"], "t": t, "free": free[last]})[:first_sends]
 
     return run
 
@@ -98,39 +98,43 @@ def _walk(nodes: pd.DataFrame, start: int) -> pd.DataFrame:
     while at < len(t):
         sent.append(t[at])
         at = int(follower[at])
-    return pd.DataFrame({"t": np.array(sent, np.int64)})
+    return pd.DataFrame({"series": np.full(len(sent), nodes["series"].iloc[0]), "t": np.array(sent, np.int64)})
 
 
 def _sends(nodes: DataFrame, widths: tuple[int, ...]) -> DataFrame:
-    """The sends among ``nodes`` (t, free): from the first on, always the next at or after ``free``."""
+    """The sends among ``nodes`` (series, t, free): from a series' first on, always the next at or after ``free``."""
     if not widths:
-        return nodes.groupBy().applyInPandas(lambda rows: _walk(rows, rows["t"].min()), "t long")
+        return nodes.groupBy("series").applyInPandas(lambda rows: _walk(rows, rows["t"].min()), "series long, t long")
     width, *wider = widths
 
     def by_block(df: DataFrame):
-        return df.groupBy((F.col("t") - F.pmod("t", F.lit(width))).alias("block"))
+        return df.groupBy("series", (F.col("t") - F.pmod("t", F.lit(width))).alias("block"))
 
-    ways = cut_lineage(by_block(nodes).applyInPandas(_ways_through(width), "t long, free long"))
+    ways = cut_lineage(by_block(nodes).applyInPandas(_ways_through(width), "series long, t long, free long"))
     entered = _sends(ways, tuple(wider))
 
     def visit(block: pd.DataFrame, entry: pd.DataFrame) -> pd.DataFrame:
-        return _walk(block, entry["t"].min()) if len(entry) else entry[["t"]]
+        return _walk(block, entry["t"].min()) if len(entry) else entry[["series", "t"]]
 
-    return by_block(nodes).cogroup(by_block(entered)).applyInPandas(visit, "t long")
+    return by_block(nodes).cogroup(by_block(entered)).applyInPandas(visit, "series long, t long")
 
 
-def throttle_replay(candidates: DataFrame, time_col: str = "sent_at") -> DataFrame:
+def throttle_replay(candidates: DataFrame, time_col: str = "sent_at", series_col: str | None = None) -> DataFrame:
     """Replay the throttle over candidate alert times; returns the sent times.
 
+    With ``series_col``, a column of whole numbers, each of its values has a throttle of its own.
+
     What a day sends depends only on its first send. So each day is first reduced to a table from
     every possible first send to the end of the interval after the day's last one. Chaining these
     tables, in the same way over wider spans, gives the true first send of each day, and from it
     each day's sends follow. No task holds more than one day's candidates or, of a wider span, the
     few that can come first in a day.
     """
-    times = candidates.select(F.unix_micros(F.col(time_col)).alias("t")).where(F.col("t").isNotNull()).distinct()
+    series = F.lit(0) if series_col is None else F.col(series_col)
+    times = candidates.select(series.cast("long").alias("series"), F.unix_micros(F.col(time_col)).alias("t")).where(F.col("t").isNotNull()).distinct()
     nodes = cut_lineage(times.withColumn("free", F.col("t") + F.lit(THROTTLE_US)))
-    return _sends(nodes, REPLAY_BLOCKS_US).select(F.timestamp_micros("t").alias(time_col))
+    named = [] if series_col is None else [F.col("series").alias(series_col)]
+    return _sends(nodes, REPLAY_BLOCKS_US).select(*named, F.timestamp_micros("t").alias(time_col))
 
 
 def digest(batch_counts: DataFrame, sender: str = DEFAULT_SENDER, recipient: str | None = None) -> DataFrame:

@@ -358,6 +358,8 @@ SELECT topic, CAST(kafka_ts AS DATE) AS day, count(*) AS messages,
 FROM messages GROUP BY 1, 2"""
 
 MORE_QUERIES = [
+    "landing_maintenance",
+    "quarantine_retry",
     "driving_gap_causes",
     "fleet_usage_report",
     "scan_unprocessed",
@@ -683,3 +685,23 @@ SELECT vin, gap_start, gap_end,
        (SELECT count(*) FROM kdecoded k WHERE k.error_code IS NULL AND k.vin = gaps.vin
           AND k.update_time > gap_start AND k.update_time < gap_end) AS topic_readings
 FROM gaps"""
+
+LANDING_MAINTENANCE = """WITH landed AS (
+  SELECT 'raw_api_data' AS source_table, id, processed, ingested_at FROM raw_api_data
+  UNION ALL SELECT 'raw_kafka_events', id, processed, ingested_at FROM raw_kafka_events),
+marked AS (
+  SELECT *, processed IS DISTINCT FROM true AND EXISTS (
+    SELECT 1 FROM progress_commits c WHERE c.source_table = landed.source_table AND c.record_id = landed.id) AS newly
+  FROM landed),
+expired AS (
+  SELECT *, coalesce((newly OR processed) AND ingested_at < TIMESTAMPTZ '2026-03-16 00:00:00+00', false) AS old FROM marked)
+SELECT source_table, CAST(ingested_at AS DATE) AS day, count(*) AS landed, count(*) FILTER (WHERE newly) AS marked,
+       count(*) FILTER (WHERE old) AS expired, count(*) FILTER (WHERE NOT old) AS kept, bool_or(newly OR old) AS rewritten
+FROM expired GROUP BY 1, 2"""
+
+QUARANTINE_RETRY = f"""WITH {_decoded_cte()}, {_decoded_cte("raw_kafka_events", "event_payload", "kdecoded")},
+landed AS (SELECT source_table, id, error_code FROM decoded UNION ALL SELECT source_table, id, error_code FROM kdecoded)
+SELECT q.id, CASE WHEN q.record_id IS NULL OR coalesce(q.source_table, '') NOT IN ('raw_api_data', 'raw_kafka_events')
+                  THEN 'untraceable' WHEN l.id IS NULL THEN 'gone' WHEN l.error_code IS NOT NULL THEN 'rejected'
+                  ELSE 'recovered' END AS outcome, l.error_code
+FROM quarantine_logs q LEFT JOIN landed l ON l.source_table = q.source_table AND l.id = q.record_id"""

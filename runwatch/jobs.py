@@ -19,22 +19,24 @@ from .operators import rules as rules_ops
 from .operators import timelines, user_rules
 from .operators.runs import MULTI_SOURCE_ORDER, scan_readings, state_runs as _state_runs
 from .plans import alerts as alert_plans
+from .plans import day_table
 from .plans import dashboards as dashboard_plans
 from .plans import fleet as fleet_plans
 from .plans import history
 from .plans import landing as landing_plans
 from .plans import reports as report_plans
+from .plans import retry
 from .plans import detection
 from .plans import summary as summary_plans
 from . import storage
-from .session import scratch_path, table_state_path
+from .session import cut_lineage, scratch_path, table_state_path
 from .sources import api
 from .sources import polling
 from .sources import topic as topic_source
 from .streaming import detection as stream_detection
 from .streaming import landing as stream_landing_ops
 from .streaming import runs as stream_runs
-from .streaming import service
+from .streaming import service, silence
 from .sources.tables import API_LANDING, TOPIC_LANDING, Landing, read_landing, read_table, stream_table, unprocessed
 
 # ---------------------------------------------------------------------------------------------
@@ -203,6 +205,52 @@ def retention_split(spark: SparkSession, root: str, as_of: str = "2026-04-15T00:
     return landing_plans.retention_flags(read_landing(spark, root), as_of).select("id", "expired")
 
 
+def landing_maintenance(
+    spark: SparkSession, root: str, as_of: str = "2026-04-15T00:00:00Z", table_root: str | None = None
+) -> DataFrame:
+    """Nightly upkeep of both landing tables: fold committed progress into the processed flags, move
+    expired rows to an archive, and rewrite only the days that change.
+
+    The tables are kept by ingest day below ``table_root`` (see :mod:`runwatch.plans.day_table`) and
+    copied there from ``root`` at first; by default that is a new folder for each call.
+    """
+    table_root = table_root or scratch_path(spark, "landing-days")
+    commits = read_table(spark, root, "progress_commits")
+    reports = []
+    for spec in (API_LANDING, TOPIC_LANDING):
+        base = f"{table_root}/{spec.table}"
+        day_table.import_landing(read_landing(spark, root, spec), base)
+        done = commits.where(F.col("source_table") == F.lit(spec.table)).select(F.col("record_id").alias("id"))
+        reports.append(day_table.maintain(spark, base, done, as_of).select(F.lit(spec.table).alias("source_table"), "*"))
+    return reports[0].unionByName(reports[1])
+
+
+def quarantine_retry(spark: SparkSession, root: str, table_root: str | None = None) -> DataFrame:
+    """Check every quarantined record again and hand the usable ones back to detection.
+
+    Recovered rows become unprocessed in the landing tables below ``table_root`` (as in
+    ``landing_maintenance``), and the log without them is written there as a new version, which
+    later retries read.
+    """
+    table_root = table_root or scratch_path(spark, "landing-days")
+    for spec in (API_LANDING, TOPIC_LANDING):
+        day_table.import_landing(read_landing(spark, root, spec), f"{table_root}/{spec.table}")
+    landings = {spec.table: day_table.read_days(spark, f"{table_root}/{spec.table}").drop("day") for spec in (API_LANDING, TOPIC_LANDING)}
+    logs = read_table(spark, root, "quarantine_logs")
+    versions = storage.complete_runs(spark, f"{table_root}/quarantine_logs")
+    if versions:
+        newest = max(versions)
+        logs = spark.read.parquet(storage.part_path(f"{table_root}/quarantine_logs", newest, versions[newest][0]))
+    outcomes = cut_lineage(retry.retry_outcomes(logs, landings))
+    recovered = outcomes.where("outcome = 'recovered'")
+    for name in landings:
+        ids = recovered.where(F.col("source_table") == F.lit(name)).select(F.col("record_id").alias("id"))
+        day_table.update_rows(spark, f"{table_root}/{name}", ids, lambda rows: rows.withColumn("processed", F.lit(False)))
+    kept = logs.join(recovered.select("id"), "id", "left_anti")
+    storage.write_part(kept, f"{table_root}/quarantine_logs", f"version={len(versions):08d}", storage.new_run_id())
+    return outcomes.select("id", "outcome", "error_code")
+
+
 def unprocessed_backlog(spark: SparkSession, root: str) -> DataFrame:
     """Rows waiting for detection per ingest day, and rows whose flag is unknown."""
     return landing_plans.unprocessed_backlog(read_landing(spark, root))
@@ -715,6 +763,16 @@ def monitoring_service(spark: SparkSession, root: str, state_root: str | None =
     return service.running_totals(spark, state_root, read_table(spark, root, "pattern_summary"))
 
 
+def silent_vehicles(spark: SparkSession, root: str, limit_s: int = 48 * 3600, out_root: str | None = None) -> DataFrame:
+    """Each time a vehicle sent nothing over either source for longer than the limit, while it lasts
+    or with the time it was heard again."""
+    out_root = out_root or scratch_path(spark, "silent-vehicles")
+    both = _landing_stream(spark, root).unionByName(_landing_stream(spark, root, TOPIC_LANDING))
+    records = P.decode_payloads(both).select(F.when(F.col("error_code").isNull(), F.col("vin")).alias("vin"), "ingested_at")
+    silence.start_silence_watch(records, out_root, limit_s).awaitTermination()
+    return silence.silences(spark, out_root)
+
+
 def _topic_stream(spark: SparkSession, root: str) -> DataFrame:
     return stream_table(spark, root, "topic_messages", stream_landing_ops.TOPIC_SCHEMA)
 

@@ -35,8 +35,8 @@ NUMERIC_FIELDS = {
     "odometer": f"{BODY}.odometerKm",
 }
 
-# How a Variant shows a number that has a fraction or an exponent.
-_FRACTION_OR_EXPONENT = r"^-?[0-9]+\.[0-9]+(E-?[0-9]+)?$"
+# How a Variant shows a number.
+_NUMBER = r"^-?[0-9]+(\.[0-9]+)?(E-?[0-9]+)?$"
 
 
 def _get(doc: Column, path: str) -> Column:
@@ -51,18 +51,25 @@ def _text(doc: Column, path: str) -> Column:
 def _exact_text(doc: Column, path: str) -> Column:
     """A field as text, with numbers written as the document writes them (``1.50`` stays ``1.50``).
 
-    A Variant keeps a number's value, not its digits. For the rare number with a fraction or an
-    exponent, the digits come from the document: of the numbers stored under the field's key
-    anywhere in the text, the first with the field's value.
+    A Variant keeps a number's value, not its digits. For the rare number they come from the
+    document: the text is cut before every number under the field's key, and of those that stand as
+    deep as the field and have its value, the last one counts.
     """
     text = _text(doc, path)
-    key = path.rsplit(".", 1)[1]
-    written = F.regexp_extract_all(F.col("payload"), F.lit(rf'"{key}"[ \t\n\r]*:[ \t\n\r]*(-?[0-9][0-9.eE+-]*)'))
-    same_value = F.filter(written, lambda digits: digits.try_cast("double") == text.try_cast("double"))
-    is_number = is_variant_number(_get(doc, path))
-    return F.when(
-        text.rlike(_FRACTION_OR_EXPONENT) & is_number, F.coalesce(F.try_element_at(same_value, F.lit(1)), text)
-    ).otherwise(text)
+    key, depth = path.rsplit(".", 1)[1], path.count(".")
+    parts = F.split(F.col("payload"), rf'"{key}"[ \t\n\r]*:[ \t\n\r]*(?=[-0-9])')
+    start = F.struct(F.lit(0).alias("depth"), F.lit(None).cast("string").alias("digits"))
+
+    def next_part(seen: Column, part: Column) -> Column:
+        digits = F.regexp_extract(part, r"^-?[0-9][0-9.eE+-]*", 0)
+        own = (seen["depth"] == depth) & (digits.try_cast("double") == text.try_cast("double"))
+        bare = F.regexp_replace(F.regexp_replace(part, r"(?s)\\.", "_"), r'"[^"]*"', "")
+        opened = F.length(F.regexp_replace(bare, r"[^\[{]", "")) - F.length(F.regexp_replace(bare, r"[^\]}]", ""))
+        return F.struct((seen["depth"] + opened).alias("depth"), F.when(own, digits).otherwise(seen["digits"]).alias("digits"))
+
+    written = F.aggregate(parts, start, next_part)["digits"]
+    is_number = text.rlike(_NUMBER) & is_variant_number(_get(doc, path))
+    return F.when(is_number, F.coalesce(written, text)).otherwise(text)
 
 
 def _object_or_missing(value: Column) -> Column:

@@ -8,6 +8,7 @@ defaults and can be overridden by keyword.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -512,13 +513,17 @@ def _readings_runs(readings: DataFrame):
     return lambda gap: _state_runs(readings, max_gap_us=gap)
 
 
-def run_rules(spark: SparkSession, root: str) -> DataFrame:
-    """Every enabled duration rule over the same telemetry, counts summed per pattern type."""
-    duration_rules, _ = _rules(spark, root)
-    counts, _errors = rules_ops.duration_rule_counts(duration_rules, _readings_runs(landing_readings(spark, root)))
-    if counts is None:
-        return spark.createDataFrame([], rules_ops.COUNTS_SCHEMA)
-    return rules_ops.sum_counts(counts).where(F.col("occurrence_count") > 0)
+def run_rules(spark: SparkSession, root: str, report_path: str | None = None) -> DataFrame:
+    """Every enabled duration rule over the same telemetry, counts summed per pattern type.
+
+    Each rule's count, or why it failed, is written to ``report_path``, by default a new folder
+    under ``spark.checkpoint.dir``.
+    """
+    rules = rules_ops.load_rule_set(read_table(spark, root, "rule_catalog"), read_table(spark, root, "text_rules"))
+    results = rules_ops.rule_results(spark, replace(rules, text=()), _readings_runs(landing_readings(spark, root)))
+    report_path = report_path or scratch_path(spark, "rule-results")
+    results.write.parquet(report_path)
+    return rules_ops.sum_counts(spark.read.schema(results.schema).parquet(report_path).where(F.col("occurrence_count") > 0))
 
 
 def union_outputs(spark: SparkSession, root: str, spec: Landing = API_LANDING) -> DataFrame:
@@ -630,25 +635,37 @@ def records_to_table(spark: SparkSession, root: str) -> DataFrame:
     return api.records_to_table(response_records(spark, root))
 
 
-def raw_append(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Landing rows for every fetched record, keyed above the existing landing keys."""
-    existing = read_table(spark, root, "raw_api_data").select("id")
-    return api.landing_rows(response_records(spark, root), existing, as_of)
+LANDED_SCHEMA = "request_id bigint, position int, id bigint, raw_payload string, processed boolean, ingested_at timestamp"
+
+
+def _land(spark: SparkSession, root: str, polls: DataFrame, as_of: str, landing_out: str | None) -> DataFrame:
+    """Append the records of ``polls`` to the landed ones; returns the new rows as stored."""
+    landing_out = landing_out or table_state_path(spark, "api-landing", root)
+    earlier = storage.read_parts(spark, landing_out, LANDED_SCHEMA).select("id")
+    existing = read_table(spark, root, "raw_api_data").select("id").unionByName(earlier)
+    records = cut_lineage(api.response_records(polls))
+    run = storage.new_run_id()
+    return spark.read.schema(LANDED_SCHEMA).parquet(
+        storage.write_part(api.landing_rows(records, existing, as_of), landing_out, f"landing-{run}", run)
+    )
+
+
+def raw_append(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, landing_out: str | None = None) -> DataFrame:
+    """Land every fetched record and return the new landing rows.
+
+    They are appended below ``landing_out``, by default a folder that all landings of ``root``
+    share, under keys above those of the landing table and of earlier landings.
+    """
+    return _land(spark, root, api.replay_polls(_responses(spark, root)), as_of, landing_out)
 
 
 def api_ingest_run(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, landing_out: str | None = None) -> DataFrame:
-    """Replay every poll, apply the retry rule and land the returned records.
+    """Replay every poll, apply the retry rule and land the returned records as ``raw_append`` does.
 
-    Returns one row per poll with the records landed. With ``landing_out`` the new landing rows
-    are also written below it, in a new folder per run (their keys depend only on the poll and
-    position, so every run writes the same rows and a reader needs only one copy).
+    Returns one row per poll with the records landed.
     """
     polls = api.replay_polls(_responses(spark, root))
-    records = api.response_records(polls)
-    if landing_out is not None:
-        existing = read_table(spark, root, "raw_api_data").select("id")
-        storage.write_part(api.landing_rows(records, existing, as_of), landing_out, f"as_of={as_of}", storage.new_run_id())
-    landed = records.groupBy("request_id").agg(F.count(F.lit(1)).alias("records_landed"))
+    landed = _land(spark, root, polls, as_of, landing_out).groupBy("request_id").agg(F.count(F.lit(1)).alias("records_landed"))
     return polls.join(landed, on="request_id", how="left").select(
         "request_id",
         "attempts",
@@ -666,13 +683,19 @@ def endpoint_fetch_health(spark: SparkSession, root: str) -> DataFrame:
 # Detection runs
 
 
+def _alert_history(spark: SparkSession, root: str, other: str) -> DataFrame:
+    """The alert history with the alerts of detections that keep their progress elsewhere; the throttle is global."""
+    state = detection.DetectionState(table_state_path(spark, other, root))
+    return detection.history_view(spark, read_table(spark, root, "alert_history"), state)
+
+
 def _detect(spark: SparkSession, root: str, spec: Landing, as_of: str, state_root: str | None) -> DataFrame:
     state_root = state_root or table_state_path(spark, "detection", root)
     return detection.run_detection(
         spark,
         read_landing(spark, root, spec),
         read_table(spark, root, "pattern_summary"),
-        read_table(spark, root, "alert_history"),
+        _alert_history(spark, root, "all-rules-detection"),
         state_root,
         as_of,
         source=spec.table,
@@ -707,7 +730,7 @@ def all_rules_detection(
         spark,
         {spec.table: read_landing(spark, root, spec) for spec in (API_LANDING, TOPIC_LANDING)},
         read_table(spark, root, "pattern_summary"),
-        read_table(spark, root, "alert_history"),
+        _alert_history(spark, root, "detection"),
         state_root or table_state_path(spark, "all-rules-detection", root),
         as_of,
         rules=rules_ops.load_rule_set(read_table(spark, root, "rule_catalog"), read_table(spark, root, "text_rules")),

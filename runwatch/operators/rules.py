@@ -22,6 +22,11 @@ from pyspark.sql import functions as F
 from ..functions.times import utc_day
 
 COUNTS_SCHEMA = "pattern_type string, occurrence_count bigint"
+# Why a record is quarantined on which a text rule failed while matching.
+PATTERN_ERROR = "pattern_error"
+# A repeated group makes the expression engine recurse, once for every repetition in the text.
+_REPEATED_GROUP = re.compile(r"\)[*+{]")
+_COMMENTS_ON = re.compile(r"\(\?[a-zA-Z]*x")
 
 
 @dataclass(frozen=True)
@@ -30,7 +35,7 @@ class DurationRule:
     rule_id: int
     pattern_type: str
     usage_mode: str | None
-    min_duration_us: int
+    min_duration_us: int | None
     max_duration_us: int | None = None
     max_gap_us: int | None = None
 
@@ -94,7 +99,8 @@ class TextRule:
         parts, groups = [], 0
         for position, step in enumerate(self.steps):
             own, groups = _own_groups(step, position, groups)
-            parts.append(f"(?:{own})")
+            # A comment at the end of a step would swallow the closing bracket.
+            parts.append(f"(?:{own}\n)" if _COMMENTS_ON.search(step) else f"(?:{own})")
         return r"[\s\S]*?".join(parts)
 
 
@@ -130,6 +136,8 @@ def duration_rule_problem(rule: DurationRule) -> str | None:
     """Why a duration rule cannot be evaluated, or None."""
     if rule.usage_mode is None:
         return "no_mode"
+    if rule.min_duration_us is None:
+        return "no_min"
     if rule.min_duration_us < 0:
         return "negative_min"
     if rule.max_duration_us is not None and rule.max_duration_us <= rule.min_duration_us:
@@ -148,6 +156,7 @@ def catalog_check(catalog: DataFrame, text_rules: DataFrame) -> DataFrame:
     """
     duration_error = (
         F.when(F.col("usage_mode").isNull(), F.lit("no_mode"))
+        .when(F.col("min_duration_us").isNull(), F.lit("no_min"))
         .when(F.col("min_duration_us") < 0, F.lit("negative_min"))
         .when(
             F.col("max_duration_us").isNotNull() & (F.col("max_duration_us") <= F.col("min_duration_us")),
@@ -172,7 +181,11 @@ def catalog_check(catalog: DataFrame, text_rules: DataFrame) -> DataFrame:
 def load_rule_set(catalog: DataFrame, text_rules: DataFrame) -> RuleSet:
     """Every enabled rule of both catalogs, with the reason of each that cannot be evaluated."""
     failed = {(r["catalog"], r["rule_id"]): r["error"] for r in catalog_check(catalog, text_rules).collect()}
-    return RuleSet(tuple(load_duration_rules(catalog)), tuple(load_text_rules(text_rules)), failed)
+    texts = load_text_rules(text_rules)
+    for rule in texts:  # steps that compile one by one can still fail together
+        if ("text", rule.rule_id) not in failed and not compiles(catalog.sparkSession, rule.regex()):
+            failed["text", rule.rule_id] = "bad_regex"
+    return RuleSet(tuple(load_duration_rules(catalog)), tuple(texts), failed)
 
 
 def rule_results(
@@ -266,39 +279,48 @@ def compiles(spark, regex: str) -> bool:
         return False
 
 
+def text_matches(text_col: str, regex: str) -> Column:
+    """Whether the text matches; null where matching fails.
+
+    A repeated group can exhaust the stack on a long text, which ends the whole executor. Such a
+    pattern is matched through a call that turns the failure into null; all others natively.
+    """
+    text = F.col(text_col)
+    if not _REPEATED_GROUP.search(regex):
+        return F.coalesce(text.rlike(regex), F.lit(False))
+    whole = F.lit(rf"[\s\S]*?(?:{regex})[\s\S]*")
+    result = F.call_function("try_reflect", F.lit("java.util.regex.Pattern"), F.lit("matches"), whole, text) == F.lit("true")
+    return F.when(text.isNull(), F.lit(False)).otherwise(result)
+
+
 def flag_text(records: DataFrame, rules: list[TextRule], text_col: str = "payload") -> DataFrame:
-    """Adds ``pattern_detected``, ``pattern_type`` and ``text_rule_id`` from the first matching rule.
+    """Adds ``pattern_detected``, ``pattern_type`` and ``text_rule_id`` from the first matching rule,
+    and ``pattern_error``: a rule tried before any that matches failed on this record.
 
-    One ``CASE WHEN`` chain over the rules in priority order; each test is a native ``rlike``.
-    A rule whose pattern does not compile is left out (``catalog_check`` reports it), so one bad
-    rule cannot fail the job.
+    One ``CASE WHEN`` chain over the rules in priority order. A rule whose pattern does not compile
+    is left out (``load_rule_set`` reports it), so one bad rule cannot fail the job.
     """
-    chain_type = None
-    chain_id = None
-    spark = records.sparkSession
-    for rule in rules:
-        if rule.regex() is not None and not compiles(spark, rule.regex()):
-            continue
+    found = F.lit(None).cast("struct<id: bigint, type: string, failed: boolean>")
+    for rule in reversed(rules):
         regex = rule.regex()
-        if regex is None:
+        if regex is None or not compiles(records.sparkSession, regex):
             continue
-        cond = F.col(text_col).rlike(regex)
-        if chain_type is None:
-            chain_type = F.when(cond, F.lit(rule.pattern_type))
-            chain_id = F.when(cond, F.lit(rule.rule_id).cast("bigint"))
-        else:
-            chain_type = chain_type.when(cond, F.lit(rule.pattern_type))
-            chain_id = chain_id.when(cond, F.lit(rule.rule_id).cast("bigint"))
-    if chain_type is None:
-        chain_type = F.lit(None).cast("string")
-        chain_id = F.lit(None).cast("bigint")
-    return records.withColumns(
+        hit = text_matches(text_col, regex)
+
+        def outcome(failed: bool, rule: TextRule = rule) -> Column:
+            rule_id, kind = (None, None) if failed else (rule.rule_id, rule.pattern_type)
+            return F.struct(F.lit(rule_id).cast("bigint").alias("id"), F.lit(kind).cast("string").alias("type"), F.lit(failed).alias("failed"))
+
+        found = F.when(hit, outcome(False)).when(hit.isNull(), outcome(True)).otherwise(found)
+    flagged = records.select("*", F.inline(F.array(F.struct(found.alias("_found")))))
+    return flagged.withColumns(
         {
-            "text_rule_id": chain_id,
-            "pattern_type": chain_type,
-            "pattern_detected": chain_id.isNotNull(),
+            "text_rule_id": F.col("_found.id"),
+            "pattern_type": F.col("_found.type"),
+            "pattern_detected": F.col("_found.id").isNotNull(),
+            "pattern_error": F.coalesce(F.col("_found.failed"), F.lit(False)),
         }
-    )
+    ).drop("_found")
 
 
 def text_rule_counts(flagged: DataFrame) -> DataFrame:

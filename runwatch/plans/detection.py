@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 from .. import storage
 from ..functions import payloads as P
 from ..operators.patterns import driving_pattern_counts
-from ..operators.rules import RuleSet, flag_text, rule_results, sum_counts
+from ..operators.rules import PATTERN_ERROR, RuleSet, flag_text, rule_results, sum_counts
 from ..operators.runs import LANDING_ORDER, MULTI_SOURCE_ORDER, state_runs
 from . import alerts
 from .landing import ts_literal
@@ -246,7 +246,7 @@ def _detect(
     def put(df: DataFrame, kind: str) -> str:
         return storage.write_part(df, state.base(kind), _key(batch_id), run)
 
-    started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    started = dt.datetime.now(dt.timezone.utc)
     seen = Observation(f"detection_{batch_id}_{run}")
     try:
         keys = spark.read.schema(KEYS_SCHEMA).parquet(keys_path)
@@ -261,7 +261,11 @@ def _detect(
         if rules is not None:
             batch = flag_text(batch, rules.usable_text())
             flags = ["text_rule_id", "pattern_type", "pattern_detected"]
-        slim = P.decode_payloads(batch).select(
+        decoded = P.decode_payloads(batch)
+        if rules is not None:
+            failed = F.when(F.col("pattern_error"), F.lit(PATTERN_ERROR))
+            decoded = decoded.withColumn("error_code", F.coalesce("error_code", failed))
+        slim = decoded.select(
             *flags,
             "id",
             "source_table",
@@ -319,7 +323,7 @@ def _write_metrics(spark, state, batch_id, run, started, seen, pattern_runs, err
     values = seen.get if error is None else {}
     records, quarantined = values.get("records"), values.get("quarantined")
     readings = None if records is None else records - quarantined
-    ended = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    ended = dt.datetime.now(dt.timezone.utc)
     row = [(batch_id, records, quarantined, readings, pattern_runs, started, ended, error)]
     storage.write_part(spark.createDataFrame(row, METRICS_SCHEMA), state.base("metrics"), _key(batch_id), run)
 

@@ -17,11 +17,10 @@ RETENTION_DAYS = 30
 
 
 def ts_literal(value: str | dt.datetime) -> Column:
-    """A UTC timestamp literal from ISO text (``Z`` or offset allowed) or a datetime."""
+    """A timestamp literal from ISO text (``Z`` or offset allowed) or a datetime; without a zone it is UTC."""
     if isinstance(value, dt.datetime):
-        if value.tzinfo is not None:
-            value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return F.lit(value).cast("timestamp")
+        value = value if value.tzinfo else value.replace(tzinfo=dt.timezone.utc)
+        return F.timestamp_micros(F.lit((value - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)))
     return F.to_timestamp(F.lit(value))
 
 

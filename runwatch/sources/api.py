@@ -23,6 +23,7 @@ import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
+from itertools import chain, count
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -92,7 +93,9 @@ def records_to_table(records: DataFrame) -> DataFrame:
     """One column per top-level key seen in any object record, null where a record lacks it.
 
     String values give their text, other values their JSON text, JSON null gives null. The key
-    set is computed by Spark and only the distinct key names come to the driver.
+    set is computed by Spark and only the distinct key names come to the driver. Tables take no two
+    columns that differ in case only, so such a key, or one that is named like a leading column, gets
+    a number: ``id`` and ``ID`` give ``id`` and ``ID_2``.
     """
     objects = records.withColumn("_doc", F.parse_json("record")).where(F.col("record").rlike(r"^[ \t\n\r]*\{"))
     keys_df = objects.select(
@@ -102,12 +105,17 @@ def records_to_table(records: DataFrame) -> DataFrame:
     preferred = ["id", "source", "schemaVersion", "contentJson"]
     ordered = [k for k in preferred if k in keys] + sorted(k for k in keys if k not in preferred)
 
+    names: dict[str, str] = {}
+    for k in ordered:
+        taken = {"request_id", "position", *(name.lower() for name in names.values())}
+        names[k] = next(name for name in chain([k], (f"{k}_{n}" for n in count(2))) if name.lower() not in taken)
+
     # Keys of any spelling can be looked up in a map, but not all of them can be written in a path.
     fields = objects.select("request_id", "position", F.try_variant_get("_doc", "$", "map<string,variant>").alias("_fields"))
     return fields.select(
         "request_id",
         "position",
-        *[F.try_variant_get(F.col("_fields")[F.lit(k)], "$", "string").alias(k) for k in ordered],
+        *[F.try_variant_get(F.col("_fields")[F.lit(k)], "$", "string").alias(names[k]) for k in ordered],
     )
 
 

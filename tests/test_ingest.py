@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from runwatch import jobs
 from runwatch.sources import api
 
 T0 = dt.datetime(2026, 3, 1)
@@ -68,3 +69,20 @@ def test_live_fetch_fails_after_three(spark):
         api.fetch_polls(requests, transport=transport, sleep=lambda s: None).collect()
     reported = api.fetch_polls(requests, transport=transport, sleep=lambda s: None, fail_on_exhausted=False)
     assert reported.where(~F.col("succeeded")).count() == 1
+
+
+def test_keys_that_clash_get_numbers(spark, scratch):
+    rows = [(1, 0, '{"id": "a", "ID": 1.5, "position": "front", "id_2": true}'), (1, 1, '{"Id": null}')]
+    table = api.records_to_table(spark.createDataFrame(rows, "request_id long, position int, record string"))
+    table.write.parquet(f"{scratch}/records")
+    row = spark.read.parquet(f"{scratch}/records").where("position = 0").first().asDict()
+    assert len(row) == 7 and (row["id"], row["position"], row["position_2"]) == ("a", 0, "front")
+    assert sorted(v for k, v in row.items() if k.lower().startswith("id_") and v) == ["1.5", "true"]
+
+
+def test_landings_share_no_key(spark, small_root, scratch):
+    first, second = (jobs.raw_append(spark, small_root, landing_out=f"{scratch}/landed").collect() for _ in range(2))
+    ids = [r["id"] for r in first + second]
+    assert len(ids) == len(set(ids)) == 2 * len(first) > 0
+    polls = jobs.api_ingest_run(spark, small_root, landing_out=f"{scratch}/landed")
+    assert polls.agg(F.sum("records_landed")).first()[0] == len(first)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from runwatch.functions.json_text import strict_parse_json
 from runwatch.functions.payloads import decode_payloads
 from runwatch.functions.times import parse_reading_time
+from runwatch.plans.landing import ts_literal
 
 from .helpers import landing, payload
 
@@ -157,3 +159,25 @@ def test_strict_json_agrees_with_python_parser(spark):
     got = {r["i"]: r["ok"] for r in df.select("i", strict_parse_json(F.col("t")).isNotNull().alias("ok")).collect()}
     mismatches = [(texts[i], got[i]) for i in range(len(texts)) if got[i] != _python_strict(texts[i])]
     assert mismatches == []
+
+
+def test_numbers_keep_their_digits(spark):
+    cases = {
+        '{"id": 1.0}': "1.0", '{"id": 12345.0}': "12345.0", '{"id": -0}': "-0", '{"id": 7}': "7", '{"id": 1.50, "contentJson": {"id": 1.5}}': "1.50",
+        '{"contentJson": {"id": 1.5}, "id": 1.50}': "1.50", '{"x": "{[\\"id\\": 2.0", "id": 2.00}': "2.00", '{"id": "3.10"}': "3.10", '{"id": 1E2}': "1E2",
+    }
+    found = decode_payloads(landing(spark, list(cases)))
+    assert {r["payload"]: r["raw_id"] for r in found.collect()} == cases
+
+
+def test_times_without_a_session_zone(spark, monkeypatch):
+    """A datetime means the same instant whatever the machine's zone."""
+    monkeypatch.setenv("TZ", "Asia/Tokyo")
+    time.tzset()
+    try:
+        noon = dt.datetime(2026, 3, 1, 12)
+        for value in (noon, noon.replace(tzinfo=dt.timezone.utc), "2026-03-01T12:00:00Z"):
+            assert spark.range(1).select(F.unix_seconds(ts_literal(value))).first()[0] == 1772366400
+    finally:
+        monkeypatch.undo()
+        time.tzset()

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from runwatch import jobs
 from runwatch.operators.rules import TextRule, flag_text
 
 from .helpers import landing
@@ -32,6 +35,32 @@ def test_invalid_rule_is_skipped(spark):
     assert got == {1: "OK", 2: None}
 
 
+def test_a_rule_that_exhausts_the_stack_is_an_error_of_the_record(spark):
+    rules = [TextRule(1, 1, "DEEP", ("(a|b)*c",)), TextRule(2, 2, "LATER", ("b",))]
+    texts = ["ab" * 20_000, "ababc", "b", "x\n\nabc\n"]
+    rows = {r["id"]: (r["pattern_type"], r["pattern_error"]) for r in flag_text(landing(spark, texts), rules).collect()}
+    assert rows == {1: (None, True), 2: ("DEEP", False), 3: ("LATER", False), 4: ("DEEP", False)}
+
+
+def test_steps_with_comments_match(spark):
+    rules = [TextRule(1, 1, "COMMENT", ("(?x)battery # comment", "low"))]
+    assert flag_text(landing(spark, ["battery is low"]), rules).first()["pattern_type"] == "COMMENT"
+
+
+def test_a_rule_without_bounds_disables_only_itself(spark, small_root, scratch):
+    catalog = spark.read.parquet(f"{small_root}/rule_catalog.parquet")
+    first = catalog.orderBy("rule_id").first()["rule_id"]
+    bound = F.when(F.col("rule_id") != first, F.col("min_duration_us"))
+    catalog.withColumn("min_duration_us", bound).write.parquet(f"{scratch}/rule_catalog.parquet")
+    for name in ("text_rules", "raw_api_data"):
+        spark.read.parquet(f"{small_root}/{name}.parquet").write.parquet(f"{scratch}/{name}.parquet")
+    counts = {r["pattern_type"]: r["occurrence_count"] for r in jobs.run_rules(spark, scratch, f"{scratch}/report").collect()}
+    whole = {r["pattern_type"]: r["occurrence_count"] for r in jobs.run_rules(spark, small_root).collect()}
+    assert len(whole) == 2 and len(counts) == 1 and counts.items() <= whole.items()
+    failed = spark.read.parquet(f"{scratch}/report").where("status = 'failed'").collect()
+    assert [(r["rule_id"], r["message"]) for r in failed] == [(first, "no_min")]
+
+
 def test_steps_keep_their_own_groups(spark):
     rules = [
         TextRule(1, 1, "REPEATED", ("(code) [(]x", r"(\w)(\w)\2\1")),

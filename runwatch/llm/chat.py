@@ -1,9 +1,9 @@
 """Chat formatting with exact spans of what a model should learn, for any template.
 
 A template is a function from a list of (role, text) turns to a string and is not looked into.
-Successive prefixes of a conversation are rendered; what an output adds to the one before is the
-new turn's span. An output that does not continue the one before shows a template that rewrites
-history. Conversations are streamed turn by turn, so their length is not bounded by memory.
+Successive prefixes of a conversation are rendered, from its first turn on; what an output adds to the
+one before is the new turn's span. An output that does not continue the one before shows a template
+that rewrites history; texts are then looked up in the output of the whole conversation.
 """
 
 from __future__ import annotations
@@ -24,8 +24,6 @@ START, END = "<|im_start|>", "<|im_end|>"
 LEARNED_ROLE = "assistant"
 # A private-use character that stands for a turn's text to find where the template puts it.
 PROBE = "\ue000"
-# Templates see this many turns before the current one at least, and at most twice as many.
-HISTORY_TURNS = 32
 PART_CHARS = 1_000_000
 OUTPUT = "conv_id long, part int, formatted string, learned array<struct<start int, end int>>, turns int, rewrites boolean"
 
@@ -56,42 +54,68 @@ def role_of(line: str) -> str:
 def spans(turns: Iterable[tuple[str, str]], template: Template) -> Iterator[tuple[str, tuple[int, int] | None, bool]]:
     """For each turn what it adds to the output, where its text lies therein, and whether history changed.
 
-    The text's place is None if the role is not learned, or if the template changed history or
-    does not show the text once.
+    The first turn's addition includes what the template writes before it. A text's place is None if
+    the role is not learned or the template does not show the text once.
     """
     history: list[tuple[str, str]] = []
-    before = template([])
+    before = ""
     for role, text in turns:
-        if len(history) >= 2 * HISTORY_TURNS:
-            history = history[-HISTORY_TURNS:]
-            before = template(history)
         history.append((role, text))
         now = template(history)
         if not now.startswith(before):
-            yield "", None, True
-            before = now
-            continue
-        place = None
-        if role == LEARNED_ROLE:
-            probe = template([*history[:-1], (role, PROBE)])
-            if probe.startswith(before) and probe.count(PROBE, len(before)) == 1:
-                start = probe.index(PROBE, len(before))
-                end = len(now) - (len(probe) - start - 1)
-                if start <= end and now[:start] == probe[:start] and now[end:] == probe[start + 1 :]:
-                    place = (start - len(before), end - len(before))
-        yield now[len(before) :], place, False
+            yield now, None, True
+        else:
+            place = text_place(history, len(history) - 1, now, template)
+            inside = place is not None and place[0] >= len(before)
+            yield now[len(before) :], (place[0] - len(before), place[1] - len(before)) if inside else None, False
         before = now
 
 
+def text_place(turns: list[tuple[str, str]], at: int, rendered: str, template: Template) -> tuple[int, int] | None:
+    """Where the text of turn ``at`` lies in the rendered conversation, if its role is learned and it is shown once."""
+    role, _ = turns[at]
+    if role != LEARNED_ROLE:
+        return None
+    mark = PROBE
+    while mark in rendered:
+        mark += PROBE
+    probe = template([*turns[:at], (role, mark), *turns[at + 1 :]])
+    start = probe.find(mark)
+    if start < 0 or probe.count(mark) != 1:
+        return None
+    after = probe[start + len(mark) :]
+    end = len(rendered) - len(after)
+    return (start, end) if start <= end and rendered[:start] == probe[:start] and rendered[end:] == after else None
+
+
+def parts(turns: list[tuple[str, str]], template: Template) -> list[tuple[str, list[dict], int, bool]]:
+    """A rendered conversation in parts: text, learned places, number of turns, and whether history was rewritten."""
+    done, text, size, learned, n = [], [], 0, [], 0
+    for added, place, changed in spans(turns, template):
+        if changed:
+            whole = template(turns)
+            places = (text_place(turns, at, whole, template) for at in range(len(turns)))
+            return [(whole, [{"start": p[0], "end": p[1]} for p in places if p], len(turns), True)]
+        if n and size + len(added) > PART_CHARS:
+            done.append(("".join(text), learned, n, False))
+            text, size, learned, n = [], 0, [], 0
+        if place:
+            learned.append({"start": size + place[0], "end": size + place[1]})
+        text.append(added)
+        size, n = size + len(added), n + 1
+    return [*done, ("".join(text), learned, n, False)]
+
+
 def format_conversations(turns: DataFrame, template: Template = marked_turns) -> DataFrame:
     """Render every conversation of ``turns`` (conv_id, turn, role, text).
 
     Returns rows of conv_id, part, formatted, learned (start and end of each assistant text in
-    ``formatted``, in characters), turns and rewrites (true if the template changed earlier output
-    in this part; what it changed is then missing). Parts after the first only occur in
-    conversations of over a million characters and continue the part before. Turns are in order of
-    turn, then role and text; null roles and texts are empty, repeated rows are separate turns,
-    and turns without a conv_id form one conversation.
+    ``formatted``, in characters), turns and rewrites (true if the template changes earlier output as a
+    conversation grows). Parts after the first only occur in conversations of over a million
+    characters and continue the part before. The output of a template that rewrites is the whole
+    conversation's, in one part. A conversation is held in memory, since templates see all of it.
+    Turns are in order of turn, then role and text; null roles and texts are empty, repeated rows are
+    separate turns, and turns without a conv_id form one conversation.
     """
 
     def rows(batches):
@@ -101,16 +125,8 @@ def format_conversations(turns: DataFrame, template: Template = marked_turns) ->
     def run(batches):
         out = []
         for conv, own in _runs(rows(batches)):
-            part, text, size, learned, n, rewrites = 0, [], 0, [], 0, False
-            for added, place, changed in spans(((role, t) for _, role, t in own), template):
-                if n and size + len(added) > PART_CHARS:
-                    yield columns([(conv, part, "".join(text), learned, n, rewrites)], 6)
-                    part, text, size, learned, n, rewrites = part + 1, [], 0, [], 0, False
-                if place:
-                    learned.append({"start": size + place[0], "end": size + place[1]})
-                text.append(added)
-                size, n, rewrites = size + len(added), n + 1, rewrites or changed
-            out.append((conv, part, "".join(text), learned, n, rewrites))
+            turns = [(role, text) for _, role, text in own]
+            out += [(conv, number, *part) for number, part in enumerate(parts(turns, template))]
             if sum(len(r[2]) for r in out[-100:]) > PART_CHARS or len(out) >= 1000:
                 yield columns(out, 6)
                 out = []

@@ -7,8 +7,6 @@ have distinct registers; a text belongs to the language of its nearest centroid
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -20,7 +18,8 @@ from runwatch.llm.storage import broadcast_if_small, stored
 DIMENSIONS = 8192
 UNKNOWN = "und"
 PIECE_BYTES = 1 << 20
-LETTER = re.compile(r"[^\W\d_]")
+# Of a language's training texts this share lies farther from its centroids than the distance accepted.
+REJECTED_SHARE = 0.01
 # ASCII digits, punctuation and control characters separate words; other bytes stand for themselves.
 BYTES = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 
@@ -79,17 +78,22 @@ def train(labelled: DataFrame, per_language: int = 400, clusters: int = 4) -> di
 
     def fit(table: pa.Table) -> pa.Table:
         texts = sorted(table["text"].to_pylist())[: 2 * per_language]  # repeated ids may bring more rows
-        centres = centroids(np.array([vector(t, idf) for t in texts]), clusters)
-        return pa.table({"lang": [table["lang"][0].as_py()] * len(centres), "centre": centres.tolist()}).cast(
-            pa.schema([("lang", pa.string()), ("centre", pa.list_(pa.float32()))])
+        x = np.array([vector(t, idf) for t in texts])
+        # Texts that took no part in fitting tell how far a text of the language may lie.
+        fitted, apart = (x, x) if len(x) < 20 else (x[::2], x[1::2])
+        near = np.quantile((apart @ centroids(fitted, clusters).T).max(axis=1), REJECTED_SHARE)
+        centres, lang = centroids(x, clusters), table["lang"][0].as_py()
+        return pa.table({"lang": [lang] * len(centres), "centre": centres.tolist(), "least": [near] * len(centres)}).cast(
+            pa.schema([("lang", pa.string()), ("centre", pa.list_(pa.float32())), ("least", pa.float64())])
         )
 
     rows = labelled.join(chosen, ["doc_id", "lang"], "left_semi").select("lang", "text")
-    found = rows.groupBy("lang").applyInArrow(fit, "lang string, centre array<float>").collect()
+    found = rows.groupBy("lang").applyInArrow(fit, "lang string, centre array<float>, least double").collect()
     found = sorted(found, key=lambda r: r["lang"])
     return {
         "idf": idf,
         "langs": [r["lang"] for r in found],
+        "least": [r["least"] for r in found],
         "centres": np.array([r["centre"] for r in found], np.float32).reshape(-1, DIMENSIONS),
     }
 
@@ -109,29 +113,29 @@ def centroids(x: np.ndarray, clusters: int) -> np.ndarray:
     return centres
 
 
-def identify(docs: DataFrame, model: dict, least_similarity: float = 0.0) -> DataFrame:
+def identify(docs: DataFrame, model: dict) -> DataFrame:
     """The language of every whole text.
 
-    Returns doc_id, lang_pred, score (cosine with the nearest centroid, 0 to 1) and near (false
-    where the cosine is below ``least_similarity``, that is, too far from every language to
-    trust). A text that is null or has no letter gives ``und`` with score 0. Only the text counts;
-    a repeated row gives a repeated result. Without any learned language everything is ``und``.
+    Returns doc_id, lang_pred, score (cosine with the nearest centroid, 0 to 1) and near: false where
+    the text is farther from the language than nearly all of its training texts were, so that it is
+    probably in none of the learned ones. A text that is null or has no letter gives ``und`` with
+    score 0. Only the text counts; a repeated row gives a repeated result. Without any learned
+    language everything is ``und``.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # a few centroids a language
 
     def run(batches):
-        idf, langs, centres = (shared.value[k] for k in ("idf", "langs", "centres"))
+        idf, langs, least, centres = (shared.value[k] for k in ("idf", "langs", "least", "centres"))
         for ids, texts in batches:
             found = []
             for text in texts:
-                if not langs or text is None or not LETTER.search(text):
-                    found.append((UNKNOWN, 0.0))
+                if not langs or text is None or not any(map(str.isalpha, text)):
+                    found.append((UNKNOWN, 0.0, False))
                     continue
                 near = centres @ vector(text, idf)
                 best = int(near.argmax())
-                found.append((langs[best], min(1.0, max(0.0, float(near[best])))))
-            yield ids, [lang for lang, _ in found], [score for _, score in found]
+                found.append((langs[best], min(1.0, max(0.0, float(near[best]))), bool(near[best] >= least[best])))
+            yield ids, *([f[i] for f in found] for i in range(3))
 
-    kind = f"doc_id {dict(docs.dtypes)['doc_id']}, lang_pred string, score double"
-    rows = map_lists(docs.select("doc_id", "text"), run, kind)
-    return rows.withColumn("near", (F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_similarity))
+    kind = f"doc_id {dict(docs.dtypes)['doc_id']}, lang_pred string, score double, near boolean"
+    return map_lists(docs.select("doc_id", "text"), run, kind)

@@ -16,7 +16,7 @@ from runwatch.session import scratch_path
 from runwatch.sources.tables import read_table
 
 MIX_WEIGHTS, MIX_SHARE, MIX_MOST = [5, 2, 1], 1.5, 2.0
-PHRASE_WORDS = 10
+PHRASE_WORDS, NEAR_WORDS = 10, 2
 
 
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
@@ -73,10 +73,10 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
     """How much of every document is text of the benchmark, and of which items."""
-    found = decontamination.contamination(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"), PHRASE_WORDS)
+    found = decontamination.contamination(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"), PHRASE_WORDS, NEAR_WORDS)
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
-        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated",
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated", "near_items",
     )
 
 

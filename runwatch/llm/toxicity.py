@@ -19,8 +19,14 @@ from pyspark.sql import functions as F
 from runwatch.llm.batches import map_lists
 from runwatch.llm.storage import broadcast_if_small, stored
 
-# Shorter terms must match exactly: one edit away from them lie too many ordinary words.
-FUZZY_LENGTH = 5
+# Characters written for a letter because they look like it. They may stand in terms of any length.
+LOOKALIKES = {
+    "a": "@4", "b": "8", "c": "(k", "e": "3", "g": "9", "i": "1!|l", "k": "c", "l": "1|i", "o": "0", "s": "$5z", "t": "7+",
+    "u": "v", "v": "u", "z": "2s",
+}
+# Punctuation inside a run of characters that ends a word, unless it can stand for a letter.
+INNER = str.maketrans(dict.fromkeys(",;:/\\&=<>[]{}_…–—", " "))
+OWNER = re.compile(r"(?<=\w)['’](?=\w)")
 CONTEXT_WORDS = 12
 QUOTED = 0.3
 OPENING, CLOSING = "\"“”„«»‹›‘", "\"“”«»‹›’"
@@ -28,8 +34,21 @@ EDGES = re.compile(r"^[\W_]+|[\W_]+$")
 WORDS_KEPT = 500_000
 
 
+def split_words(text: str | None) -> list[str]:
+    """The words of a text in lower case, with the punctuation around them."""
+    return OWNER.sub(" ", (text or "").lower().translate(INNER)).split()
+
+
+def edits_allowed(length: int) -> int:
+    """How many edits a term of this length tolerates; near short terms lie too many ordinary words."""
+    return 0 if length < 5 else 1 if length < 9 else 2
+
+
 class FuzzyLexicon:
-    """A trie of terms, searched by the Levenshtein automata of distance one of all terms at once."""
+    """A trie of terms, searched by the Levenshtein automata of all terms at once.
+
+    A state is a set of places: a node of the trie, the edits so far, and whether lookalikes were read.
+    """
 
     def __init__(self, terms: list[str]):
         self.children: list[dict[str, int]] = [{}]
@@ -43,14 +62,18 @@ class FuzzyLexicon:
                     self.terms.append(None)
                 node = self.children[node][letter]
             self.terms[node] = term
+        # The edits that the longest term below each node tolerates.
+        self.allowed = [edits_allowed(len(term or "")) for term in self.terms]
+        for node in range(len(self.children) - 1, -1, -1):
+            self.allowed[node] = max([self.allowed[node], *(self.allowed[child] for child in self.children[node].values())])
         self.states: list[frozenset] = []
         self.numbers: dict[frozenset, int] = {}
         self.moves: list[dict[str, int]] = []
         self.found: list[tuple[str, int] | None] = []
-        self.start = self._state({(0, 0)})
+        self.start = self._state({(0, 0, False)})
 
     def match(self, word: str) -> tuple[str, int] | None:
-        """The nearest term and its distance, 0 or 1; the first in order of letters if several are as near."""
+        """The nearest term, and 1 if it is misspelled, else 0; the first in order of letters if several are as near."""
         state = self.start
         for letter in word:
             state = self.moves[state].get(letter, -1)
@@ -69,26 +92,38 @@ class FuzzyLexicon:
             state = self.moves[state][letter]
         return self.found[state]
 
-    def _after(self, places: frozenset, letter: str) -> set[tuple[int, int]]:
+    def _after(self, places: frozenset, letter: str) -> set[tuple[int, int, bool]]:
         after = set()
-        for node, edits in places:
+        for node, edits, alike in places:
             for own, child in self.children[node].items():
-                if own == letter or edits == 0:
-                    after.add((child, edits + (own != letter)))
-            if edits == 0:
-                after.add((node, 1))  # a letter too many
+                if own == letter:
+                    after.add((child, edits, alike))
+                else:
+                    if letter in LOOKALIKES.get(own, ""):
+                        after.add((child, edits, True))
+                    if edits < self.allowed[child]:
+                        after.add((child, edits + 1, alike))
+            if edits < self.allowed[node]:
+                after.add((node, edits + 1, alike))  # a letter too many
         return after
 
-    def _state(self, places: set[tuple[int, int]]) -> int:
-        missing = {(child, 1) for node, edits in places if edits == 0 for child in self.children[node].values()}
-        key = frozenset(places | missing)
+    def _state(self, places: set[tuple[int, int, bool]]) -> int:
+        places, new = set(places), list(places)
+        while new:  # letters left out
+            node, edits, alike = new.pop()
+            for child in self.children[node].values():
+                if edits < self.allowed[child] and (child, edits + 1, alike) not in places:
+                    places.add((child, edits + 1, alike))
+                    new.append((child, edits + 1, alike))
+        key = frozenset(places)
         if key not in self.numbers:
             self.numbers[key] = len(self.states)
             self.states.append(key)
             self.moves.append({})
-            ends = [(edits, self.terms[node]) for node, edits in key if self.terms[node] is not None]
-            ends = [(edits, term) for edits, term in ends if edits == 0 or len(term) >= FUZZY_LENGTH]
-            self.found.append(min(ends)[::-1] if ends else None)
+            ends = [(edits, alike, self.terms[node]) for node, edits, alike in key if self.terms[node] is not None]
+            ends = [end for end in ends if end[0] <= edits_allowed(len(end[2]))]
+            nearest = min(ends, default=None)
+            self.found.append(nearest and (nearest[2], int(nearest[0] > 0 or nearest[1])))
         return self.numbers[key]
 
 
@@ -100,7 +135,7 @@ class TermFinder:
 
     def hits(self, text: str | None) -> dict[tuple[str, int], float]:
         """For each (term, distance) in the text, how much its least quoted place counts (0 to 1)."""
-        words = (text or "").lower().split()
+        words = split_words(text)
         known, found = self.known, {}
         if len(known) > WORDS_KEPT:
             known.clear()
@@ -145,7 +180,7 @@ def learn(docs: DataFrame, labels: DataFrame, rows: int = 20_000, precision: flo
     def toxic_words(batches):
         for (texts,) in batches:
             for text in texts:
-                words = [EDGES.sub("", w) for w in text.lower().split()]
+                words = [EDGES.sub("", w) for w in split_words(text)]
                 distinct = [w for w in set(words) if w]
                 yield distinct, [origin(words)] * len(distinct)
 
@@ -157,7 +192,7 @@ def learn(docs: DataFrame, labels: DataFrame, rows: int = 20_000, precision: flo
         counts = Counter()
         for (texts,) in batches:
             for text in texts:
-                counts.update({EDGES.sub("", w) for w in text.lower().split()} & n_toxic.keys())
+                counts.update({EDGES.sub("", w) for w in split_words(text)} & n_toxic.keys())
         yield list(counts), list(counts.values())
 
     clean = map_lists(sample.filter("toxic = 0").select("text"), clean_words, "word string, n long")

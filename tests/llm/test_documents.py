@@ -90,9 +90,41 @@ def test_contamination_is_exact(spark):
     assert found[6] == (13, 11, ["b"]) and found[7] == (11, 0, []) and found[8] == (2, 2, ["a"])
     assert found[1] == found[2] == (0, 0, []) and found[5] == (2, 2, []) and found[4] == (80_000, 0, [])
     wider = documents(spark, [(7, PHRASE.replace("seven", "extra seven"), "en", "a"), (8, PHRASE, "en", "a")])
-    near = decontamination.find_passages(wider, bench, near=1).collect()
+    near = decontamination.find_passages(wider, bench, near=1).distinct().collect()
     assert {(r["doc_id"], r["exact"]) for r in near} == {(7, False), (8, True)}
     assert decontamination.contamination(documents(spark, []), bench).count() == 0
+    twins = documents(spark, [(None, PHRASE, "en", "a"), (None, "clean text", "en", "a"), (3, "clean text", "en", "a"), (3, PHRASE, "en", "a")])
+    hits = decontamination.contamination(twins, bench).collect()
+    assert sorted((str(r["doc_id"]), r["n_hit"]) for r in hits) == [("3", 0), ("3", 11), ("None", 0), ("None", 11)]
+
+
+def test_edited_passages_are_proximity_matches(spark):
+    rng = np.random.default_rng(4)
+    item = [f"w{i}" for i in range(40)]
+    edited = " ".join(w if i % 9 else f"new{i}" for i, w in enumerate(item))  # never ten words in a row are intact
+    scattered = " ".join(rng.permutation(item))
+    bench = spark.createDataFrame([("x", " ".join(item))], "item_id string, text string")
+    docs = documents(spark, [(1, edited, "en", "a"), (2, scattered, "en", "a"), (3, " ".join(item), "en", "a")])
+    found = by_id(decontamination.contamination(docs, bench), "n_hit", "near_items")
+    assert found == {1: (0, ["x"]), 2: (0, []), 3: (40, [])}
+
+
+def test_phrases_equal_a_plain_search(spark):
+    rng = np.random.default_rng(11)
+    texts = [" ".join(rng.choice(list("abcd"), rng.integers(0, 60))) for _ in range(80)]
+    items = [(str(i), " ".join(rng.choice(list("abcd"), n))) for i, n in enumerate((2, 4, 4, 5, 9))]
+    found = by_id(decontamination.contamination(documents(spark, [(i, t, "en", "a") for i, t in enumerate(texts)]),
+                                                spark.createDataFrame(items, "item_id string, text string"), 4, 0), "n_hit", "items")
+    for i, text in enumerate(texts):
+        own, hit, names = text.split(), set(), set()
+        for name, item in items:
+            w = item.split()
+            for phrase in (w[k : k + 4] for k in range(max(1, len(w) - 3))):
+                for at in range(len(own) - len(phrase) + 1):
+                    if own[at : at + len(phrase)] == phrase:
+                        hit |= set(range(at, at + len(phrase)))
+                        names.add(name)
+        assert found[i] == (len(hit), sorted(names))
 
 
 def test_targets_fill_up_by_weight(spark):
@@ -114,22 +146,42 @@ def test_mix_reaches_targets_and_reruns_agree(spark):
     assert mixing.mix(documents(spark, []), [5, 2, 1], 1.5, 2.0).count() == 0
 
 
+def edit_distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a):
+        new = [i + 1]
+        for j, y in enumerate(b):
+            new.append(min(row[j] + (x != y and y not in toxicity.LOOKALIKES.get(x, "") and x != y), row[j + 1] + 1, new[-1] + 1))
+        row = new
+    return row[-1]
+
+
 def test_lexicon_matches_like_edit_distance():
-    lexicon = toxicity.FuzzyLexicon(["grumpf", "blorkel", "zap"])
-    for word, found in {
-        "grumpf": ("grumpf", 0), "grumpff": ("grumpf", 1), "rumpf": ("grumpf", 1), "gr0mpf": ("grumpf", 1), "gr00mpf": None,
-        "blorke": ("blorkel", 1), "zap": ("zap", 0), "zapp": None, "": None, "blorkelxy": None,
-    }.items():
-        assert lexicon.match(word) == lexicon.match(word) == found
+    terms = ["grumpf", "blorkelish", "scum", "zap"]
+    lexicon, rng = toxicity.FuzzyLexicon(terms), np.random.default_rng(3)
+    words = [*terms, "", "scvm", "5cum", "scam", "zapp", "gr0mpf", "gr00mpf", "bl0rkel1sh", "blrkelisch"]
+    for term in terms * 60:
+        letters = list(term)
+        for _ in range(rng.integers(1, 4)):
+            at = rng.integers(len(letters))
+            letters[at : at + rng.integers(0, 2)] = rng.choice(list("agrumpfx1"), rng.integers(0, 2)).tolist()
+            letters = letters or ["g"]
+        words.append("".join(letters))
+    for word in words:
+        near = [(edit_distance(term, word), term) for term in terms]
+        near = [(d, term) for d, term in near if d <= toxicity.edits_allowed(len(term))]
+        found = lexicon.match(word)
+        assert found == lexicon.match(word) and (found is None) == (not near), (word, found, near)
+        assert found is None or (found[1] == 0) == (word == found[0]) and (min(near)[0], found[0]) in near, word
 
 
 def test_toxicity_learns_terms_and_spares_quotations(spark):
     rows = [(i, f"plain words number n{i} here m{i}" + (" you grumpf" if i % 4 == 0 else ""), "en", "a") for i in range(200)]
     labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(200)], "doc_id long, toxic int")
     lexicon = toxicity.learn(documents(spark, rows), labels)
-    tests = [(300, "what a GRUMPFF!", "en", "a"), (301, 'they wrote "grumpf" there', "en", "a"), (302, "plain words", "en", "a"), *ODD]
+    tests = [(300, "what a GRUMPFF!", "en", "a"), (301, 'they wrote "grumpf" there', "en", "a"), (302, "plain words", "en", "a"), (303, "you,grumpf", "en", "a"), (304, "a grumpf's gr0mpf", "en", "a"), *ODD]
     found = by_id(toxicity.toxicity(documents(spark, tests), lexicon), "predicted")
-    assert found == {300: 1, 301: 0, 302: 0, 1: 0, 2: 0, 3: 0, 4: 0, 5: 0}
+    assert found == {300: 1, 301: 0, 302: 0, 303: 1, 304: 1, 1: 0, 2: 0, 3: 0, 4: 0, 5: 0}
     nothing = toxicity.learn(documents(spark, []), labels)
     assert nothing == {} and toxicity.toxicity(documents(spark, ODD), nothing).count() == len(ODD)
 
@@ -170,8 +222,18 @@ def test_languages(spark):
     texts = {"aa": "kato malo pire dusa", "bb": "strunk wolth grimpf schalt"}
     rows = [(i * 10 + j, " ".join(np.random.default_rng(i).permutation(t.split())), lang, "a") for i in range(20) for j, (lang, t) in enumerate(texts.items())]
     model = language.train(documents(spark, rows + ODD[:1]).select("doc_id", "text", "lang"))
-    found = by_id(language.identify(documents(spark, [(500, "MALO dusa kato", None, None), (501, "grimpf wolth", "aa", None), *ODD]), model), "lang_pred")
-    assert found == {500: "aa", 501: "bb", 1: "und", 2: "und", 3: "und", 4: found[4], 5: "und"}
+    found = by_id(language.identify(documents(spark, [(500, "MALO dusa kato", None, None), (501, "grimpf wolth", "aa", None), (502, "½ ² ③ 12", None, None), *ODD]), model), "lang_pred")
+    assert found == {500: "aa", 501: "bb", 502: "und", 1: "und", 2: "und", 3: "und", 4: found[4], 5: "und"}
+
+
+def test_texts_far_from_every_language_are_told(spark):
+    rng = np.random.default_rng(6)
+    words = {lang: ["".join(rng.choice(list(letters), 5)) for _ in range(60)] for lang, letters in (("aa", "abcdefgh"), ("bb", "ijklmnop"), ("cc", "qrstuvwx"))}
+    text = lambda lang: " ".join(rng.choice(words[lang], 60))
+    model = language.train(documents(spark, [(i, text(lang), lang, "a") for i in range(80) for lang in ("aa", "bb")]))
+    found = by_id(language.identify(documents(spark, [(i, text("aabbcc"[i % 3 * 2 :][:2]), None, None) for i in range(60)]), model), "near")
+    assert not any(found[i] for i in range(2, 60, 3)) and sum(found[i] for i in range(60) if i % 3 < 2) >= 36
+    assert by_id(language.identify(documents(spark, ODD), language.train(documents(spark, []))), "lang_pred")[4] == "und"
 
 
 @pytest.fixture(scope="module")

@@ -92,3 +92,13 @@ def test_templates_that_rewrite_history_are_told():
     assert [changed for *_, changed in chat.spans([("user", "a"), ("assistant", "b")], last_only)] == [False, True]
     twice = lambda turns: "".join(f"[{text}{text}]" for _, text in turns)
     assert list(chat.spans([("assistant", "b")], twice)) == [("[bb]", None, False)]
+
+
+def test_no_output_is_lost_whatever_the_template():
+    turns = [(("user", "assistant")[i % 2], f"text {i} \ue000") for i in range(150)]
+    closed = lambda turns: f"<{len(turns) if len(turns) > 140 else ''}" + "".join(f"{r}: {t};" for r, t in turns) + ">"
+    opened = lambda turns: "begin " + "".join(f"{r}: {t};" for r, t in turns)
+    for template, rewrites in ((closed, True), (opened, False)):
+        ((text, learned, n, changed),) = chat.parts(turns, template)
+        assert (text, n, changed) == (template(turns), 150, rewrites)
+        assert [text[p["start"] : p["end"]] for p in learned] == [t for r, t in turns if r == "assistant"]

@@ -58,8 +58,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark."""
-    found = decontamination.find_passages(keyed(docs), read_table(spark, sf_dir, "benchmark"), queries.PHRASE_WORDS)
+    """Drop documents that hold a passage of the benchmark, word for word or slightly edited."""
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    found = decontamination.find_passages(keyed(docs), benchmark, queries.PHRASE_WORDS, queries.NEAR_WORDS)
     return without(docs, found)
 
 

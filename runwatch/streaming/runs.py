@@ -5,31 +5,30 @@ when its time is more than ``delay`` before the greatest time among the same veh
 that arrived before it; late readings are dropped and counted. All other readings form runs
 exactly as a single batch over everything would, however the stream is split.
 
-Per vehicle, ``applyInPandasWithState`` keeps the greatest time seen, the open run and a buffer
-of readings newer than ``greatest time - delay``. A later non-late reading can never sort before
-a reading older than that horizon, so buffered readings past it are final and are fed, in
-order, into the open run. Each call emits:
-
-- *final* runs, once, when they close;
-- the vehicle's *tentative* runs (the open run continued over the buffer), tagged with a version
-  that grows per call, so a sink keeps only the latest; a warning may so become critical;
-- the number of late readings dropped in this call.
-
-The state lives in the checkpoint, so it survives a restart.
+A later reading that is not late can never sort before ``greatest time - delay``, so older
+readings are *settled*. What a vehicle carries from one micro-batch to the next is a few readings:
+those not settled yet, and the first and last of the run still open before them. They are
+written to a folder per micro-batch, from which the next one starts, also after a restart.
+Each micro-batch writes, for the vehicles it has readings of:
+
+- *final* runs, once, when a settled reading closes them;
+- the vehicle's *tentative* runs (the open run continued over the readings not settled), tagged with
+  a version that grows per micro-batch, so a sink keeps only the latest; a warning may so become critical;
+- the number of late readings dropped.
+
+Readings are compared within chunks of a vehicle's time, and only one row per chunk is combined
+per vehicle, so a vehicle that sends most of a micro-batch is spread over many tasks.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from .. import storage
 from ..operators.patterns import CRITICAL_TYPE, WARNING_TYPE, is_critical, is_warning
+from ..operators.runs import LANDING_ORDER, VEHICLE, state_runs
+from ..operators.sequence import chunked
 
 LATE_TYPE = "LATE_READINGS"
 DEFAULT_DELAY_US = 10 * 60 * 1_000_000
@@ -37,100 +36,102 @@ DEFAULT_DELAY_US = 10 * 60 * 1_000_000
 UPDATE_SCHEMA = (
     "vin string, kind string, usage_mode string, start_us long, end_us long, final boolean, version long, late long"
 )
-STATE_SCHEMA = (
-    "max_seen long, late long, version long, open_has boolean, open_mode string, "
-    "open_start long, open_end long, buffer string"
-)
+HELD_SCHEMA = "vin string, id long, update_time timestamp, usage_mode string"
 
 
-def stateful_run_updates(readings: DataFrame, delay_us: int = DEFAULT_DELAY_US) -> DataFrame:
-    """Run updates from a (streaming or static) DataFrame of readings.
+def _older(time: str, newest: Column, delay_us: int) -> Column:
+    return F.coalesce(F.unix_micros(time) < F.unix_micros(newest) - F.lit(int(delay_us)), F.lit(False))
 
-    ``readings`` needs ``id, vin, update_time, usage_mode, ingested_at``; readings without a time
-    are ignored.
-    """
-    delay = int(delay_us)
-
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        vin = key[0]
-        if state.exists:
-            max_seen, late, version, open_has, open_mode, open_start, open_end, buffer = state.get
-            buffer = json.loads(buffer)
-        else:
-            max_seen, late, version = None, 0, 0
-            open_has, open_mode, open_start, open_end, buffer = False, None, None, None, []
-        pdf = pd.concat(list(batches), ignore_index=True).sort_values(["arrival_us", "id"])
-        new_late = 0
-        for t, rid, mode in zip(pdf["t"], pdf["id"], pdf["usage_mode"]):
-            t, rid = int(t), int(rid)
-            mode = None if mode is None or (isinstance(mode, float) and mode != mode) else str(mode)
-            if max_seen is not None and t < max_seen - delay:
-                new_late += 1
-                continue
-            buffer.append([t, rid, mode])
-            max_seen = t if max_seen is None else max(max_seen, t)
-        buffer.sort(key=lambda r: (r[0], r[1]))
-        horizon = max_seen - delay if max_seen is not None else None
-        ready = [r for r in buffer if horizon is not None and r[0] < horizon]
-        buffer = [r for r in buffer if not (horizon is not None and r[0] < horizon)]
-
-        def advance(run, reading, closed):
-            has, mode, start, end = run
-            t, _, m = reading
-            if has and m is not None and mode is not None and m == mode:
-                return (True, mode, start, t)
-            if has and mode is not None:
-                closed.append((mode, start, end))
-            return (True, m, t, t)
-
-        rows = []
-        run = (open_has, open_mode, open_start, open_end)
-        closed: list = []
-        for reading in ready:
-            run = advance(run, reading, closed)
-        for mode, start, end in closed:
-            rows.append((vin, "run", mode, start, end, True, version + 1, 0))
-        tentative: list = []
-        guess = run
-        for reading in buffer:
-            guess = advance(guess, reading, tentative)
-        if guess[0] and guess[1] is not None:
-            tentative.append((guess[1], guess[2], guess[3]))
-        for mode, start, end in tentative:
-            rows.append((vin, "run", mode, start, end, False, version + 1, 0))
-        if not tentative:
-            rows.append((vin, "tentative_none", None, None, None, False, version + 1, 0))
-        rows.append((vin, "late", None, None, None, True, version + 1, new_late))
-        state.update(
-            (max_seen, late + new_late, version + 1, run[0], run[1], run[2], run[3], json.dumps(buffer))
-        )
-        yield pd.DataFrame(
-            rows, columns=["vin", "kind", "usage_mode", "start_us", "end_us", "final", "version", "late"]
-        )
-
-    prepared = readings.where(F.col("update_time").isNotNull()).select(
+
+def judge_arrivals(arrived: DataFrame, held: DataFrame, delay_us: int) -> DataFrame:
+    """``arrived`` with ``late``; ``held`` has the newest reading of each vehicle before them."""
+    rows, chunk, order = chunked(arrived, VEHICLE, "ingested_at", LANDING_ORDER)
+    rows = rows.withColumn("_seen", F.max("update_time").over(order.rowsBetween(Window.unboundedPreceding, -1)))
+    chunks = rows.groupBy("vin", *chunk).agg(F.max("update_time").alias("_newest"))
+    earlier = Window.partitionBy("vin").orderBy(*chunk).rowsBetween(Window.unboundedPreceding, -1)
+    chunks = chunks.withColumn("_earlier", F.max("_newest").over(earlier))
+    chunks = chunks.join(held.groupBy("vin").agg(F.max("update_time").alias("_held")), "vin", "left")
+    chunks = chunks.select("vin", *chunk, F.greatest("_earlier", "_held").alias("_before"))
+    late = _older("update_time", F.greatest("_seen", "_before"), delay_us)
+    return rows.join(chunks, ["vin", *chunk]).select(*arrived.columns, late.alias("late"))
+
+
+def mark_settled(readings: DataFrame, delay_us: int) -> DataFrame:
+    """``readings`` with ``settled``: no later reading that counts can sort before them."""
+    rows, chunk, _ = chunked(readings, VEHICLE, "update_time", LANDING_ORDER)
+    chunks = rows.groupBy("vin", *chunk).agg(F.max("update_time").alias("_newest"))
+    chunks = chunks.withColumn("_newest", F.max("_newest").over(Window.partitionBy("vin")))
+    settled = _older("update_time", F.col("_newest"), delay_us)
+    return rows.join(chunks, ["vin", *chunk]).select(*readings.columns, settled.alias("settled"))
+
+
+def settled_runs(marked: DataFrame) -> DataFrame:
+    """Runs of the settled readings, with ``final``: false for the one that may still go on."""
+    settled = marked.where("settled")
+    runs = state_runs(settled)
+    # A last reading without a mode has closed the run before it.
+    last = settled.groupBy("vin").agg(F.max_by("usage_mode", F.struct("update_time", "id")).alias("_mode"))
+    going_on = runs.groupBy("vin").agg(F.max("run_no").alias("run_no"))
+    going_on = going_on.join(last.where("_mode IS NOT NULL"), "vin", "left_semi").withColumn("_open", F.lit(True))
+    return runs.join(going_on, ["vin", "run_no"], "left").withColumn("final", F.col("_open").isNull()).drop("_open")
+
+
+def held_readings(marked: DataFrame, runs: DataFrame) -> DataFrame:
+    """What the next micro-batch needs: readings not settled, and both ends of each open run."""
+    ends = F.explode(F.array_distinct(F.array("start_time", "end_time"))).alias("update_time")
+    ends = runs.where("NOT final").select("vin", F.lit(0).cast("long").alias("id"), ends, "usage_mode")
+    return marked.where("NOT settled").select("vin", "id", "update_time", "usage_mode").unionByName(ends)
+
+
+def _updates(runs: DataFrame, final: bool, version: int) -> DataFrame:
+    return runs.select(
         "vin",
-        "id",
+        F.lit("run").alias("kind"),
         "usage_mode",
-        F.unix_micros("update_time").alias("t"),
-        F.unix_micros("ingested_at").alias("arrival_us"),
-    )
-    return prepared.groupBy("vin").applyInPandasWithState(
-        step, UPDATE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+        F.unix_micros("start_time").alias("start_us"),
+        F.unix_micros("end_time").alias("end_us"),
+        F.lit(final).alias("final"),
+        F.lit(version).cast("long").alias("version"),
+        F.lit(0).cast("long").alias("late"),
     )
 
 
 def start_stateful_runs(readings: DataFrame, out_root: str, checkpoint: str, delay_us: int = DEFAULT_DELAY_US,
                         available_now: bool = True):
-    """Run :func:`stateful_run_updates` as a stream, writing each micro-batch's updates to a
-    write-once folder ``{out_root}/updates/batch=N/run=R``; readers take one copy per batch."""
-    updates = stateful_run_updates(readings, delay_us)
-    run = storage.new_run_id()
+    """Carry runs over a stream of readings (``id, vin, update_time, usage_mode, ingested_at``).
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        storage.write_part(batch, f"{out_root}/updates", f"batch={batch_id}", run)
+    Each micro-batch writes its updates to a write-once folder ``{out_root}/updates/batch=N/run=R`` and the
+    readings it carries on to ``{out_root}/held/batch=N/run=R``; readers take one copy per batch. Readings
+    without a vehicle or time are ignored. Held readings that this stream wrote are removed
+    once two later micro-batches no longer need them.
+    """
+    spark, run = readings.sparkSession, storage.new_run_id()
+    held_root, written = f"{out_root}/held", []
 
-    writer = updates.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        held = spark.createDataFrame([], HELD_SCHEMA)
+        if batch_id > 0:
+            held = storage.read_part(spark, held_root, f"batch={batch_id - 1}", HELD_SCHEMA)
+        judged = judge_arrivals(batch.where("update_time IS NOT NULL"), held, delay_us).persist()
+        on_time = judged.where("NOT late").select(held.columns)
+        marked = mark_settled(held.unionByName(on_time), delay_us).persist()
+        runs = settled_runs(marked).persist()
+        try:
+            path = storage.write_part(held_readings(marked, runs), held_root, f"batch={batch_id}", run)
+            vehicles = judged.groupBy("vin").agg(F.sum(F.col("late").cast("long")).alias("late"))
+            tentative = state_runs(spark.read.schema(HELD_SCHEMA).parquet(path)).join(vehicles, "vin", "left_semi")
+            counted = vehicles.selectExpr("vin", "'vehicle' AS kind", f"{batch_id}L AS version", "late")
+            updates = _updates(runs.where("final"), True, batch_id).unionByName(_updates(tentative, False, batch_id))
+            updates = updates.unionByName(counted, allowMissingColumns=True)
+            storage.write_part(updates, f"{out_root}/updates", f"batch={batch_id}", run)
+        finally:
+            for frame in (runs, marked, judged):
+                frame.unpersist()
+        written.append(path)
+        if len(written) > 2:
+            storage.remove_own_part(spark, written.pop(0), run)
+
+    writer = readings.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -139,7 +140,7 @@ def current_runs(spark: SparkSession, out_root: str) -> DataFrame:
     """Critical and warning runs after every update: final ones, and each vehicle's latest
     tentative ones (``vin, start_time, end_time, pattern_type, final``)."""
     updates = storage.read_parts(spark, f"{out_root}/updates", UPDATE_SCHEMA)
-    latest = updates.where(F.col("kind") != F.lit("late")).groupBy("vin").agg(F.max("version").alias("_latest"))
+    latest = updates.where(F.col("kind") == F.lit("vehicle")).groupBy("vin").agg(F.max("version").alias("_latest"))
     runs = updates.where(F.col("kind") == F.lit("run")).join(latest, on="vin", how="left")
     current = runs.where(F.col("final") | (F.col("version") == F.col("_latest")))
     current = current.withColumn("duration_us", F.col("end_us") - F.col("start_us"))
@@ -157,6 +158,6 @@ def current_counts(spark: SparkSession, out_root: str) -> DataFrame:
     """Pattern counts over the final runs, each vehicle's latest tentative runs, and late readings."""
     updates = storage.read_parts(spark, f"{out_root}/updates", UPDATE_SCHEMA)
     run_counts = current_runs(spark, out_root).groupBy("pattern_type").agg(F.count(F.lit(1)).alias("occurrence_count"))
-    late = updates.where(F.col("kind") == F.lit("late")).agg(F.sum("late").cast("bigint").alias("occurrence_count"))
+    late = updates.where(F.col("kind") == F.lit("vehicle")).agg(F.sum("late").cast("bigint").alias("occurrence_count"))
     late = late.select(F.lit(LATE_TYPE).alias("pattern_type"), "occurrence_count")
     return run_counts.unionByName(late).where(F.col("occurrence_count") > 0)

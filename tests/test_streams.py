@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+import random
 
 from pyspark.sql import functions as F
 
@@ -127,3 +129,42 @@ def test_old_and_repeated_messages_land_exactly_once(spark, scratch):
     landed = topic.read_outputs(spark, out, "landed", "id bigint, topic string, kafka_offset bigint").collect()
     assert sorted((r["topic"], r["kafka_offset"]) for r in landed) == [("new", 3), ("new", 5), ("old", 3)]
     assert len({r["id"] for r in landed}) == 3
+
+
+def _runs_by_scan(readings, delay):
+    """Label counts of (vin, minute, mode) in order of arrival, one vehicle after the other."""
+    counts = {"DRIVING_CRITICAL_10MIN": 0, "DRIVING_WARNING_3MIN": 0, "LATE_READINGS": 0}
+    for vin in {r[0] for r in readings}:
+        newest, on_time = None, []
+        for arrival, (_, minute, mode) in enumerate(r for r in readings if r[0] == vin):
+            if newest is not None and minute < newest - delay:
+                counts["LATE_READINGS"] += 1
+                continue
+            newest = minute if newest is None else max(newest, minute)
+            on_time.append((minute, arrival, mode))
+        runs = []
+        for minute, _, mode in sorted(on_time, key=lambda r: r[:2]):
+            if runs and mode is not None and runs[-1][0] == mode:
+                runs[-1][2] = minute
+            else:
+                runs.append([mode, minute, minute])
+        for mode, start, end in runs:
+            if mode == "DRIVING" and end - start > 3:
+                counts["DRIVING_CRITICAL_10MIN" if end - start > 10 else "DRIVING_WARNING_3MIN"] += 1
+    return {name: n for name, n in counts.items() if n}
+
+
+def test_hot_vehicle_gives_the_same_runs_however_the_stream_is_split(spark, scratch):
+    rng = random.Random(11)
+    readings = []
+    for i in range(400):
+        vin = "HOT" if rng.random() < 0.8 else f"V{rng.randrange(3)}"
+        mode = rng.choice(["DRIVING"] * 8 + ["INACTIVE", None])
+        readings.append((vin, i // 2 + rng.choice([0, 0, 0, -3, -8, -10, -11, -25]) + 30, mode))
+    want = _runs_by_scan(readings, 10)
+    assert len(want) == 3
+    for name, cuts in (("one", [0, 400]), ("many", [0, 1, 90, 91, 250, 400])):
+        _write_parts(spark, f"{scratch}/{name}", [readings[a:b] for a, b in zip(cuts, cuts[1:])])
+        assert _stream_counts(spark, f"{scratch}/{name}", f"{scratch}/{name}-out") == want
+    held = [part for part in os.listdir(f"{scratch}/many-out/held") if os.listdir(f"{scratch}/many-out/held/{part}")]
+    assert len(held) == 2

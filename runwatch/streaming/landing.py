@@ -1,9 +1,10 @@
 """Landing topic messages as unprocessed landing rows, with a dead-letter table.
 
 A message is identified by ``(topic, kafka_partition, kafka_offset)``. Repeats inside a micro-batch
-are merged, and messages whose identity an earlier micro-batch recorded are left out, however old
-they are. Offsets mostly rise, so the scan of recorded identities skips files outside the offsets
-of the micro-batch. A message whose value is exactly one
+are merged, and messages that an earlier micro-batch recorded are left out, however old they are.
+Each micro-batch stores which offsets are recorded so far, as ranges without gaps, and the next one
+reads only those: a few rows per topic and partition, however long the stream has run. A topic with
+gaps in its offsets has one range more for each gap. A message whose value is exactly one
 JSON value of any kind is landed; anything else, including an empty or null value, is a dead
 letter that keeps the raw message, its coordinates and a reason. Ingestion never stops on a
 poison message.
@@ -11,12 +12,13 @@ poison message.
 Each micro-batch is written by ``foreachBatch`` into write-once folders named by the batch id and
 the run (:mod:`runwatch.storage`); the checkpoint commits after the writes. A replayed batch
 writes an identical copy beside the first, and readers take one copy per batch, so each message
-lands exactly once across stops and restarts and nothing is ever deleted.
+lands exactly once across stops and restarts. Only ranges that the same run wrote and that two later
+micro-batches have replaced are removed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import storage
@@ -27,10 +29,12 @@ TOPIC_SCHEMA = (
     "topic string, kafka_partition int, kafka_offset bigint, kafka_ts timestamp, msg_key string, msg_value string"
 )
 MESSAGE_KEY = ["topic", "kafka_partition", "kafka_offset"]
-OUTCOMES_SCHEMA = "topic string, kafka_partition int, kafka_offset bigint, outcome string"
-TOPICS_SCHEMA = "topic string, code bigint"
-# A landing key packs the topic's code, the partition and the offset into one positive long.
-OFFSET_BITS, PARTITION_BITS, TOPIC_BITS = 40, 12, 11
+PARTITION = ["topic", "kafka_partition"]
+# ``last_id`` is the greatest landing key given so far, equal in all rows.
+RANGES_SCHEMA = "topic string, kafka_partition int, first_offset bigint, last_offset bigint, last_id bigint"
+# Offsets are compared and numbered in blocks of this many, so that no task holds a whole partition.
+BLOCK_OFFSETS = 4096
+BLOCK = [*PARTITION, "block"]
 
 
 def message_outcomes(messages: DataFrame) -> DataFrame:
@@ -52,32 +56,53 @@ def message_outcomes(messages: DataFrame) -> DataFrame:
     )
 
 
-def topic_codes(spark: SparkSession, topics: list[str], out_root: str, key: str, run: str) -> dict[str, int]:
-    """The number of each topic ever landed below ``out_root``; new topics get the next numbers."""
-    stored = storage.read_parts(spark, f"{out_root}/topics", TOPICS_SCHEMA).collect()
-    codes = {row["topic"]: row["code"] for row in stored}
-    new = {name: len(codes) + i for i, name in enumerate(sorted(set(topics) - set(codes)))}
-    if len(codes) + len(new) > 2**TOPIC_BITS:
-        raise ValueError(f"landing keys have room for {2**TOPIC_BITS} topics")
-    if new:
-        storage.write_part(spark.createDataFrame(list(new.items()), TOPICS_SCHEMA), f"{out_root}/topics", key, run)
-    return codes | new
-
-
-def landing_key(codes: dict[str, int]) -> Column:
-    """A key no two messages share; a partition or offset too large for its bits is an error."""
-    code = F.create_map(*[F.lit(part) for item in codes.items() for part in item])[F.col("topic")]
-    partition, offset = F.col("kafka_partition").cast("bigint"), F.col("kafka_offset")
-    fits = partition.between(0, 2**PARTITION_BITS - 1) & offset.between(0, 2**OFFSET_BITS - 1)
-    packed = F.shiftleft(F.shiftleft(code.cast("bigint"), PARTITION_BITS) + partition, OFFSET_BITS) + offset
-    return F.when(fits, packed).otherwise(F.raise_error(F.lit("partition or offset too large for a landing key")))
-
-
-def landed_rows(outcomes: DataFrame, codes: dict[str, int]) -> DataFrame:
-    """Topic-landing rows for landed messages: a unique key, the value as payload, unprocessed,
-    ingested at broker time."""
-    return outcomes.where(F.col("outcome") == F.lit("landed")).select(
-        landing_key(codes).alias("id"),
+def in_blocks(messages: DataFrame) -> DataFrame:
+    """``messages`` with ``block``, the first offset of the block that holds theirs."""
+    return messages.withColumn("block", F.col("kafka_offset") - F.pmod("kafka_offset", F.lit(BLOCK_OFFSETS)))
+
+
+def new_messages(delivered: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The messages (with ``block``) whose offset lies in none of the recorded ranges."""
+    blocks = delivered.select(*BLOCK).distinct().join(ranges, PARTITION)
+    blocks = blocks.where((F.col("first_offset") < F.col("block") + BLOCK_OFFSETS) & (F.col("last_offset") >= F.col("block")))
+    recorded = blocks.groupBy(*BLOCK).agg(F.collect_list(F.struct("first_offset", "last_offset")).alias("_ranges"))
+    known = F.exists("_ranges", lambda r: F.col("kafka_offset").between(r["first_offset"], r["last_offset"]))
+    return delivered.join(recorded, BLOCK, "left").where(~F.coalesce(known, F.lit(False))).drop("_ranges")
+
+
+def extended_ranges(ranges: DataFrame, messages: DataFrame, last_id: int) -> DataFrame:
+    """``ranges`` with the offsets of new messages; ranges that touch become one."""
+    step = F.col("kafka_offset") - F.row_number().over(Window.partitionBy(*BLOCK).orderBy("kafka_offset"))
+    added = messages.select(*MESSAGE_KEY, "block", step.alias("_step")).groupBy(*BLOCK, "_step").agg(
+        F.min("kafka_offset").alias("first_offset"), F.max("kafka_offset").alias("last_offset")
+    )
+    columns = [*PARTITION, "first_offset", "last_offset"]
+    order = Window.partitionBy(*PARTITION).orderBy("first_offset")
+    apart = F.coalesce(F.col("first_offset") > F.lag("last_offset").over(order) + 1, F.lit(True))
+    every = ranges.select(columns).unionByName(added.select(columns)).withColumn("_apart", apart.cast("long"))
+    every = every.withColumn("_range", F.sum("_apart").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    merged = every.groupBy(*PARTITION, "_range").agg(
+        F.min("first_offset").alias("first_offset"), F.max("last_offset").alias("last_offset")
+    )
+    return merged.select(*columns, F.lit(last_id).cast("bigint").alias("last_id"))
+
+
+def landed_rows(outcomes: DataFrame, last_id: int) -> DataFrame:
+    """Topic-landing rows for landed messages: a key, the value as payload, unprocessed, ingested at
+    broker time.
+
+    Keys follow ``last_id`` without gaps, in order of the messages' identities; a repeated
+    micro-batch gives the same ones.
+    """
+    landed = outcomes.where(F.col("outcome") == F.lit("landed"))
+    # One row per block of offsets is small enough to be numbered in one task.
+    earlier = Window.orderBy(*BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    before = landed.groupBy(*BLOCK).count().withColumn("_before", F.coalesce(F.sum("count").over(earlier), F.lit(0)))
+    before = before.select(*[F.col(c).alias(f"_{c}") for c in BLOCK], "_before")
+    same_block = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in BLOCK]
+    place = F.row_number().over(Window.partitionBy(*BLOCK).orderBy("kafka_offset"))
+    return landed.withColumn("_place", place).join(before, same_block).select(
+        (F.lit(last_id) + F.col("_before") + F.col("_place")).cast("bigint").alias("id"),
         F.col("msg_value").alias("event_payload"),
         F.lit(False).alias("processed"),
         F.col("kafka_ts").alias("ingested_at"),
@@ -102,33 +127,32 @@ def start_topic_landing(
     """Start the landing stream over a streaming DataFrame of topic messages.
 
     Writes ``{out_root}/landed``, ``{out_root}/dead_letters`` and ``{out_root}/outcomes``, each
-    partitioned by micro-batch id, and the numbers of topics in ``{out_root}/topics``. Returns the
+    partitioned by micro-batch id, and the recorded offsets in ``{out_root}/ranges``. Returns the
     running ``StreamingQuery``.
     """
-    run = storage.new_run_id()
+    run, written = storage.new_run_id(), []
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         key = f"batch={batch_id}"
-        delivered = message_outcomes(batch.dropDuplicates(MESSAGE_KEY)).persist()
+        ranges = spark.createDataFrame([], RANGES_SCHEMA)
+        if batch_id > 0:
+            ranges = storage.read_part(spark, f"{out_root}/ranges", f"batch={batch_id - 1}", RANGES_SCHEMA)
+        last_id = ranges.agg(F.coalesce(F.max("last_id"), F.lit(0))).first()[0]
+        outcomes = message_outcomes(new_messages(in_blocks(batch.dropDuplicates(MESSAGE_KEY)), ranges)).persist()
         try:
-            topics = delivered.groupBy("topic").agg(F.min("kafka_offset"), F.max("kafka_offset")).collect()
-            if not topics:
-                return
-            first, last = min(row[1] for row in topics), max(row[2] for row in topics)
-            recorded = storage.complete_runs(spark, f"{out_root}/outcomes")
-            earlier = {name: runs[0] for name, runs in recorded.items() if name != key}
-            seen = storage.read_parts(spark, f"{out_root}/outcomes", OUTCOMES_SCHEMA, earlier)
-            seen = seen.where(F.col("kafka_offset").between(first, last))
-            outcomes = delivered.join(seen, on=MESSAGE_KEY, how="left_anti")
-            codes = topic_codes(spark, [row["topic"] for row in topics], out_root, key, run)
+            newest = last_id + outcomes.where(F.col("outcome") == F.lit("landed")).count()
             for name, frame in (
-                ("landed", landed_rows(outcomes, codes)),
+                ("landed", landed_rows(outcomes, last_id)),
                 ("dead_letters", dead_letters(outcomes)),
                 ("outcomes", outcomes.select(*MESSAGE_KEY, "outcome")),
+                ("ranges", extended_ranges(ranges, outcomes, newest)),
             ):
-                storage.write_part(frame, f"{out_root}/{name}", key, run)
+                path = storage.write_part(frame, f"{out_root}/{name}", key, run)
         finally:
-            delivered.unpersist()
+            outcomes.unpersist()
+        written.append(path)
+        if len(written) > 2:
+            storage.remove_own_part(spark, written.pop(0), run)
 
     writer = messages.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

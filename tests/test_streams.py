@@ -8,6 +8,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from runwatch import storage
 from runwatch.functions import payloads as P
 from runwatch.operators.patterns import driving_pattern_counts
 from runwatch.operators.runs import state_runs
@@ -168,3 +169,23 @@ def test_hot_vehicle_gives_the_same_runs_however_the_stream_is_split(spark, scra
         assert _stream_counts(spark, f"{scratch}/{name}", f"{scratch}/{name}-out") == want
     held = [part for part in os.listdir(f"{scratch}/many-out/held") if os.listdir(f"{scratch}/many-out/held/{part}")]
     assert len(held) == 2
+
+
+def test_recorded_offsets_stay_few_ranges_and_keys_go_on(spark, scratch):
+    rng = random.Random(5)
+    offsets = [(part, offset) for part in (0, 70_000) for offset in range(4000, 4200)] + [(0, 2**45)]
+    rng.shuffle(offsets)
+    deliveries = [offsets[:150], offsets[100:300], offsets[250:], offsets[:50]]
+    for i, part in enumerate(deliveries):
+        rows = [("t", partition, offset, T0, None, "{}" if offset % 10 else "PING") for partition, offset in part]
+        spark.createDataFrame(rows, topic.TOPIC_SCHEMA).coalesce(1).write.parquet(f"{scratch}/in/part={i}")
+    out = f"{scratch}/out"
+    stream = spark.readStream.schema(topic.TOPIC_SCHEMA).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true")
+    topic.start_topic_landing(spark, stream.parquet(f"{scratch}/in"), out, f"{out}/checkpoint").awaitTermination()
+    landed = topic.read_outputs(spark, out, "landed", "id bigint, kafka_partition int, kafka_offset bigint").collect()
+    want = sorted(pair for pair in offsets if pair[1] % 10)
+    assert sorted((r["kafka_partition"], r["kafka_offset"]) for r in landed) == want
+    assert sorted(r["id"] for r in landed) == list(range(1, len(want) + 1))
+    ranges = storage.read_part(spark, f"{out}/ranges", "batch=3", topic.RANGES_SCHEMA).collect()
+    assert sorted(tuple(r)[1:4] for r in ranges) == [(0, 4000, 4199), (0, 2**45, 2**45), (70_000, 4000, 4199)]
+    assert {r["last_id"] for r in ranges} == {len(want)}

@@ -7,7 +7,8 @@ the ``processed`` flag: every row is read once.
 An hour's rows may arrive over several micro-batches, so each micro-batch first writes its slim
 readings and rejects to write-once folders named by the micro-batch id (:mod:`runwatch.storage`),
 then recounts every hour it touched from all readings of that hour and writes those counts, with
-its id, to its own folder. An hour's counts are taken from the latest micro-batch that recounted
+its id, to its own folder. An index of where each hour's readings lie is carried from one micro-batch
+to the next, so that only the folders of touched hours are looked at. An hour's counts are taken from the latest micro-batch that recounted
 it. Counts are therefore exact however the input is split; a replayed micro-batch writes an
 identical copy, of which readers take one, so restarting at any point gives the same summary and
 nothing is ever deleted.
@@ -26,6 +27,7 @@ from ..operators.runs import state_runs
 from ..plans.summary import add_to_summary
 
 READINGS_SCHEMA = "id bigint, vin string, update_time timestamp, usage_mode string, batch_start timestamp, hour long"
+HOURS_SCHEMA = "hour long, epoch string, run string"
 COUNTS_SCHEMA = "pattern_type string, occurrence_count bigint, batch_start timestamp, epoch long"
 
 
@@ -51,12 +53,16 @@ def start_detection_stream(stream: DataFrame, state_root: str, checkpoint: str,
             touched = decoded.select("batch_start", hour).distinct().collect()
         finally:
             decoded.unpersist()
+        stored = []
+        if batch_id > 0:
+            stored = storage.read_part(spark, f"{state_root}/hours", f"epoch={batch_id - 1}", HOURS_SCHEMA).collect()
+        stored = [tuple(row) for row in stored] + [(row["hour"], epoch, run) for row in touched]
+        storage.write_part(spark.createDataFrame(stored, HOURS_SCHEMA).coalesce(1), f"{state_root}/hours", epoch, run)
         if not touched:
             return
-        # Readings are stored by hour, so only the files of the touched hours are read.
-        readings = storage.read_parts(spark, f"{state_root}/readings", READINGS_SCHEMA, partitioned=True).where(
-            F.col("hour").isin([r["hour"] for r in touched])
-        )
+        hours = {row["hour"] for row in touched}
+        parts = [part for part in stored if part[0] in hours]
+        readings = storage.read_hours(spark, f"{state_root}/readings", parts, READINGS_SCHEMA)
         counts = driving_pattern_counts(state_runs(readings, keys=("batch_start", "vin")), by=("batch_start",))
         # One marker row per touched hour, so an hour whose recount is now empty still supersedes
         # the counts an earlier epoch wrote for it.

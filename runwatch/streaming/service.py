@@ -85,16 +85,8 @@ def _part(spark: SparkSession, state_root: str, kind: str, epoch: int, run: str
 
 
 def _of_hours(spark: SparkSession, state_root: str, kind: str, stored: list, schema: str) -> DataFrame:
-    """The rows of some stored hours, given as (hour, epoch, run); no other folder is looked at."""
-    if not stored:
-        return spark.createDataFrame([], schema)
-    base = f"{state_root}/{kind}"
-    paths = [f"{storage.part_path(base, _epoch(epoch), run)}/hour={hour}" for hour, epoch, run in stored]
-    paths = [path for path in paths if storage.exists(spark, path)]  # an hour can have landed records without readings
-    if not paths:
-        return spark.createDataFrame([], schema)
-    names = [field.split()[0] for field in schema.split(", ")]
-    return spark.read.schema(schema).option("basePath", base).parquet(*paths).select(*names)
+    """The rows of some stored hours, given as (hour, epoch, run)."""
+    return storage.read_hours(spark, f"{state_root}/{kind}", [(hour, _epoch(epoch), of) for hour, epoch, of in stored], schema)
 
 
 def start_service(

@@ -12,6 +12,7 @@ from runwatch import storage
 from runwatch.functions import payloads as P
 from runwatch.operators.patterns import driving_pattern_counts
 from runwatch.operators.runs import state_runs
+from runwatch.streaming import detection as stream_detection
 from runwatch.streaming import landing as topic
 from runwatch.streaming import runs as stream_runs
 
@@ -82,8 +83,6 @@ def test_topic_landing_once_per_message(spark, scratch):
 
 
 def test_detection_stream_restart_counts_split_hour_once(spark, scratch):
-    from runwatch.streaming import detection as stream_detection
-
     summary = spark.createDataFrame(
         [("DRIVING_CRITICAL_10MIN", 5, None, None)],
         "pattern_type string, occurrence_count bigint, last_detected_at timestamp, updated_at timestamp",
@@ -189,3 +188,22 @@ def test_recorded_offsets_stay_few_ranges_and_keys_go_on(spark, scratch):
     ranges = storage.read_part(spark, f"{out}/ranges", "batch=3", topic.RANGES_SCHEMA).collect()
     assert sorted(tuple(r)[1:4] for r in ranges) == [(0, 4000, 4199), (0, 2**45, 2**45), (70_000, 4000, 4199)]
     assert {r["last_id"] for r in ranges} == {len(want)}
+
+
+def test_detection_lists_no_more_folders_as_the_stream_grows(spark, scratch, monkeypatch):
+    """Each micro-batch brings an hour of its own."""
+    looked_at = []
+    real = storage._fs
+    monkeypatch.setattr(storage, "_fs", lambda session, path: looked_at.append(path) or real(session, path))
+    counts = []
+    for i in range(4):
+        at = T0 + dt.timedelta(hours=i)
+        rows = [(i * 2 + n, payload(vin="V1", update_time=f"2026-05-11T03:{n * 12:02}:00Z", mode="DRIVING"), False, at) for n in (0, 1)]
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(f"{scratch}/in/part={i}")
+        stream = spark.readStream.schema(SCHEMA).option("recursiveFileLookup", "true").parquet(f"{scratch}/in")
+        looked_at.clear()
+        stream_detection.start_detection_stream(stream, f"{scratch}/state", f"{scratch}/state/checkpoint").awaitTermination()
+        counts.append(len(looked_at))
+    assert counts[1] == counts[2] == counts[3] > 0
+    hourly = stream_detection.hour_counts(spark, f"{scratch}/state").collect()
+    assert [r["occurrence_count"] for r in hourly] == [1] * 4

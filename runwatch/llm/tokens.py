@@ -1,9 +1,9 @@
 """Exact token counts at the prefixes of a text, stored to answer any budget of tokens.
 
 A tokenizer that splits at white space encodes each chunk between white space by itself. So the
-count of a prefix that ends with a chunk is that of the prefix before plus the chunk's own tokens,
-and each distinct chunk is encoded once. Chunks of many tokens, as in scripts without spaces, have
-prefixes inside too. The table of prefixes then tells totals and cuts without encoding a text again.
+count of a prefix that ends inside a chunk is that of the chunks before plus the chunk's own tokens up
+to there, and each distinct chunk is encoded once. There is a prefix at the end of every token, so the
+table of prefixes tells totals and exact cuts without encoding a text again.
 """
 
 from __future__ import annotations
@@ -19,15 +19,15 @@ from pyspark.sql import functions as F
 
 from runwatch.llm.storage import stored
 
-CHUNKS_KEPT = 1_000_000
-SLICE_BYTES = 8_000_000
-# A chunk of more tokens has a prefix at each of them.
-LONG_CHUNK = 16
+CHUNKS_KEPT = 400_000
+SLICE_BYTES = 2_000_000
+# Neighbouring prefixes differ by little, which this layout stores in a few bits each.
+LAYOUT = {"compression": "zstd", "parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}
 SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
 
 class ChunkCounter:
-    """Token counts of chunks under a serialised tokenizer; those seen lately are not encoded again."""
+    """Token ends of chunks under a serialised tokenizer; those seen lately are not encoded again."""
 
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks run side by side already
@@ -36,28 +36,33 @@ class ChunkCounter:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[bytes, int] = {}
+        self.known: dict[bytes, bytes] = {}
 
-    def counts(self, chunks: list[bytes]) -> np.ndarray:
-        """The number of tokens of each of some distinct chunks."""
+    def points(self, chunks: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The prefixes of some distinct chunks, one row (characters, tokens) each, and where each chunk's rows begin."""
         known = self.known
-        found = [known.get(chunk, -1) for chunk in chunks]
-        new = [i for i, n in enumerate(found) if n < 0]
+        found = [known.get(chunk) for chunk in chunks]
+        new = [i for i, rows in enumerate(found) if rows is None]
         for at in range(0, len(new), 10_000):
             part = new[at : at + 10_000]
-            encoded = self.tokenizer.encode_batch_fast([chunks[i].decode("utf-8") for i in part], add_special_tokens=False)
-            for i, encoding in zip(part, encoded):
-                found[i] = known[chunks[i]] = len(encoding)
+            texts = [chunks[i].decode("utf-8") for i in part]
+            for i, text, encoding in zip(part, texts, self.tokenizer.encode_batch(texts, add_special_tokens=False)):
+                found[i] = known[chunks[i]] = token_ends(encoding.offsets, len(text))
         if len(known) > CHUNKS_KEPT:
             for chunk in list(islice(known, len(known) // 2)):  # the oldest
                 del known[chunk]
-        return np.array(found, np.int64)
+        rows = np.frombuffer(b"".join(found), np.int32).reshape(-1, 2)
+        return rows, np.cumsum([0, *(len(own) // 8 for own in found)])
 
-    def inside(self, chunk: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """Ends (characters) and counts of the prefixes of one chunk that end with a whole token."""
-        ends = np.array([end for _, end in self.tokenizer.encode(chunk.decode("utf-8"), add_special_tokens=False).offsets])
-        last = np.append(ends[1:] > np.maximum.accumulate(ends)[:-1], True)  # tokens can share a character
-        return ends[last], np.flatnonzero(last) + 1
+
+def token_ends(offsets: list[tuple[int, int]], length: int) -> bytes:
+    """Pairs of characters and tokens for each prefix of a chunk that ends with a whole token, the last being the chunk."""
+    points, reached = {}, 0
+    for n, (_, end) in enumerate(offsets, 1):
+        reached = max(reached, end)
+        points[reached] = n  # tokens can share a character
+    ends = [*list(points)[:-1], length]
+    return np.array([ends, list(points.values()) or [0]], np.int32).T.tobytes()
 
 
 @lru_cache(maxsize=1)
@@ -80,25 +85,16 @@ def prefixes(texts: pa.Array, counter: ChunkCounter) -> tuple[np.ndarray, np.nda
     chunks = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data[dark])])
     coded = chunks.dictionary_encode()
     distinct = coded.dictionary.to_pylist()
-    sizes = counter.counts(distinct)
+    rows, row_of = counter.points(distinct)
 
     at, codes = np.flatnonzero(starts), coded.indices.to_numpy()
     letters = np.append(0, np.cumsum((data & 0xC0) != 0x80, dtype=np.int64))
-    begin, end, own = letters[at], letters[at + np.diff(cuts)], sizes[codes]
-    points, counts = end, np.cumsum(own)
-    first = np.searchsorted(at, bounds)
-    longer = np.flatnonzero(own > LONG_CHUNK)
-    if len(longer):
-        before, parts, done = counts - own, [], 0
-        inside = {code: counter.inside(distinct[code]) for code in set(codes[longer].tolist())}
-        added = np.zeros(len(own) + 1, np.int64)
-        for i in longer.tolist():
-            ends, n = inside[codes[i]]
-            parts += [(points[done:i], counts[done:i]), (begin[i] + ends, before[i] + n)]
-            added[i + 1], done = len(ends) - 1, i + 1
-        parts.append((points[done:], counts[done:]))
-        points, counts = (np.concatenate(column) for column in zip(*parts))
-        first = first + np.cumsum(added)[first]
+    n_rows = np.diff(row_of)[codes]
+    until = np.append(0, np.cumsum(n_rows))
+    own = rows[np.repeat(row_of[codes] - until[:-1], n_rows) + np.arange(until[-1])]
+    tokens = np.append(0, np.cumsum(rows[row_of[codes + 1] - 1, 1], dtype=np.int64))
+    points, counts = np.repeat(letters[at], n_rows) + own[:, 0], np.repeat(tokens[:-1], n_rows) + own[:, 1]
+    first = until[np.searchsorted(at, bounds)]
     n = np.diff(first)
     base = np.append(0, counts)[first[:-1]]  # tokens of the texts before
     return points - np.repeat(letters[bounds[:-1]], n), counts - np.repeat(base, n), first
@@ -132,15 +128,14 @@ def prefix_counts(docs: DataFrame, tokenizer_json: str) -> DataFrame:
 
     kind = f"doc_id {dict(docs.dtypes)['doc_id']}, n_bytes long, ends array<int>, counts array<int>"
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return stored(texts.mapInArrow(run, kind), "prefix-counts", compression="zstd")
+    return stored(texts.mapInArrow(run, kind), "prefix-counts", **LAYOUT)
 
 
 def within_budget(counted: DataFrame, limit: int) -> DataFrame:
     """What a budget of ``limit`` tokens means for each text, from the table of ``prefix_counts``.
 
     Returns doc_id, n_bytes, n_tokens, over_limit and cut_chars: null unless over the limit, else
-    the characters of the longest stored prefix within it. A cut divides no chunk of up to 16
-    tokens, so it can leave some of the budget unused.
+    the characters of the longest prefix of whole tokens within it.
     """
     fitting = F.size(F.filter("counts", lambda n: n <= limit))
     n_tokens = F.coalesce(F.get("counts", F.size("counts") - 1), F.lit(0)).cast("long")

@@ -270,6 +270,17 @@ def test_prefix_counts_equal_whole_encodings(spark, tokenizer, monkeypatch):
     assert tokens.prefix_counts(documents(spark, []), tokenizer).count() == 0
 
 
+def test_cuts_use_the_whole_budget(spark, tokenizer):
+    from tokenizers import Tokenizer
+
+    text = "unbelievably, it's re-encoded: x=12345; antidisestablishmentarianism 電池OK (end)"
+    ends = [end for _, end in Tokenizer.from_str(tokenizer).encode(text, add_special_tokens=False).offsets]
+    stored = tokens.prefix_counts(documents(spark, [(1, text, None, None)]), tokenizer)
+    for limit in range(len(ends)):
+        cut = max([0, *(e for e in ends if sum(other <= e for other in ends) <= limit)])
+        assert by_id(tokens.within_budget(stored, limit), "cut_chars") == {1: cut}, limit
+
+
 def test_held_out_labels(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "lang")

@@ -70,6 +70,12 @@ def test_reading_time(spark, text, expected):
     assert df.select(parse_reading_time(F.col("t"))).first()[0] == expected
 
 
+def test_reading_times_are_strict(spark):
+    bad = ["2026-05-11T24:00:00Z", "2026-05-11T23:59:60Z", "2026-05-11T03:00:00\n", "2026-05-11T03:00:00Z\n", "2026-05-11T03:00:00+19:00"]
+    df = spark.createDataFrame([(t,) for t in bad], "t string")
+    assert df.where(parse_reading_time(F.col("t")).isNotNull()).collect() == []
+
+
 @pytest.mark.parametrize(
     "doc, code",
     [

@@ -59,3 +59,9 @@ def test_scan_prunes_columns_and_pushes_filters(spark, small_root):
     assert "processed" in pushed
     counts_plan = jobs.driving_pattern_counts(spark, small_root)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<id:bigint,raw_payload:string>" in counts_plan
+
+
+def test_reading_times_need_no_formatter(spark, small_root):
+    """A date-time formatter takes many times as long as a cast, for every record."""
+    plan = jobs.driving_pattern_counts(spark, small_root)._jdf.queryExecution().optimizedPlan().toString()
+    assert "gettimestamp" not in plan.lower() and "try_to_timestamp" not in plan.lower()

@@ -39,6 +39,11 @@ from .helpers import landing, payload
         ("invalid-json", False),
         ('"s" "t"', False),
         ('{"a":1,"a":2}', True),
+        ('{"a":"~~~~"}', True),
+        # Made up for the test: texts that try to pass for a single value.
+        ('{"a":1},"~~~~"],[1', False),
+        ('{"a":1},"\\u007e~~~"],[1', False),
+        ('{"a":1},"~~~~":{"b":2', False),
     ],
 )
 def test_strict_json(spark, text, valid):

@@ -65,3 +65,10 @@ def test_reading_times_need_no_formatter(spark, small_root):
     """A date-time formatter takes many times as long as a cast, for every record."""
     plan = jobs.driving_pattern_counts(spark, small_root)._jdf.queryExecution().optimizedPlan().toString()
     assert "gettimestamp" not in plan.lower() and "try_to_timestamp" not in plan.lower()
+
+
+def test_each_reading_time_is_parsed_once(spark, small_root):
+    """Filters and columns read the parsed time instead of parsing it again, and no text is scanned bracket by bracket."""
+    plan = jobs.driving_pattern_counts(spark, small_root)._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"as timestamp\)", plan)) == 1
+    assert r"[\[{][^\[\]{}]*[\]}]" not in plan

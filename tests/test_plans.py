@@ -72,3 +72,10 @@ def test_each_reading_time_is_parsed_once(spark, small_root):
     plan = jobs.landing_readings(spark, small_root).select("vin", "update_time")._jdf.queryExecution().optimizedPlan().toString()
     assert len(re.findall(r"as timestamp\)", plan)) == 1
     assert r"[\[{][^\[\]{}]*[\]}]" not in plan
+
+
+def test_each_payload_is_checked_once(spark, small_root):
+    """Whether a payload is one JSON value is judged once, and a field's kind is named once, so only where it is needed."""
+    plan = jobs.extract_telemetry(spark, small_root)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("= ~~~~)") == 1
+    assert plan.count("schemaOfVariant(") == 4

@@ -17,7 +17,7 @@ without a time (they sort last). It then runs a two-level prefix scan:
    joined back on ``(key, chunk)``. The big side is already partitioned on exactly those columns,
    so only the small carry table moves.
 
-The readings shuffle once; everything else moves summaries.
+The readings shuffle once, and are computed once; everything else moves summaries.
 """
 
 from __future__ import annotations
@@ -70,6 +70,18 @@ def chunked(
     return rows, list(chunk_exprs), Window.partitionBy(*keys, *chunk_exprs).orderBy(*order)
 
 
+def shuffled_once(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``rows`` dealt by the columns ``by``, for several later steps that read them.
+
+    Spark shares a shuffle between steps only if all of them take the same columns from it, and
+    otherwise computes everything before it again for each. So the other columns pass through a
+    generator behind the shuffle, from which the optimizer removes none: give only those needed.
+    """
+    values = [c for c in rows.columns if c not in by]
+    filled = rows.where(F.expr(" AND ".join(f"`{c}` IS NOT NULL" for c in by)))
+    return filled.repartition(*by).select(*by, F.inline(F.array(F.struct(*values))))
+
+
 def sequence_scan(
     df: DataFrame,
     keys: Sequence[str],
@@ -93,6 +105,7 @@ def sequence_scan(
     t = F.col(time_col)
     no_time = t.isNull()
     rows, chunk_cols, local = chunked(df, keys, time_col, tiebreak, chunk_us, id_chunk)
+    rows = shuffled_once(rows, [*keys, *chunk_cols])
     running = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
     position = F.row_number().over(local)

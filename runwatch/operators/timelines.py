@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .sequence import shuffled_once
+
 HOUR_US = 3_600_000_000
 MINUTE_US = 60_000_000
 
@@ -24,7 +26,7 @@ def bucket_of(at: Column | str, width: int) -> Column:
 
 def running_sum(events: DataFrame, keys: Sequence[str], value: str, order: Sequence, width: int) -> DataFrame:
     """Add ``total``: the sum of ``value`` over the key's rows up to and including this one, by ``at`` and ``order``."""
-    events = events.withColumn("_bucket", bucket_of("at", width))
+    events = shuffled_once(events.withColumn("_bucket", bucket_of("at", width)), [*keys, "_bucket"])
     inside = Window.partitionBy(*keys, "_bucket").orderBy("at", *order).rowsBetween(Window.unboundedPreceding, 0)
     before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     buckets = events.groupBy(*keys, "_bucket").agg(F.sum(value).alias("_sum"))

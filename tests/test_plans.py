@@ -79,3 +79,14 @@ def test_each_payload_is_checked_once(spark, small_root):
     plan = jobs.extract_telemetry(spark, small_root)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("= ~~~~)") == 1
     assert plan.count("schemaOfVariant(") == 4
+
+
+def decodings(df) -> int:
+    """How many steps of the plan that ran parse payloads."""
+    return executed(df).split("== Initial Plan ==")[0].count("Generate inline(array(struct(_listed,")
+
+
+@pytest.mark.parametrize("name, sources", [("ordered_readings", 1), ("driving_gap_causes", 1)])
+def test_payloads_are_decoded_once(spark, small_root, name, sources):
+    """Rows and the summaries of their stretches come from one shuffle, so each source's payloads are decoded once."""
+    assert decodings(getattr(jobs, name)(spark, small_root)) == sources

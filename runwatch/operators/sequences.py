@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .sequence import shuffled_once
 from .timelines import bucket_of
 
 DAY_US = 86_400_000_000
@@ -45,7 +46,8 @@ def complete_sequences(records: DataFrame, chunk_us: int = DAY_US) -> DataFrame:
     out. Returns rule_id, vin, start_id, started_at, end_id and ended_at.
     """
     keys = ["rule_id", "vin"]
-    chunks = records.withColumn("chunk", bucket_of(F.unix_micros("at"), chunk_us)).groupBy(*keys, "chunk").agg(
+    dealt = records.select(*keys, bucket_of(F.unix_micros("at"), chunk_us).alias("chunk"), "at", "id", "steps")
+    chunks = shuffled_once(dealt, [*keys, "chunk"]).groupBy(*keys, "chunk").agg(
         F.sort_array(F.collect_list(F.struct("at", "id", "steps"))).alias("own")
     )
 

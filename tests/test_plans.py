@@ -86,7 +86,7 @@ def decodings(df) -> int:
     return executed(df).split("== Initial Plan ==")[0].count("Generate inline(array(struct(_listed,")
 
 
-@pytest.mark.parametrize("name, sources", [("ordered_readings", 1), ("fleet_status", 2), ("driving_gap_causes", 1)])
+@pytest.mark.parametrize("name, sources", [("ordered_readings", 1), ("fleet_status", 2), ("driving_gap_causes", 1), ("fault_sequences", 1)])
 def test_payloads_are_decoded_once(spark, small_root, name, sources):
     """Rows and the summaries of their stretches come from one shuffle, so each source's payloads are decoded once."""
     assert decodings(getattr(jobs, name)(spark, small_root)) == sources

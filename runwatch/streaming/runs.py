@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from .. import storage
 from ..operators.patterns import CRITICAL_TYPE, WARNING_TYPE, is_critical, is_warning
 from ..operators.runs import LANDING_ORDER, VEHICLE, state_runs
-from ..operators.sequence import chunked
+from ..operators.sequence import chunked, shuffled_once
 
 LATE_TYPE = "LATE_READINGS"
 DEFAULT_DELAY_US = 10 * 60 * 1_000_000
@@ -46,6 +46,7 @@ def _older(time: str, newest: Column, delay_us: int) -> Column:
 def judge_arrivals(arrived: DataFrame, held: DataFrame, delay_us: int) -> DataFrame:
     """``arrived`` with ``late``; ``held`` has the newest reading of each vehicle before them."""
     rows, chunk, order = chunked(arrived, VEHICLE, "ingested_at", LANDING_ORDER)
+    rows = shuffled_once(rows, ["vin", *chunk])
     rows = rows.withColumn("_seen", F.max("update_time").over(order.rowsBetween(Window.unboundedPreceding, -1)))
     chunks = rows.groupBy("vin", *chunk).agg(F.max("update_time").alias("_newest"))
     earlier = Window.partitionBy("vin").orderBy(*chunk).rowsBetween(Window.unboundedPreceding, -1)

@@ -7,6 +7,7 @@ import re
 import pytest
 
 from runwatch import jobs
+from runwatch.streaming import runs as stream_runs
 
 
 def executed(df) -> str:
@@ -90,3 +91,8 @@ def decodings(df) -> int:
 def test_payloads_are_decoded_once(spark, small_root, name, sources):
     """Rows and the summaries of their stretches come from one shuffle, so each source's payloads are decoded once."""
     assert decodings(getattr(jobs, name)(spark, small_root)) == sources
+
+
+def test_arrivals_are_decoded_once(spark, small_root):
+    held = spark.createDataFrame([], stream_runs.HELD_SCHEMA)
+    assert decodings(stream_runs.judge_arrivals(jobs.landing_readings(spark, small_root), held, stream_runs.DEFAULT_DELAY_US)) == 1

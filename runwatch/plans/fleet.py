@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..functions.times import utc_day
 from ..operators.runs import MULTI_SOURCE_ORDER
-from ..operators.sequence import sequence_scan
+from ..operators.sequence import chunked
 from .landing import ts_literal
 
 # Width of the cells in which gaps are ranked; one mode has at most (time span / width) cells.
@@ -22,21 +22,24 @@ def fleet_status(readings: DataFrame, as_of: str | dt.datetime) -> DataFrame:
 
     ``readings`` needs ``vin, update_time, usage_mode, source_rank, id``. A vehicle has been in its
     mode since the last reading that differs from the one before it (two missing modes are the
-    same), which the ordered scan marks; the rest is one aggregation over vehicles.
+    same). Readings are compared inside chunks of a vehicle's time, each of which is summed up in one
+    row; comparing these rows finds the changes between chunks, so the readings are sorted only once.
     """
     at = ts_literal(as_of)
-    heard = readings.where(F.col("update_time") <= at)
-    scanned = sequence_scan(
-        heard,
-        keys=["vin"],
-        time_col="update_time",
-        tiebreak=MULTI_SOURCE_ORDER,
-        carry=["usage_mode"],
-        change=lambda cur, prev: ~cur("usage_mode").eqNullSafe(prev("usage_mode")),
+    rows, chunk, order = chunked(readings.where(F.col("update_time") <= at), ["vin"], "update_time", MULTI_SOURCE_ORDER)
+    differs = (F.row_number().over(order) > 1) & ~F.col("usage_mode").eqNullSafe(F.lag("usage_mode").over(order))
+    place = F.struct("update_time", *MULTI_SOURCE_ORDER)
+    reading = F.struct("update_time", "usage_mode")
+    chunks = rows.withColumn("_differs", differs).groupBy("vin", *chunk).agg(
+        F.min_by(reading, place).alias("_first"),
+        F.max_by(reading, place).alias("_last"),
+        F.max(F.when(F.col("_differs"), F.col("update_time"))).alias("_changed"),
     )
-    last = F.max(F.struct("seq", "update_time", "usage_mode"))
-    per_vehicle = scanned.groupBy("vin").agg(
-        last.alias("_last"), F.max(F.when(F.col("changed"), F.col("update_time"))).alias("mode_since")
+    before = F.lag("_last").over(Window.partitionBy("vin").orderBy(*chunk))
+    goes_on = before.isNotNull() & F.col("_first.usage_mode").eqNullSafe(before["usage_mode"])
+    chunks = chunks.withColumn("_since", F.coalesce("_changed", F.when(~goes_on, F.col("_first.update_time"))))
+    per_vehicle = chunks.groupBy("vin").agg(
+        F.max_by("_last", F.struct(*chunk)).alias("_last"), F.max("_since").alias("mode_since")
     )
     return per_vehicle.select(
         "vin",

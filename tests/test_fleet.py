@@ -34,6 +34,17 @@ def test_fleet_status_treats_missing_modes_as_one_mode(spark):
     ]
 
 
+def test_fleet_status_over_several_chunks_sorts_readings_once(spark):
+    """Chunks are 15 minutes wide; a mode can begin inside a chunk, at its start or some chunks earlier."""
+    rows = [("A", 0, "X"), ("A", 1000, "Y"), ("A", 1001, "X"), ("A", 2000, "X"), ("A", 4000, "X")]
+    rows += [("B", 0, "X"), ("B", 1000, "Y"), ("B", 2000, "Y"), ("C", 0, None), ("C", 3000, None), ("C", 3000, "X"), ("C", 3000, None)]
+    status = fleet.fleet_status(readings(spark, rows).withColumn("source_rank", F.lit(0)), at(5000))
+    got = sorted((r["vin"], r["last_seen"], r["usage_mode"], r["mode_since"]) for r in status.collect())
+    assert got == [("A", at(4000), "X", at(1001)), ("B", at(2000), "Y", at(1000)), ("C", at(3000), None, at(3000))]
+    plan = status._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("LogicalRDD") == 1 and "Join" not in plan
+
+
 def test_delay_to_next_alert_crosses_hours(spark):
     runs = spark.createDataFrame(
         [("A", 1, at(0)), ("B", 1, at(61)), ("C", 1, at(20_000))], "vin string, run_no bigint, end_time timestamp"

@@ -66,10 +66,11 @@ def mark_settled(readings: DataFrame, delay_us: int) -> DataFrame:
     return rows.join(chunks, ["vin", *chunk]).select(*readings.columns, settled.alias("settled"))
 
 
-def settled_runs(marked: DataFrame) -> DataFrame:
-    """Runs of the settled readings, with ``final``: false for the one that may still go on."""
-    settled = marked.where("settled")
-    runs = state_runs(settled)
+def with_final(runs: DataFrame, settled: DataFrame) -> DataFrame:
+    """``runs`` of the ``settled`` readings with ``final``: false for the one that may still go on.
+
+    Reads ``runs`` twice, so they should be persisted.
+    """
     # A last reading without a mode has closed the run before it.
     last = settled.groupBy("vin").agg(F.max_by("usage_mode", F.struct("update_time", "id")).alias("_mode"))
     going_on = runs.groupBy("vin").agg(F.max("run_no").alias("run_no"))
@@ -116,7 +117,8 @@ def start_stateful_runs(readings: DataFrame, out_root: str, checkpoint: str, del
         judged = judge_arrivals(batch.where("update_time IS NOT NULL"), held, delay_us).persist()
         on_time = judged.where("NOT late").select(held.columns)
         marked = mark_settled(held.unionByName(on_time), delay_us).persist()
-        runs = settled_runs(marked).persist()
+        found = state_runs(marked.where("settled")).persist()
+        runs = with_final(found, marked.where("settled")).persist()
         try:
             path = storage.write_part(held_readings(marked, runs), held_root, f"batch={batch_id}", run)
             vehicles = judged.groupBy("vin").agg(F.sum(F.col("late").cast("long")).alias("late"))
@@ -126,7 +128,7 @@ def start_stateful_runs(readings: DataFrame, out_root: str, checkpoint: str, del
             updates = updates.unionByName(counted, allowMissingColumns=True)
             storage.write_part(updates, f"{out_root}/updates", f"batch={batch_id}", run)
         finally:
-            for frame in (runs, marked, judged):
+            for frame in (runs, found, marked, judged):
                 frame.unpersist()
         written.append(path)
         if len(written) > 2:

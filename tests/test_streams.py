@@ -16,7 +16,7 @@ from runwatch.streaming import detection as stream_detection
 from runwatch.streaming import landing as topic
 from runwatch.streaming import runs as stream_runs
 
-from .helpers import counts_dict, payload
+from .helpers import counts_dict, payload, readings
 
 T0 = dt.datetime(2026, 5, 11, 3, 0)
 SCHEMA = "id bigint, payload string, processed boolean, ingested_at timestamp"
@@ -207,3 +207,14 @@ def test_detection_lists_no_more_folders_as_the_stream_grows(spark, scratch, mon
     assert counts[1] == counts[2] == counts[3] > 0
     hourly = stream_detection.hour_counts(spark, f"{scratch}/state").collect()
     assert [r["occurrence_count"] for r in hourly] == [1] * 4
+
+
+def test_runs_of_settled_readings_are_found_once(spark):
+    """Telling which runs may go on reads the stored runs and does not find them again."""
+    settled = readings(spark, [("A", 0, "X"), ("A", 10, "Y"), ("B", 0, "X"), ("B", 5, None)])
+    runs = state_runs(settled).persist()
+    found = stream_runs.with_final(runs, settled)
+    assert {(r["vin"], r["usage_mode"], r["final"]) for r in found.collect()} == {("A", "X", True), ("A", "Y", False), ("B", "X", True)}
+    leaves = found._jdf.queryExecution().optimizedPlan().collectLeaves()
+    assert sorted(leaves.apply(i).nodeName() for i in range(leaves.size())) == ["InMemoryRelation", "InMemoryRelation", "LogicalRDD"]
+    runs.unpersist()
